@@ -1,0 +1,72 @@
+"""NumPy helpers that run inside tasks, on one block of edges of bounded size."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# These functions travel with the task, so executors don't need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def lowest_connected(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes of some edges, and for each the lowest node it is connected to."""
+    nodes, ends = np.unique(np.concatenate([i, j]), return_inverse=True)
+    left, right = np.split(ends, 2)
+    parent = np.arange(len(nodes))
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[left] != parent[right]
+        left, right = parent[left[apart]], parent[right[apart]]
+    return nodes, nodes[parent]
+
+
+def block_roots(edges: pa.Table) -> pa.Table:
+    """From edges (year, i, j) to (year, id, root), as far as these edges alone can tell."""
+    years, i, j = (edges[column].to_numpy() for column in ("year", "i", "j"))
+    parts = []
+    for year in np.unique(years):
+        nodes, roots = lowest_connected(i[years == year], j[years == year])
+        parts.append(pa.table({"year": np.full(len(nodes), year), "id": nodes, "root": roots}))
+    return pa.concat_tables(parts)
+
+
+def roots_per_block(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """``block_roots`` for each run of ``size`` edges, so that memory use is bounded."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        while rows >= size:
+            edges = pa.Table.from_batches(waiting)
+            yield from block_roots(edges.slice(0, size)).to_batches()
+            waiting, rows = edges.slice(size).to_batches(), rows - size
+    if rows:
+        yield from block_roots(pa.Table.from_batches(waiting)).to_batches()
+
+
+def finish_search(arcs: pa.Table) -> pa.Table:
+    """Carry a breadth-first search to its end over one year's arcs (year, i, j, origin).
+
+    ``origin`` is filled where ``i`` is on the frontier. Gives (year, id, steps, origin) for the
+    nodes reached, with steps counted from the frontier and the lowest origin at that distance.
+    """
+    nodes, ends = np.unique(np.concatenate([arcs["i"], arcs["j"]]), return_inverse=True)
+    tail, head = np.split(ends, 2)
+    frontier = tail[arcs["origin"].is_valid().to_numpy()]
+    steps = np.full(len(nodes), -1, np.int32)
+    origin = np.full(len(nodes), np.iinfo(np.int64).max)
+    steps[frontier], origin[frontier] = 0, arcs["origin"].drop_null()
+    level = 0
+    while (leaving := steps[tail] == level).any():
+        level += 1
+        steps[head[leaving]] = level
+        np.minimum.at(origin, head[leaving], origin[tail[leaving]])
+        unreached = steps[head] < 0
+        tail, head = tail[unreached], head[unreached]
+    year = np.full(len(nodes), arcs["year"][0].as_py(), np.int32)
+    return pa.table({"year": year, "id": nodes, "steps": steps, "origin": origin}).filter(steps > 0)
