@@ -59,12 +59,11 @@ def district_and_municipality_centres(
 ) -> DataFrame:
     """Area, radius, geometric centre and centre of population of districts and municipalities."""
     study = Study(spark, data_dir, years)
-    housed = study.homes.join(study.active, ["year", "label"], "left_semi")
     parents = "array('WK' || substring(buurt_code, 3, 6), 'GM' || substring(buurt_code, 3, 4))"
     return (
         measure_neighbourhoods(study.register("area_shapes"))
         .where("area_m2 IS NOT NULL")
-        .join(count_by(housed, NEIGHBOURHOOD), NEIGHBOURHOOD, "left")
+        .join(count_by(study.active_homes(), NEIGHBOURHOOD), NEIGHBOURHOOD, "left")
         .selectExpr("*", f"explode({parents}) AS area_code")
         .groupBy("year", "area_code")
         .agg(
@@ -86,7 +85,7 @@ def neighbourhood_profile(
     """Each neighbourhood's residents per year: number, age, origin, income rank and turnover."""
     study = Study(spark, data_dir, years)
     return (
-        attach_attributes(study.residents, [study.homes, study.ranked_income])
+        attach_attributes(study.active_homes(), [study.person_records, study.ranked_income])
         .where("buurt_code IS NOT NULL")
         .groupBy(*NEIGHBOURHOOD)
         .agg(
@@ -109,7 +108,8 @@ def origin_segregation(spark: SparkSession, data_dir: str, years: Years = STUDY_
     municipality = ["year", "gemeente_code"]
     within = Window.partitionBy(*municipality)
     return (
-        study.residents.join(study.homes, ["year", "label"])
+        study.active_homes()
+        .join(study.person_records, ["year", "label"])
         .where("migrant_generation IS NOT NULL AND buurt_code IS NOT NULL")
         .groupBy(*municipality, "buurt_code")
         .agg(

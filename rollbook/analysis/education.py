@@ -31,7 +31,7 @@ def education_shares(spark: SparkSession, data_dir: str, years: Years = STUDY_YE
 
 def education_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-year changes of level, to tell real progress from breaks between coding eras."""
-    levels = read_education(spark, data_dir).selectExpr(
+    levels = read_education(spark, data_dir, years=None).selectExpr(
         "year", "label", "coalesce(educ_level, 'none') AS level"
     )
     steps = with_earlier(levels, "label", ["level"]).selectExpr(

@@ -60,9 +60,9 @@ def no_earner_share(spark: SparkSession, data_dir: str, years: Years = STUDY_YEA
     return share_without_earner(size_by_earners(spark, data_dir, years))
 
 
-def compare_with_addresses(members: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Per year, how households and addresses divide the same people."""
-    places = members.join(addresses, ["year", "label"]).select(*HOUSEHOLD, *ADDRESS).distinct()
+def compare_with_addresses(housed: DataFrame) -> DataFrame:
+    """Per year, how households and addresses divide the people who have both."""
+    places = housed.select(*HOUSEHOLD, *ADDRESS).distinct()
     address = f"struct({', '.join(ADDRESS)})"
     spread = spread_to_members(
         materialize(places, "places"),
@@ -91,7 +91,8 @@ def household_address_agreement(
 ) -> DataFrame:
     """How well the households found in the network agree with the registered addresses."""
     study = Study(spark, data_dir, years)
-    return compare_with_addresses(study.members(years), study.addresses)
+    housed = with_household(study.active_addresses("id"), study.households(years))
+    return compare_with_addresses(housed)
 
 
 def common_members(members: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.analysis.tables import count_by, share_within, with_earlier
 from rollbook.functions.codes import area_code
 from rollbook.functions.numbers import count_below
-from rollbook.operators.joins import enrich_dimensions
+from rollbook.operators.joins import enrich_dimensions, fan_out
 from rollbook.operators.keys import last_per_key
 from rollbook.plans.study import Study
 from rollbook.sources.registers import ADDRESS
@@ -24,8 +24,7 @@ HAS_MOVED = "object_type <> earlier_object_type OR object_id <> earlier_object_i
 
 def follow_addresses(study: Study) -> DataFrame:
     """People who are active and housed in a year and the one before, with both addresses."""
-    housed = study.addresses.join(study.active, ["year", "label"], "left_semi")
-    return with_earlier(housed, "label", ADDRESS)
+    return with_earlier(study.active_addresses(), "label", ADDRESS)
 
 
 def municipality_migration(
@@ -99,7 +98,7 @@ def months_at_home(spells: DataFrame, deaths: DataFrame, years: Years) -> DataFr
         shiftleft(1, least(stop - 12 * year_no, 12)) - shiftleft(1, greatest(start - 12 * year_no, 0))
         """
     return (
-        rivals.repartition("label")
+        fan_out(rivals, "label")
         .join(lifetimes, "label", "left")
         .withColumn("stop", F.least("stop", "death"))
         .where("start < stop")

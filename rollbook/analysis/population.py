@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rollbook.analysis.tables import count_by
 from rollbook.operators.joins import attach_attributes
 from rollbook.plans.study import Study
-from rollbook.stages.base import build_roster, type_persons
-from rollbook.years import STUDY_YEARS, Years, for_each_year, with_every_year
+from rollbook.stages.base import build_roster
+from rollbook.years import STUDY_YEARS, Years, first_year_of, for_each_year, includes, with_every_year
 
 OLDEST_AGE_BAND = 90
 
@@ -17,7 +17,7 @@ def person_attribute_history(
 ) -> DataFrame:
     """The periods in which a person's status, neighbourhood and education stay the same."""
     study = Study(spark, data_dir, years)
-    roster = build_roster(study.people, study.activity, years)
+    roster = build_roster(study.tracked_people, years)
     life = Window.partitionBy("label").orderBy("year")
     return (
         attach_attributes(roster, [study.homes, study.education])
@@ -33,17 +33,17 @@ def population_flows(spark: SparkSession, data_dir: str, years: Years = STUDY_YE
     """Each year's change in the population: births, arrivals, returns, deaths and departures."""
     study = Study(spark, data_dir, years)
     later_years = [year for year in years if year - 1 in years]
-    flow = """
+    flow = f"""
         CASE WHEN was_active AND is_active THEN 'stayed'
-             WHEN was_active THEN IF(array_contains(dead_years, year), 'died', 'departed')
+             WHEN was_active THEN IF({includes('dead_years')}, 'died', 'departed')
              WHEN year > first_year THEN 'returned'
              WHEN birth_year >= year - 1 THEN 'born'
              ELSE 'arrived' END AS flow"""
     # A birth year only matters in someone's first active year, so one record a person is joined.
-    births = type_persons(study.yearly("persons")).where("birth_year >= year - 1")
+    births = study.person_records.where("birth_year >= year - 1")
     people = (
         study.activity.join(study.people, "label", "left_semi")
-        .withColumn("first_year", F.array_min("active_years"))
+        .withColumn("first_year", F.expr(first_year_of("active_years")))
         .join(
             births.selectExpr("year AS first_year", "label", "birth_year"),
             ["first_year", "label"],
@@ -52,8 +52,8 @@ def population_flows(spark: SparkSession, data_dir: str, years: Years = STUDY_YE
     )
     counts = (
         for_each_year(people, later_years)
-        .withColumn("was_active", F.expr("array_contains(active_years, year - 1)"))
-        .withColumn("is_active", F.expr("array_contains(active_years, year)"))
+        .withColumn("was_active", F.expr(includes("active_years", "year - 1")))
+        .withColumn("is_active", F.expr(includes("active_years")))
         .where("was_active OR is_active")
         .selectExpr("year", "was_active", "is_active", flow)
         .groupBy("year")
@@ -101,7 +101,7 @@ def mortality_by_income(
     deaths = study.register("deaths").groupBy("label").agg(F.expr("min(death_date) AS death_date"))
     return (
         study.ranked_income.where("household_income_percentile IS NOT NULL")
-        .join(type_persons(study.yearly("persons")).where("birth_year <= year"), ["year", "label"])
+        .join(study.person_records.where("birth_year <= year"), ["year", "label"])
         .join(deaths, "label", "left")
         .groupBy(
             "year",

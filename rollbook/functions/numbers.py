@@ -9,10 +9,11 @@ def is_digits(text: Column | str) -> Column:
     return F.rlike(text, F.lit(r"\A[0-9]+\z"))
 
 
-def digits_as(text: Column | str, data_type: str) -> Column:
+def digits_as(text: str, data_type: str) -> Column:
     """A text as a whole number: null unless, spaces trimmed, it is digits that fit the type."""
-    trimmed = F.trim(text)
-    return F.when(is_digits(trimmed), trimmed.try_cast(data_type))
+    # The cast only forgives a sign and white space, both at the ends. That spares a regex per value.
+    plain = f"trim({text}) BETWEEN '0' AND ':' AND substring(trim({text}), -1) BETWEEN '0' AND '9'"
+    return F.expr(f"IF({plain}, try_cast({text} AS {data_type}), NULL)")
 
 
 def nan_as_null(value: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import attach_attributes
+from rollbook.operators.schema import small_table
 from rollbook.plans.study import Study
 from rollbook.stages.income import known_personal_incomes
 from rollbook.years import STUDY_YEARS, Years, income_years
@@ -47,7 +48,7 @@ def fit_per_year(
             for (term, (_, divisor)), coefficient in zip(terms.items(), solution):
                 rows.append((year, term, float(coefficient * divisor), people))
     schema = "year int, term string, coefficient double, people bigint"
-    return observations.sparkSession.createDataFrame(rows, schema)
+    return small_table(observations.sparkSession, rows, schema)
 
 
 def earnings_regression(

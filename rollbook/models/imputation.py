@@ -9,7 +9,6 @@ from rollbook.operators.joins import attach_attributes
 from rollbook.plans.study import Study
 from rollbook.plans.workspace import Workspace, or_scratch
 from rollbook.sources.scratch import materialize
-from rollbook.stages.base import type_persons
 from rollbook.stages.households import HOUSEHOLD, roll_up_households
 from rollbook.stages.income import clean_personal_incomes, known_personal_incomes
 from rollbook.years import STUDY_YEARS, Years
@@ -147,7 +146,7 @@ def impute_household_income(
     members = attach_attributes(
         study.earning_members,
         [
-            type_persons(study.yearly("persons")),
+            study.person_records,
             known_personal_incomes(study.yearly("personal_incomes")),
         ],
     )

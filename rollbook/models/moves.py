@@ -12,7 +12,6 @@ from rollbook.operators.temporal import events_until
 from rollbook.plans.study import Study
 from rollbook.plans.workspace import Workspace, or_scratch
 from rollbook.sources.scratch import materialize
-from rollbook.stages.base import type_persons
 from rollbook.stages.income import clean_personal_incomes
 from rollbook.years import STUDY_YEARS, Years
 
@@ -62,7 +61,7 @@ def move_propensity(
         "year - 1 AS year", "label", f"{HAS_MOVED} AS moved"
     )
     inputs = [
-        type_persons(study.yearly("persons")),
+        study.person_records,
         clean_personal_incomes(study.yearly("personal_incomes")),
         address_history(study.spells, years),
     ]

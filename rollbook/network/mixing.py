@@ -103,5 +103,4 @@ def tie_distance_profile(
 
 def _residents(network: Network, code: str) -> DataFrame:
     """``year``, ``id`` and one area code of the active people who have it."""
-    housed = network.roster.where("active").join(network.homes, ["year", "label"])
-    return housed.select("year", "id", code).dropna()
+    return network.active_homes("id").select("year", "id", code).dropna()

@@ -7,8 +7,7 @@ from rollbook.network.layers import Network
 from rollbook.operators.edges import lower_end_first
 from rollbook.operators.joins import skew_join
 from rollbook.plans.study import Study
-from rollbook.sources.scratch import materialize
-from rollbook.years import STUDY_YEARS, Years, for_each_year, year_bit
+from rollbook.years import STUDY_YEARS, YEAR_BIT, Years, first_year_of, for_each_year, includes
 
 
 def tie_quality_by_layer(
@@ -16,12 +15,6 @@ def tie_quality_by_layer(
 ) -> DataFrame:
     """Per layer: repeats, unknown ends, self-ties, one-way ties and ties to inactive people."""
     study = Study(spark, data_dir, years)
-    people = materialize(
-        study.people.join(study.activity, "label", "left").selectExpr(
-            "label", "coalesce(active_years, array()) AS active_years"
-        ),
-        "people",
-    )
     # A tie and its reverse meet in one group, which spares joining the table to itself.
     falling = "target_label < source_label"
     pairs = (
@@ -36,9 +29,9 @@ def tie_quality_by_layer(
         .agg(F.expr("count(*) AS rows"), F.expr(f"bit_count(bit_or(IF({falling}, 1, 2))) AS ties"))
     )
     for end in ("a", "b"):
-        known = skew_join(pairs, people.withColumnRenamed("label", end), [end], "left")
+        known = skew_join(pairs, study.tracked_people.withColumnRenamed("label", end), [end], "left")
         pairs = known.selectExpr(
-            "* EXCEPT (active_years)", f"array_contains(active_years, year) AS active_{end}"
+            "* EXCEPT (active_years)", f"{includes('active_years')} AS active_{end}"
         )
     kind = """
         CASE WHEN active_a IS NULL OR active_b IS NULL THEN 'unknown_end'
@@ -61,24 +54,23 @@ def tie_quality_by_layer(
 
 def tie_persistence(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
     """How many ties of each group are kept, lost and gained until the next year that has any."""
-    bit = year_bit(years)
     # Pairs that are joined in exactly the same years are interchangeable, so only their number goes on.
     histories = (
         lower_end_first(Network(spark, data_dir, years).ties.where("i <> j"))
         .groupBy("layer_group", "i", "j")
-        .agg(F.expr(f"bit_or({bit}) AS joined"))
+        .agg(F.expr(f"bit_or({YEAR_BIT}) AS joined"))
         .groupBy("layer_group", "joined")
         .count()
         .withColumn("observed", F.bit_or("joined").over(Window.partitionBy("layer_group")))
     )
     return (
         for_each_year(histories, years)
-        .withColumn("later", F.expr(f"observed & ~({bit} | ({bit} - 1))"))
-        .where(f"observed & {bit} <> 0 AND later <> 0")
+        .withColumn("later", F.expr(f"observed & ~({YEAR_BIT} | ({YEAR_BIT} - 1))"))
+        .where(f"observed & {YEAR_BIT} <> 0 AND later <> 0")
         .selectExpr(
             "*",
-            f"{min(years)} + bit_count((later & -later) - 1) AS next_year",
-            f"joined & {bit} <> 0 AS before",
+            f"{first_year_of('later')} AS next_year",
+            f"joined & {YEAR_BIT} <> 0 AS before",
             "joined & later & -later <> 0 AS after",
         )
         .groupBy("layer_group", "year", "next_year")

@@ -29,6 +29,14 @@ def skew_join(
     )
 
 
+def fan_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to be multiplied over all shuffle partitions.
+
+    Left to itself, Spark would merge these partitions by the size they have now.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def attach_attributes(
     spine: DataFrame, tables: Iterable[DataFrame], on: Sequence[str] = ("year", "label")
 ) -> DataFrame:

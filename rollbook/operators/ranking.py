@@ -11,38 +11,43 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import spread_to_members
-from rollbook.sources.scratch import materialize
+from rollbook.operators.joins import skew_join
+from rollbook.sources.scratch import Snapshot, snapshot
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Number all rows from ``start`` without gaps. ``order_by`` must tell every two rows apart."""
     ranges = _sorted_ranges(df, order_by)
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    offsets = accumulate((sizes.get(r, 0) for r in range(max(sizes, default=0))), initial=start)
+    last = ranges.measures["last_range"] or 0
+    sizes = dict(ranges.table.groupBy("_range").count().collect()) if last else {}
+    offsets = accumulate((sizes.get(earlier, 0) for earlier in range(last)), initial=start)
     offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"
-    return ranges.selectExpr("* EXCEPT (_range, _row)", f"{offset} + _row AS {name}")
+    return ranges.table.selectExpr("* EXCEPT (_range, _row)", f"{offset} + _row AS {name}")
 
 
-def rank_first(
-    df: DataFrame, value: str, tiebreak: Sequence[str], by: Sequence[str]
-) -> DataFrame:
+def rank_first(df: DataFrame, value: str, tiebreak: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add ``rank``, from 1 in ascending order of ``value``, and the number ``ranked``, per group.
 
     Ties go by ``tiebreak``. Rows without a value stay, but are neither ranked nor counted.
     """
-    numbered = number_rows(df, [*by, value, *tiebreak], "_position")
-    ranked = spread_to_members(
-        numbered,
-        by,
-        F.expr(f"min(IF({value} IS NULL, NULL, _position)) AS _lowest"),
-        F.expr(f"count({value}) AS ranked"),
+    ranges = _sorted_ranges(df, [*by, value, *tiebreak]).table
+    group = f"PARTITION BY {', '.join(by)} ORDER BY _range"
+    offsets = (
+        ranges.groupBy(*by, "_range")
+        .agg(F.expr(f"count({value}) AS size"), F.expr("max(_row) AS last_row"))
+        .selectExpr(
+            *by,
+            "_range",
+            f"sum(size) OVER ({group}) - last_row AS _offset",
+            f"sum(size) OVER ({group} {_ALL_ROWS}) AS ranked",
+        )
     )
-    rank = f"IF({value} IS NULL, NULL, _position - _lowest + 1) AS rank"
-    return ranked.selectExpr(*df.columns, rank, "ranked")
+    rank = f"IF({value} IS NULL, NULL, _row + _offset) AS rank"
+    return skew_join(ranges, offsets, [*by, "_range"]).selectExpr(*df.columns, rank, "ranked")
 
 
 def percentile_bucket(
@@ -65,7 +70,7 @@ def max_of_earlier_rows(
     df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str], name: str
 ) -> DataFrame:
     """Add the greatest ``value`` among the rows that come earlier in the same group."""
-    ranges = _sorted_ranges(df, [*by, *order_by])
+    ranges = _sorted_ranges(df, [*by, *order_by]).table
     earlier = (Window.unboundedPreceding, -1)
     earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(*by, "_range").orderBy("_row").rowsBetween(*earlier)
@@ -81,7 +86,7 @@ def max_of_earlier_rows(
     )
 
 
-def _sorted_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _sorted_ranges(df: DataFrame, order_by: Sequence[str]) -> Snapshot:
     """Add each row's ``_range`` and its ``_row`` in it.
 
     The ranges come from a sample, so they are stored for all readers to see the same ones.
@@ -92,4 +97,4 @@ def _sorted_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
         "spark_partition_id() AS _range",
         f"monotonically_increasing_id() & {2**_ROW_BITS - 1} AS _row",
     )
-    return materialize(numbered, "ranges")
+    return snapshot(numbered, "ranges", last_range="max(_range)")

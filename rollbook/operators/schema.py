@@ -1,18 +1,23 @@
 """Bringing tables whose headers and types drift to one schema."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 class MissingColumn(ValueError):
     """A table has none of the headers under which a column is known."""
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that joins with it disappear."""
-    return spark.createDataFrame([], schema).where("false")
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as part of the plan itself, so that Spark knows their size and starts no Python."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
 def harmonize_schema(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import spread_to_members
 from rollbook.sources.scratch import materialize
+from rollbook.years import year_set
 
 # A place's intervals are matched in lanes of about this many, up to a number of lanes that is
 # enough to occupy a large cluster.
@@ -23,6 +24,11 @@ def spells_at(spells: DataFrame, days: Mapping[int, str]) -> DataFrame:
     return _for_each_day(spells.where(relevant), days).where("day BETWEEN valid_from AND valid_to")
 
 
+def covered_years(days: Mapping[int, str]) -> str:
+    """SQL for the year set of ``spells_at``: the same years, without a row for each."""
+    return year_set({year: f"valid_from <= '{day}' AND valid_to >= '{day}'" for year, day in days.items()})
+
+
 def events_until(events: DataFrame, date_column: str, days: Mapping[int, str]) -> DataFrame:
     """One row per event and ``year`` whose ``day`` is on or after the event, as yyyyMMdd text."""
     relevant = events.where(f"{date_column} <= '{max(days.values())}'")

@@ -10,6 +10,10 @@ from functools import cache
 from pathlib import Path
 
 
+def has_statement(name: str) -> bool:
+    return name in _definitions()
+
+
 def statement(name: str) -> str:
     """The complete SQL for ``name``, to be run with the registers as views."""
     return with_definitions(f"SELECT * FROM {name}")

@@ -8,12 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators.joins import fan_out
 from rollbook.operators.keys import non_null_counts
+from rollbook.operators.schema import small_table
 from rollbook.plans.study import Study, read_education
 from rollbook.plans.workspace import Workspace
 from rollbook.session import side_by_side
 from rollbook.sources.registers import read_register
-from rollbook.stages.base import audit_population
+from rollbook.sources.scratch import materialize
+from rollbook.stages.base import audit_population, gather_active_years
 from rollbook.stages.combine import combine_stages
 from rollbook.stages.education import ERAS, Era
 from rollbook.stages.households import (
@@ -72,10 +75,12 @@ def run_income(
     if min(years) < FIRST_INCOME_YEAR:
         raise ValueError(f"{min(years)} has no incomes: they begin in {FIRST_INCOME_YEAR}")
     workspace = Workspace(spark, work_dir, start_year, end_year)
-    roster = workspace.base.read(years).select("year", "label", "id", "active")
-    study = Study(spark, data_dir, years, roster.where(f"year = {years[0]}").select("id", "label"))
+    tracked = materialize(gather_active_years(workspace.base.read(years)), "people")
+    study = Study(spark, data_dir, years, mapping=tracked.select("id", "label"))
     ranked = rank_household_income(
-        share_household_income(roster, study.households(years), study.earners)
+        share_household_income(
+            fan_out(tracked, "label"), study.households(years), study.earners, years
+        )
     )
     income = build_income(ranked, study.yearly("personal_incomes"))
     cells = count_by_size_and_earners(
@@ -84,8 +89,8 @@ def run_income(
 
     def report_households() -> None:
         counted = workspace.report("households_by_size_and_earners", cells)
-        shares = share_without_earner(spark.createDataFrame(counted, cells.schema))
-        workspace.report("households_without_earner", shares)
+        table = small_table(spark, (cell.values() for cell in counted), cells.schema.toDDL())
+        workspace.report("households_without_earner", share_without_earner(table))
 
     stored, _ = side_by_side(
         spark, [lambda: workspace.income.write(income, years), report_households]
@@ -123,7 +128,8 @@ def run_neighbourhoods(
 ) -> DataFrame:
     """Measure the neighbourhoods on each year's map."""
     neighbourhoods = build_neighbourhoods(read_register(spark, data_dir, "area_shapes", years))
-    return Workspace(spark, output_dir).neighbourhoods.write(neighbourhoods, years)
+    in_order = neighbourhoods.orderBy("year", "buurt_code")
+    return Workspace(spark, output_dir).neighbourhoods.write(in_order, years)
 
 
 def run_municipalities(
@@ -163,7 +169,7 @@ def run_combine(
         workspace.neighbourhoods.read([year]),
         workspace.municipalities.read([year]),
     )
-    return workspace.nodes(year).write(nodes.drop("year"))
+    return workspace.nodes(year).write(nodes.drop("year").orderBy("id"))
 
 
 def _require_within(years: Years, start_year: int, end_year: int) -> None:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.schema import small_table
 from rollbook.plans.jobs import run_mapping
 from rollbook.plans.ledger import Attempt, Ledger
 from rollbook.plans.study import Study
@@ -13,7 +14,7 @@ from rollbook.plans.workspace import Workspace
 from rollbook.session import side_by_side
 from rollbook.sources.exports import MissingOutput
 from rollbook.sources.scratch import Snapshot, snapshot
-from rollbook.stages.combine import check_one_row_per_person, combine_stages
+from rollbook.stages.combine import check_one_row_per_person, combine_stages, in_id_order
 from rollbook.years import year_range
 
 
@@ -78,7 +79,7 @@ def panel_totals(spark: SparkSession, start_year: int, end_year: int, work_dir:
             F.expr("sum(household_income) AS income_total"),
         )
     )
-    published = spark.createDataFrame(attempts.items(), "year int, written_by int")
+    published = small_table(spark, attempts.items(), "year int, written_by int")
     return published.join(totals, "year", "left").fillna(0, totals.drop("income_total").columns)
 
 
@@ -115,7 +116,7 @@ def _write_years(study: Study, workspace: Workspace, attempt: Attempt) -> None:
         side_by_side(
             study.spark,
             [
-                lambda: workspace.panel.write(panel.table, years),
+                lambda: workspace.panel.write(in_id_order(panel.table, people, years), years),
                 lambda: workspace.codebook.write(codebook.table, years),
             ],
         )

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.joins import attach_attributes
 from rollbook.sources.registers import ADDRESS, read_object_areas, read_register
-from rollbook.stages.base import build_base, build_roster, track_activity, type_persons
+from rollbook.stages.base import build_base, track_activity, type_persons, with_active_years
 from rollbook.stages.combine import combine_stages
 from rollbook.stages.education import ERAS, Era, build_education, compose_crosswalk
 from rollbook.stages.households import find_households, main_earners, with_earner, with_household
 from rollbook.stages.income import build_income, rank_household_income, share_household_income
-from rollbook.stages.location import build_homes, build_locations, pick_home, spells_on_new_year
+from rollbook.stages.location import build_homes, build_locations, find_home_spells, while_active
 from rollbook.stages.mapping import build_mapping
 from rollbook.stages.municipalities import build_codebook, build_municipalities
 from rollbook.stages.neighbourhoods import build_neighbourhoods
-from rollbook.years import STUDY_YEARS, Years, in_years, income_years
+from rollbook.years import STUDY_YEARS, Years, in_years, income_years, require_supported, spread_over_years
 
 
 class Study:
@@ -34,6 +34,7 @@ class Study:
         years: Years = STUDY_YEARS,
         mapping: DataFrame | None = None,
     ):
+        require_supported(years)
         self.spark = spark
         self.data_dir = data_dir
         self.years = sorted(years)
@@ -75,25 +76,34 @@ class Study:
         return track_activity(self.spells, self.register("deaths"), self.years)
 
     @cached_property
-    def roster(self) -> DataFrame:
-        """``year``, ``id``, ``label`` and ``active`` for everyone in every year."""
-        return build_roster(self.mapping, self.activity, self.years)
+    def tracked_people(self) -> DataFrame:
+        """Everyone's ``label`` and year set ``active_years``."""
+        return with_active_years(self.people, self.activity)
+
+    @cached_property
+    def tracked_ids(self) -> DataFrame:
+        """``tracked_people`` with their ``id``."""
+        return with_active_years(self.mapping, self.activity)
 
     @cached_property
     def active(self) -> DataFrame:
         """``year`` and ``label`` of the active people."""
-        listed = self.activity.join(self.people, "label", "left_semi")
-        return listed.selectExpr("explode(active_years) AS year", "label")
+        return spread_over_years(self.tracked_people, "active_years", self.years)
+
+    @cached_property
+    def person_records(self) -> DataFrame:
+        """One typed record per year and listed person, active or not."""
+        return type_persons(self.yearly("persons"))
 
     @cached_property
     def residents(self) -> DataFrame:
         """The active people with their person record of the year, or nulls if they have none."""
-        return attach_attributes(self.active, [type_persons(self.yearly("persons"))])
+        return attach_attributes(self.active, [self.person_records])
 
     @cached_property
     def base(self) -> DataFrame:
         persons, parent_links = self.yearly("persons"), self.register("parent_links")
-        return build_base(self.mapping, self.activity, persons, parent_links, self.years)
+        return build_base(self.tracked_ids, persons, parent_links, self.years)
 
     def households(self, years: Years) -> DataFrame:
         """``year``, ``id`` and ``household`` of everyone with a household tie."""
@@ -101,7 +111,7 @@ class Study:
 
     def members(self, years: Years) -> DataFrame:
         """``year``, ``id``, ``label`` and ``household`` of the active people."""
-        active = build_roster(self.mapping, self.activity, years).where("active").drop("active")
+        active = spread_over_years(self.tracked_ids, "active_years", years)
         return with_household(active, self.households(years))
 
     @cached_property
@@ -116,8 +126,8 @@ class Study:
     @cached_property
     def shared_income(self) -> DataFrame:
         """The roster of the income years, with ``household`` and ``household_income``."""
-        roster = build_roster(self.mapping, self.activity, self.income_years)
-        return share_household_income(roster, self.households(self.income_years), self.earners)
+        years = self.income_years
+        return share_household_income(self.tracked_ids, self.households(years), self.earners, years)
 
     @cached_property
     def ranked_income(self) -> DataFrame:
@@ -138,15 +148,24 @@ class Study:
         return build_locations(self.spells, self.object_areas, self.years)
 
     @cached_property
-    def homes(self) -> DataFrame:
-        return build_homes(self.spells, self.object_areas, self.years)
+    def home_spells(self) -> DataFrame:
+        return find_home_spells(self.spells, self.years)
 
     @cached_property
-    def addresses(self) -> DataFrame:
-        """Each person's home address, where it is complete, for work that needs no area codes."""
-        covering = spells_on_new_year(self.spells, self.years)
-        homes = pick_home(covering.select("year", "label", "valid_from", "row_no", *ADDRESS))
-        return homes.select("year", "label", *ADDRESS).dropna()
+    def homes(self) -> DataFrame:
+        return build_homes(self.home_spells, self.object_areas, self.years)
+
+    def active_homes(self, person: str = "label") -> DataFrame:
+        """The ``homes`` of the active people, who are known by ``label`` or by ``id``."""
+        tracked = self.tracked_ids if person == "id" else self.tracked_people
+        spells = while_active(self.home_spells, tracked)
+        return build_homes(spells, self.object_areas, self.years, person)
+
+    def active_addresses(self, person: str = "label") -> DataFrame:
+        """The ``active_homes`` whose address is complete, for work that needs no area codes."""
+        tracked = self.tracked_ids if person == "id" else self.tracked_people
+        spells = while_active(self.home_spells, tracked).dropna(subset=ADDRESS)
+        return spread_over_years(spells, "home_years", self.years).select("year", person, *ADDRESS)
 
     @cached_property
     def neighbourhoods(self) -> DataFrame:
@@ -174,7 +193,7 @@ class Study:
 
 
 def read_education(
-    spark: SparkSession, data_dir: str, years: Years | None = None, eras: Sequence[Era] = ERAS
+    spark: SparkSession, data_dir: str, years: Years | None, eras: Sequence[Era] = ERAS
 ) -> DataFrame:
     """The education stage for ``years``, or for every year that the register has."""
     columns = list(dict.fromkeys(era.column for era in eras))

@@ -36,10 +36,9 @@ class Output:
     spark: SparkSession
     path: str
     schema: str
-    order_by: tuple[str, ...] = ()
 
     def write(self, df: DataFrame) -> DataFrame:
-        write_csv_gz(df, self.path, self.order_by)
+        write_csv_gz(df, self.path)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -53,10 +52,9 @@ class YearlyOutput:
     spark: SparkSession
     path: str
     schema: str
-    order_by: tuple[str, ...] = ()
 
     def write(self, df: DataFrame, years: Years | None) -> DataFrame:
-        write_yearly_csv(df, self.path, years, self.order_by)
+        write_yearly_csv(df, self.path, years)
         return self.read(years)
 
     def read(self, years: Years | None) -> DataFrame:
@@ -98,17 +96,15 @@ class Workspace:
         self.education = YearlyOutput(spark, f"{stages}/education", EDUCATION_SCHEMA)
         self.locations = YearlyOutput(spark, f"{stages}/locations", LOCATION_SCHEMA)
         self.homes = YearlyOutput(spark, f"{stages}/homes", HOME_SCHEMA)
-        self.neighbourhoods = YearlyOutput(
-            spark, f"{stages}/neighbourhoods", NEIGHBOURHOOD_SCHEMA, order_by=("buurt_code",)
-        )
+        self.neighbourhoods = YearlyOutput(spark, f"{stages}/neighbourhoods", NEIGHBOURHOOD_SCHEMA)
         self.municipalities = YearlyOutput(spark, f"{stages}/municipalities", MUNICIPALITY_SCHEMA)
         self.codebook = CodebookOutput(spark, f"{folder}/codebook")
-        self.panel = YearlyOutput(spark, f"{folder}/panel_{span}", node_schema(), order_by=("id",))
+        self.panel = YearlyOutput(spark, f"{folder}/panel_{span}", node_schema())
 
     def nodes(self, year: int) -> Output:
         """One year's node file as the combine job writes it: without incomes before they exist."""
         schema = node_schema(with_income=year >= FIRST_INCOME_YEAR)
-        return Output(self.spark, f"{self.folder}/nodes_{self._span}_year_{year}", schema, ("id",))
+        return Output(self.spark, f"{self.folder}/nodes_{self._span}_year_{year}", schema)
 
     def report(self, name: str, rows: DataFrame | list[dict]) -> list[dict]:
         """Log a small table of totals and keep it as ``reports/<name>.json``."""

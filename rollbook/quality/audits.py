@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import eve_of
 from rollbook.operators.keys import key_stats, non_null_counts
+from rollbook.operators.schema import small_table
 from rollbook.operators.temporal import spells_at
 from rollbook.plans.study import Study
 from rollbook.sources.registers import ADDRESS, read_register
-from rollbook.stages.base import audit_population, build_roster, type_persons
+from rollbook.stages.base import (
+    audit_population,
+    build_base,
+    build_roster,
+    track_activity,
+    with_active_years,
+)
 from rollbook.stages.combine import NODE_COLUMNS
 from rollbook.stages.education import apply_crosswalk, compose_crosswalk, era_codes
 from rollbook.stages.location import spells_on_new_year
-from rollbook.years import STUDY_YEARS, Years, for_each_year, with_every_year, year_bit
+from rollbook.stages.mapping import MAPPING_SCHEMA, key_universe
+from rollbook.years import STUDY_YEARS, YEAR_BIT, Years, for_each_year, with_every_year
 
 # The columns that refer to a person, as (register, column).
 PERSON_KEYS = [
@@ -90,16 +98,15 @@ def source_key_stats(spark: SparkSession, data_dir: str, years: Years = STUDY_YE
 def universe_growth(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
     """How each yearly person file adds to the set of people ever listed."""
     persons = read_register(spark, data_dir, "persons", years)
-    bit = year_bit(years)
-    patterns = persons.groupBy("label").agg(F.expr(f"bit_or({bit}) AS listed")).groupBy("listed")
+    patterns = persons.groupBy("label").agg(F.expr(f"bit_or({YEAR_BIT}) AS listed")).groupBy("listed")
     # The lowest bit of a person's set of years is the first year in which they are listed.
     people = (
         for_each_year(patterns.count(), years)
         .groupBy("year")
         .agg(
-            F.expr(f"sum(IF(listed & {bit} <> 0, count, 0)) AS people"),
-            F.expr(f"sum(IF(listed & -listed = {bit}, count, 0)) AS new_people"),
-            F.expr(f"sum(IF(listed & -listed <= {bit}, count, 0)) AS cumulative_people"),
+            F.expr(f"sum(IF(listed & {YEAR_BIT} <> 0, count, 0)) AS people"),
+            F.expr(f"sum(IF(listed & -listed = {YEAR_BIT}, count, 0)) AS new_people"),
+            F.expr(f"sum(IF(listed & -listed <= {YEAR_BIT}, count, 0)) AS cumulative_people"),
         )
     )
     rows = persons.groupBy("year").agg(F.expr("count(*) AS file_rows"))
@@ -119,8 +126,8 @@ def active_completeness(
     study = Study(spark, data_dir, years)
     cell = ["year", "active", "has_birth_year"]
     counts = (
-        build_roster(study.people, study.activity, years)
-        .join(type_persons(study.yearly("persons")), ["year", "label"], "left")
+        build_roster(study.tracked_people, years)
+        .join(study.person_records, ["year", "label"], "left")
         .withColumn("has_birth_year", F.expr("active AND birth_year IS NOT NULL"))
         .groupBy(*cell)
         .agg(F.expr("count(*) AS people"))
@@ -155,8 +162,17 @@ def stage_preview(
     spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, rows: int = 5
 ) -> DataFrame:
     """The first ``rows`` rows of each year's base table by id, for the run log."""
-    # Ids are dense and every year has all of them, so the first rows need no sort.
-    return Study(spark, data_dir, years).base.where(f"id < {rows}")
+    study = Study(spark, data_dir, years)
+    # Ids follow first year and label, so the first people are found without numbering the others.
+    first = key_universe(study.yearly("persons")).orderBy("first_year", "label").take(rows)
+    mapping = small_table(spark, enumerate(person.label for person in first), MAPPING_SCHEMA)
+    theirs = F.col("label").isin([person.label for person in first])
+    persons, spells, deaths, parent_links = (
+        study.register(name).where(theirs)
+        for name in ("persons", "address_spells", "deaths", "parent_links")
+    )
+    tracked = with_active_years(mapping, track_activity(spells, deaths, years))
+    return build_base(tracked, persons, parent_links, years)
 
 
 def education_recode_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.schema import empty_table
+from rollbook.operators.schema import small_table
 from rollbook.sources.delimited import Delivery, MissingDelivery, scan_delimited
 from rollbook.sources.files import exists, list_names
 from rollbook.sources.layouts import Layout, schema_of
@@ -76,6 +76,6 @@ def scan_by_filename_year(
     """The delimited deliveries that ``find_by_filename_year`` finds, as one table."""
     found = find_by_filename_year(spark, folder, token)
     if not found:
-        return empty_table(spark, f"year int, {schema_of(layout)}")
+        return small_table(spark, [], f"year int, {schema_of(layout)}")
     paths = {year: {"path": f"{folder}/{name}"} for year, name in found.items()}
     return scan_yearly(spark, Catalog(Delivery(folder, separator), paths), layout, sorted(found))

@@ -1,7 +1,7 @@
 """The published formats: gzip CSV with a header, and JSON codebooks.
 
-An output is a folder of parts, so that it is written and read in parallel. Ordered outputs are in
-order when their parts are taken by name. Texts survive unchanged, and an empty text (``""``) stays
+An output is a folder of parts, so that it is written and read in parallel. Sorted rows stay in
+order when the parts are taken by name. Texts survive unchanged, and an empty text (``""``) stays
 distinct from a missing value (an empty field).
 """
 
@@ -37,9 +37,9 @@ class MissingOutput(FileNotFoundError):
     """A job needs the output of another job that has not been run."""
 
 
-def write_csv_gz(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+def write_csv_gz(df: DataFrame, path: str) -> None:
     """Write one output, replacing an earlier one."""
-    _csv_writer(df.orderBy(*order_by) if order_by else df).save(path)
+    _csv_writer(df).save(path)
 
 
 def read_csv_gz(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -49,12 +49,9 @@ def read_csv_gz(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_READ_CSV).csv(path)
 
 
-def write_yearly_csv(
-    df: DataFrame, folder: str, years: Years | None, order_by: Sequence[str] = ()
-) -> None:
+def write_yearly_csv(df: DataFrame, folder: str, years: Years | None) -> None:
     """Write one output per year in a single job, leaving other years in ``folder`` alone."""
-    arranged = df.orderBy("year", *order_by) if order_by else df.hint("rebalance", "year")
-    _replace_years(arranged, folder, years, _csv_writer)
+    _replace_years(df, folder, years, _csv_writer)
 
 
 def read_yearly_csv(

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.schema import empty_table
+from rollbook.operators.schema import small_table
 
 # Coordinates are first kept as text, because their depth depends on the type of geometry.
 _FEATURE = """
@@ -27,7 +27,7 @@ def scan_polygons(spark: SparkSession, deliveries: Mapping[int, str]) -> DataFra
     """
     reader = spark.read.schema(_FEATURE).option("mode", "FAILFAST")
     years = (reader.json(path).selectExpr(f"{y} AS year", "*") for y, path in deliveries.items())
-    features = reduce(DataFrame.union, years, empty_table(spark, f"year int, {_FEATURE}"))
+    features = reduce(DataFrame.union, years, small_table(spark, [], f"year int, {_FEATURE}"))
     return features.selectExpr(
         "properties.ROW_NO AS row_no",
         "year",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.ranking import number_rows
+from rollbook.operators.schema import small_table
 from rollbook.sources.catalog import (
     Catalog,
     find_by_filename_year,
@@ -16,10 +17,10 @@ from rollbook.sources.catalog import (
 from rollbook.sources.decoders import DECODERS
 from rollbook.sources.delimited import FILE_ORDER, Delivery, scan_delimited
 from rollbook.sources.geojson import scan_polygons
-from rollbook.sources.layouts import LAYOUTS, Layout
+from rollbook.sources.layouts import LAYOUTS, object_areas_layout
 from rollbook.sources.registers import has_column, write_register
 from rollbook.sources.statfiles import scan_stat_files
-from rollbook.years import Years
+from rollbook.years import STUDY_YEARS, Years
 
 # The token in the file names of each income register.
 INCOME_TOKENS = {"INPA": "personal_incomes", "INHA": "household_incomes"}
@@ -55,16 +56,19 @@ def load_shapes(spark: SparkSession, catalog: Catalog, years: Years, data_dir: s
 def load_cumulative(
     spark: SparkSession,
     register: str,
-    delivery: Delivery,
-    data_dir: str,
+    catalog: Catalog,
     edition: date,
-    layout: Layout | None = None,
+    data_dir: str,
+    years: Years = STUDY_YEARS,
 ) -> DataFrame:
     """Replace a register whose newest delivery holds all history, such as the deaths.
 
-    Its rows count as recorded on the day of the ``edition``.
+    The delivery is the catalog's for the year of the ``edition``, and its rows count as recorded on
+    that day. ``years`` are the code columns to take from the address lookup.
     """
-    layout, ordered = layout or LAYOUTS[register], has_column(register, "row_no")
+    layout = object_areas_layout(years) if register == "object_areas" else LAYOUTS[register]
+    (delivery,) = catalog.deliveries(spark, [edition.year]).values()
+    ordered = has_column(register, "row_no")
     if delivery.path.lower().endswith(tuple(DECODERS)):
         rows = scan_stat_files(spark, {None: delivery.path}, layout, ordered).drop("year")
     else:
@@ -130,7 +134,7 @@ def inventory_income_deliveries(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("dataset", "year")
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT label) AS people"))
     )
-    names = spark.createDataFrame(listed, "dataset string, year int, delivery string")
+    names = small_table(spark, listed, "dataset string, year int, delivery string")
     return names.join(counts, ["dataset", "year"], "left").fillna(0)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.operators.schema import small_table
 from rollbook.sources.decoders import DECODERS, Decoder, decode_files
 from rollbook.sources.delimited import FILE_ORDER
 from rollbook.sources.files import data_files, qualified
@@ -43,7 +44,7 @@ def scan_stat_files(
         decoders=dict(decoders),
     )
     tasks = max(1, min(len(files), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
-    listing = spark.createDataFrame(files, "year int, path string").repartition(tasks)
+    listing = small_table(spark, files, "year int, path string").repartition(tasks)
     return listing.mapInArrow(decode, schema).select(
         "year", *[field.name for field in layout], *(FILE_ORDER if with_file_order else [])
     )

@@ -11,9 +11,10 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook.operators.keys import last_per_key
-from rollbook.operators.schema import empty_table
+from rollbook.operators.schema import small_table
 from rollbook.session import side_by_side
 from rollbook.sources.files import list_names, publish_text, read_text
 
@@ -53,15 +54,14 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table as of the last commit. Later commits don't change what this returns."""
         last = self.last_commit()
-        declared = empty_table(self.spark, table.schema)
         paths = [self._path(table, number) for number in range(last.since, last.number + 1)]
         if not paths:
-            return declared
+            return small_table(self.spark, [], table.schema)
         reader = self.spark.read.schema(f"{table.schema}, commit_no int")
         rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths)
         if table.keys and len(paths) > 1:
             rows = last_per_key(rows, table.keys, ["commit_no"])
-        return rows.selectExpr(*declared.columns)
+        return rows.drop("commit_no")
 
     def commit(self, changes: Mapping[Table, DataFrame], tag: str | None = None) -> None:
         """Add rows to every table of the store, all or nothing. ``tag`` says where they are from."""
@@ -76,7 +76,7 @@ class Store:
 
     def _write(self, changes: Mapping[Table, DataFrame], commit: Commit) -> None:
         def write(table: Table, rows: DataFrame) -> None:
-            declared = rows.to(empty_table(self.spark, table.schema).schema)
+            declared = rows.to(StructType.fromDDL(table.schema))
             writer = declared.write.mode("overwrite").partitionBy(*table.partition_by)
             writer.option("partitionOverwriteMode", "static").parquet(self._path(table, commit.number))
 

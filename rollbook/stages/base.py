@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import eve_of, new_years_day
 from rollbook.functions.numbers import digits_as
-from rollbook.operators.temporal import events_until, spells_at
-from rollbook.years import Years, for_each_year, with_every_year, year_array, year_bit
+from rollbook.operators.joins import fan_out
+from rollbook.operators.temporal import covered_years
+from rollbook.years import (
+    YEAR_BIT,
+    Years,
+    for_each_year,
+    includes,
+    spread_over_years,
+    with_every_year,
+    year_set,
+)
 
 PERSON_FIELDS = {
     "gender": "tinyint",
@@ -26,38 +35,42 @@ REGISTER_KEYS = "R"
 
 
 def track_activity(spells: DataFrame, deaths: DataFrame, years: Years) -> DataFrame:
-    """Per label, the lists ``registered_years``, ``dead_years`` and ``active_years``.
+    """Per label, the year sets ``registered_years``, ``dead_years`` and ``active_years``.
 
     A person is registered in a year if they had an address on the day before it began, dead if
     they died on or before its 1 January, and active if registered and not dead. Both registers
     shrink to one row per person before the only shuffle.
     """
-    bit = year_bit(years)
-    registered = spells_at(spells, {year: eve_of(year) for year in years})
-    dead = events_until(deaths, "death_date", {year: new_years_day(year) for year in years})
-    years_in = f"filter({year_array(years)}, year -> ({{}}) & {bit} <> 0)"
+    registered = covered_years({year: eve_of(year) for year in years})
+    dead = year_set({year: f"death_date <= '{new_years_day(year)}'" for year in years})
     return (
-        registered.selectExpr("label", f"{bit} AS registered", "0L AS dead")
-        .union(dead.selectExpr("label", "0L", bit))
+        spells.selectExpr("label", f"{registered} AS registered", "0L AS dead")
+        .union(deaths.selectExpr("label", "0L", dead))
         .groupBy("label")
-        .agg(F.expr("bit_or(registered) AS registered"), F.expr("bit_or(dead) AS dead"))
-        .selectExpr(
-            "label",
-            years_in.format("registered") + " AS registered_years",
-            years_in.format("dead") + " AS dead_years",
-            years_in.format("registered & ~dead") + " AS active_years",
-        )
+        .agg(F.expr("bit_or(registered) AS registered_years"), F.expr("bit_or(dead) AS dead_years"))
+        .selectExpr("*", "registered_years & ~dead_years AS active_years")
     )
 
 
-def build_roster(people: DataFrame, activity: DataFrame, years: Years) -> DataFrame:
-    """One row per year and row of ``people``, which has one per label, with ``active`` added."""
-    tracked = people.join(activity.select("label", "active_years"), "label", "left")
+def with_active_years(people: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add the year set ``active_years`` to a table of one row per label."""
+    tracked = fan_out(people, "label").join(activity.select("label", "active_years"), "label", "left")
+    return tracked.fillna(0, "active_years")
+
+
+def build_roster(tracked: DataFrame, years: Years) -> DataFrame:
+    """From people with their ``active_years`` to one row per year and person, with ``active``."""
     return for_each_year(tracked, years).selectExpr(
-        "* EXCEPT (active_years)", "coalesce(array_contains(active_years, year), false) AS active"
+        "* EXCEPT (active_years)", f"{includes('active_years')} AS active"
     )
 
 
+def gather_active_years(roster: DataFrame) -> DataFrame:
+    """From a roster back to one row per ``label`` and ``id``, with ``active_years``."""
+    active_years = F.expr(f"bit_or(IF(active, {YEAR_BIT}, 0L)) AS active_years")
+    return roster.groupBy("label", "id").agg(active_years)
+
+
 def type_persons(persons: DataFrame) -> DataFrame:
     """One record per year and label, with its texts as numbers; null where they are none."""
     fields = [digits_as(name, data_type).alias(name) for name, data_type in PERSON_FIELDS.items()]
@@ -85,14 +98,10 @@ def with_parent_flags(people: DataFrame, parent_links: DataFrame) -> DataFrame:
 
 
 def build_base(
-    mapping: DataFrame,
-    activity: DataFrame,
-    persons: DataFrame,
-    parent_links: DataFrame,
-    years: Years,
+    tracked: DataFrame, persons: DataFrame, parent_links: DataFrame, years: Years
 ) -> DataFrame:
     """One row per year and mapped person, with demographics for the active and listed ones."""
-    roster = build_roster(with_parent_flags(mapping, parent_links), activity, years)
+    roster = build_roster(with_parent_flags(tracked, parent_links), years)
     records = type_persons(persons).withColumn("listed", F.lit(True))
     return roster.join(records, ["year", "label"], "left").selectExpr(
         "year",
@@ -107,9 +116,8 @@ def audit_population(activity: DataFrame, people: DataFrame, years: Years) -> Da
     """Per year, the registered: those removed as dead, those not among ``people``, the active."""
     listed = people.selectExpr("label", "true AS listed")
     counts = (
-        activity.join(listed, "label", "left")
-        .selectExpr("explode(registered_years) AS year", "dead_years", "listed")
-        .withColumn("dead", F.expr("array_contains(dead_years, year)"))
+        spread_over_years(activity.join(listed, "label", "left"), "registered_years", years)
+        .withColumn("dead", F.expr(includes("dead_years")))
         .groupBy("year")
         .agg(
             F.expr("count(*) AS registered"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import attach_attributes, enrich_dimensions
 from rollbook.operators.schema import cast_matching
+from rollbook.years import year_array
 
 INCOME_COLUMNS = {
     "household_income": "bigint",
@@ -75,6 +76,18 @@ def combine_stages(
     return nodes.selectExpr("year", *[f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items()])
 
 
+def in_id_order(panel: DataFrame, people: int, years: list[int]) -> DataFrame:
+    """Arrange a complete panel for writing: in equal partitions that follow year and id.
+
+    Dense ids tell each row's place, so the pass in which ``orderBy`` samples the table is spared.
+    """
+    parts = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_part = people * len(years) // parts + 1
+    place = f"(array_position({year_array(sorted(years))}, year) - 1) * {people} + id"
+    part = F.expr(f"int(({place}) div {rows_per_part})")
+    return panel.repartitionById(parts, part).sortWithinPartitions("year", "id")
+
+
 def check_one_row_per_person(panel: DataFrame, people: int, years: list[int]) -> None:
     """Raise ``BrokenPanel`` unless each of ``years`` has every one of ``people`` ids once."""
     # Dense ids fill bitmaps of 32,768 each, so that counting them exactly shuffles next to nothing.

@@ -86,7 +86,7 @@ def build_education(
         apply_crosswalk(era_codes(records, eras), crosswalk, eras)
         .where("kept")
         .select("year", "label", "educ_weight", "educ_level")
-        .dropDuplicates(["year", "label"])
+        .distinct()
     )
 
 

@@ -54,18 +54,17 @@ def drop_income_sentinels(household_incomes: DataFrame) -> DataFrame:
 
 
 def main_earners(household_incomes: DataFrame) -> DataFrame:
-    """``year``, ``label`` and ``earner_income`` from each main earner's last usable row."""
+    """Per year and label of a main earner: ``is_earner``, and the last usable ``earner_income``."""
     return (
         drop_income_sentinels(household_incomes)
         .groupBy("year", F.col("label_hkw").alias("label"))
-        .agg(F.expr("max_by(income_value, row_no) AS earner_income"))
+        .agg(F.expr("true AS is_earner"), F.expr("max_by(income_value, row_no) AS earner_income"))
     )
 
 
-def with_earner(people: DataFrame, earners: DataFrame, how: str = "left") -> DataFrame:
+def with_earner(people: DataFrame, earners: DataFrame) -> DataFrame:
     """Add ``is_earner`` and ``earner_income`` by year and label."""
-    joined = people.join(earners.withColumn("is_earner", F.lit(True)), ["year", "label"], how)
-    return joined.fillna({"is_earner": False})
+    return people.join(earners, ["year", "label"], "left").fillna(False, "is_earner")
 
 
 def roll_up_households(members: DataFrame, *further: Column) -> DataFrame:

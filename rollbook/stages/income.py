@@ -7,14 +7,15 @@ from rollbook.functions.numbers import nan_as_null
 from rollbook.operators.joins import attach_attributes, skew_join
 from rollbook.operators.ranking import percentile_bucket
 from rollbook.operators.schema import mask_inactive
+from rollbook.stages.base import build_roster
 from rollbook.stages.households import (
     HOUSEHOLD,
     NO_EARNER_INCOME,
     UNKNOWN_INCOME_ABOVE,
     roll_up_households,
-    with_earner,
     with_household,
 )
+from rollbook.years import Years, includes
 
 INCOME_SCHEMA = """
     label bigint, household_income double, household_income_percentile bigint,
@@ -23,18 +24,22 @@ INCOME_SCHEMA = """
 
 
 def share_household_income(
-    roster: DataFrame,
+    tracked: DataFrame,
     households: DataFrame,
     earners: DataFrame,
+    years: Years,
     no_earner_income: float | None = NO_EARNER_INCOME,
 ) -> DataFrame:
-    """Add ``household`` and, for active people, ``household_income`` to the roster.
+    """The roster of ``tracked`` people with ``household`` and, if active, ``household_income``.
 
     Households without an active earner get ``no_earner_income``. The default marker is ranked like
     any income; pass ``None`` to keep these households out of the percentiles.
     """
-    earning = with_household(with_earner(roster.where("active"), earners, "inner"), households)
-    incomes = roll_up_households(earning).select(*HOUSEHOLD, "earners", "household_income")
+    earning = earners.join(tracked, "label").where(includes("active_years"))
+    incomes = roll_up_households(with_household(earning, households)).select(
+        *HOUSEHOLD, "earners", "household_income"
+    )
+    roster = build_roster(tracked, years)
     shared = skew_join(with_household(roster, households), incomes, HOUSEHOLD, "left")
     income = F.when(F.isnull("earners"), no_earner_income).otherwise(F.col("household_income"))
     return mask_inactive(

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.codes import area_code, area_hierarchy
 from rollbook.functions.dates import new_years_day, year_of_ymd
-from rollbook.operators.joins import skew_join
+from rollbook.operators.joins import fan_out, skew_join
 from rollbook.operators.keys import last_per_key
-from rollbook.operators.temporal import spells_at
+from rollbook.operators.temporal import covered_years, spells_at
 from rollbook.sources.registers import ADDRESS, area_column
-from rollbook.years import Years
+from rollbook.years import Years, includes, spread_over_years
 
 _PLACE = "household_change_year smallint, gemeente_code string, wijk_code string, buurt_code string"
 LOCATION_SCHEMA = f"label bigint, {_PLACE}"
@@ -43,28 +43,69 @@ def locate_objects(spells: DataFrame, object_areas: DataFrame, years: Years) ->
 
     The lookup is joined before the spells are repeated per year, so it sees each spell once.
     """
-    covering = spells_on_new_year(with_area_columns(spells, object_areas), years)
-    return covering.selectExpr(
-        "year", "label", "valid_from", "row_no", *ADDRESS, f"{code_of_year(years)} AS raw_code"
-    )
-
-
-def pick_home(covering: DataFrame) -> DataFrame:
-    """Of a person's ``covering_spells`` in a year, the one that began last; then the last row."""
-    return last_per_key(covering, ["year", "label"], ["valid_from", "row_no"], "covering_spells")
+    covering = spells_on_new_year(with_area_columns(_with_change_year(spells), object_areas), years)
+    return covering.withColumn("raw_code", F.expr(code_of_year(years)))
 
 
 def build_locations(spells: DataFrame, object_areas: DataFrame, years: Years) -> DataFrame:
     """Every address held on 1 January. Overlapping spells each give a row."""
-    return _with_place(locate_objects(spells, object_areas, years))
+    located = locate_objects(spells, object_areas, years)
+    return located.select("year", "label", "household_change_year", *area_hierarchy("raw_code"))
+
+
+def find_home_spells(spells: DataFrame, years: Years) -> DataFrame:
+    """The spells that are someone's home on some 1 January, with that year set as ``home_years``.
+
+    Of the spells covering the day, the home is the one that began last, and then the last row.
+    ``covering`` counts the person's covering spells for each year of the range.
+    """
+    covered = covered_years({year: new_years_day(year) for year in years})
+    candidates = spells.selectExpr("label", f"{covered} AS covered", "valid_from", "row_no", *ADDRESS)
+    # Of the spells over the same years only one can ever win, which bounds a person's window.
+    rivals = last_per_key(candidates, ["label", "covered"], ["valid_from", "row_no"], "spells")
+    latest_first = "PARTITION BY label ORDER BY valid_from DESC, row_no DESC ROWS BETWEEN"
+    taken = f"bit_or(covered) OVER ({latest_first} UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    counts = [
+        f"sum(IF({includes('covered', str(year))}, spells, 0))"
+        f" OVER ({latest_first} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        for year in range(min(years), max(years) + 1)
+    ]
+    return (
+        _with_change_year(fan_out(rivals, "label"))
+        .selectExpr(
+            "label",
+            *ADDRESS,
+            "household_change_year",
+            f"covered & ~coalesce({taken}, 0) AS home_years",
+            f"array({', '.join(counts)}) AS covering",
+        )
+        .where("home_years <> 0")
+    )
+
+
+def while_active(home_spells: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The home spells of ``tracked`` people, limited to the years in which they are active."""
+    return (
+        home_spells.join(tracked, "label")
+        .withColumn("home_years", F.expr("home_years & active_years"))
+        .drop("active_years")
+    )
 
 
-def build_homes(spells: DataFrame, object_areas: DataFrame, years: Years) -> DataFrame:
+def build_homes(
+    home_spells: DataFrame, object_areas: DataFrame, years: Years, person: str = "label"
+) -> DataFrame:
     """One address per person and year, so that overlapping spells can't multiply people."""
-    homes = pick_home(locate_objects(spells, object_areas, years))
-    return _with_place(homes, "covering_spells", *ADDRESS)
+    homes = spread_over_years(with_area_columns(home_spells, object_areas), "home_years", years)
+    return homes.withColumn("raw_code", F.expr(code_of_year(years))).select(
+        "year",
+        person,
+        F.expr(f"covering[year - {min(years)}] AS covering_spells"),
+        *ADDRESS,
+        "household_change_year",
+        *area_hierarchy("raw_code"),
+    )
 
 
-def _with_place(located: DataFrame, *kept: str) -> DataFrame:
-    moved_in = year_of_ymd("valid_from").alias("household_change_year")
-    return located.select("year", "label", *kept, moved_in, *area_hierarchy("raw_code"))
+def _with_change_year(spells: DataFrame) -> DataFrame:
+    return spells.withColumn("household_change_year", year_of_ymd("valid_from"))

@@ -7,7 +7,8 @@ from rollbook.functions.codes import AREA_LEVELS, prefix_code, strip_code_prefix
 from rollbook.operators.joins import skew_join
 from rollbook.operators.keys import last_per_key
 
-# How the headings of each variable start, in every era, and how the headings of names end.
+# How the headings of each variable start, in every era, and how the headings of names end. Case
+# and stray spaces don't matter.
 HEADING_STARTS = {
     "gemeente_code": "gemeente",
     "landsdeel": "landsde",
@@ -26,18 +27,14 @@ MUNICIPALITY_SCHEMA = """
 
 def read_sheet_rows(sheets: DataFrame) -> DataFrame:
     """Per row with a municipality: each variable's number, and its name as ``<variable>_name``."""
-    is_name = " OR ".join(f"endswith(lower(trim(c.heading)), '{end}')" for end in NAME_ENDINGS)
-    tidy = f"transform(cells, c -> struct(lower(trim(c.heading)) AS heading, {is_name} AS is_name, c.cell))"
-    first_cell = "get(filter(cells, c -> startswith(c.heading, '{}') AND c.is_name = {}), 0).cell"
+    is_name = rf"c.heading RLIKE r'(?i)(?:{'|'.join(NAME_ENDINGS)}) *\z'"
+    first_cell = r"get(filter(cells, c -> c.heading RLIKE r'(?i)\A *{}' AND {}), 0).cell"
     columns = []
     for variable, start in HEADING_STARTS.items():
-        columns.append(strip_code_prefix(F.expr(first_cell.format(start, False))).alias(variable))
-        columns.append(F.expr(f"{first_cell.format(start, True)} AS {variable}_name"))
-    return (
-        sheets.withColumn("cells", F.expr(tidy))
-        .select("year", "row_no", *columns)
-        .where("gemeente_code IS NOT NULL")
-    )
+        code = F.expr(first_cell.format(start, f"NOT {is_name}"))
+        columns.append(strip_code_prefix(code).alias(variable))
+        columns.append(F.expr(f"{first_cell.format(start, is_name)} AS {variable}_name"))
+    return sheets.select("year", "row_no", *columns).where("gemeente_code IS NOT NULL")
 
 
 def build_municipalities(sheets: DataFrame) -> DataFrame:

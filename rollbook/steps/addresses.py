@@ -23,8 +23,8 @@ def exported_address_history(
 ) -> DataFrame:
     """The address history as gzip CSV in file order, for tools that can't read Parquet."""
     path = f"{or_scratch(spark, output_dir)}/address_history"
-    export = Output(spark, path, SCHEMAS["address_spells"], order_by=("row_no",))
-    return export.write(read_register(spark, data_dir, "address_spells"))
+    export = Output(spark, path, SCHEMAS["address_spells"])
+    return export.write(read_register(spark, data_dir, "address_spells").orderBy("row_no"))
 
 
 def spell_start_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def new_year_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def looked_up_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1 January spells with the area code of their address, exactly as the lookup has it."""
     study = Study(spark, data_dir)
-    return locate_objects(study.spells, study.object_areas, STUDY_YEARS)
+    located = locate_objects(study.spells, study.object_areas, STUDY_YEARS)
+    return located.select("year", "label", "valid_from", "row_no", *ADDRESS, "raw_code")
 
 
 def location_fill_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,7 @@ def unlisted_residents(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person record, typed, with whether the person was active in its year."""
     study = Study(spark, data_dir)
-    active = study.activity.selectExpr("explode(active_years) AS year", "label")
-    return flag_membership(base.type_persons(study.yearly("persons")), active, "active")
+    return flag_membership(study.person_records, study.active, "active")
 
 
 def masked_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,8 @@ def resident_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is active in each year, in the row order of the node files."""
-    return Study(spark, data_dir).roster.select("year", "id", "label", "active").orderBy("year", "id")
+    roster = base.build_roster(Study(spark, data_dir).tracked_ids, STUDY_YEARS)
+    return roster.select("year", "id", "label", "active").orderBy("year", "id")
 
 
 def cumulative_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""The years a study covers. A year is always a column, so one plan serves all of them."""
+"""The years a study covers. A year is always a column, so one plan serves all of them.
 
-from collections.abc import Iterable, Sequence
+Tables with one row per person or spell hold their years as a year set: a bigint with a bit per
+year. Such rows are joined and aggregated first, and only spread over their years at the end.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +15,10 @@ STUDY_YEARS = range(START_YEAR, END_YEAR + 1)
 # The income registers begin later than the population register.
 FIRST_INCOME_YEAR = 2011
 
+# The year of a year set's lowest bit, and SQL for the bit of a row's ``year``.
+EPOCH = 1990
+YEAR_BIT = f"shiftleft(1L, year - {EPOCH})"
+
 Years = Sequence[int]
 
 
@@ -31,15 +39,26 @@ def year_array(years: Iterable[int]) -> str:
     return f"CAST(array({', '.join(map(str, years))}) AS array<int>)"
 
 
-def year_bit(years: Years, column: str = "year") -> str:
-    """SQL for the bit that stands for ``column`` in a 64-bit set of ``years``.
+def require_supported(years: Iterable[int]) -> None:
+    if outside := [year for year in years if not EPOCH <= year < EPOCH + 63]:
+        raise ValueError(f"{outside} lie outside {EPOCH}-{EPOCH + 62}")
+
+
+def year_set(conditions: Mapping[int, str]) -> str:
+    """SQL for the set of the years whose SQL condition holds."""
+    require_supported(conditions)
+    bits = (f"IF({condition}, {1 << (year - EPOCH)}L, 0L)" for year, condition in conditions.items())
+    return f"({' | '.join(bits) or '0L'})"
+
 
-    Sets of years are gathered with ``bit_or``, which aggregates in place where ``collect_set``
-    would keep an object per group.
-    """
-    if max(years) - min(years) > 62:
-        raise ValueError("a study spans at most 63 years")
-    return f"shiftleft(1L, {column} - {min(years)})"
+def includes(years: str, year: str = "year") -> str:
+    """SQL for whether the year set ``years`` has ``year``."""
+    return f"(bit_get({years}, {year} - {EPOCH}) = 1)"
+
+
+def first_year_of(years: str) -> str:
+    """SQL for the earliest year in a year set that isn't empty."""
+    return f"({EPOCH} + bit_count(({years} & -{years}) - 1))"
 
 
 def in_years(df: DataFrame, years: Years | None) -> DataFrame:
@@ -54,6 +73,11 @@ def for_each_year(df: DataFrame, years: Years) -> DataFrame:
     return df.selectExpr(f"explode({year_array(years)}) AS year", "*")
 
 
+def spread_over_years(df: DataFrame, column: str, years: Years) -> DataFrame:
+    """One row per ``year`` in each row's year set ``column``."""
+    return for_each_year(df, years).where(includes(column)).drop(column)
+
+
 def with_every_year(counts: DataFrame, years: Years) -> DataFrame:
     """Complete a table of one row of counts per year with zeros for the years it lacks."""
     calendar = counts.sparkSession.sql(f"SELECT explode({year_array(years)}) AS year")

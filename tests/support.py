@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB and with plain Python values."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -29,6 +31,13 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_order)
 
 
+def file_stamps(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder with the time it was last written."""
+    stamps = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert stamps, f"{folder} has no files"
+    return stamps
+
+
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     """Same columns, types and rows, in any row order; doubles may differ by rounding."""
     result = connect(data_dir).execute(sql)
@@ -40,6 +49,31 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+class Comparisons(ThreadPoolExecutor):
+    """Runs a module's selected (data, name) comparisons ahead of their tests, several at a time.
+
+    On tables this small a query mostly waits for Spark to plan, so they overlap well.
+    """
+
+    def __init__(self, spark, request, queries, sql_of):
+        super().__init__(max_workers=6)
+
+        def compare(data_dir: str, name: str) -> None:
+            assert_matches_sql(queries[name](spark, data_dir), data_dir, sql_of(name))
+
+        self._outcomes = {}
+        for item in request.session.items:
+            if item.module is request.module and "comparisons" in item.fixturenames:
+                data, name = item.callspec.params["data"], item.callspec.params["name"]
+                self._outcomes[data, name] = self.submit(compare, request.getfixturevalue(data), name)
+
+    def check(self, data: str, name: str) -> None:
+        self._outcomes[data, name].result()
+
+    def __exit__(self, *error) -> None:
+        self.shutdown(cancel_futures=True)
+
+
 def _spark_type(kind: str) -> str:
     if kind.endswith("[]"):
         return f"array<{_spark_type(kind[:-2])}>"
