@@ -104,7 +104,8 @@ def co_residence_pairs(spark: SparkSession, data_dir: str, until: date = REGISTE
     """Who lived with whom and for how many days. Postal registrations are no residence."""
     spells = read_register(spark, data_dir, "address_spells").where("address_role = 'W'")
     episodes = merge_intervals(dated_stays(spells, until), ["label", *ADDRESS])
-    together = merge_intervals(overlapping_pairs(episodes, ADDRESS, "label"), ["label_a", "label_b"])
+    overlaps = overlapping_pairs(episodes, ADDRESS, "label")
+    together = merge_intervals(overlaps, ["label_a", "label_b"])
     return together.groupBy("label_a", "label_b").agg(
         F.expr("int(sum(datediff(last_day, first_day) + 1)) AS shared_days"),
         F.expr("min(first_day) AS first_day"),

@@ -1,4 +1,4 @@
-"""Figures from mergeable sketches, where an exact ranking or distinct count isn't worth its cost."""
+"""Figures from mergeable sketches, where an exact ranking or count isn't worth its cost."""
 
 from collections.abc import Sequence
 
@@ -43,7 +43,11 @@ def approx_income_quantiles(
         .agg(F.expr("count(*) AS people"), F.expr(f"{_quantiles(percents)} AS incomes"))
         .selectExpr("year", "area_code", "people", "posexplode(incomes) AS (n, income)")
         .select(
-            "year", "area_code", F.lit(list(percents))[F.col("n")].alias("percent"), "people", "income"
+            "year",
+            "area_code",
+            F.lit(list(percents))[F.col("n")].alias("percent"),
+            "people",
+            "income",
         )
     )
 

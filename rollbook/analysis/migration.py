@@ -51,7 +51,7 @@ def move_distances(spark: SparkSession, data_dir: str, years: Years = STUDY_YEAR
         moves = _step_back(located.select(*moves.columns, neighbourhood.alias(end)))
     circle = "struct(buurt_centroid_x AS x, buurt_centroid_y AS y, buurt_eff_r AS radius)"
     circles = {
-        code: study.neighbourhoods.selectExpr("year", f"buurt_code AS {code}", f"{circle} AS {name}")
+        code: study.neighbourhoods.selectExpr("year", "buurt_code", circle).toDF("year", code, name)
         for code, name in (("from_buurt", "old"), ("to_buurt", "new"))
     }
     return enrich_dimensions(moves, circles).selectExpr(
@@ -95,7 +95,8 @@ def months_at_home(spells: DataFrame, deaths: DataFrame, years: Years) -> DataFr
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     covered = """
-        shiftleft(1, least(stop - 12 * year_no, 12)) - shiftleft(1, greatest(start - 12 * year_no, 0))
+        shiftleft(1, least(stop - 12 * year_no, 12))
+        - shiftleft(1, greatest(start - 12 * year_no, 0))
         """
     return (
         fan_out(rivals, "label")

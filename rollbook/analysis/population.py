@@ -7,7 +7,14 @@ from rollbook.analysis.tables import count_by
 from rollbook.operators.joins import attach_attributes
 from rollbook.plans.study import Study
 from rollbook.stages.base import build_roster
-from rollbook.years import STUDY_YEARS, Years, first_year_of, for_each_year, includes, with_every_year
+from rollbook.years import (
+    STUDY_YEARS,
+    Years,
+    first_year_of,
+    for_each_year,
+    includes,
+    with_every_year,
+)
 
 OLDEST_AGE_BAND = 90
 

@@ -18,7 +18,7 @@ def share_within(amount: str, *margin: str) -> Column:
 
 
 def in_country_and_municipality(df: DataFrame) -> DataFrame:
-    """Turn ``gemeente_code`` into ``area_code``: each row once for the country, once for its own."""
+    """Turn ``gemeente_code`` into ``area_code``: a row for the country and one for its own area."""
     areas = f"explode(array('{COUNTRY}', gemeente_code)) AS area_code"
     return df.selectExpr("* EXCEPT (gemeente_code)", areas).where("area_code IS NOT NULL")
 

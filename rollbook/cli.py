@@ -54,6 +54,8 @@ COMMANDS: dict[str, Callable] = {
     "load-delimited": ingest.load_delimited,
     "load-stat-files": ingest.load_stat_files,
     "load-shapes": ingest.load_shapes,
+    "load-region-sheets": ingest.load_region_sheets,
+    "load-code-list": ingest.load_code_list,
     "load-cumulative": ingest.load_cumulative,
     "query": run_query,
 }
@@ -71,6 +73,7 @@ OPTIONS = {
     "years_per_pass": (int, "how many years to build and publish at a time"),
     "eras": (read_eras, "JSON file with the first_year, column and by_course of each era"),
     "register": (str, "name of the register table"),
+    "list_name": (str, "name of the code list"),
     "catalog": (read_catalog, "JSON file that says where the deliveries are"),
     "edition": (date.fromisoformat, "the day of the delivery, as YYYY-MM-DD"),
     "name": (str, "name of the query"),

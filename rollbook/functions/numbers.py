@@ -11,7 +11,7 @@ def is_digits(text: Column | str) -> Column:
 
 def digits_as(text: str, data_type: str) -> Column:
     """A text as a whole number: null unless, spaces trimmed, it is digits that fit the type."""
-    # The cast only forgives a sign and white space, both at the ends. That spares a regex per value.
+    # The cast only forgives a sign and white space, both at the ends, so no regex is needed.
     plain = f"trim({text}) BETWEEN '0' AND ':' AND substring(trim({text}), -1) BETWEEN '0' AND '9'"
     return F.expr(f"IF({plain}, try_cast({text} AS {data_type}), NULL)")
 
@@ -22,7 +22,7 @@ def nan_as_null(value: Column | str) -> Column:
 
 
 def count_below(ascending: str, value: str, size: int, or_equal: bool = False) -> Column:
-    """How many of the at most ``size`` items of a sorted array are below ``value``, by bisection."""
+    """How many items of a sorted array of at most ``size`` are below ``value``, by bisection."""
     steps = ", ".join(str(2**bit) for bit in reversed(range(size.bit_length())))
     below = f"get({ascending}, found + step - 1) {'<=' if or_equal else '<'} {value}"
     return F.expr(f"aggregate(array({steps}), 0, (found, step) -> found + IF({below}, step, 0))")

@@ -31,5 +31,6 @@ def apply_late_deaths(stored_base: YearlyOutput, deaths: DataFrame, years: Years
         base = stored_base.read(changed_years)
         flagged = flag_membership(base, changes.table.select("year", "label"), "has_died")
         restated = flagged.withColumn("active", F.expr("active AND NOT has_died"))
-        stored_base.write(mask_inactive(restated, DEMOGRAPHICS).select(*base.columns), changed_years)
+        blanked = mask_inactive(restated, DEMOGRAPHICS)
+        stored_base.write(blanked.select(*base.columns), changed_years)
     return changes.table

@@ -40,7 +40,8 @@ def merge_address_spells(store: Store, delivery: DataFrame) -> MergeReport:
     row once however often, and in whichever deliveries, it is sent.
     """
     keys = list(ADDRESS_HISTORY.keys)
-    fresh = unseen_rows(delivery.where("valid_from IS NOT NULL"), store.read(MERGED_ROWS), ["row_no"])
+    accepted = delivery.where("valid_from IS NOT NULL")
+    fresh = unseen_rows(accepted, store.read(MERGED_ROWS), ["row_no"])
     stored = store.read(ADDRESS_HISTORY).selectExpr(*keys, f"{_VERSION} AS stored", "versions")
     counted = Observation()
     changes = (
@@ -48,7 +49,9 @@ def merge_address_spells(store: Store, delivery: DataFrame) -> MergeReport:
         .agg(F.expr(f"max({_VERSION}) AS delivered"), F.expr("count(*) AS added"))
         .join(stored, keys, "left")
         .observe(
-            counted, F.expr("count_if(stored IS NULL) AS inserted"), F.expr("count(stored) AS updated")
+            counted,
+            F.expr("count_if(stored IS NULL) AS inserted"),
+            F.expr("count(stored) AS updated"),
         )
         .selectExpr(
             *keys,

@@ -66,7 +66,7 @@ def class_probabilities(
 
 
 def area_under_roc(scored: DataFrame, score: str, outcome: str) -> DataFrame:
-    """One row: ``cases``, ``mean_score``, ``share`` with the outcome, and ``auc``; ties count half."""
+    """One row: ``cases``, ``mean_score``, the ``share`` with the outcome, and ``auc``."""
     lower = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     return (
         scored.groupBy(F.round(score, _SCORE_DECIMALS).alias("score"))

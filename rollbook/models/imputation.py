@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.analysis.education import ADULT_AGE
 from rollbook.models.classifier import class_probabilities
-from rollbook.operators.joins import attach_attributes
+from rollbook.operators.joins import attach_attributes, skew_join
 from rollbook.plans.study import Study
 from rollbook.plans.workspace import Workspace, or_scratch
 from rollbook.sources.scratch import materialize
@@ -77,7 +77,7 @@ def impute_education_level(
         study.residents.where(f"year - birth_year >= {ADULT_AGE}"),
         [
             known.selectExpr("year", "label", "educ_level AS known_level"),
-            clean_personal_incomes(study.yearly("personal_incomes")).drop("individual_income_gross"),
+            clean_personal_incomes(study.yearly("personal_incomes")),
         ],
     ).selectExpr("*", split_of("known_level", "label"))
     predictions = predict_education(materialize(adults, "adults")).select(
@@ -114,10 +114,13 @@ def predict_household_income(households: DataFrame) -> DataFrame:
     for number, columns in enumerate(HOUSEHOLD_CLASSES):
         medians = (
             examples.groupBy("has_income", *columns)
-            .agg(F.expr(f"percentile(factor, 0.5, count) AS factor_{number}"), F.sum("count").alias("n"))
+            .agg(
+                F.expr(f"percentile(factor, 0.5, count) AS factor_{number}"),
+                F.expr("sum(count) AS n"),
+            )
             .where(f"n >= {MIN_EXAMPLES if columns else 1}")
         )
-        classed = classed.join(medians.drop("n"), ["has_income", *columns], "left")
+        classed = skew_join(classed, medians.drop("n"), ["has_income", *columns], "left")
     factors = ", ".join(f"factor_{number}" for number in range(len(HOUSEHOLD_CLASSES)))
     estimate = f"coalesce({factors}, int(has_income)) * coalesce(standardised, 1)"
     return classed.selectExpr(*households.columns, f"{estimate} AS predicted_income")

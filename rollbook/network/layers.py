@@ -13,7 +13,8 @@ from rollbook.plans.workspace import Workspace, or_scratch
 from rollbook.sources.exports import read_yearly_table, write_yearly_table
 from rollbook.years import STUDY_YEARS, Years
 
-EDGE_SCHEMA = "i bigint, j bigint, layer int, layer_name string, layer_group string, layer_bit bigint"
+EDGE_SCHEMA = """
+    i bigint, j bigint, layer int, layer_name string, layer_group string, layer_bit bigint"""
 
 
 def layer_catalog(code_lists: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def municipality_connectedness(
     for end in ("a", "b"):
         tied = tied.join(sizes.toDF("year", f"gemeente_{end}", end), ["year", f"gemeente_{end}"])
     possible = "IF(gemeente_a = gemeente_b, a / 2 * (a - 1), double(a) * b)"
-    return tied.selectExpr(*pairs.columns, "tied_pairs", f"tied_pairs / {possible} AS connectedness")
+    connectedness = f"tied_pairs / {possible} AS connectedness"
+    return tied.selectExpr(*pairs.columns, "tied_pairs", connectedness)
 
 
 def tie_distance_profile(

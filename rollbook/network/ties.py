@@ -29,7 +29,8 @@ def tie_quality_by_layer(
         .agg(F.expr("count(*) AS rows"), F.expr(f"bit_count(bit_or(IF({falling}, 1, 2))) AS ties"))
     )
     for end in ("a", "b"):
-        known = skew_join(pairs, study.tracked_people.withColumnRenamed("label", end), [end], "left")
+        people = study.tracked_people.withColumnRenamed("label", end)
+        known = skew_join(pairs, people, [end], "left")
         pairs = known.selectExpr(
             "* EXCEPT (active_years)", f"{includes('active_years')} AS active_{end}"
         )
@@ -54,7 +55,7 @@ def tie_quality_by_layer(
 
 def tie_persistence(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
     """How many ties of each group are kept, lost and gained until the next year that has any."""
-    # Pairs that are joined in exactly the same years are interchangeable, so only their number goes on.
+    # Pairs that are joined in the same years are interchangeable, so only their number goes on.
     histories = (
         lower_end_first(Network(spark, data_dir, years).ties.where("i <> j"))
         .groupBy("layer_group", "i", "j")

@@ -45,6 +45,7 @@ def attach_to_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     attributes = [column for column in nodes.columns if column not in ("year", "id")]
     for end in ("i", "j"):
-        renamed = nodes.selectExpr("year", f"id AS {end}", *[f"{a} AS {a}_{end}" for a in attributes])
+        suffixed = [f"{attribute} AS {attribute}_{end}" for attribute in attributes]
+        renamed = nodes.selectExpr("year", f"id AS {end}", *suffixed)
         edges = skew_join(edges, renamed, ["year", end])
     return edges

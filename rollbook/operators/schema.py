@@ -14,7 +14,7 @@ class MissingColumn(ValueError):
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows as part of the plan itself, so that Spark knows their size and starts no Python."""
+    """A few rows as part of the plan, so that Spark knows their size and starts no Python."""
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

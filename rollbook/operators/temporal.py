@@ -26,7 +26,8 @@ def spells_at(spells: DataFrame, days: Mapping[int, str]) -> DataFrame:
 
 def covered_years(days: Mapping[int, str]) -> str:
     """SQL for the year set of ``spells_at``: the same years, without a row for each."""
-    return year_set({year: f"valid_from <= '{day}' AND valid_to >= '{day}'" for year, day in days.items()})
+    covers = "valid_from <= '{0}' AND valid_to >= '{0}'"
+    return year_set({year: covers.format(day) for year, day in days.items()})
 
 
 def events_until(events: DataFrame, date_column: str, days: Mapping[int, str]) -> DataFrame:

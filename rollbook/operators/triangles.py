@@ -30,7 +30,7 @@ def count_triangles(pairs: DataFrame) -> DataFrame:
         outgoing.where("size(above) > 1").selectExpr("*", "explode(above) AS middle"),
         outgoing.selectExpr("year", "low AS middle", "above AS above_middle"),
         ["year", "middle"],
-    ).selectExpr("year", "low", "middle", "explode_outer(array_intersect(above, above_middle)) AS top")
+    ).selectExpr("*", "explode_outer(array_intersect(above, above_middle)) AS top")
     corners = (
         closed.where("top IS NOT NULL")
         .selectExpr("year", "explode(array(low, middle, top)) AS id")

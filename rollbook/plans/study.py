@@ -16,7 +16,14 @@ from rollbook.stages.location import build_homes, build_locations, find_home_spe
 from rollbook.stages.mapping import build_mapping
 from rollbook.stages.municipalities import build_codebook, build_municipalities
 from rollbook.stages.neighbourhoods import build_neighbourhoods
-from rollbook.years import STUDY_YEARS, Years, in_years, income_years, require_supported, spread_over_years
+from rollbook.years import (
+    STUDY_YEARS,
+    Years,
+    in_years,
+    income_years,
+    require_supported,
+    spread_over_years,
+)
 
 
 class Study:

@@ -98,10 +98,10 @@ def source_key_stats(spark: SparkSession, data_dir: str, years: Years = STUDY_YE
 def universe_growth(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
     """How each yearly person file adds to the set of people ever listed."""
     persons = read_register(spark, data_dir, "persons", years)
-    patterns = persons.groupBy("label").agg(F.expr(f"bit_or({YEAR_BIT}) AS listed")).groupBy("listed")
+    listings = persons.groupBy("label").agg(F.expr(f"bit_or({YEAR_BIT}) AS listed"))
     # The lowest bit of a person's set of years is the first year in which they are listed.
     people = (
-        for_each_year(patterns.count(), years)
+        for_each_year(listings.groupBy("listed").count(), years)
         .groupBy("year")
         .agg(
             F.expr(f"sum(IF(listed & {YEAR_BIT} <> 0, count, 0)) AS people"),

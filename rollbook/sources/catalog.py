@@ -27,7 +27,7 @@ class Catalog:
 
     @classmethod
     def from_settings(cls, settings: Mapping) -> "Catalog":
-        """From JSON such as ``{"path": "in/{year}.csv", "years": {"2017": {"separator": ";"}}}``."""
+        """From JSON like ``{"path": "{year}.csv", "years": {"2017": {"separator": ";"}}}``."""
         usual = {key: value for key, value in settings.items() if key != "years"}
         overrides = {int(year): changes for year, changes in settings.get("years", {}).items()}
         return cls(Delivery(**usual), overrides)

@@ -1,8 +1,12 @@
-"""Readers of statistical-package files. They run inside tasks and yield chunks of raw codes."""
+"""Readers of binary deliveries. They run inside tasks and yield chunks of raw codes.
 
+Stata needs only pandas. SPSS, Excel and shapefiles need ``pyreadstat``, ``openpyxl`` and ``pyshp``
+on the executors; the first and the last can only read from a mounted folder.
+"""
+
+import importlib
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -14,21 +18,56 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_ROWS = 100_000
 
-# Takes an open file and the lower-case names of the wanted columns.
-Decoder = Callable[[BinaryIO, Sequence[str]], Iterator[pd.DataFrame]]
+# Takes a path and a test for the headers to read. With ``labelled``, value labels replace codes.
+Decoder = Callable[..., Iterable[pd.DataFrame]]
+Wanted = Callable[[str], bool]
+
+
+def decode_stata(path: str, wanted: Wanted, labelled: bool = False) -> Iterator[pd.DataFrame]:
+    system, inner_path = file_system(path)
+    with system.open_input_file(inner_path) as file:
+        with pd.read_stata(file, iterator=True) as reader:
+            columns = list(filter(wanted, reader.variable_labels()))
+        file.seek(0)
+        raw = {"convert_categoricals": labelled, "convert_dates": False}
+        with pd.read_stata(file, columns=columns, chunksize=CHUNK_ROWS, **raw) as reader:
+            yield from reader
+
 
+def decode_spss(path: str, wanted: Wanted, labelled: bool = False) -> Iterator[pd.DataFrame]:
+    pyreadstat = _optional("pyreadstat")
+    _, header = pyreadstat.read_sav(_mounted(path), metadataonly=True)
+    for chunk, _ in pyreadstat.read_file_in_chunks(
+        pyreadstat.read_sav,
+        _mounted(path),
+        chunksize=CHUNK_ROWS,
+        usecols=list(filter(wanted, header.column_names)),
+        apply_value_formats=labelled,
+    ):
+        yield chunk
 
-def decode_stata(file: BinaryIO, wanted: Sequence[str]) -> Iterator[pd.DataFrame]:
-    with pd.read_stata(file, iterator=True) as reader:
-        columns = [name for name in reader.variable_labels() if name.lower() in wanted]
-    file.seek(0)
-    with pd.read_stata(
-        file, columns=columns, chunksize=CHUNK_ROWS, convert_categoricals=False, convert_dates=False
-    ) as reader:
-        yield from reader
 
+def decode_excel(path: str, wanted: Wanted, labelled: bool = False) -> Iterator[pd.DataFrame]:
+    _optional("openpyxl")
+    system, inner_path = file_system(path)
+    with system.open_input_file(inner_path) as file:
+        yield pd.read_excel(file, usecols=wanted, dtype=str)
 
-DECODERS: dict[str, Decoder] = {".dta": decode_stata}
+
+def decode_shapefile(path: str, wanted: Wanted, labelled: bool = False) -> Iterator[pd.DataFrame]:
+    with _optional("shapefile").Reader(_mounted(path)) as reader:
+        features = reader.__geo_interface__["features"]
+    records = pd.DataFrame([feature["properties"] for feature in features])
+    records["geometry"] = [_as_multipolygon(feature["geometry"]) for feature in features]
+    yield records[list(filter(wanted, records.columns))]
+
+
+DECODERS: dict[str, Decoder] = {
+    ".dta": decode_stata,
+    ".sav": decode_spss,
+    ".xlsx": decode_excel,
+    ".shp": decode_shapefile,
+}
 
 
 def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -38,37 +77,73 @@ def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
+def as_columns(
+    decode: Decoder, path: str, headers: Sequence[str], required: Sequence[str]
+) -> Iterator[list[pa.Array]]:
+    """Per chunk, the columns with these lower-case ``headers``."""
+    for chunk in decode(path, lambda header: header.strip().lower() in headers):
+        chunk = chunk.rename(columns=lambda header: header.strip().lower())
+        if missing := set(required) - set(chunk.columns):
+            raise ValueError(f"no column {', '.join(sorted(missing)).upper()}")
+        # These formats have no null text: an empty one stands for a missing value.
+        chunk = chunk.mask(chunk == "")
+        yield [
+            pa.array(chunk[header], from_pandas=True) if header in chunk else pa.nulls(len(chunk))
+            for header in headers
+        ]
+
+
+def as_cells(decode: Decoder, path: str) -> Iterator[list[pa.Array]]:
+    """Per chunk, one column with each row's cells as text, and their value labels as captions."""
+    for codes, labels in zip(decode(path, bool), decode(path, bool, labelled=True)):
+        columns = [
+            [
+                {"heading": heading, "cell": code, "caption": None if label == code else label}
+                for code, label in zip(_texts(codes[heading]), _texts(labels[heading]))
+            ]
+            for heading in codes.columns
+        ]
+        yield [pa.array(map(list, zip(*columns)))]
+
+
 def decode_files(
     batches: Iterator[pa.RecordBatch],
     schema: pa.Schema,
-    headers: Sequence[str],
-    required: Sequence[str],
+    arrange: Callable[[Decoder, str], Iterator[list[pa.Array]]],
     decoders: Mapping[str, Decoder],
 ) -> Iterator[pa.RecordBatch]:
-    """From rows (year, path) to the rows of those files.
-
-    ``schema`` has the columns of ``headers``, followed by year, path, chunk and row number.
-    """
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        path = entry["path"]
+    """From rows (year, path) to what ``arrange`` gives, with year, path, chunk and row number."""
+    for year, path in (entry.values() for batch in batches for entry in batch.to_pylist()):
         try:
             decode = decoders["." + path.rpartition(".")[2].lower()]
-            system, inner_path = file_system(path)
-            with system.open_input_file(inner_path) as file:
-                for chunk_no, chunk in enumerate(decode(file, headers)):
-                    chunk = chunk.rename(columns=lambda header: header.strip().lower())
-                    if missing := set(required) - set(chunk.columns):
-                        raise ValueError(f"no column {', '.join(sorted(missing)).upper()}")
-                    values = [_column(chunk, header) for header in headers]
-                    place = [pa.repeat(v, len(chunk)) for v in (entry["year"], path, chunk_no)]
-                    columns = [*values, *place, pa.array(range(len(chunk)))]
-                    yield pa.record_batch(columns, names=schema.names).cast(schema)
+            for chunk_no, columns in enumerate(arrange(decode, path)):
+                size = len(columns[0])
+                place = [pa.repeat(value, size) for value in (year, path, chunk_no)]
+                arrays = [*columns, *place, pa.array(range(size))]
+                yield pa.record_batch(arrays, names=schema.names).cast(schema)
         except Exception as error:
             raise OSError(f"cannot read {path}: {error!r}") from error
 
 
-def _column(chunk: pd.DataFrame, header: str) -> pa.Array:
-    if header not in chunk:
-        return pa.nulls(len(chunk))
-    # These formats have no null text: an empty one stands for a missing value.
-    return pa.array(chunk[header].mask(chunk[header] == ""), from_pandas=True)
+def _optional(module: str):
+    try:
+        return importlib.import_module(module)
+    except ImportError as error:
+        raise ImportError(f"{module} is missing; install rollbook[formats]") from error
+
+
+def _mounted(path: str) -> str:
+    system, inner_path = file_system(path)
+    if not isinstance(system, pyarrow.fs.LocalFileSystem):
+        raise ValueError("this format can only be read from a mounted folder")
+    return inner_path
+
+
+def _as_multipolygon(geometry: dict | None) -> list | None:
+    if geometry and geometry["type"] == "Polygon":
+        return [geometry["coordinates"]]
+    return geometry and geometry["coordinates"]
+
+
+def _texts(values: pd.Series) -> list[str | None]:
+    return [None if pd.isna(value) or value == "" else str(value) for value in values]

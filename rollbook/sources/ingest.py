@@ -1,30 +1,22 @@
-"""Loading the supplier's deliveries into the register tables, and control totals for a load."""
+"""Loading the supplier's deliveries into the register tables."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.operators.ranking import number_rows
-from rollbook.operators.schema import small_table
-from rollbook.sources.catalog import (
-    Catalog,
-    find_by_filename_year,
-    scan_by_filename_year,
-    scan_yearly,
-)
+from rollbook.sources.catalog import Catalog, scan_yearly
 from rollbook.sources.decoders import DECODERS
-from rollbook.sources.delimited import FILE_ORDER, Delivery, scan_delimited
+from rollbook.sources.delimited import FILE_ORDER, scan_delimited
 from rollbook.sources.geojson import scan_polygons
-from rollbook.sources.layouts import LAYOUTS, object_areas_layout
-from rollbook.sources.registers import has_column, write_register
-from rollbook.sources.statfiles import scan_stat_files
+from rollbook.sources.layouts import CODE_LIST_LAYOUTS, LAYOUTS, Layout, object_areas_layout
+from rollbook.sources.registers import SCHEMAS, has_column, write_register
+from rollbook.sources.statfiles import scan_sheets, scan_stat_files
+from rollbook.stages.municipalities import HEADING_STARTS
 from rollbook.years import STUDY_YEARS, Years
 
-# The token in the file names of each income register.
-INCOME_TOKENS = {"INPA": "personal_incomes", "INHA": "household_incomes"}
-
 # Each year numbers its rows in a range of its own, so that loading one never disturbs another.
 _ROW_NUMBERS_PER_YEAR = 10**15
 
@@ -41,7 +33,7 @@ def load_delimited(
 def load_stat_files(
     spark: SparkSession, register: str, catalog: Catalog, years: Years, data_dir: str
 ) -> DataFrame:
-    """Load yearly statistical-package files into ``register``, with raw codes."""
+    """Load yearly Stata, SPSS or shape files into ``register``, with raw codes."""
     ordered = has_column(register, "row_no")
     rows = scan_stat_files(spark, _paths(spark, catalog, years), LAYOUTS[register], ordered)
     return write_register(_with_row_no(rows) if ordered else rows, data_dir, register, years)
@@ -67,81 +59,66 @@ def load_cumulative(
     that day. ``years`` are the code columns to take from the address lookup.
     """
     layout = object_areas_layout(years) if register == "object_areas" else LAYOUTS[register]
-    (delivery,) = catalog.deliveries(spark, [edition.year]).values()
-    ordered = has_column(register, "row_no")
-    if delivery.path.lower().endswith(tuple(DECODERS)):
-        rows = scan_stat_files(spark, {None: delivery.path}, layout, ordered).drop("year")
-    else:
-        rows = scan_delimited(spark, delivery, layout, ordered)
-    if ordered:
-        rows = number_rows(rows, FILE_ORDER, "row_no").drop(*FILE_ORDER)
+    rows = _scan_edition(spark, catalog, edition, layout, has_column(register, "row_no"))
     if has_column(register, "recorded_on"):
         rows = rows.withColumn("recorded_on", F.lit(edition))
     return write_register(rows, data_dir, register, None)
 
 
-def tie_totals(ties: DataFrame) -> DataFrame:
-    """Per year and layer: the rows, those without a target, and the distinct labels at each end."""
-    return (
-        ties.selectExpr("year", "layer", "posexplode(array(source_label, target_label))")
-        .groupBy("year", "layer", F.expr("col AS label"))
-        .agg(F.expr("count_if(pos = 0) AS sent"), F.expr("count_if(pos = 1) AS received"))
-        .groupBy("year", "layer")
-        .agg(
-            F.expr("sum(sent) AS tie_rows"),
-            F.expr("sum(IF(label IS NULL, received, 0)) AS null_targets"),
-            F.expr("count_if(label IS NOT NULL AND sent > 0) AS sources"),
-            F.expr("count_if(label IS NOT NULL AND received > 0) AS targets"),
-        )
+def load_region_sheets(
+    spark: SparkSession, catalog: Catalog, years: Years, data_dir: str
+) -> DataFrame:
+    """Load yearly region sheets into ``municipality_sheets``; value labels become code lists."""
+    sheets = _with_row_no(scan_sheets(spark, _paths(spark, catalog, years)))
+    variable = " ".join(
+        f"WHEN heading RLIKE '(?i)^ *{start}' THEN '{name}'"
+        for name, start in HEADING_STARTS.items()
     )
-
-
-def shape_extents(shapes: DataFrame) -> DataFrame:
-    """Per shape row: its numbers of polygons, rings and vertices, and its bounding box."""
-    bounds = [
-        f"array_{end}(transform(points, v -> v[{index}])) AS {end}_{axis}"
-        for end in ("min", "max")
-        for index, axis in enumerate("xy")
-    ]
-    return shapes.withColumn("points", F.expr("flatten(flatten(shape))")).selectExpr(
-        "row_no",
-        "year",
-        "coalesce(statcode, bu_code) AS buurt_code",
-        "buurt_name",
-        "coalesce(array_size(shape), 0) AS polygons",
-        "coalesce(array_size(flatten(shape)), 0) AS rings",
-        "coalesce(array_size(points), 0) AS vertices",
-        *bounds,
+    captions = (
+        sheets.selectExpr("year", "row_no", "posexplode(cells) AS (place, c)")
+        .select("year", "row_no", "place", "c.*")
+        .selectExpr("*", f"CASE {variable} END AS list_name", "cell AS code")
+        .dropna(subset=["list_name", "caption"])
+        .withColumnRenamed("row_no", "sheet_row")
     )
+    _replace_code_lists(_with_row_no(captions, ["sheet_row", "place"]), data_dir)
+    bare = sheets.withColumn("cells", F.expr("transform(cells, c -> struct(c.heading, c.cell))"))
+    return write_register(bare, data_dir, "municipality_sheets", years)
 
 
-def inventory_income_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The income deliveries found by name in a cluttered folder, with their rows and people.
-
-    A delivery that has a header but no rows is listed with zeros.
-    """
-    listed, rows = [], []
-    for token, register in INCOME_TOKENS.items():
-        layout = LAYOUTS[register]
-        listed += [(token, *found) for found in find_by_filename_year(spark, folder, token).items()]
-        rows.append(
-            scan_by_filename_year(spark, folder, token, layout).selectExpr(
-                f"'{token}' AS dataset", "year", f"{layout[0].name} AS label"
-            )
-        )
-    counts = (
-        reduce(DataFrame.union, rows)
-        .groupBy("dataset", "year")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT label) AS people"))
-    )
-    names = small_table(spark, listed, "dataset string, year int, delivery string")
-    return names.join(counts, ["dataset", "year"], "left").fillna(0)
+def load_code_list(
+    spark: SparkSession, list_name: str, catalog: Catalog, edition: date, data_dir: str
+) -> None:
+    """Replace one of the timeless code lists: course, course_class or layer."""
+    rows = _scan_edition(spark, catalog, edition, CODE_LIST_LAYOUTS[list_name], ordered=True)
+    first_row_no = list(CODE_LIST_LAYOUTS).index(list_name) * _ROW_NUMBERS_PER_YEAR
+    listed = rows.withColumns({"list_name": F.lit(list_name), "row_no": rows.row_no + first_row_no})
+    _replace_code_lists(listed, data_dir)
 
 
 def _paths(spark: SparkSession, catalog: Catalog, years: Years) -> dict[int, str]:
     return {year: delivery.path for year, delivery in catalog.deliveries(spark, years).items()}
 
 
-def _with_row_no(rows: DataFrame) -> DataFrame:
-    numbered = number_rows(rows, ["year", *FILE_ORDER], "row_no").drop(*FILE_ORDER)
+def _scan_edition(
+    spark: SparkSession, catalog: Catalog, edition: date, layout: Layout, ordered: bool
+) -> DataFrame:
+    paths = _paths(spark, catalog, [edition.year])
+    if paths[edition.year].lower().endswith(tuple(DECODERS)):
+        rows = scan_stat_files(spark, paths, layout, ordered).drop("year")
+    else:
+        rows = scan_delimited(spark, catalog.delivery(edition.year), layout, ordered)
+    return number_rows(rows, FILE_ORDER, "row_no").drop(*FILE_ORDER) if ordered else rows
+
+
+def _with_row_no(rows: DataFrame, order_by: list[str] = FILE_ORDER) -> DataFrame:
+    numbered = number_rows(rows, ["year", *order_by], "row_no").drop(*order_by)
     return numbered.withColumn("row_no", F.expr(f"year * {_ROW_NUMBERS_PER_YEAR} + row_no"))
+
+
+def _replace_code_lists(rows: DataFrame, data_dir: str) -> None:
+    """Store rows of ``code_lists``, replacing only the lists and years that they belong to."""
+    declared = StructType.fromDDL(SCHEMAS["code_lists"])
+    complete = rows.withColumnRenamed("year", "file_year").to(declared)
+    writer = complete.write.partitionBy("list_name", "file_year").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{data_dir}/code_lists.parquet")

@@ -70,6 +70,27 @@ LAYOUTS: dict[str, Layout] = {
         Field("level_code_2021", "string", "OPLNIVSOI2021AGG4HBmetNIRWO", optional=True),
         Field("educ_weight", "double", "GEWICHTHOOGSTEOPL"),
     ),
+    "area_shapes": (
+        Field("statcode", "string", "STATCODE", optional=True),
+        Field("bu_code", "string", "BU_CODE", optional=True),
+        Field("buurt_name", "string", "BU_NAAM"),
+        Field("shape", "array<array<array<array<double>>>>", "geometry"),
+    ),
+}
+
+# The headers of the files behind the timeless code lists.
+CODE_LIST_LAYOUTS: dict[str, Layout] = {
+    "course": (Field("code", "string", "OPLNR"), Field("maps_to", "string", "CTO2016V")),
+    "course_class": (
+        Field("code", "string", "CTO"),
+        Field("maps_to", "string", "OPLNIVSOI2016AGG4HB"),
+    ),
+    "layer": (
+        Field("code", "string", "layer"),
+        Field("maps_to", "string", "group"),
+        Field("caption", "string", "label"),
+        Field("bit_no", "int", "layer_id"),
+    ),
 }
 
 

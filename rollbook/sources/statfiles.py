@@ -1,6 +1,6 @@
-"""Bulk reading of statistical-package files, one file per task."""
+"""Bulk reading of statistical-package files and other binary deliveries, a file per task."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.operators.schema import small_table
-from rollbook.sources.decoders import DECODERS, Decoder, decode_files
+from rollbook.sources.decoders import DECODERS, Decoder, as_cells, as_columns, decode_files
 from rollbook.sources.delimited import FILE_ORDER
 from rollbook.sources.files import data_files, qualified
 from rollbook.sources.layouts import Layout, schema_of
@@ -19,32 +19,50 @@ _TASKS_PER_CORE = 2
 
 def scan_stat_files(
     spark: SparkSession,
-    deliveries: Mapping[int | None, str],
+    deliveries: Mapping[int, str],
     layout: Layout,
     with_file_order: bool = False,
     decoders: Mapping[str, Decoder] = DECODERS,
 ) -> DataFrame:
     """``year`` and the columns of ``layout`` from each year's file, or folder of files.
 
-    Codes stay codes: value labels are not applied. Files are read in chunks, so their size doesn't
-    matter to a task's memory. ``decoders`` chooses the reader by file name extension. A file that
-    can't be read fails the job with its path.
+    Codes stay codes: value labels are not applied. ``decoders`` chooses the reader by file name
+    extension. A file that can't be read fails the job with its path.
     """
+    arrange = partial(
+        as_columns,
+        headers=[field.header.lower() for field in layout],
+        required=[field.header.lower() for field in layout if not field.optional],
+    )
+    return _scan(spark, deliveries, schema_of(layout), arrange, decoders).select(
+        "year", *[field.name for field in layout], *(FILE_ORDER if with_file_order else [])
+    )
+
+
+def scan_sheets(
+    spark: SparkSession, deliveries: Mapping[int, str], decoders: Mapping[str, Decoder] = DECODERS
+) -> DataFrame:
+    """Sheets whose headings aren't known: ``year``, ``FILE_ORDER`` and each row's ``cells``."""
+    cells = "cells array<struct<heading: string, cell: string, caption: string>>"
+    return _scan(spark, deliveries, cells, as_cells, decoders)
+
+
+def _scan(
+    spark: SparkSession,
+    deliveries: Mapping[int, str],
+    columns: str,
+    arrange: Callable,
+    decoders: Mapping[str, Decoder],
+) -> DataFrame:
     files = [
         (year, file)
         for year, path in deliveries.items()
         for file in data_files(spark, qualified(spark, path))
     ]
-    schema = StructType.fromDDL(f"{schema_of(layout)}, {_PLACE}")
+    schema = StructType.fromDDL(f"{columns}, {_PLACE}")
     decode = partial(
-        decode_files,
-        schema=to_arrow_schema(schema),
-        headers=[field.header.lower() for field in layout],
-        required=[field.header.lower() for field in layout if not field.optional],
-        decoders=dict(decoders),
+        decode_files, schema=to_arrow_schema(schema), arrange=arrange, decoders=decoders
     )
     tasks = max(1, min(len(files), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
-    listing = small_table(spark, files, "year int, path string").repartition(tasks)
-    return listing.mapInArrow(decode, schema).select(
-        "year", *[field.name for field in layout], *(FILE_ORDER if with_file_order else [])
-    )
+    listing = small_table(spark, files, "year int, path string")
+    return listing.repartitionByRange(tasks, "path").mapInArrow(decode, schema)

@@ -64,12 +64,12 @@ class Store:
         return rows.drop("commit_no")
 
     def commit(self, changes: Mapping[Table, DataFrame], tag: str | None = None) -> None:
-        """Add rows to every table of the store, all or nothing. ``tag`` says where they are from."""
+        """Add rows to every table of the store, all or nothing. ``tag`` names their origin."""
         last = self.last_commit()
         self._write(changes, Commit(last.number + 1, last.since, tag))
 
     def compact(self, tables: Iterable[Table]) -> None:
-        """Store all tables afresh, so that reads skip the older folders and those can be expired."""
+        """Store all tables afresh. Reads then skip the older folders, which can be expired."""
         last = self.last_commit()
         state = {table: self.read(table) for table in tables}
         self._write(state, Commit(last.number + 1, last.number + 1, last.tag))
@@ -78,7 +78,8 @@ class Store:
         def write(table: Table, rows: DataFrame) -> None:
             declared = rows.to(StructType.fromDDL(table.schema))
             writer = declared.write.mode("overwrite").partitionBy(*table.partition_by)
-            writer.option("partitionOverwriteMode", "static").parquet(self._path(table, commit.number))
+            path = self._path(table, commit.number)
+            writer.option("partitionOverwriteMode", "static").parquet(path)
 
         side_by_side(self.spark, [partial(write, *change) for change in changes.items()])
         marker = f"{self.folder}/commits/{commit.number:010d}"

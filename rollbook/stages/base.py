@@ -54,7 +54,8 @@ def track_activity(spells: DataFrame, deaths: DataFrame, years: Years) -> DataFr
 
 def with_active_years(people: DataFrame, activity: DataFrame) -> DataFrame:
     """Add the year set ``active_years`` to a table of one row per label."""
-    tracked = fan_out(people, "label").join(activity.select("label", "active_years"), "label", "left")
+    active_years = activity.select("label", "active_years")
+    tracked = fan_out(people, "label").join(active_years, "label", "left")
     return tracked.fillna(0, "active_years")
 
 

@@ -66,28 +66,21 @@ def era_codes(records: DataFrame, eras: Sequence[Era] = ERAS) -> DataFrame:
 def apply_crosswalk(
     coded: DataFrame, crosswalk: DataFrame, eras: Sequence[Era] = ERAS
 ) -> DataFrame:
-    """Add ``educ_level`` to rows with a ``source_code``, and ``kept``: false for unknown courses."""
+    """Add each ``source_code``'s ``educ_level``, and ``kept``: false for an unknown course."""
     by_course = _per_era(eras, lambda era: str(era.by_course))
-    courses = coded.withColumn("course", F.when(by_course, zero_pad("source_code", COURSE_WIDTH)))
+    courses = coded.where(by_course).withColumn("course", zero_pad("source_code", COURSE_WIDTH))
     looked_up = skew_join(courses, crosswalk.selectExpr("*", "true AS listed"), ["course"], "left")
-    level_code = F.when(by_course, F.col("level_code")).otherwise(F.col("source_code"))
-    return looked_up.select(
-        *coded.columns,
-        leading_digit(level_code).alias("educ_level"),
-        (~by_course | F.isnotnull("listed")).alias("kept"),
-    )
+    recoded = looked_up.select(*coded.columns, leading_digit("level_code"), F.isnotnull("listed"))
+    direct = coded.where(~by_course).select("*", leading_digit("source_code"), F.lit(True))
+    return recoded.union(direct).toDF(*coded.columns, "educ_level", "kept")
 
 
 def build_education(
     records: DataFrame, crosswalk: DataFrame, eras: Sequence[Era] = ERAS
 ) -> DataFrame:
     """The education stage: weight and level per year and label."""
-    return (
-        apply_crosswalk(era_codes(records, eras), crosswalk, eras)
-        .where("kept")
-        .select("year", "label", "educ_weight", "educ_level")
-        .distinct()
-    )
+    recoded = apply_crosswalk(era_codes(records, eras).distinct(), crosswalk, eras)
+    return recoded.where("kept").select("year", "label", "educ_weight", "educ_level")
 
 
 def _per_era(eras: Sequence[Era], sql_of: Callable[[Era], str]) -> Column:

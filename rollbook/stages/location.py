@@ -13,7 +13,8 @@ from rollbook.years import Years, includes, spread_over_years
 
 _PLACE = "household_change_year smallint, gemeente_code string, wijk_code string, buurt_code string"
 LOCATION_SCHEMA = f"label bigint, {_PLACE}"
-HOME_SCHEMA = f"label bigint, covering_spells bigint, object_type string, object_id string, {_PLACE}"
+HOME_SCHEMA = f"""
+    label bigint, covering_spells bigint, object_type string, object_id string, {_PLACE}"""
 
 UNKNOWN_MUNICIPALITY = "unknown"
 
@@ -60,7 +61,9 @@ def find_home_spells(spells: DataFrame, years: Years) -> DataFrame:
     ``covering`` counts the person's covering spells for each year of the range.
     """
     covered = covered_years({year: new_years_day(year) for year in years})
-    candidates = spells.selectExpr("label", f"{covered} AS covered", "valid_from", "row_no", *ADDRESS)
+    candidates = spells.selectExpr(
+        "label", f"{covered} AS covered", "valid_from", "row_no", *ADDRESS
+    )
     # Of the spells over the same years only one can ever win, which bounds a person's window.
     rivals = last_per_key(candidates, ["label", "covered"], ["valid_from", "row_no"], "spells")
     latest_first = "PARTITION BY label ORDER BY valid_from DESC, row_no DESC ROWS BETWEEN"

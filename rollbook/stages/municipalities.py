@@ -50,7 +50,8 @@ def build_codebook(sheets: DataFrame, code_lists: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{variable}', {variable}, {variable}_name" for variable in VARIABLES)
     used = (
         read_sheet_rows(sheets)
-        .selectExpr("year", "row_no", f"stack({len(VARIABLES)}, {pairs}) AS (variable, number, name)")
+        .selectExpr("*", f"stack({len(VARIABLES)}, {pairs}) AS (variable, number, name)")
+        .select(*entry, "name", "row_no")
         .where("number IS NOT NULL")
     )
     listed = code_lists.select(

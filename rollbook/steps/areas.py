@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.analysis.tables import count_by
 from rollbook.functions.codes import AREA_LEVELS, prefix_code
 from rollbook.functions.geometry import effective_radius, latitude, longitude
 from rollbook.operators.joins import enrich_dimensions
@@ -41,7 +42,8 @@ def neighbourhood_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighbourhood's area, and its addresses per square kilometre."""
     measures = measure_neighbourhoods(read_register(spark, data_dir, "area_shapes"))
-    areas = _with_addresses(spark, data_dir, measures.select(*NEIGHBOURHOOD, "area_m2"), "buurt_code")
+    sizes = measures.select(*NEIGHBOURHOOD, "area_m2")
+    areas = _with_addresses(spark, data_dir, sizes, "buurt_code")
     return areas.selectExpr("*", "1e6 * addresses / area_m2 AS addresses_per_km2")
 
 
@@ -75,8 +77,9 @@ def sheet_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses per region, whose numbers run on across the year the sheets began to prefix them."""
-    regions = _with_addresses(spark, data_dir, Study(spark, data_dir).municipalities, "gemeente_code")
+    """Addresses per region, under numbers that are the same with or without a prefix."""
+    municipalities = Study(spark, data_dir).municipalities
+    regions = _with_addresses(spark, data_dir, municipalities, "gemeente_code")
     return regions.groupBy("year", "landsdeel", "provincie", "coropgebied").agg(
         F.expr("sum(addresses) AS addresses")
     )
@@ -127,7 +130,7 @@ def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_addresses(spark: SparkSession, data_dir: str, areas: DataFrame, code: str) -> DataFrame:
-    counts = address_areas(spark, data_dir).groupBy("year", code).agg(F.expr("count(*) AS addresses"))
+    counts = count_by(address_areas(spark, data_dir), ["year", code], "addresses")
     return areas.join(counts, ["year", code], "left").fillna({"addresses": 0})
 
 

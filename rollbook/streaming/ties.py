@@ -9,7 +9,9 @@ from rollbook.sources.store import Store, Table
 from rollbook.streaming.follow import follow
 from rollbook.years import in_years
 
-EDGES = Table("edges", "layer int, label_a bigint, label_b bigint, year int", partition_by=("year",))
+EDGES = Table(
+    "edges", "layer int, label_a bigint, label_b bigint, year int", partition_by=("year",)
+)
 
 
 def track_edges(ties: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

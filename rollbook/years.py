@@ -47,7 +47,7 @@ def require_supported(years: Iterable[int]) -> None:
 def year_set(conditions: Mapping[int, str]) -> str:
     """SQL for the set of the years whose SQL condition holds."""
     require_supported(conditions)
-    bits = (f"IF({condition}, {1 << (year - EPOCH)}L, 0L)" for year, condition in conditions.items())
+    bits = (f"IF({holds}, {1 << (year - EPOCH)}L, 0L)" for year, holds in conditions.items())
     return f"({' | '.join(bits) or '0L'})"
 
 

@@ -256,7 +256,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     def sheet_row(year, number):
         cells = [("waterkring", "1"), (None, "2"), None]
         variables = ["gemeenten", "Landsdelen", "PROVINCIE", " COROP-gebieden", "stedelijkheid"]
-        for heading, prefix, code in zip(variables, ["", "LD", "PV", "CR", ""], [number, 0, 0, 0, 0]):
+        prefixes = ["", "LD", "PV", "CR", ""]
+        for heading, prefix, code in zip(variables, prefixes, [number, 0, 0, 0, 0]):
             code = code or draw.randrange(4)
             text = pick([f"{prefix}{code:02d}", f" {code} ", f"{code}.0", f"{code:04d}"])
             cells += some([(f"{heading}|Code ", dirty(text)), (heading, f"{code + 1}")], 0.7)
@@ -265,7 +266,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
 
     layers = {401: "household", 402: "household", 301: "family", 304: "family", 101: "neighbour"}
     layers |= {201: "work", 501: "school", 502: "School", 777: None}
-    lists = [("layer", None, str(code), pick(list(layers.values())), None, 63) for code in (401, 502)]
+    groups = list(layers.values())
+    lists = [("layer", None, str(code), pick(groups), None, 63) for code in (401, 502)]
     lists += [("layer", None, f"0{code}", "work", "padded", 5) for code in (101, 999)]
     for code, group in layers.items():
         lists += 2 * [("layer", None, str(code), group, pick(names), pick([0, 1, 2, 31, 32, 62]))]
@@ -344,7 +346,12 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "area_shapes": with_row_no(
             with_copies(
                 [
-                    (year, *pick([(code, None), (None, code), (code, "BU"), (None, None)]), name, shape())
+                    (
+                        year,
+                        *pick([(code, None), (None, code), (code, "BU"), (None, None)]),
+                        name,
+                        shape(),
+                    )
                     for year in years
                     for code in [f"BU{area:0>8}" for area in areas] + ["", "BU1"]
                     for name in draw.choices(names, k=2)

@@ -65,7 +65,8 @@ class Comparisons(ThreadPoolExecutor):
         for item in request.session.items:
             if item.module is request.module and "comparisons" in item.fixturenames:
                 data, name = item.callspec.params["data"], item.callspec.params["name"]
-                self._outcomes[data, name] = self.submit(compare, request.getfixturevalue(data), name)
+                data_dir = request.getfixturevalue(data)
+                self._outcomes[data, name] = self.submit(compare, data_dir, name)
 
     def check(self, data: str, name: str) -> None:
         self._outcomes[data, name].result()

@@ -21,7 +21,8 @@ def test_quantiles_stand_near_their_exact_position(spark, data):
         WHERE area IS NOT NULL GROUP BY ALL"""
     groups = {(year, area): incomes for year, area, incomes in query(data, sql)}
     found = rows(estimates.approx_income_quantiles(spark, data))
-    assert [row[:3] for row in found] == [(*g, p) for g in sorted(groups) for p in estimates.PERCENTS]
+    keys = [(*group, percent) for group in sorted(groups) for percent in estimates.PERCENTS]
+    assert [row[:3] for row in found] == keys
     for year, area, percent, people, income in found:
         incomes, slack = groups[year, area], 0.005 * people + 1
         first, last = bisect_left(incomes, income) + 1, bisect_right(incomes, income)

@@ -57,7 +57,8 @@ def test_count_below(spark, or_equal):
 
 
 def test_cast_matching_cuts_toward_zero(spark):
-    table = small_table(spark, [(2.7, -2.7, 1e19, 0.5)], "income double, a_income double, incomes double, w double")
+    schema = "income double, a_income double, incomes double, weight double"
+    table = small_table(spark, [(2.7, -2.7, 1e19, 0.5)], schema)
     assert cast_matching(table, "income", "bigint").first() == (2, -2, None, 0.5)
 
 

@@ -23,7 +23,7 @@ EDGES = "year int, i bigint, j bigint"
 
 
 def make_pairs() -> list[tuple[int, int, int]]:
-    """A hub over a random graph, cliques and a shuffled chain; and the same ids in a sorted chain."""
+    """A hub over a random graph, cliques and a shuffled chain; in year 2, a sorted chain."""
     draw = random.Random(3)
     hub = [(150, n) for n in range(150)]
     mesh = [draw.sample(range(170), 2) for _ in range(200)]

@@ -60,7 +60,8 @@ def test_compaction_changes_nothing_but_the_files_that_are_read(store):
 
 
 def test_issued_ids_never_change(spark, store):
-    first, back_filled = [(2013, 5), (2012, 9), (2013, 9)], [(2009, 7), (2009, 5), (2009, 1), (2009, 1)]
+    first = [(2013, 5), (2012, 9), (2013, 9)]
+    back_filled = [(2009, 7), (2009, 5), (2009, 1), (2009, 1)]
     for delivery in (first, back_filled, back_filled, []):
         extend_mapping(store, small_table(spark, delivery, "year int, label bigint"))
     assert rows(store.read(MAPPING)) == [(0, 9, 2012), (1, 5, 2013), (2, 1, 2009), (3, 7, 2009)]
@@ -83,7 +84,8 @@ def test_spell_versions_count_each_row_once(spark, store):
     original = (9, 1, "20190101", "88881231", "B", "a", "W", early)
     correction = (2, 1, "20190101", None, "B", "b", "W", late)
     straggler = (5, 1, "20190101", "20190505", "B", "c", "W", early)
-    other, undated = (3, 2, "2019", "", None, None, None, late), (4, 2, None, "", "B", "a", "W", late)
+    other = (3, 2, "2019", "", None, None, None, late)
+    undated = (4, 2, None, "", "B", "a", "W", late)
     deliveries = [[original, undated], [correction, other, original], [straggler], [other, undated]]
     reports = [
         merge_address_spells(store, small_table(spark, delivery, SCHEMAS["address_spells"]))

@@ -115,7 +115,8 @@ def test_jobs_refuse_what_they_cannot_do(spark, population, staged):
 def test_queries_can_be_listed_and_run_from_the_command_line(spark, population, tmp_path, capsys):
     cli.main(["list"])
     assert "universe_growth" in capsys.readouterr().out
-    cli.main(f"query --name universe_growth --data-dir {population} --output-dir {tmp_path}".split())
+    folders = ["--data-dir", population, "--output-dir", str(tmp_path)]
+    cli.main(["query", "--name", "universe_growth", *folders])
     assert (2015, 9, 9, 2, 10) in rows(spark.read.parquet(f"{tmp_path}/universe_growth"))
 
 

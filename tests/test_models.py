@@ -59,12 +59,13 @@ def test_held_out_levels_affect_no_prediction(spark):
         known_level string"""
     adults = small_table(spark, records, schema)
     altered = adults.withColumn("known_level", F.expr("IF(split = 'test', '1', known_level)"))
-    first, second = (rows(predict_education(table).drop("known_level")) for table in (adults, altered))
+    first, second = (rows(predict_education(t).drop("known_level")) for t in (adults, altered))
     assert first == second
 
 
 @pytest.mark.parametrize(
-    "targets, likeliest", [([], 1 / 3), ([2, 2], 1.0), ([0, 2, 2, 2], pytest.approx(0.75, abs=0.01))]
+    "targets, likeliest",
+    [([], 1 / 3), ([2, 2], 1.0), ([0, 2, 2, 2], pytest.approx(0.75, abs=0.01))],
 )
 def test_every_case_gets_probabilities_however_little_there_is_to_learn(spark, targets, likeliest):
     train = small_table(spark, [("a", target) for target in targets], "x string, y int")
@@ -77,7 +78,8 @@ def test_household_income_is_estimated_better_than_by_the_median(spark, medium_d
     found = rows(impute_household_income(spark, medium_data, output_dir=str(tmp_path)))
     sql = """
         SELECT year, household,
-               CASE WHEN earners = 0 THEN 'impute' WHEN household % 5 = 0 THEN 'test' ELSE 'train' END,
+               CASE WHEN earners = 0 THEN 'impute' WHEN household % 5 = 0 THEN 'test'
+                    ELSE 'train' END,
                CASE WHEN earners = 1 THEN household_income END
         FROM household_rollup WHERE earners <= 1 AND household_income IS NOT NULL ORDER BY ALL"""
     assert [row[:4] for row in found] == query(medium_data, sql)
@@ -87,7 +89,8 @@ def test_household_income_is_estimated_better_than_by_the_median(spark, medium_d
     error, baseline = np.median(abs(known - predicted)), np.median(abs(known - typical))
     assert error <= 0.6 * baseline
     assert report(tmp_path, "income_imputation")[0] == pytest.approx(
-        {"test_rows": len(known), "median_error": error, "baseline_median_error": baseline}, rel=0.01
+        {"test_rows": len(known), "median_error": error, "baseline_median_error": baseline},
+        rel=0.01,
     )
 
 
@@ -98,7 +101,8 @@ def test_household_income_is_learnt_from_training_rows_alone(spark):
         (2015, 1, 1000.0, None, 9e6, "test"),
         (2016, 2, -5.0, 70, None, "impute"),
     ]
-    schema = "year int, size int, pooled_income double, youngest int, known_income double, split string"
+    schema = """year int, size int, pooled_income double, youngest int, known_income double,
+        split string"""
     predicted = predict_household_income(small_table(spark, records, schema))
     found = dict(rows(predicted.where("split <> 'train'"), "split", "predicted_income"))
     assert found == pytest.approx({"test": 500, "impute": 700}, rel=0.002)
@@ -164,6 +168,7 @@ def test_neighbourhood_types_are_compact(spark, medium_data, tmp_path):
 
 
 def test_a_constant_measure_and_few_points_still_get_types(spark):
-    profiles = small_table(spark, [(0.1, 1.0), (0.1, 1.0), (0.1, 9.0), (None, 2.0)], "a double, b double")
-    low, again, high = rows(assign_types(profiles, ["a", "b"]).orderBy("b").selectExpr("int(b)", "area_type"))
+    points = [(0.1, 1.0), (0.1, 1.0), (0.1, 9.0), (None, 2.0)]
+    typed = assign_types(small_table(spark, points, "a double, b double"), ["a", "b"])
+    low, again, high = rows(typed.selectExpr("int(b)", "area_type"))
     assert low == again and low[1] != high[1]

@@ -80,7 +80,8 @@ def test_location_looks_at_new_years_day_whether_active_or_not(nodes):
         5: (2014, "BU00140003"),
         90: (2015, "BU00140003"),
     }
-    assert column(nodes, "gemeente_code", "wijk_code", "provincie")[10] == ("GM0363", "WK036301", 27)
+    regions = column(nodes, "gemeente_code", "wijk_code", "provincie")
+    assert regions[10] == ("GM0363", "WK036301", 27)
     assert nodes[40].provincie is None
 
 

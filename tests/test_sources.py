@@ -1,15 +1,18 @@
-"""Deliveries and exports. All files here are made up for the tests, some of them broken on purpose."""
+"""Deliveries and exports. All files are made up for the tests, some of them broken on purpose."""
 
 import gzip
 import json
+import sys
 from datetime import date
 
 import pandas as pd
 import pytest
 
+from rollbook.network.layers import Network
 from rollbook.operators.schema import MissingColumn, small_table
-from rollbook.sources import exports, ingest
+from rollbook.sources import exports, ingest, totals
 from rollbook.sources.catalog import AmbiguousDelivery, Catalog, find_by_filename_year
+from rollbook.sources.decoders import DECODERS
 from rollbook.sources.delimited import Delivery, MissingDelivery
 from rollbook.sources.layouts import LAYOUTS
 from rollbook.sources.registers import read_register
@@ -107,7 +110,7 @@ def test_deliveries_are_found_by_their_own_name(spark, tmp_path):
     (folder / "INHA2016TABV2").write_text(INCOME_HEADER)
     for decoy in ("INHA_notes", "INHA2011_2023TAB", "INHA20150101", "inha2015", "2015"):
         (folder / decoy).write_text("not a delivery")
-    assert rows(ingest.inventory_income_deliveries(spark, str(folder))) == [
+    assert rows(totals.inventory_income_deliveries(spark, str(folder))) == [
         ("INHA", 2015, "INHA2015TABV2", 3, 2),
         ("INHA", 2016, "INHA2016TABV2", 0, 0),
     ]
@@ -143,11 +146,46 @@ def test_an_unreadable_file_fails_with_its_path(spark, tmp_path, content):
         scan_stat_files(spark, {2015: str(tmp_path)}, LAYOUTS["deaths"]).collect()
 
 
-def test_other_formats_can_bring_their_own_decoder(spark, tmp_path):
-    (tmp_path / "deaths.json").write_text('[{"RINPERSOON": 1, "GBADatumOverlijden": "x"}]')
-    decoders = {".json": lambda file, wanted: [pd.read_json(file)]}
-    deaths = scan_stat_files(spark, {2015: str(tmp_path)}, LAYOUTS["deaths"], decoders=decoders)
-    assert rows(deaths) == [(2015, 1, "x")]
+def test_a_format_can_bring_its_own_decoder(spark, tmp_path):
+    shape = [[rectangle(0, 0, 1, 1)]]
+    columns = {"BU_CODE": ["BU1", ""], "bu_naam ": ["a", "b"], "geometry": [shape, None]}
+    records = pd.DataFrame(columns)
+    (tmp_path / "map.gpkg").touch()
+    decoders = {".gpkg": lambda path, wanted: [records]}
+    layout = LAYOUTS["area_shapes"]
+    shapes = scan_stat_files(spark, {2015: str(tmp_path)}, layout, decoders=decoders)
+    assert rows(shapes) == [(2015, None, None, "b", None), (2015, None, "BU1", "a", shape)]
+
+
+@pytest.mark.parametrize(
+    "name, module", [("a.sav", "pyreadstat"), ("a.xlsx", "openpyxl"), ("a.shp", "shapefile")]
+)
+def test_a_missing_optional_reader_is_named(monkeypatch, name, module):
+    monkeypatch.setitem(sys.modules, module, None)
+    with pytest.raises(ImportError, match=f"{module} is missing"):
+        list(DECODERS[name[1:]](f"/{name}", bool))
+
+
+def test_region_sheets_bring_their_value_labels(spark, tmp_path):
+    labelled = pd.DataFrame({"Gemeente": [363, 14], "provincie": [27, 20], "other": [1.5, NAN]})
+    labels = {"Gemeente": {363: "Waterdam"}, "provincie": {27: "Noordrand", 20: "Fryslân"}}
+    labelled.to_stata(tmp_path / "2015.dta", write_index=False, value_labels=labels, version=118)
+    named = pd.DataFrame({"gemeentencode": ["0363", ""], "gemeentennaam": ["Waterstad", "Note"]})
+    named.to_stata(tmp_path / "2019.dta", write_index=False)
+    (tmp_path / "layers.csv").write_text("layer_id,layer,label,group\n32,401,housemate,household")
+
+    data, years = str(tmp_path), [2015, 2019]
+    layers = Catalog(Delivery(f"{data}/layers.csv"))
+    ingest.load_code_list(spark, "layer", layers, date(2024, 1, 1), data)
+    ingest.load_region_sheets(spark, Catalog(Delivery(f"{data}/{{year}}.dta")), years, data)
+    assert rows(Network(spark, data, years).catalog) == [(401, "housemate", "household", 2**32)]
+    assert rows(Network(spark, data, years).codebook) == [
+        (2015, "gemeente_code", "GM0014", None),
+        (2015, "gemeente_code", "GM0363", "Waterdam"),
+        (2015, "provincie", "20", "Fryslân"),
+        (2015, "provincie", "27", "Noordrand"),
+        (2019, "gemeente_code", "GM0363", "Waterstad"),
+    ]
 
 
 def feature(row_no: int, kind: str | None, coordinates, **properties) -> str:
@@ -157,7 +195,8 @@ def feature(row_no: int, kind: str | None, coordinates, **properties) -> str:
 
 def load_features(spark, folder, *lines):
     (folder / "2015.jsonl").write_text("\n".join(lines))
-    return ingest.load_shapes(spark, Catalog(Delivery(f"{folder}/{{year}}.jsonl")), [2015], str(folder))
+    catalog = Catalog(Delivery(f"{folder}/{{year}}.jsonl"))
+    return ingest.load_shapes(spark, catalog, [2015], str(folder))
 
 
 def test_polygons_and_multipolygons_keep_their_coordinates(spark, tmp_path):
@@ -185,7 +224,8 @@ def test_a_malformed_feature_fails_the_load(spark, tmp_path, line):
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"q"', '""', "x\ny", "x\r\ny", "é€\\", "#c", "\\N", "null"]
+    texts = [None, "", " ", " a ", "a,b", '"q"', '""', "x\ny", "x\r\ny"]
+    texts += ["é€\\", "#c", "\\N", "null"]
     table = small_table(spark, [(text, n) for n, text in enumerate(texts)], "v string, n int")
     exports.write_csv_gz(table, str(tmp_path))
     assert rows(exports.read_csv_gz(spark, str(tmp_path), "v string, n int")) == rows(table)
