@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.store import Store, Table
 from rollbook.stages.mapping import dense_ids, key_universe
 
 MAPPING = Table("mapping", "id bigint, label bigint, added_by_year int")
 
 
+@scratch_scope()
 def extend_mapping(store: Store, persons: DataFrame) -> None:
     """Give the unmapped labels of ``persons`` (year, label) the next free ids in ``MAPPING``.
 

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.edges import encode_edges, lower_end_first
@@ -88,18 +88,54 @@ def layered_network(
     return read_yearly_table(spark, folder, years, EDGE_SCHEMA)
 
 
+class LayerSets:
+    """The set of layers in a group of ties, as 64-bit words with a bit for each catalogued layer.
+
+    Aggregating words is twice as fast as ``collect_set``. The catalog's own ``layer_bit`` can't
+    serve, because two layers may share one.
+    """
+
+    def __init__(self, catalog: DataFrame):
+        layers = catalog.select("layer", "layer_group").collect()
+        self._words = {f"_word_{n}": layers[n : n + 64] for n in range(0, len(layers), 64)}
+        self._groups = sorted({group for _, group in layers})
+
+    def words(self) -> list[Column]:
+        """The aggregates from which ``size`` and ``groups`` are read."""
+        aggregates = []
+        for word, layers in self._words.items():
+            place = f"array_position(array({', '.join(str(layer) for layer, _ in layers)}), layer)"
+            bit = f"IF({place} > 0, shiftleft(1L, {place} - 1), 0L)"
+            aggregates.append(F.expr(f"bit_or({bit}) AS {word}"))
+        return aggregates
+
+    def size(self) -> Column:
+        return sum(map(F.bit_count, self._words), F.lit(0))
+
+    def groups(self) -> Column:
+        """The distinct groups of the layers, in ascending order."""
+        present = [F.when(self._has(group), F.lit(group)) for group in self._groups]
+        return F.array_compact(F.array(*present)).cast("array<string>")
+
+    def _has(self, wanted: str) -> Column:
+        tests = []
+        for word, layers in self._words.items():
+            bits = [f"shiftleft(1L, {n})" for n, (_, group) in enumerate(layers) if group == wanted]
+            tests.append(f"{word} & ({' | '.join(bits) or 0}) <> 0")
+        return F.expr(" OR ".join(tests))
+
+
 def multilayer_adjacency(
     spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
 ) -> DataFrame:
     """One directed adjacency whose entries tell, bit by bit, which layers join two people."""
+    network = Network(spark, data_dir, years)
+    layers = LayerSets(network.catalog)
     return (
-        Network(spark, data_dir, years)
-        .ties.groupBy("year", "i", "j")
-        .agg(
-            F.expr("bit_or(layer_bit) AS layer_mask"),
-            F.expr("size(collect_set(layer)) AS layers"),
-            F.expr("sort_array(collect_set(layer_group)) AS layer_groups"),
-        )
+        network.ties.groupBy("year", "i", "j")
+        .agg(F.expr("bit_or(layer_bit) AS layer_mask"), *layers.words())
+        .withColumns({"layers": layers.size(), "layer_groups": layers.groups()})
+        .select("year", "i", "j", "layer_mask", "layers", "layer_groups")
     )
 
 
@@ -107,12 +143,11 @@ def grouped_undirected_edges(
     spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
 ) -> DataFrame:
     """One undirected edge list per layer group, with each edge's layers and whether it's mutual."""
-    ties = Network(spark, data_dir, years).ties.where("i <> j").selectExpr("*", "i < j AS rising")
+    network = Network(spark, data_dir, years)
+    layers = LayerSets(network.catalog)
     return (
-        lower_end_first(ties)
+        lower_end_first(network.ties.where("i <> j").selectExpr("*", "i < j AS rising"))
         .groupBy("year", "layer_group", "i", "j")
-        .agg(
-            F.expr("int(count(DISTINCT layer)) AS layers"),
-            F.expr("bool_or(rising) AND bool_or(NOT rising) AS mutual"),
-        )
+        .agg(F.expr("bool_or(rising) AND bool_or(NOT rising) AS mutual"), *layers.words())
+        .select("year", "layer_group", "i", "j", layers.size().alias("layers"), "mutual")
     )

@@ -10,17 +10,20 @@ Contractions" (2018).
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import skew_join
 from rollbook.operators.kernels import block_roots, roots_per_block
+from rollbook.session import task_count
 from rollbook.sources.scratch import Snapshot, materialize, snapshot
 
 # A block of this size takes a Python worker about 100 MB and half a second.
 BLOCK_EDGES = 1_000_000
 
 _ROOTS = "year int, id bigint, root bigint"
+# Fewer edges than this are not worth starting another Python worker.
+_EDGES_PER_WORKER = 200_000
 
 
 class NotConverged(RuntimeError):
@@ -45,7 +48,7 @@ def connected_components(
         graph.discard()
         graph = smaller
 
-    roots = graph.table.groupBy("year").applyInArrow(block_roots, _ROOTS)
+    roots = year_blocks(graph.table, graph.rows).applyInArrow(block_roots, _ROOTS)
     for parents in reversed(contractions):
         above = roots.selectExpr("year", "id AS parent", "root")
         roots = skew_join(parents.table, above, ["year", "parent"], "left").selectExpr(
@@ -64,6 +67,12 @@ def fits_blocks(edges: Snapshot, block_edges: int) -> bool:
     return edges.table.groupBy("year").count().where(f"count > {block_edges}").isEmpty()
 
 
+def year_blocks(edges: DataFrame, rows: int) -> GroupedData:
+    """Each year's edges as a block, once ``fits_blocks`` holds. Years go to the tasks in turn."""
+    tasks = min(rows // _EDGES_PER_WORKER + 1, task_count(edges.sparkSession))
+    return edges.repartitionById(tasks, "year").groupBy("year")
+
+
 def _contract(edges: DataFrame, block_edges: int, seed: int) -> tuple[Snapshot, Snapshot]:
     """One pass: each node's ``parent``, and the edges that are left between parents."""
     # An edge sorts with whichever end draws the lower number, so that a node's edges tend to share

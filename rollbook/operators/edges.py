@@ -38,14 +38,14 @@ def binary_adjacency(edges: DataFrame) -> DataFrame:
     return pairs.selectExpr("year", f"inline({mirrored})")
 
 
-def attach_to_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def attach_to_ends(edges: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Add every attribute of ``nodes`` (year, id, ...) twice, with suffixes ``_i`` and ``_j``.
 
-    Edges with an end that is not among the nodes are dropped.
+    Edges with an end that is not among the nodes are dropped, unless ``how`` is "left".
     """
     attributes = [column for column in nodes.columns if column not in ("year", "id")]
     for end in ("i", "j"):
         suffixed = [f"{attribute} AS {attribute}_{end}" for attribute in attributes]
         renamed = nodes.selectExpr("year", f"id AS {end}", *suffixed)
-        edges = skew_join(edges, renamed, ["year", end])
+        edges = skew_join(edges, renamed, ["year", end], how)
     return edges

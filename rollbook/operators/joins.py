@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.session import task_count
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -30,11 +32,11 @@ def skew_join(
 
 
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to be multiplied over all shuffle partitions.
+    """Partition rows that are about to be multiplied over all tasks.
 
     Left to itself, Spark would merge these partitions by the size they have now.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def attach_attributes(

@@ -61,12 +61,14 @@ def finish_search(arcs: pa.Table) -> pa.Table:
     steps = np.full(len(nodes), -1, np.int32)
     origin = np.full(len(nodes), np.iinfo(np.int64).max)
     steps[frontier], origin[frontier] = 0, arcs["origin"].drop_null()
-    level = 0
-    while (leaving := steps[tail] == level).any():
-        level += 1
-        steps[head[leaving]] = level
-        np.minimum.at(origin, head[leaving], origin[tail[leaving]])
-        unreached = steps[head] < 0
-        tail, head = tail[unreached], head[unreached]
+    by_tail = np.argsort(tail)
+    starts = np.searchsorted(tail[by_tail], np.arange(len(nodes) + 1))
+    while len(frontier := np.unique(frontier)):
+        sizes = starts[frontier + 1] - starts[frontier]
+        places = np.arange(sizes.sum()) + np.repeat(starts[frontier + 1] - sizes.cumsum(), sizes)
+        leaving = by_tail[places][steps[head[by_tail[places]]] < 0]
+        frontier = head[leaving]
+        steps[frontier] = steps[tail[leaving]] + 1
+        np.minimum.at(origin, frontier, origin[tail[leaving]])
     year = np.full(len(nodes), arcs["year"][0].as_py(), np.int32)
     return pa.table({"year": year, "id": nodes, "steps": steps, "origin": origin}).filter(steps > 0)

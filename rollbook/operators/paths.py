@@ -6,7 +6,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.components import BLOCK_EDGES, connected_components, fits_blocks
+from rollbook.operators.components import (
+    BLOCK_EDGES,
+    connected_components,
+    fits_blocks,
+    year_blocks,
+)
 from rollbook.operators.edges import symmetrize_edges
 from rollbook.operators.joins import skew_join
 from rollbook.operators.kernels import finish_search
@@ -48,11 +53,8 @@ def nearest_source(
             previous.discard()
         arcs = stored.table
         if fits_blocks(stored, block_edges):
-            tail = (
-                _with_origin(arcs, frontier, "left")
-                .groupBy("year")
-                .applyInArrow(finish_search, "year int, id bigint, steps int, origin bigint")
-            )
+            blocks = year_blocks(_with_origin(arcs, frontier, "left"), stored.rows)
+            tail = blocks.applyInArrow(finish_search, frontier.schema)
             levels.append(tail.withColumn("steps", F.expr(f"steps + {level}")))
             break
     return reduce(DataFrame.union, levels)

@@ -8,19 +8,23 @@ from rollbook.operators.edges import attach_to_ends
 from rollbook.operators.joins import skew_join
 from rollbook.sources.scratch import materialize
 
+BUSY_CONTACTS = 128
 
-def count_triangles(pairs: DataFrame) -> DataFrame:
+
+def count_triangles(pairs: DataFrame, busy_contacts: int = BUSY_CONTACTS) -> DataFrame:
     """``year``, ``id``, ``contacts`` and ``triangles`` from distinct undirected pairs (year, i, j).
 
-    Each edge points to its end with more contacts. A hub then has next to no outgoing edges, and
-    nobody has more than the square root of twice the number of edges. A triangle is found once, by
-    intersecting the outgoing lists at the two ends of an edge; pairs of contacts are never listed.
+    Each edge points to its end with more contacts, so a hub has next to no outgoing edges and
+    nobody has more than the square root of twice the number of edges. Below ``busy_contacts`` the
+    ids decide instead, which keeps the lookup small. A triangle is found once, by intersecting the
+    outgoing lists at the two ends of an edge; pairs of contacts are never listed.
     """
     pairs = materialize(pairs, "pairs")
     nodes = materialize(count_contacts(pairs), "nodes")
-    rising = "(contacts_i < contacts_j OR contacts_i = contacts_j AND i < j)"
+    busy = materialize(nodes.where(f"contacts >= {busy_contacts}"), "busy")
+    rising = "array(coalesce(contacts_i, 0), i) < array(coalesce(contacts_j, 0), j)"
     outgoing = materialize(
-        attach_to_ends(pairs, nodes)
+        attach_to_ends(pairs, busy, "left")
         .selectExpr("year", f"IF({rising}, i, j) AS low", f"IF({rising}, j, i) AS high")
         .groupBy("year", "low")
         .agg(F.expr("collect_list(high) AS above")),

@@ -15,7 +15,7 @@ from rollbook.plans.study import Study, read_education
 from rollbook.plans.workspace import Workspace
 from rollbook.session import side_by_side
 from rollbook.sources.registers import read_register
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.stages.base import audit_population, gather_active_years
 from rollbook.stages.combine import combine_stages
 from rollbook.stages.education import ERAS, Era
@@ -31,6 +31,7 @@ from rollbook.stages.neighbourhoods import build_neighbourhoods
 from rollbook.years import FIRST_INCOME_YEAR, Years, year_range
 
 
+@scratch_scope()
 def run_mapping(
     spark: SparkSession, data_dir: str, start_year: int, end_year: int, work_dir: str
 ) -> DataFrame:
@@ -64,6 +65,7 @@ def run_base(
     return base
 
 
+@scratch_scope()
 def run_income(
     spark: SparkSession, data_dir: str, start_year: int, end_year: int, years: Years, work_dir: str
 ) -> DataFrame:
@@ -128,8 +130,8 @@ def run_neighbourhoods(
 ) -> DataFrame:
     """Measure the neighbourhoods on each year's map."""
     neighbourhoods = build_neighbourhoods(read_register(spark, data_dir, "area_shapes", years))
-    in_order = neighbourhoods.orderBy("year", "buurt_code")
-    return Workspace(spark, output_dir).neighbourhoods.write(in_order, years)
+    ranges = neighbourhoods.repartitionByRange("year", "buurt_code")
+    return Workspace(spark, output_dir).neighbourhoods.write(ranges, years, sort_by=["buurt_code"])
 
 
 def run_municipalities(

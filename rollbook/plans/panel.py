@@ -13,8 +13,8 @@ from rollbook.plans.study import Study
 from rollbook.plans.workspace import Workspace
 from rollbook.session import side_by_side
 from rollbook.sources.exports import MissingOutput
-from rollbook.sources.scratch import Snapshot, snapshot
-from rollbook.stages.combine import check_one_row_per_person, combine_stages, in_id_order
+from rollbook.sources.scratch import materialize, scratch_scope
+from rollbook.stages.combine import check_one_row_per_person, combine_stages, in_id_ranges
 from rollbook.years import year_range
 
 
@@ -83,13 +83,14 @@ def panel_totals(spark: SparkSession, start_year: int, end_year: int, work_dir:
     return published.join(totals, "year", "left").fillna(0, totals.drop("income_total").columns)
 
 
+@scratch_scope()
 def _write_years(study: Study, workspace: Workspace, attempt: Attempt) -> None:
     """Run all stages for the years of ``study``; nothing is written unless the check passes."""
     years = study.years
 
-    def run_stage(name: str, plan: Callable[[], DataFrame]) -> Snapshot:
+    def run_stage(name: str, plan: Callable[[], DataFrame]) -> DataFrame:
         with attempt.stage(name, study.income_years if name == "income" else years):
-            return snapshot(plan(), name)
+            return materialize(plan(), name)
 
     plans = {
         "income": lambda: study.income,
@@ -107,18 +108,15 @@ def _write_years(study: Study, workspace: Workspace, attempt: Attempt) -> None:
             *[partial(run_stage, name, plan) for name, plan in plans.items()],
         ],
     )
-    outputs = {name: stage.table for name, stage in zip(plans, stages)}
-    panel = run_stage("combine", lambda: combine_stages(**outputs))
+    panel = run_stage("combine", lambda: combine_stages(**dict(zip(plans, stages))))
 
     with attempt.stage("check", years):
-        check_one_row_per_person(panel.table, people, years)
+        check_one_row_per_person(panel, people, years)
     with attempt.stage("write", years):
         side_by_side(
             study.spark,
             [
-                lambda: workspace.panel.write(in_id_order(panel.table, people, years), years),
-                lambda: workspace.codebook.write(codebook.table, years),
+                lambda: workspace.panel.write(in_id_ranges(panel, people, years), years, ["id"]),
+                lambda: workspace.codebook.write(codebook, years),
             ],
         )
-    for intermediate in [codebook, *stages, panel]:
-        intermediate.discard()

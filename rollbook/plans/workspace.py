@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +54,8 @@ class YearlyOutput:
     path: str
     schema: str
 
-    def write(self, df: DataFrame, years: Years | None) -> DataFrame:
-        write_yearly_csv(df, self.path, years)
+    def write(self, df: DataFrame, years: Years | None, sort_by: Sequence[str] = ()) -> DataFrame:
+        write_yearly_csv(df, self.path, years, sort_by)
         return self.read(years)
 
     def read(self, years: Years | None) -> DataFrame:

@@ -49,9 +49,16 @@ def read_csv_gz(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_READ_CSV).csv(path)
 
 
-def write_yearly_csv(df: DataFrame, folder: str, years: Years | None) -> None:
-    """Write one output per year in a single job, leaving other years in ``folder`` alone."""
-    _replace_years(df, folder, years, _csv_writer)
+def write_yearly_csv(
+    df: DataFrame, folder: str, years: Years | None, sort_by: Sequence[str] = ()
+) -> None:
+    """Write one output per year in a single job, leaving other years in ``folder`` alone.
+
+    For ordered outputs, pass ``sort_by`` and partition ``df`` in ranges of year and those columns.
+    Other rows are regrouped by year, or every task would write a small file for every year.
+    """
+    rows = df if sort_by else df.hint("rebalance", "year")
+    _replace_years(rows, folder, years, _csv_writer, sort_by=sort_by)
 
 
 def read_yearly_csv(
@@ -122,11 +129,12 @@ def _replace_years(
     years: Years | None,
     writer: Callable[[DataFrame], DataFrameWriter],
     stored_as: str = "year",
+    sort_by: Sequence[str] = (),
 ) -> None:
     written = Observation()
     rows = in_years(df, years).observe(written, F.expr("collect_set(year) AS years"))
-    by_year = writer(rows.withColumnRenamed("year", stored_as)).partitionBy(stored_as)
-    by_year.option("partitionOverwriteMode", "dynamic").save(folder)
+    in_order = rows.withColumnRenamed("year", stored_as).sortWithinPartitions(stored_as, *sort_by)
+    writer(in_order).partitionBy(stored_as).option("partitionOverwriteMode", "dynamic").save(folder)
     # A year without rows gets an empty output; otherwise its earlier contents would stay.
     for year in set(years or ()) - set(written.get["years"]):
         writer(df.drop("year").limit(0)).save(f"{folder}/{stored_as}={year}")

@@ -6,14 +6,20 @@ written as Parquet, so later plans know its real size and read only the columns
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.session import is_local
 from rollbook.sources.files import locate
 
+_made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
@@ -21,20 +27,21 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()
 
 
 class ScratchFolder:
-    """A new folder with a name of its own, which is removed when the application ends."""
+    """A new folder with a name of its own, removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.path = f"{shared_folder(spark).rstrip('/')}/rollbook-{purpose}-{uuid.uuid4().hex}"
         self._system, self._target = locate(spark, self.path)
         self._system.mkdirs(self._target)
         self._system.deleteOnExit(self._target)
+        _made_in_scope.get([]).append(self)
 
     def discard(self) -> None:
         """Remove the folder now. Nothing that reads from it may run afterwards."""
@@ -42,6 +49,18 @@ class ScratchFolder:
         self._system.delete(self._target, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made within, for work that has stored its results elsewhere."""
+    token = _made_in_scope.set(folders := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A stored intermediate table, with the figures that were measured while writing it."""

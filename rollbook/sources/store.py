@@ -1,8 +1,8 @@
 """Tables that grow by appended changes and are safe to read at any moment.
 
 A change to one or more tables is written as new Parquet folders, and counts once its commit file
-exists. Nothing is rewritten: a merge costs what it changes, and a stop halfway leaves the previous
-state as it was. One job at a time may write to a store.
+exists. A merge writes only what it changes, and a stop halfway leaves the previous state as it
+was. One job at a time may write to a store.
 """
 
 import json
@@ -39,11 +39,12 @@ class Commit:
 
 
 class Store:
-    """A folder of tables that change together."""
+    """A folder of tables that change together, compacted after ``compact_after`` commits."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 32):
         self.spark = spark
         self.folder = folder
+        self._compact_after = compact_after
 
     def last_commit(self) -> Commit:
         names = list_names(self.spark, f"{self.folder}/commits")
@@ -67,6 +68,8 @@ class Store:
         """Add rows to every table of the store, all or nothing. ``tag`` names their origin."""
         last = self.last_commit()
         self._write(changes, Commit(last.number + 1, last.since, tag))
+        if last.number + 1 - last.since >= self._compact_after:
+            self.compact(changes)
 
     def compact(self, tables: Iterable[Table]) -> None:
         """Store all tables afresh. Reads then skip the older folders, which can be expired."""

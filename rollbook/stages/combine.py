@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import attach_attributes, enrich_dimensions
 from rollbook.operators.schema import cast_matching
+from rollbook.session import task_count
 from rollbook.years import year_array
 
 INCOME_COLUMNS = {
@@ -76,16 +77,16 @@ def combine_stages(
     return nodes.selectExpr("year", *[f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items()])
 
 
-def in_id_order(panel: DataFrame, people: int, years: list[int]) -> DataFrame:
-    """Arrange a complete panel for writing: in equal partitions that follow year and id.
+def in_id_ranges(panel: DataFrame, people: int, years: list[int]) -> DataFrame:
+    """Partition a complete panel in equal ranges of year and id.
 
-    Dense ids tell each row's place, so the pass in which ``orderBy`` samples the table is spared.
+    Dense ids tell each row's place, so the pass in which Spark would sample the table is spared.
     """
-    parts = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = task_count(panel.sparkSession)
     rows_per_part = people * len(years) // parts + 1
-    place = f"(array_position({year_array(sorted(years))}, year) - 1) * {people} + id"
+    place = f"(array_position({year_array(sorted(years))}, year) - 1) * {people}L + id"
     part = F.expr(f"int(({place}) div {rows_per_part})")
-    return panel.repartitionById(parts, part).sortWithinPartitions("year", "id")
+    return panel.repartitionById(parts, part)
 
 
 def check_one_row_per_person(panel: DataFrame, people: int, years: list[int]) -> None:

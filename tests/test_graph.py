@@ -99,12 +99,13 @@ def test_transitive_closure_follows_long_lines_shortcuts_and_cycles(spark):
     assert rows(closure) == sorted(expected)
 
 
-def test_triangles(pairs):
+@pytest.mark.parametrize("busy_contacts", [4, 1_000])
+def test_triangles(pairs, busy_contacts):
     expected = [
         (*node, len(others), sum(b in NEIGHBOURS[a] for a, b in combinations(others, 2)))
         for node, others in sorted(NEIGHBOURS.items())
     ]
-    assert rows(count_triangles(pairs)) == expected
+    assert rows(count_triangles(pairs, busy_contacts)) == expected
 
 
 def test_pagerank_is_within_its_tolerance_of_the_exact_solution(pairs):

@@ -48,10 +48,10 @@ def test_a_stop_during_a_commit_leaves_the_previous_state(spark, store):
     assert rows(store.read(SALES)) == [(1,), (1,)]
 
 
-def test_compaction_changes_nothing_but_the_files_that_are_read(store):
+def test_compaction_changes_nothing_but_the_files_that_are_read(spark, tmp_path):
+    store = Store(spark, str(tmp_path), compact_after=1)
     commit(store, [(1, 10), (2, 20)], [(1,)])
     commit(store, [(1, 11)], [(2,)], tag="second")
-    store.compact([PRICES, SALES])
     assert store.last_commit().tag == "second"
     assert all("commit_no=3" in path for path in store.read(PRICES).inputFiles())
     commit(store, [(2, 21)], [])

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from rollbook import cli
-from rollbook.plans import jobs, panel
+from rollbook.plans import jobs
 from rollbook.plans.ledger import Ledger, RangeMismatch
 from rollbook.plans.panel import panel_totals, read_panel, run_panel
+from rollbook.sources import scratch
 from rollbook.sources.exports import MissingOutput
 from rollbook.stages.combine import INCOME_COLUMNS, NODE_COLUMNS, BrokenPanel
 from tests.registers import small_population, write_registers
@@ -121,16 +122,11 @@ def test_queries_can_be_listed_and_run_from_the_command_line(spark, population,
 
 
 def test_a_stopped_run_is_resumed(spark, population, staged, tmp_path, monkeypatch):
-    work, intermediates, snapshot = str(tmp_path), [], panel.snapshot
-
-    def watched(*arguments):
-        intermediates.append(stored := snapshot(*arguments))
-        return stored
-
     def stop(year):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(panel, "snapshot", watched)
+    work = str(tmp_path)
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"{work}/scratch")
     with pytest.raises(KeyboardInterrupt):
         run_panel(spark, population, 2014, 2015, work, on_published=stop)
     assert (tmp_path / "panel_2014_2015/year=2015").exists()
@@ -149,7 +145,7 @@ def test_a_stopped_run_is_resumed(spark, population, staged, tmp_path, monkeypat
     assert published == read_parts(staged / "nodes_2010_2015_year_2015")
     assert "mapping" in run_log(tmp_path, 1) and "mapping" not in run_log(tmp_path, 2)
     assert run_log(tmp_path, 2)["income"]["years"] == [2015]
-    assert intermediates and not any(Path(stored.folder.path).exists() for stored in intermediates)
+    assert list((tmp_path / "scratch").iterdir()) == []
 
 
 def test_a_failed_stage_is_logged_and_publishes_nothing(spark, tmp_path):

@@ -172,10 +172,10 @@ def test_region_sheets_bring_their_value_labels(spark, tmp_path):
     labelled.to_stata(tmp_path / "2015.dta", write_index=False, value_labels=labels, version=118)
     named = pd.DataFrame({"gemeentencode": ["0363", ""], "gemeentennaam": ["Waterstad", "Note"]})
     named.to_stata(tmp_path / "2019.dta", write_index=False)
-    (tmp_path / "layers.csv").write_text("layer_id,layer,label,group\n32,401,housemate,household")
+    (tmp_path / "kinds.csv").write_text("layer_id,layer,label,group\n32,401,housemate,household")
 
     data, years = str(tmp_path), [2015, 2019]
-    layers = Catalog(Delivery(f"{data}/layers.csv"))
+    layers = Catalog(Delivery(f"{data}/kinds.csv"))
     ingest.load_code_list(spark, "layer", layers, date(2024, 1, 1), data)
     ingest.load_region_sheets(spark, Catalog(Delivery(f"{data}/{{year}}.dta")), years, data)
     assert rows(Network(spark, data, years).catalog) == [(401, "housemate", "household", 2**32)]
