@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from rollbook.plans import jobs
+from rollbook.plans import jobs, updates
 from rollbook.plans.panel import run_panel
 from rollbook.queries import available_queries
 from rollbook.session import build_session
@@ -57,6 +57,11 @@ COMMANDS: dict[str, Callable] = {
     "load-region-sheets": ingest.load_region_sheets,
     "load-code-list": ingest.load_code_list,
     "load-cumulative": ingest.load_cumulative,
+    "update-mapping": updates.update_mapping,
+    "update-earner-incomes": updates.update_earner_incomes,
+    "update-address-history": updates.update_address_history,
+    "restate-base": updates.restate_base,
+    "follow": updates.follow_landing,
     "query": run_query,
 }
 
@@ -76,6 +81,11 @@ OPTIONS = {
     "list_name": (str, "name of the code list"),
     "catalog": (read_catalog, "JSON file that says where the deliveries are"),
     "edition": (date.fromisoformat, "the day of the delivery, as YYYY-MM-DD"),
+    "store_dir": (str, "folder of the stored tables that are updated"),
+    "landing_dir": (str, "folder with a subfolder per register in which Parquet files arrive"),
+    "stream": (str, "name of the stream"),
+    "every": (str, 'keep running and look for files this often, such as "10 minutes"'),
+    "borders_of": (int, "the year whose municipal borders to use"),
     "name": (str, "name of the query"),
 }
 

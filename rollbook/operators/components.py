@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from rollbook.operators.edges import lower_end_first
 from rollbook.operators.joins import skew_join
 from rollbook.operators.kernels import block_roots, roots_per_block
 from rollbook.session import task_count
@@ -79,7 +80,8 @@ def _contract(edges: DataFrame, block_edges: int, seed: int) -> tuple[Snapshot,
     # a block. The other end completes the sort key, which spreads a hub over as many as it needs.
     draws = [F.expr(f"xxhash64({end}, {seed})") for end in ("i", "j")]
     order = [F.col("year"), F.least(*draws), F.greatest(*draws)]
-    blocks = edges.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    distinct = lower_end_first(edges).distinct()
+    blocks = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
     roots = snapshot(blocks.mapInArrow(partial(roots_per_block, size=block_edges), _ROOTS), "roots")
 
     parents = snapshot(

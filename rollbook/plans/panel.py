@@ -13,6 +13,7 @@ from rollbook.plans.study import Study
 from rollbook.plans.workspace import Workspace
 from rollbook.session import side_by_side
 from rollbook.sources.exports import MissingOutput
+from rollbook.sources.registers import ADDRESS
 from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.stages.combine import check_one_row_per_person, combine_stages, in_id_ranges
 from rollbook.years import year_range
@@ -88,27 +89,28 @@ def _write_years(study: Study, workspace: Workspace, attempt: Attempt) -> None:
     """Run all stages for the years of ``study``; nothing is written unless the check passes."""
     years = study.years
 
-    def run_stage(name: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        with attempt.stage(name, study.income_years if name == "income" else years):
+    def store(name: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        with attempt.stage(name, years):
             return materialize(plan(), name)
 
+    def rank_incomes() -> DataFrame:
+        # Ranking stores its own result, so this stage needs no further copy.
+        with attempt.stage("income", study.income_years):
+            return study.income
+
     plans = {
-        "income": lambda: study.income,
         "base": lambda: study.base,
         "education": lambda: study.education,
-        "homes": lambda: study.homes.drop("covering_spells", "object_type", "object_id"),
+        "homes": lambda: study.homes.drop("covering_spells", *ADDRESS),
         "neighbourhoods": lambda: study.neighbourhoods,
         "municipalities": lambda: study.municipalities,
+        "codebook": lambda: study.codebook,
     }
-    people, codebook, *stages = side_by_side(
-        study.spark,
-        [
-            study.mapping.count,
-            partial(run_stage, "codebook", lambda: study.codebook),
-            *[partial(run_stage, name, plan) for name, plan in plans.items()],
-        ],
-    )
-    panel = run_stage("combine", lambda: combine_stages(**dict(zip(plans, stages))))
+    stages = {"income": rank_incomes} | {name: partial(store, name, p) for name, p in plans.items()}
+    people, *results = side_by_side(study.spark, [study.mapping.count, *stages.values()])
+    outputs = dict(zip(stages, results))
+    codebook = outputs.pop("codebook")
+    panel = store("combine", lambda: combine_stages(**outputs))
 
     with attempt.stage("check", years):
         check_one_row_per_person(panel, people, years)

@@ -55,6 +55,20 @@ def test_an_old_year_may_come_last(deliver):
     assert rows(persons.read_universe(store)) == expected
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    write_rows(tmp_path / "landing/0.parquet", "persons", [(1, 2020)])
+    store, landing = Store(spark, str(tmp_path)), f"{tmp_path}/landing"
+    files = arriving_files(spark, landing, "persons")
+    running = persons.track_universe(files, store, every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        spark.sql("SELECT 1L AS label, 2021 AS file_year").write.parquet(landing, "append")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(persons.read_universe(store)) == [(1, 2020, 2021, 2)]
+
+
 def test_a_late_row_about_an_older_stay_displaces_nothing(deliver, lookup):
     waves = [
         [(1, 1, "20200101", "20200202", "B", "a"), (2, 2, "20100101", None, "B", "a")],
