@@ -11,9 +11,7 @@ def is_digits(text: Column | str) -> Column:
 
 def digits_as(text: str, data_type: str) -> Column:
     """A text as a whole number: null unless, spaces trimmed, it is digits that fit the type."""
-    # The cast only forgives a sign and white space, both at the ends, so no regex is needed.
-    plain = f"trim({text}) BETWEEN '0' AND ':' AND substring(trim({text}), -1) BETWEEN '0' AND '9'"
-    return F.expr(f"IF({plain}, try_cast({text} AS {data_type}), NULL)")
+    return F.expr(rf"IF({text} RLIKE r'\A *[0-9]+ *\z', try_cast({text} AS {data_type}), NULL)")
 
 
 def nan_as_null(value: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.keys import unseen_rows
 from rollbook.sources.registers import SCHEMAS
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,7 @@ class MergeReport:
     updated: int
 
 
+@scratch_scope()
 def merge_address_spells(store: Store, delivery: DataFrame) -> MergeReport:
     """Merge spells into ``ADDRESS_HISTORY``. The last recorded row of a key wins whole.
 
@@ -41,13 +43,14 @@ def merge_address_spells(store: Store, delivery: DataFrame) -> MergeReport:
     """
     keys = list(ADDRESS_HISTORY.keys)
     accepted = delivery.where("valid_from IS NOT NULL")
-    fresh = unseen_rows(accepted, store.read(MERGED_ROWS), ["row_no"])
+    fresh = materialize(unseen_rows(accepted, store.read(MERGED_ROWS), ["row_no"]), "spells")
     stored = store.read(ADDRESS_HISTORY).selectExpr(*keys, f"{_VERSION} AS stored", "versions")
+    delivered = fresh.groupBy(*keys).agg(
+        F.expr(f"max({_VERSION}) AS delivered"), F.expr("count(*) AS added")
+    )
     counted = Observation()
     changes = (
-        fresh.groupBy(*keys)
-        .agg(F.expr(f"max({_VERSION}) AS delivered"), F.expr("count(*) AS added"))
-        .join(stored, keys, "left")
+        delivered.join(stored, keys, "left")
         .observe(
             counted,
             F.expr("count_if(stored IS NULL) AS inserted"),

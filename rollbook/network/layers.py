@@ -92,7 +92,8 @@ class LayerSets:
     """The set of layers in a group of ties, as 64-bit words with a bit for each catalogued layer.
 
     Aggregating words is twice as fast as ``collect_set``. The catalog's own ``layer_bit`` can't
-    serve, because two layers may share one.
+    serve, because two layers may share one. The catalog is a code list with one row per layer, so
+    it doesn't grow with the ties.
     """
 
     def __init__(self, catalog: DataFrame):

@@ -31,7 +31,8 @@ def union_polygons(polygons: DataFrame, keys: Sequence[str], max_passes: int = 1
     """Per key, the valid ``shape`` that covers what any of its distinct ``polygon`` rows covers.
 
     A ring encloses what an odd number of its sides lie below, so both halves of a bow tie count.
-    Outlines run counter-clockwise and holes clockwise. Keys that cover nothing get no row.
+    Outlines run counter-clockwise and holes clockwise. The result is right to a few micrometres.
+    Keys that cover nothing get no row.
     """
     pieces = _uncross(_cut_into_slabs(_sloping_sides(polygons, keys), keys), keys, max_passes)
     sloping = materialize(_boundary(pieces, keys), "boundary")
@@ -124,6 +125,8 @@ def _boundary(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         fan_out(pieces, *keys, "xa")
         .selectExpr("*", step)
         .selectExpr("*", depth)
+        # Pieces that still cross, in a slab too narrow to cut, are made to meet at its side.
+        .withColumns({y: F.expr(f"max({y}) OVER ({slab} {_BOTTOM_UP})") for y in ("ya", "yb")})
         .groupBy(*keys, "xa", "xb", "ya", "yb")
         .agg(F.expr("sum(int(depth = 1) - int(depth - step = 1)) AS entered"))
         .selectExpr("*", f"sum(entered) OVER ({slab} ORDER BY ya + yb, ya) AS cover")

@@ -23,6 +23,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, start: int =
     """Number all rows from ``start`` without gaps. ``order_by`` must tell every two rows apart."""
     ranges = _sorted_ranges(df, order_by)
     last = ranges.measures["last_range"] or 0
+    # One count per partition comes back, however many rows there are.
     sizes = dict(ranges.table.groupBy("_range").count().collect()) if last else {}
     offsets = accumulate((sizes.get(earlier, 0) for earlier in range(last)), initial=start)
     offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"

@@ -1,4 +1,4 @@
-"""Helpers that run inside tasks and put the edges or rings of one shape together."""
+"""Helpers that run inside tasks and put the edges of one shape together."""
 
 import math
 import sys
@@ -14,22 +14,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def trace_shape(edges: Iterable[Sequence[float]], tolerance: float) -> list:
     """Chain edges [x0, y0, x1, y1] that have the inside on their left into polygons."""
-    rings = [_corners(ring, tolerance) for ring in _simple_rings(edges)]
-    return nest_rings([ring for ring in rings if len(ring) > 3])
+    shape = []
+    for polygon in _nest([np.array([*ring, ring[0]]) for ring in _simple_rings(edges)]):
+        outline, *holes = (_corners(ring[:-1].tolist(), tolerance) for ring in polygon)
+        if len(outline) > 3:
+            shape.append([outline, *sorted(hole for hole in holes if len(hole) > 3)])
+    return sorted(shape)
 
 
-def nest_rings(rings: list[np.ndarray]) -> list:
+def _nest(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     """Polygons from closed rings: a clockwise one is a hole in the smallest outline around it."""
-    outlines = sorted((ring for ring in rings if _area(ring) > 0), key=_area)
-    polygons = [[outline.tolist()] for outline in outlines]
+    polygons = [[ring] for ring in sorted(rings, key=_area) if _area(ring) > 0]
     for hole in (ring for ring in rings if _area(ring) < 0):
-        point = (hole[0] + hole[1]) / 2
-        around = (p for p, outline in zip(polygons, outlines) if _contains(outline, point))
-        if owner := next(around, None):
-            owner.append(hole.tolist())
-        else:
-            polygons.append([hole[::-1].tolist()])
-    return sorted(polygons)
+        widest = abs(np.diff(hole[:, 0])).argmax()
+        point = hole[widest : widest + 2].mean(0)
+        next((polygon for polygon in polygons if _contains(polygon[0], point)), []).append(hole)
+    return polygons
 
 
 def _simple_rings(edges: Iterable[Sequence[float]]) -> Iterator[list]:
@@ -55,7 +55,7 @@ def _opening(before, here, after) -> float:
     return (back - ahead) % math.tau
 
 
-def _corners(ring: list, tolerance: float) -> np.ndarray:
+def _corners(ring: list, tolerance: float) -> list:
     """Close a ring at its lowest vertex, and drop the vertices at which it doesn't turn."""
     lowest = ring.index(min(ring))
     corners = []
@@ -66,8 +66,8 @@ def _corners(ring: list, tolerance: float) -> np.ndarray:
             if abs(turn) > tolerance * math.hypot(x - x0, y - y0):
                 break
             corners.pop()
-        corners.append((x, y))
-    return np.array(corners)
+        corners.append([x, y])
+    return corners
 
 
 def _area(ring: np.ndarray) -> float:

@@ -47,6 +47,7 @@ class Study:
         self.years = sorted(years)
         self.income_years = income_years(self.years)
         self._given_mapping = mapping
+        self._households: dict[tuple[int, ...], DataFrame] = {}
 
     def register(self, name: str) -> DataFrame:
         """A whole register."""
@@ -114,7 +115,10 @@ class Study:
 
     def households(self, years: Years) -> DataFrame:
         """``year``, ``id`` and ``household`` of everyone with a household tie."""
-        return find_households(in_years(self.register("network_ties"), years), self.mapping)
+        if (key := tuple(years)) not in self._households:
+            ties = in_years(self.register("network_ties"), years)
+            self._households[key] = find_households(ties, self.mapping)
+        return self._households[key]
 
     def members(self, years: Years) -> DataFrame:
         """``year``, ``id``, ``label`` and ``household`` of the active people."""

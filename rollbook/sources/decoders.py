@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_ROWS = 100_000
+# A compressed SPSS file is read from its start again for every chunk, so those are larger.
+SPSS_CHUNK_ROWS = 5_000_000
 
 # Takes a path and a test for the headers to read. With ``labelled``, value labels replace codes.
 Decoder = Callable[..., Iterable[pd.DataFrame]]
@@ -40,7 +42,7 @@ def decode_spss(path: str, wanted: Wanted, labelled: bool = False) -> Iterator[p
     for chunk, _ in pyreadstat.read_file_in_chunks(
         pyreadstat.read_sav,
         _mounted(path),
-        chunksize=CHUNK_ROWS,
+        chunksize=SPSS_CHUNK_ROWS,
         usecols=list(filter(wanted, header.column_names)),
         apply_value_formats=labelled,
     ):

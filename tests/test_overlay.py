@@ -27,14 +27,18 @@ DRAWN = {
 
 
 def scribbles() -> dict[str, list]:
-    """Random self-crossing rings. On a coarse grid, many of their sides and vertices coincide."""
+    """Random self-crossing rings. On or near a coarse grid, many of their sides all but coincide."""
     draw = random.Random(8)
 
     def ring(coordinate):
         size = draw.randint(3, 7)
         return [[155_000.0 + coordinate(), 463_000.0 + coordinate()] for _ in range(size)]
 
-    kinds = {"grid": lambda: draw.randrange(0, 101, 25), "free": lambda: draw.uniform(0, 100)}
+    kinds = {
+        "grid": lambda: draw.randrange(0, 101, 25),
+        "free": lambda: draw.uniform(0, 100),
+        "near grid": lambda: draw.randrange(0, 101, 50) + draw.choice([0, 0, 1e-3, -1e-3]),
+    }
     return {
         f"{kind} {number}": [
             [ring(coordinate) for _ in range(draw.randint(1, 2))] for _ in range(3)
