@@ -142,7 +142,6 @@ def _vertical_steps(sloping: DataFrame, keys: Sequence[str]) -> DataFrame:
         sloping.selectExpr(*keys, "stack(2, x0, y0, -1, x1, y1, 1) AS (x, y, arrivals)")
         .groupBy(*keys, "x", "y")
         .agg(F.expr("sum(arrivals) AS arrivals"))
-        .where("arrivals <> 0")
         .selectExpr("*", f"sum(arrivals) {upward} AS flow", f"lead(y) {upward} AS above")
         .where("flow <> 0")
         .selectExpr(

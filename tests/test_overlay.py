@@ -22,12 +22,16 @@ DRAWN = {
     "touching corners": [[rectangle(0, 0, 1, 1)], [rectangle(1, 1, 2, 2)]],
     "bow tie": [[[[0.0, 0.0], [2.0, 2.0], [2.0, 0.0], [0.0, 2.0]]]],
     "hole at the edge": [[rectangle(0, 0, 4, 4), [[0.0, 2.0], [2.0, 1.0], [2.0, 3.0]]]],
+    "pinched off": [
+        [[[0.0, 0.0], [4.0, 0.0], [0.0, 2.0]]],
+        [[[0.0, 2.0], [4.0, 4.0], [0.0, 4.0]]],
+    ],
     "flat": [[[[0.0, 0.0], [1.0, 1.0], [0.0, 0.0]]], [[]], []],
 }
 
 
 def scribbles() -> dict[str, list]:
-    """Random self-crossing rings. On or near a coarse grid, many of their sides all but coincide."""
+    """Random self-crossing rings. Near a coarse grid, many of their sides all but coincide."""
     draw = random.Random(8)
 
     def ring(coordinate):
@@ -66,6 +70,7 @@ def test_drawn_cases(unions):
     halves = [[[0, 0], [1, 1], [0, 2], [0, 0]]], [[[1, 1], [2, 0], [2, 2], [1, 1]]]
     assert tuple(unions["bow tie"]) == halves
     assert [[len(ring) for ring in polygon] for polygon in unions["hole at the edge"]] == [[5, 4]]
+    assert [[len(ring) for ring in polygon] for polygon in unions["pinched off"]] == [[4], [4]]
     assert "flat" not in unions
 
 
