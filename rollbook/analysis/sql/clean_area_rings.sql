@@ -2,7 +2,8 @@ WITH polygons AS (
     SELECT row_no, generate_subscripts(shape, 1) - 1 AS polygon_no, unnest(shape) AS polygon
     FROM area_shapes
 ), rings AS (
-    SELECT row_no, polygon_no, generate_subscripts(polygon, 1) - 1 AS ring_no, unnest(polygon) AS ring
+    SELECT row_no, polygon_no, generate_subscripts(polygon, 1) - 1 AS ring_no, unnest(polygon)
+           AS ring
     FROM polygons
 ), vertices AS (
     SELECT *, lag(q) OVER (PARTITION BY row_no, polygon_no, ring_no ORDER BY place) AS p

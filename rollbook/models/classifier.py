@@ -11,6 +11,7 @@ from rollbook.sources.scratch import snapshot
 
 _PENALTY = 1e-3
 _MAX_STEPS = 30
+_TOLERANCE = 1e-3
 # Scores are compared to this many decimals, which bounds the table that is put in order.
 _SCORE_DECIMALS = 5
 
@@ -46,7 +47,7 @@ def class_probabilities(
         weightCol="count",
         regParam=_PENALTY,
         maxIter=_MAX_STEPS,
-        tol=1e-4,
+        tol=_TOLERANCE,
     ).fit(encoder.transform(cells.table.withColumn("terms", F.array(*inputs))))
     cells.discard()
 

@@ -12,8 +12,10 @@ WITH ties AS (
                     AND r.source_label = t.target_label AND r.target_label = t.source_label
 )
 SELECT year, layer, sum(n)::BIGINT AS tie_rows, count(*) AS distinct_ties,
-       count(*) FILTER (kind = 'unknown') AS unknown_end, count(*) FILTER (kind = 'self') AS self_ties,
-       count(*) FILTER (kind = 'answered') AS answered, count(*) FILTER (kind = 'one_way') AS one_way,
+       count(*) FILTER (kind = 'unknown') AS unknown_end,
+       count(*) FILTER (kind = 'self') AS self_ties,
+       count(*) FILTER (kind = 'answered') AS answered,
+       count(*) FILTER (kind = 'one_way') AS one_way,
        count(*) FILTER (kind IN ('answered', 'one_way') AND NOT both_active) AS inactive_end
 FROM judged
 GROUP BY year, layer

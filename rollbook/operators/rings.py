@@ -1,4 +1,4 @@
-"""Helpers that run inside tasks and put the edges of one shape together."""
+"""Helpers that run inside tasks and put the edges or rings of one shape together."""
 
 import math
 import sys
@@ -15,20 +15,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def trace_shape(edges: Iterable[Sequence[float]], tolerance: float) -> list:
     """Chain edges [x0, y0, x1, y1] that have the inside on their left into polygons."""
     shape = []
-    for polygon in _nest([np.array([*ring, ring[0]]) for ring in _simple_rings(edges)]):
+    for polygon in nest_rings([np.array([*ring, ring[0]]) for ring in _simple_rings(edges)]):
         outline, *holes = (_corners(ring[:-1].tolist(), tolerance) for ring in polygon)
         if len(outline) > 3:
             shape.append([outline, *sorted(hole for hole in holes if len(hole) > 3)])
     return sorted(shape)
 
 
-def _nest(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Polygons from closed rings: a clockwise one is a hole in the smallest outline around it."""
+def nest_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
+    """Polygons from closed rings. A clockwise one is a hole in the smallest outline around it.
+
+    Without such an outline, it is an outline that was drawn the wrong way. Flat rings are dropped.
+    """
     polygons = [[ring] for ring in sorted(rings, key=_area) if _area(ring) > 0]
     for hole in (ring for ring in rings if _area(ring) < 0):
         widest = abs(np.diff(hole[:, 0])).argmax()
         point = hole[widest : widest + 2].mean(0)
-        next((polygon for polygon in polygons if _contains(polygon[0], point)), []).append(hole)
+        if around := next((polygon for polygon in polygons if _contains(polygon[0], point)), None):
+            around.append(hole)
+        else:
+            polygons.append([hole[::-1]])
     return polygons
 
 

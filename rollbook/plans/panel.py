@@ -1,5 +1,6 @@
 """The whole run: from the registers to a node file and a codebook for every year."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -18,6 +19,8 @@ from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.stages.combine import check_one_row_per_person, combine_stages, in_id_ranges
 from rollbook.years import year_range
 
+log = logging.getLogger(__name__)
+
 
 def run_panel(
     spark: SparkSession,
@@ -47,6 +50,7 @@ def run_panel(
     mapping = workspace.mapping.read()
 
     pending = [year for year in years if not ledger.is_finished(year)]
+    log.info("%d of %d years are already published", len(years) - len(pending), len(years))
     size = years_per_pass or len(years)
     for first in range(0, len(pending), size):
         study = Study(spark, data_dir, pending[first : first + size], mapping)

@@ -6,7 +6,8 @@ WITH shared AS (
     WHERE year >= 2011
 ), personal AS (
     SELECT DISTINCT file_year AS year, label,
-           if(isnan(individual_income_gross), NULL, individual_income_gross) AS individual_income_gross,
+           if(isnan(individual_income_gross), NULL, individual_income_gross)
+               AS individual_income_gross,
            individual_income_percentile, socioeconomic_situation
     FROM personal_incomes
 ), ranks AS (

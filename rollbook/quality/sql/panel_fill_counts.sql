@@ -1,4 +1,5 @@
-SELECT year, column_name, count(is_active) AS total_rows, count(*) FILTER (is_active) AS active_rows,
+SELECT year, column_name, count(is_active) AS total_rows,
+       count(*) FILTER (is_active) AS active_rows,
        count(*) FILTER (filled) AS filled_rows,
        count(*) FILTER (filled AND is_active) AS filled_active_rows
 FROM (UNPIVOT (SELECT year, active AS is_active, COLUMNS(* EXCLUDE (year)) IS NOT NULL

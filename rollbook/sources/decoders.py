@@ -1,84 +1,27 @@
-"""Readers of binary deliveries. They run inside tasks and yield chunks of raw codes.
+"""What a task does with its share of the binary deliveries: decode each file, chunk by chunk."""
 
-Stata needs only pandas. SPSS, Excel and shapefiles need ``pyreadstat``, ``openpyxl`` and ``pyshp``
-on the executors; the first and the last can only read from a mounted folder.
-"""
-
-import importlib
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import cloudpickle
 
+from rollbook.sources.formats import excel, shapefile, spss, stata
+
 # These functions travel with the task, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_ROWS = 100_000
-# A compressed SPSS file is read from its start again for every chunk, so those are larger.
-SPSS_CHUNK_ROWS = 5_000_000
-
-# Takes a path and a test for the headers to read. With ``labelled``, value labels replace codes.
 Decoder = Callable[..., Iterable[pd.DataFrame]]
-Wanted = Callable[[str], bool]
-
-
-def decode_stata(path: str, wanted: Wanted, labelled: bool = False) -> Iterator[pd.DataFrame]:
-    system, inner_path = file_system(path)
-    with system.open_input_file(inner_path) as file:
-        with pd.read_stata(file, iterator=True) as reader:
-            columns = list(filter(wanted, reader.variable_labels()))
-        file.seek(0)
-        raw = {"convert_categoricals": labelled, "convert_dates": False}
-        with pd.read_stata(file, columns=columns, chunksize=CHUNK_ROWS, **raw) as reader:
-            yield from reader
-
-
-def decode_spss(path: str, wanted: Wanted, labelled: bool = False) -> Iterator[pd.DataFrame]:
-    pyreadstat = _optional("pyreadstat")
-    _, header = pyreadstat.read_sav(_mounted(path), metadataonly=True)
-    for chunk, _ in pyreadstat.read_file_in_chunks(
-        pyreadstat.read_sav,
-        _mounted(path),
-        chunksize=SPSS_CHUNK_ROWS,
-        usecols=list(filter(wanted, header.column_names)),
-        apply_value_formats=labelled,
-    ):
-        yield chunk
-
-
-def decode_excel(path: str, wanted: Wanted, labelled: bool = False) -> Iterator[pd.DataFrame]:
-    _optional("openpyxl")
-    system, inner_path = file_system(path)
-    with system.open_input_file(inner_path) as file:
-        yield pd.read_excel(file, usecols=wanted, dtype=str)
-
-
-def decode_shapefile(path: str, wanted: Wanted, labelled: bool = False) -> Iterator[pd.DataFrame]:
-    with _optional("shapefile").Reader(_mounted(path)) as reader:
-        features = reader.__geo_interface__["features"]
-    records = pd.DataFrame([feature["properties"] for feature in features])
-    records["geometry"] = [_as_multipolygon(feature["geometry"]) for feature in features]
-    yield records[list(filter(wanted, records.columns))]
-
 
 DECODERS: dict[str, Decoder] = {
-    ".dta": decode_stata,
-    ".sav": decode_spss,
-    ".xlsx": decode_excel,
-    ".shp": decode_shapefile,
+    ".dta": stata.decode,
+    ".sav": spss.decode,
+    ".xlsx": excel.decode,
+    ".shp": shapefile.decode,
 }
 
 
-def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """How a Python worker reaches a path that is written the way Spark writes it."""
-    if path.startswith(("/", "file:")):
-        return pyarrow.fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def as_columns(
     decode: Decoder, path: str, headers: Sequence[str], required: Sequence[str]
 ) -> Iterator[list[pa.Array]]:
@@ -127,25 +70,5 @@ def decode_files(
             raise OSError(f"cannot read {path}: {error!r}") from error
 
 
-def _optional(module: str):
-    try:
-        return importlib.import_module(module)
-    except ImportError as error:
-        raise ImportError(f"{module} is missing; install rollbook[formats]") from error
-
-
-def _mounted(path: str) -> str:
-    system, inner_path = file_system(path)
-    if not isinstance(system, pyarrow.fs.LocalFileSystem):
-        raise ValueError("this format can only be read from a mounted folder")
-    return inner_path
-
-
-def _as_multipolygon(geometry: dict | None) -> list | None:
-    if geometry and geometry["type"] == "Polygon":
-        return [geometry["coordinates"]]
-    return geometry and geometry["coordinates"]
-
-
 def _texts(values: pd.Series) -> list[str | None]:
     return [None if pd.isna(value) or value == "" else str(value) for value in values]

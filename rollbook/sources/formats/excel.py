@@ -1,0 +1,42 @@
+"""The first sheet of an Excel workbook (.xlsx), as text. Its first row holds the headers."""
+
+import posixpath
+import zipfile
+from collections.abc import Callable, Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+
+from rollbook.sources.formats import open_file
+
+
+def decode(path: str, wanted: Callable, labelled: bool = False) -> Iterator[pd.DataFrame]:
+    with open_file(path) as file, zipfile.ZipFile(file) as workbook:
+
+        def part(name: str) -> ElementTree.Element:
+            return ElementTree.fromstring(workbook.read(posixpath.join("/xl", name)[1:]))
+
+        targets = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
+        first = part("workbook.xml").find("{*}sheets/{*}sheet")
+        sheet = part(next(targets[value] for key, value in first.items() if key.endswith("}id")))
+        has_shared = "xl/sharedStrings.xml" in workbook.namelist()
+        shared = [_text(item) for item in part("sharedStrings.xml")] if has_shared else []
+    headers, *rows = (
+        {cell.attrib["r"].rstrip("0123456789"): _value(cell, shared) for cell in row}
+        for row in sheet.iterfind("{*}sheetData/{*}row")
+    )
+    letters = {header: letter for letter, header in reversed(headers.items()) if header}
+    chosen = [letter for letter, header in headers.items() if letters.get(header) == letter]
+    table = pd.DataFrame(rows, columns=chosen).rename(columns=headers)
+    yield table[list(filter(wanted, table.columns))]
+
+
+def _value(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    if (inline := cell.find("{*}is")) is not None:
+        return _text(inline)
+    value = cell.findtext("{*}v")
+    return shared[int(value)] if value and cell.get("t") == "s" else value
+
+
+def _text(item: ElementTree.Element) -> str:
+    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))

@@ -1,0 +1,59 @@
+"""Polygon shapefiles: the attributes from the .dbf file, and the shapes as ``geometry``."""
+
+import struct
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+
+from rollbook.operators.rings import nest_rings
+from rollbook.sources.formats import open_file
+
+_NO_SHAPE, _POLYGON_TYPES = 0, (5, 15, 25)
+
+
+def decode(path: str, wanted: Callable, labelled: bool = False) -> Iterator[pd.DataFrame]:
+    stem = path.rpartition(".")[0]
+    try:
+        encoding = _content(f"{stem}.cpg").decode().strip()
+    except FileNotFoundError:
+        encoding = "latin1"
+    records, deleted = _attributes(_content(f"{stem}.dbf"), encoding)
+    records["geometry"] = list(_shapes(_content(path)))
+    yield records.loc[~deleted, list(filter(wanted, records.columns))]
+
+
+def _content(path: str) -> bytes:
+    with open_file(path) as file:
+        return file.read()
+
+
+def _attributes(table: bytes, encoding: str) -> tuple[pd.DataFrame, np.ndarray]:
+    count, start = struct.unpack_from("<IH", table, 4)
+    fields = [("deleted?", "S1")]
+    while table[32 * len(fields)] != ord("\r"):
+        name, kind, size = struct.unpack_from("<11sc4xH", table, 32 * len(fields))
+        # Only a text uses the high byte for its length; a number keeps its decimals there.
+        size = size if kind == b"C" else size % 256
+        fields.append((name.partition(b"\0")[0].decode(encoding), f"S{size}"))
+    rows = np.frombuffer(table, np.dtype(fields), count, start)
+    texts = {name: np.char.decode(np.char.strip(rows[name]), encoding) for name, _ in fields[1:]}
+    return pd.DataFrame(texts), rows["deleted?"] == b"*"
+
+
+def _shapes(shapes: bytes) -> Iterator[list | None]:
+    offset = 100
+    while offset < len(shapes):
+        (kind,) = struct.unpack_from("<i", shapes, offset + 8)
+        if kind == _NO_SHAPE:
+            yield None
+        elif kind in _POLYGON_TYPES:
+            rings, points = struct.unpack_from("<ii", shapes, offset + 44)
+            starts = np.frombuffer(shapes, "<i4", rings, offset + 52)
+            xy = np.frombuffer(shapes, "<f8", 2 * points, offset + 52 + 4 * rings).reshape(-1, 2)
+            # Shapefiles draw outlines clockwise and holes counter-clockwise, in any order.
+            polygons = nest_rings([ring[::-1] for ring in np.split(xy, starts)[1:]])
+            yield [[ring.tolist() for ring in polygon] for polygon in polygons]
+        else:
+            raise ValueError(f"shape type {kind} is no polygon")
+        offset += 8 + 2 * struct.unpack_from(">i", shapes, offset + 4)[0]

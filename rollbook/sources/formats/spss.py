@@ -1,0 +1,116 @@
+"""SPSS system files (.sav), plain or bytecode-compressed, as the GNU PSPP manual describes them.
+
+A case is a row of eight-byte words: one per number, and as many as a text needs. Texts lose their
+padding. Texts of more than 255 bytes, and labels on texts of more than eight, are not supported.
+"""
+
+import re
+import struct
+from collections.abc import Callable, Iterator
+from types import SimpleNamespace
+
+import numpy as np
+import pandas as pd
+
+from rollbook.sources.formats import open_file
+
+CHUNK_BYTES = 4 << 20
+
+_VARIABLE, _VALUE_LABELS, _DOCUMENT, _EXTENSION, _END = 2, 3, 6, 7, 999
+_LONG_NAMES, _VERY_LONG_TEXTS, _ENCODING = 13, 14, 20
+_FILLER, _END_OF_DATA, _LITERAL, _SPACES, _MISSING = 0, 252, 253, 254, 255
+_SYSTEM_MISSING = np.finfo(float).min
+
+
+def decode(path: str, wanted: Callable, labelled: bool = False) -> Iterator[pd.DataFrame]:
+    with open_file(path) as file:
+        magic, layout, compression, cases, bias = _read(file, "4s60xi4xi4xid84x")
+        if magic != b"$FL2" or layout not in (2, 3):
+            raise ValueError("not a little-endian SPSS file without zlib compression")
+        slots, encoding = _read_dictionary(file)
+        chosen = {n: slot for n, slot in enumerate(slots) if slot.width >= 0 and wanted(slot.name)}
+        if too_long := [variable.name for variable in chosen.values() if variable.is_split]:
+            raise ValueError(f"{too_long} hold more than 255 bytes")
+        blocks = (np.frombuffer(raw, "<f8") for raw in iter(lambda: file.read(CHUNK_BYTES), b""))
+        rest, seen = np.empty(0), 0
+        for block in _decompress(blocks, bias) if compression else blocks:
+            words = np.concatenate([rest, block])
+            whole, rest = np.split(words, [len(words) - len(words) % len(slots)])
+            table = whole.reshape(-1, len(slots))
+            seen += len(table)
+            yield pd.DataFrame(
+                {v.name: _column(table[:, n:], v, encoding, labelled) for n, v in chosen.items()}
+            )
+        if len(rest) or cases not in (-1, seen):
+            raise ValueError(f"the file ends after {seen} of {cases} cases")
+
+
+def _read(file, layout: str) -> tuple:
+    return struct.unpack(f"<{layout}", file.read(struct.calcsize(f"<{layout}")))
+
+
+def _read_dictionary(file) -> tuple[list, str]:
+    """One entry per word of a case, with a width of -1 where a text goes on; and the encoding."""
+    slots, extensions = [], {}
+    while (record := _read(file, "i")[0]) != _END:
+        if record == _VARIABLE:
+            width, has_title, missing_values, name = _read(file, "iii8x8s")
+            title = (_read(file, "i")[0] + 3) // 4 * 4 if has_title else 0
+            file.read(title + 8 * abs(missing_values))
+            slots.append(SimpleNamespace(name=name.rstrip(), width=width, labels={}))
+        elif record == _VALUE_LABELS:
+            labels = {}
+            for _ in range(_read(file, "i")[0]):
+                value, size = _read(file, "qB")
+                labels[value] = file.read(size | 7)[:size]
+            for position in _read(file, f"{_read(file, '4xi')[0]}i"):
+                slots[position - 1].labels = labels
+        elif record == _DOCUMENT:
+            file.read(80 * _read(file, "i")[0])
+        elif record == _EXTENSION:
+            subtype, size, count = _read(file, "iii")
+            extensions[subtype] = file.read(size * count)
+        else:
+            raise ValueError(f"unknown dictionary record {record}")
+    file.read(4)
+    encoding = extensions.get(_ENCODING, b"cp1252").decode()
+    long_names, split = (
+        dict(re.findall(rb"([^=\t]+)=([^\t]*)", extensions.get(subtype, b"")))
+        for subtype in (_LONG_NAMES, _VERY_LONG_TEXTS)
+    )
+    for slot in slots:
+        slot.is_split = slot.name in split
+        slot.name = long_names.get(slot.name, slot.name).decode(encoding, "replace")
+    return slots, encoding
+
+
+def _decompress(blocks: Iterator[np.ndarray], bias: float) -> Iterator[np.ndarray]:
+    """A word of eight one-byte codes stands for eight words, and is followed by its literals."""
+    meaning = np.arange(256) - bias
+    meaning[[_SPACES, _MISSING]] = np.frombuffer(b" " * 8)[0], _SYSTEM_MISSING
+    rest = np.empty(0)
+    for block in blocks:
+        words = np.concatenate([rest, block])
+        spans = (1 + (words.view(np.uint8).reshape(-1, 8) == _LITERAL).sum(1)).tolist()
+        is_codes, end = np.zeros(len(words), bool), 0
+        while end < len(words) and end + spans[end] <= len(words):
+            is_codes[end], end = True, end + spans[end]
+        codes = words[is_codes].view(np.uint8)
+        codes = codes[(codes != _FILLER) & (codes != _END_OF_DATA)]
+        expanded = meaning[codes]
+        expanded[codes == _LITERAL], rest = words[:end][~is_codes[:end]], words[end:]
+        yield expanded
+
+
+def _column(words: np.ndarray, variable, encoding: str, labelled: bool) -> pd.Series:
+    if variable.width:
+        size = (variable.width + 7) // 8
+        padded = np.ascontiguousarray(words[:, :size]).view(f"S{8 * size}").ravel()
+        values = pd.Series(np.char.rstrip(padded, b" "), dtype=object).str.decode(encoding)
+    else:
+        values = pd.Series(words[:, 0]).mask(words[:, 0] == _SYSTEM_MISSING)
+    if not labelled:
+        return values
+    labels = {word: label.decode(encoding) for word, label in variable.labels.items()}
+    captions = pd.Series(words[:, 0].view(np.int64)).map(labels)
+    return values.astype(object).mask(captions.notna(), captions)

@@ -1,5 +1,6 @@
 """Control totals that show whether deliveries arrived whole."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,18 @@ from rollbook.sources.layouts import LAYOUTS
 INCOME_TOKENS = {"INPA": "personal_incomes", "INHA": "household_incomes"}
 
 
+def value_counts(registers: Mapping[str, DataFrame]) -> DataFrame:
+    """How many ``rows`` have each ``value`` of each text ``variable``, per register and year."""
+    counts = []
+    for name, table in registers.items():
+        texts = [column for column, kind in table.dtypes if kind == "string"]
+        year = "year" if "year" in table.columns else "int(NULL) AS year"
+        named = table.selectExpr(f"'{name}' AS register", year, *texts)
+        counts.append(named.unpivot(["register", "year"], texts, "variable", "value"))
+    values = reduce(DataFrame.union, counts)
+    return values.groupBy(*values.columns).agg(F.expr("count(*) AS rows"))
+
+
 def tie_totals(ties: DataFrame) -> DataFrame:
     """Per year and layer: the rows, those without a target, and the distinct labels at each end."""
     return (

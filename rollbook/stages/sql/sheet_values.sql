@@ -1,4 +1,5 @@
--- Per sheet row and variable, the number in its first code cell and the text of its first name cell.
+-- Per sheet row and variable, the number in its first code cell and the text of its first name
+-- cell.
 WITH flat AS (
     SELECT file_year AS year, row_no, generate_subscripts(cells, 1) AS place, unnest(cells) AS c
     FROM municipality_sheets

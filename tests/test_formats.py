@@ -1,0 +1,113 @@
+"""The binary readers on made-up files that are laid out by hand from the format descriptions."""
+
+import struct
+import sys
+import zipfile
+
+import pandas as pd
+import pytest
+
+from rollbook.sources.formats import excel, shapefile, spss
+from tests.registers import rectangle
+
+
+def records(chunks) -> list[dict]:
+    return [
+        {name: None if value is None or value != value else value for name, value in row.items()}
+        for chunk in chunks
+        for row in chunk.to_dict("records")
+    ]
+
+
+def ints(*values: int) -> bytes:
+    return struct.pack(f"<{len(values)}i", *values)
+
+
+def number(value: float) -> bytes:
+    return struct.pack("<d", value)
+
+
+def spss_file(compressed: bool) -> bytes:
+    """Three cases of a nine-byte text and a labelled number."""
+    header = b"$FL2".ljust(64) + ints(2, 3, compressed, 0, 3) + number(100) + b" " * 84
+    names = b"RINPERSO=RINPERSOON\tPROVINCI=provincie"
+    dictionary = [
+        ints(2, 9, 1, 0, 0, 0) + b"RINPERSO" + ints(6) + b"Person  ",
+        ints(2, -1, 0, 0, 0, 0) + b"        ",
+        ints(2, 0, 0, -2, 0, 0) + b"PROVINCI" + number(98) + number(99),
+        ints(3, 2) + number(21) + b"\x07Frysl\xe2n" + number(27) + b"\x09Noordrand      ",
+        ints(4, 1, 3),
+        ints(6, 1) + b"A note".ljust(80),
+        ints(7, 13, 1, len(names)) + names,
+        ints(7, 20, 1, 12) + b"windows-1252",
+        ints(999, 0),
+    ]
+    plain = [b"01234567", b"8       ", number(21), b"7       ", b"        ", number(1234.5)]
+    plain += [b"        ", b"        ", number(-sys.float_info.max)]
+    packed = [bytes([253, 253, 121, 253, 254, 253, 254, 254]), *plain[:2], plain[3], plain[5]]
+    packed += [bytes([255, 252, 0, 0, 0, 0, 0, 0])]
+    return header + b"".join(dictionary + (packed if compressed else plain))
+
+
+@pytest.mark.parametrize("chunk_bytes", [8, 24, 4096])
+@pytest.mark.parametrize("compressed", [False, True])
+def test_spss(tmp_path, monkeypatch, compressed, chunk_bytes):
+    monkeypatch.setattr(spss, "CHUNK_BYTES", chunk_bytes)
+    (path := tmp_path / "a.sav").write_bytes(spss_file(compressed))
+    assert records(spss.decode(str(path), bool)) == [
+        {"RINPERSOON": "012345678", "provincie": 21},
+        {"RINPERSOON": "7", "provincie": 1234.5},
+        {"RINPERSOON": "", "provincie": None},
+    ]
+    labelled = records(spss.decode(str(path), str.islower, labelled=True))
+    assert labelled == [{"provincie": value} for value in ("Fryslân", 1234.5, None)]
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_a_cut_off_spss_file_is_refused(tmp_path, compressed):
+    (path := tmp_path / "a.sav").write_bytes(spss_file(compressed)[:-24])
+    with pytest.raises(ValueError, match="of 3 cases"):
+        pd.concat(spss.decode(str(path), bool))
+
+
+def test_excel(tmp_path):
+    cells = """
+        <row r="1"><c r="A1" t="s"><v>0</v></c>
+                   <c r="C1" t="inlineStr"><is><t>Naam </t></is></c></row>
+        <row r="2"><c r="A2"><v>363</v></c><c r="B2"><v>1</v></c><c r="C2" t="s"><v>1</v></c></row>
+        <row r="4"><c r="A4" s="2"/><c r="C4" t="str"><f>"x"</f><v>x</v></c></row>"""
+    parts = {
+        "workbook.xml": '<w xmlns:r="r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></w>',
+        "_rels/workbook.xml.rels": '<r><r Id="a" Target="x"/><r Id="b" Target="/xl/two.xml"/></r>',
+        "sharedStrings.xml": """
+            <sst><si><t>Code</t></si><si><r><t>Dé </t></r><r><t>Dam</t></r></si></sst>""",
+        "two.xml": f'<worksheet xmlns="main"><sheetData>{cells}</sheetData></worksheet>',
+    }
+    with zipfile.ZipFile(tmp_path / "a.xlsx", "w", zipfile.ZIP_DEFLATED) as workbook:
+        for name, text in parts.items():
+            workbook.writestr(f"xl/{name}", text)
+    assert records(excel.decode(f"{tmp_path}/a.xlsx", bool)) == [
+        {"Code": "363", "Naam ": "Dé Dam"},
+        {"Code": None, "Naam ": "x"},
+    ]
+
+
+def test_shapefile(tmp_path):
+    def polygon(*rings) -> bytes:
+        points = [number(value) for ring in rings for vertex in ring for value in vertex]
+        starts = ints(*range(0, 5 * len(rings), 5))
+        return ints(5) + bytes(32) + ints(len(rings), 5 * len(rings)) + starts + b"".join(points)
+
+    land, lake, island = rectangle(0, 0, 9, 9), rectangle(1, 1, 8, 8), rectangle(2, 2, 3, 3)
+    bodies = [polygon(island[::-1], lake, land[::-1]), ints(0), polygon(land[::-1]), polygon(land)]
+    shapes = [struct.pack(">ii", n, len(body) // 2) + body for n, body in enumerate(bodies, 1)]
+    (tmp_path / "a.shp").write_bytes(bytes(100) + b"".join(shapes))
+    fields = [struct.pack("11sc4xB15x", name, b"C", 4) for name in (b"BU_CODE", b"BU_NAAM")]
+    table = b" BU1 M\xe9er BU2     *BU3 Weg  BU4 Om  \x1a"
+    header = struct.pack("<B3xIHH20x", 3, 4, 97, 9)
+    (tmp_path / "a.dbf").write_bytes(header + b"".join(fields) + b"\r" + table)
+    assert records(shapefile.decode(f"{tmp_path}/a.shp", bool)) == [
+        {"BU_CODE": "BU1", "BU_NAAM": "Méer", "geometry": [[island], [land, lake[::-1]]]},
+        {"BU_CODE": "BU2", "BU_NAAM": "", "geometry": None},
+        {"BU_CODE": "BU4", "BU_NAAM": "Om", "geometry": [[land]]},
+    ]

@@ -2,7 +2,6 @@
 
 import gzip
 import json
-import sys
 from datetime import date
 
 import pandas as pd
@@ -12,7 +11,6 @@ from rollbook.network.layers import Network
 from rollbook.operators.schema import MissingColumn, small_table
 from rollbook.sources import exports, ingest, totals
 from rollbook.sources.catalog import AmbiguousDelivery, Catalog, find_by_filename_year
-from rollbook.sources.decoders import DECODERS
 from rollbook.sources.delimited import Delivery, MissingDelivery
 from rollbook.sources.layouts import LAYOUTS
 from rollbook.sources.registers import read_register
@@ -157,15 +155,6 @@ def test_a_format_can_bring_its_own_decoder(spark, tmp_path):
     assert rows(shapes) == [(2015, None, None, "b", None), (2015, None, "BU1", "a", shape)]
 
 
-@pytest.mark.parametrize(
-    "name, module", [("a.sav", "pyreadstat"), ("a.xlsx", "openpyxl"), ("a.shp", "shapefile")]
-)
-def test_a_missing_optional_reader_is_named(monkeypatch, name, module):
-    monkeypatch.setitem(sys.modules, module, None)
-    with pytest.raises(ImportError, match=f"{module} is missing"):
-        list(DECODERS[name[1:]](f"/{name}", bool))
-
-
 def test_region_sheets_bring_their_value_labels(spark, tmp_path):
     labelled = pd.DataFrame({"Gemeente": [363, 14], "provincie": [27, 20], "other": [1.5, NAN]})
     labels = {"Gemeente": {363: "Waterdam"}, "provincie": {27: "Noordrand", 20: "Fryslân"}}
