@@ -1,4 +1,4 @@
-"""Neighbourhoods, districts and municipalities: their codes, shapes and residents."""
+"""Neighbourhoods, districts and municipalities: their codes, centres and residents."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,12 +7,9 @@ from rollbook.analysis.tables import count_by, share_within
 from rollbook.functions.codes import area_code
 from rollbook.functions.geometry import effective_radius
 from rollbook.operators.joins import attach_attributes
-from rollbook.operators.overlay import union_polygons
-from rollbook.operators.polygons import dissolve_polygons, measure_polygons, normalize_rings
 from rollbook.plans.study import Study
-from rollbook.sources.registers import area_column, read_object_areas, read_register
-from rollbook.sources.scratch import materialize
-from rollbook.stages.neighbourhoods import NEIGHBOURHOOD, drop_invalid_areas, measure_neighbourhoods
+from rollbook.sources.registers import area_column, read_object_areas
+from rollbook.stages.neighbourhoods import NEIGHBOURHOOD, measure_neighbourhoods
 from rollbook.years import STUDY_YEARS, Years
 
 # Someone counts as a newcomer for this many years after the year of moving in.
@@ -43,49 +40,6 @@ def area_code_transitions(
     )
 
 
-def clean_area_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every outline and hole in one form: closed, without repeats and consistently directed."""
-    return normalize_rings(read_register(spark, data_dir, "area_shapes"), ["row_no"]).selectExpr(
-        "row_no",
-        "polygon_no",
-        "ring_no",
-        "was_reversed",
-        "transform(ring, v -> v[0]) AS xs",
-        "transform(ring, v -> v[1]) AS ys",
-        "area_m2",
-    )
-
-
-def repair_overlapping_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighbourhood as one valid shape, without shared borders, overlaps or self-crossings.
-
-    ``drawn_area_m2`` is the area before repair, which the neighbourhood stage uses. If it differs
-    from ``area_m2``, the map has an overlap or a crossing.
-    """
-    area_shapes = read_register(spark, data_dir, "area_shapes")
-    polygons = dissolve_polygons(drop_invalid_areas(area_shapes), NEIGHBOURHOOD)
-    repaired = materialize(union_polygons(polygons, NEIGHBOURHOOD), "shapes")
-    parts = repaired.selectExpr(*NEIGHBOURHOOD, "explode(shape) AS polygon")
-    drawn = measure_neighbourhoods(area_shapes).selectExpr(
-        *NEIGHBOURHOOD, "buurt_name", "area_m2 AS drawn_area_m2"
-    )
-    return (
-        attach_attributes(drawn, [repaired, measure_polygons(parts, NEIGHBOURHOOD)], NEIGHBOURHOOD)
-        .withColumn("shape", F.expr("coalesce(shape, array())"))
-        .selectExpr(
-            *NEIGHBOURHOOD,
-            "buurt_name",
-            "size(shape) AS polygons",
-            "size(flatten(shape)) - size(shape) AS holes",
-            "area_m2",
-            "drawn_area_m2",
-            "centroid_x",
-            "centroid_y",
-            "shape",
-        )
-    )
-
-
 def district_and_municipality_centres(
     spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
 ) -> DataFrame:

@@ -24,7 +24,7 @@ BLOCK_EDGES = 1_000_000
 
 _ROOTS = "year int, id bigint, root bigint"
 # Fewer edges than this are not worth starting another Python worker.
-_EDGES_PER_WORKER = 200_000
+_EDGES_PER_WORKER = 100_000
 
 
 class NotConverged(RuntimeError):

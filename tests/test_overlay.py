@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from rollbook.analysis.areas import repair_overlapping_shapes
+from rollbook.analysis.shapes import repair_overlapping_shapes
 from rollbook.operators.overlay import union_polygons
 from rollbook.operators.schema import small_table
 from tests.registers import rectangle, write_registers
@@ -107,9 +107,13 @@ def test_overlaps_count_once_in_a_repaired_neighbourhood(spark, tmp_path):
         (2, 2015, None, "BU1", None, [[rectangle(10, 0, 40, 10)], [rectangle(10, 0, 40, 10)]]),
         (3, 2015, "BU1", None, "Buitenland", [[rectangle(0, 0, 99, 99)]]),
         (4, 2015, "BU2", None, "Leeg", None),
+        (5, 2016, "BU1", None, "Zelfde", [[rectangle(10, 0, 40, 10)], [rectangle(0, 0, 20, 10)]]),
+        (6, 2017, "BU1", None, "Kleiner", [[rectangle(0, 0, 20, 10)]]),
     ]
     repaired = repair_overlapping_shapes(spark, write_registers(tmp_path, area_shapes=shapes))
     assert rows(repaired) == [
         (2015, "BU1", "Twee", 1, 0, 400, 500, 20, 5, [[rectangle(0, 0, 40, 10)]]),
         (2015, "BU2", "Leeg", 0, 0, None, None, None, None, []),
+        (2016, "BU1", "Zelfde", 1, 0, 400, 500, 20, 5, [[rectangle(0, 0, 40, 10)]]),
+        (2017, "BU1", "Kleiner", 1, 0, 200, 200, 10, 5, [[rectangle(0, 0, 20, 10)]]),
     ]
