@@ -124,4 +124,4 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")

@@ -1,6 +1,6 @@
 """Logistic regression on categorical inputs, and how well its probabilities separate."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -26,9 +26,10 @@ def class_probabilities(
     combinations, so its passes don't grow with the population. With fewer than two classes to
     learn from, the class shares are the prediction.
     """
-    values = {name: f"concat_ws('=', '{name}', {sql})" for name, sql in inputs.items()}
+    # Each value of each input is a term of the model, known by a hash of the two.
+    terms = {name: f"xxhash64('{name}', {sql})" for name, sql in inputs.items()}
     examples = train.selectExpr(
-        *[f"{sql} AS {name}" for name, sql in values.items()], f"int({target}) AS _target"
+        *[f"{sql} AS {name}" for name, sql in terms.items()], f"int({target}) AS _target"
     )
     cells = snapshot(
         examples.groupBy(*examples.columns).count(),
@@ -39,8 +40,9 @@ def class_probabilities(
         shares = [float(number in seen) if seen else 1 / classes for number in range(classes)]
         return cases.withColumn("probabilities", F.lit(shares))
 
-    terms = [term for name in inputs for term in cells.measures[name]]
-    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
+    known = [term for name in inputs for term in cells.measures[name]]
+    encoder = CountVectorizerModel.from_vocabulary(list(map(str, known)), "terms", "features")
+    listed = cells.table.withColumn("terms", F.array(*inputs).cast("array<string>"))
     model = LogisticRegression(
         family="multinomial",
         labelCol="_target",
@@ -48,21 +50,24 @@ def class_probabilities(
         regParam=_PENALTY,
         maxIter=_MAX_STEPS,
         tol=_TOLERANCE,
-    ).fit(encoder.transform(cells.table.withColumn("terms", F.array(*inputs))))
+    ).fit(encoder.transform(listed))
     cells.discard()
 
-    # Scoring is a sum of looked-up weights, which stays in generated code.
-    odds = ["0D"] * classes
+    # Scoring is a sum of looked-up weights. A value that training never met weighs nothing.
+    weights = dict(zip(known, model.coefficientMatrix.toArray().T))
+    lookups = [
+        f"{_weight_map(weights, cells.measures[name])}[{sql}] AS _{name}"
+        for name, sql in terms.items()
+    ]
+    odds = {f"_odds_{number}": "0D" for number in range(classes)}
     for number in seen:
-        weights = dict(zip(terms, model.coefficientMatrix.toArray()[number]))
-        lookups = [
-            _looked_up(sql, {term: weights[term] for term in cells.measures[name]})
-            for name, sql in values.items()
-        ]
-        odds[number] = f"exp({model.interceptVector[number]}D + {' + '.join(lookups)})"
-    normalised = "transform(_odds, o -> o / aggregate(_odds, 0D, (total, x) -> total + x))"
-    return cases.selectExpr("*", f"array({', '.join(odds)}) AS _odds").selectExpr(
-        *cases.columns, f"{normalised} AS probabilities"
+        score = " + ".join(f"coalesce(_{name}[{number}], 0D)" for name in inputs)
+        odds[f"_odds_{number}"] = f"exp({model.interceptVector[number]}D + {score})"
+    shares = ", ".join(f"{name} / ({' + '.join(odds)})" for name in odds)
+    return (
+        cases.selectExpr("*", *lookups)
+        .selectExpr("*", *[f"{sql} AS {name}" for name, sql in odds.items()])
+        .selectExpr(*cases.columns, f"array({shares}) AS probabilities")
     )
 
 
@@ -82,7 +87,7 @@ def area_under_roc(scored: DataFrame, score: str, outcome: str) -> DataFrame:
     )
 
 
-def _looked_up(value: str, weights: Mapping[str, float]) -> str:
-    """SQL for the weight of a value; one that the training rows never had weighs nothing."""
-    entries = ", ".join(f"{term!r}, {weight}D" for term, weight in weights.items())
-    return f"coalesce(map({entries})[{value}], 0D)"
+def _weight_map(weights: Mapping[int, Sequence[float]], terms: Sequence[int]) -> str:
+    """SQL for a constant map from ``terms`` to their weights per class."""
+    entries = (f"{t}L, array({', '.join(f'{weight}D' for weight in weights[t])})" for t in terms)
+    return f"map({', '.join(entries)})"
