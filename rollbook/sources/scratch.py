@@ -4,10 +4,9 @@ Writing a result there cuts its lineage and keeps it safe from the loss of an ex
 written as Parquet, so later plans know its real size and read only the columns they need.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
@@ -15,22 +14,25 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.session import is_local
+from rollbook.session import is_local, sql_setting
 from rollbook.sources.files import locate
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
+    """The folder that every executor can reach. A local session without one uses its warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+    return folder or spark.conf.get("spark.sql.warehouse.dir")
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of the writes within as each ends, not at some garbage collection."""
+    return sql_setting(spark, _RELEASE_SHUFFLES, "true")
 
 
 class ScratchFolder:
@@ -43,6 +45,12 @@ class ScratchFolder:
         self._system.deleteOnExit(self._target)
         _made_in_scope.get([]).append(self)
 
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` here and read it back."""
+        with releasing_shuffles(df.sparkSession):
+            df.write.mode("append").parquet(self.path)
+        return df.sparkSession.read.schema(df.schema).parquet(self.path)
+
     def discard(self) -> None:
         """Remove the folder now. Nothing that reads from it may run afterwards."""
         self._system.cancelDeleteOnExit(self._target)
@@ -83,17 +91,12 @@ def snapshot(df: DataFrame, purpose: str, **measures: str) -> Snapshot:
     Its rows are counted on the way, and so is each SQL aggregate in ``measures``, which spares
     loops a second pass to learn whether they are done.
     """
-    spark = df.sparkSession
-    folder = ScratchFolder(spark, purpose)
+    folder = ScratchFolder(df.sparkSession, purpose)
     observation = Observation()
     figures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **measures}.items()]
-    df.observe(observation, *figures).write.mode("append").parquet(folder.path)
-    return Snapshot(spark.read.schema(df.schema).parquet(folder.path), observation.get, folder)
+    return Snapshot(folder.store(df.observe(observation, *figures)), observation.get, folder)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once, for a result that several branches of a plan will read."""
-    spark = df.sparkSession
-    folder = ScratchFolder(spark, purpose)
-    df.write.mode("append").parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    return ScratchFolder(df.sparkSession, purpose).store(df)

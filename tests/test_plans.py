@@ -79,10 +79,15 @@ def test_filters_and_column_choices_reach_the_scans(spark, population, as_if_lar
 
 def session_like(master: str, folder: str | None):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
+    conf = {"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": "file:/warehouse"}
+    return SimpleNamespace(sparkContext=context, conf=conf)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session_like("yarn", "hdfs:///scratch")) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_like("yarn", None))
+
+
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    assert shared_folder(session_like("local[2]", None)) == "file:/warehouse"
