@@ -1,30 +1,20 @@
-"""Connected components by repeated local contraction.
-
-Each pass cuts the edges into blocks of bounded size and shrinks whatever is connected within a
-block to its lowest node. A node that turns up in several blocks links their roots, and those links
-are the much smaller graph of the next pass. Cliques and stars vanish in a pass or two, and chains
-lose a constant share of their length each time. The passes end when no year has more edges left
-than one block holds. See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
-Contractions" (2018).
+"""Connected components by repeated contraction, in joins and aggregations.
+
+In each pass the nodes draw lots, and every node takes the name of a node nearby that drew low.
+Nodes of one name become one node, and the edges left between names are the graph of the next pass.
+Cliques and stars vanish in one pass, and a chain loses about three quarters of its length, in
+whatever order its ids lie. See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
+via Local Contractions" (2018).
 """
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.edges import lower_end_first
-from rollbook.operators.joins import skew_join
-from rollbook.operators.kernels import block_roots, roots_per_block
-from rollbook.session import task_count
-from rollbook.sources.scratch import Snapshot, materialize, snapshot
-
-# A block of this size takes a Python worker about 100 MB and half a second.
-BLOCK_EDGES = 1_000_000
-
-_ROOTS = "year int, id bigint, root bigint"
-# Fewer edges than this are not worth starting another Python worker.
-_EDGES_PER_WORKER = 100_000
+from rollbook.operators.edges import lower_end_first, symmetrize_edges
+from rollbook.operators.joins import skew_join, spread_to_members
+from rollbook.sources.scratch import ScratchFolder, materialize, scratch_scope, snapshot
 
 
 class NotConverged(RuntimeError):
@@ -32,69 +22,54 @@ class NotConverged(RuntimeError):
 
 
 def connected_components(
-    edges: DataFrame, block_edges: int = BLOCK_EDGES, max_passes: int = 100
+    edges: DataFrame, by: Sequence[str] = ("year",), max_passes: int = 60
 ) -> DataFrame:
-    """For every end of the edges (year, i, j): ``year``, ``id`` and ``component``.
+    """For every end of the edges (``by``, i, j): the columns ``by``, ``id`` and ``component``.
 
-    A component is named for its lowest id. Direction and repeats don't matter, and years never
-    mix. Raises ``NotConverged`` rather than return components that may still merge.
+    A component is named for its lowest id. Direction and repeats don't matter, and graphs that
+    differ in ``by`` never mix. Raises ``NotConverged`` rather than return components that may
+    still merge.
     """
-    graph = snapshot(edges.selectExpr("int(year)", "bigint(i)", "bigint(j)"), "edges")
-    contractions = []
-    while not fits_blocks(graph, block_edges):
-        if len(contractions) == max_passes:
-            raise NotConverged(f"{graph.rows} edges are left after {max_passes} passes")
-        parents, smaller = _contract(graph.table, block_edges, seed=len(contractions))
-        contractions.append(parents)
-        graph.discard()
-        graph = smaller
-
-    roots = year_blocks(graph.table, graph.rows).applyInArrow(block_roots, _ROOTS)
-    for parents in reversed(contractions):
-        above = roots.selectExpr("year", "id AS parent", "root")
-        roots = skew_join(parents.table, above, ["year", "parent"], "left").selectExpr(
-            "year", "id", "coalesce(root, parent) AS root"
-        )
-    components = materialize(roots.withColumnRenamed("root", "component"), "components")
-    for intermediate in [graph, *contractions]:
-        intermediate.discard()
-    return components
-
-
-def fits_blocks(edges: Snapshot, block_edges: int) -> bool:
-    """Whether no year has more edges than one block holds."""
-    if edges.rows <= block_edges:
-        return True
-    return edges.table.groupBy("year").count().where(f"count > {block_edges}").isEmpty()
-
-
-def year_blocks(edges: DataFrame, rows: int) -> GroupedData:
-    """Each year's edges as a block, once ``fits_blocks`` holds. Years go to the tasks in turn."""
-    tasks = min(rows // _EDGES_PER_WORKER + 1, task_count(edges.sparkSession))
-    return edges.repartitionById(tasks, "year").groupBy("year")
-
-
-def _contract(edges: DataFrame, block_edges: int, seed: int) -> tuple[Snapshot, Snapshot]:
-    """One pass: each node's ``parent``, and the edges that are left between parents."""
-    # An edge sorts with whichever end draws the lower number, so that a node's edges tend to share
-    # a block. The other end completes the sort key, which spreads a hub over as many as it needs.
-    draws = [F.expr(f"xxhash64({end}, {seed})") for end in ("i", "j")]
-    order = [F.col("year"), F.least(*draws), F.greatest(*draws)]
-    distinct = lower_end_first(edges).distinct()
-    blocks = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
-    roots = snapshot(blocks.mapInArrow(partial(roots_per_block, size=block_edges), _ROOTS), "roots")
-
-    parents = snapshot(
-        roots.table.groupBy("year", "id").agg(
-            F.expr("min(root) AS parent"), F.expr("min(root) < max(root) AS links_roots")
-        ),
-        "parents",
-    )
-    links = (
-        roots.table.join(parents.table.where("links_roots"), ["year", "id"])
-        .where("root <> parent")
-        .selectExpr("year", "parent AS i", "root AS j")
+    result = ScratchFolder(edges.sparkSession, "components")
+    with scratch_scope():
+        graph = snapshot(edges.selectExpr(*by, "bigint(i)", "bigint(j)"), "edges")
+        levels = []
+        while graph.rows or not levels:
+            if len(levels) == max_passes:
+                raise NotConverged(f"{graph.rows} edges are left after {max_passes} passes")
+            levels.append(materialize(_choose_names(graph.table, by, len(levels)), "names"))
+            larger, graph = graph, snapshot(_between_names(graph.table, levels[-1], by), "edges")
+            larger.discard()
+
+        names = levels.pop()
+        while levels:
+            names = _follow(levels.pop(), names, by, "coalesce(next, name)")
+        named = spread_to_members(names, [*by, "name"], F.expr("min(id) AS component"))
+        return result.store(named.select(*by, "id", "component"))
+
+
+def _choose_names(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """Each node's ``id`` and its ``name``, the id of a node at most four steps away."""
+    lot = f"xxhash64({{}}, {seed})".format
+    lowest_neighbours = (
+        symmetrize_edges(edges)
+        .groupBy(*by, F.expr("i AS id"))
+        .agg(F.expr(f"min_by(j, {lot('j')}) AS name"))
     )
-    smaller = snapshot(links, "edges")
-    roots.discard()
-    return parents, smaller
+    # Two nodes that point at each other settle on the one with the lower lot.
+    lower = f"IF({lot('next')} < {lot('name')}, next, name)"
+    nearby = _follow(lowest_neighbours, lowest_neighbours, by, lower)
+    return _follow(nearby, nearby, by, "next")
+
+
+def _follow(names: DataFrame, onward: DataFrame, by: Sequence[str], choice: str) -> DataFrame:
+    """Rename nodes to ``choice``, in which ``next`` is what ``onward`` calls their ``name``."""
+    steps = onward.selectExpr(*by, "id AS name", "name AS next")
+    return skew_join(names, steps, [*by, "name"], "left").selectExpr(*by, "id", f"{choice} AS name")
+
+
+def _between_names(edges: DataFrame, names: DataFrame, by: Sequence[str]) -> DataFrame:
+    for end in ("i", "j"):
+        edges = edges.join(names.withColumnRenamed("id", end), [*by, end])
+        edges = edges.drop(end).withColumnRenamed("name", end)
+    return lower_end_first(edges.where("i <> j")).distinct()

@@ -1,63 +1,46 @@
 """Shortest paths in unweighted graphs, without a limit on their length."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.components import (
-    BLOCK_EDGES,
-    connected_components,
-    fits_blocks,
-    year_blocks,
-)
+from rollbook.operators.components import connected_components
 from rollbook.operators.edges import symmetrize_edges
 from rollbook.operators.joins import skew_join
-from rollbook.operators.kernels import finish_search
-from rollbook.sources.scratch import materialize, snapshot
+from rollbook.sources.scratch import snapshot
 
-# By this level a search has crossed the well-connected part of a social network.
-_PRUNE_AT_LEVEL = 4
+# A search that lasts this long is following chains, through a small part of the graph.
+_CHAIN_LEVEL = 16
 
 
-def nearest_source(
-    edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES
-) -> DataFrame:
+def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``year``, ``id``, ``steps`` and ``origin`` of the nodes that can reach one of ``sources``.
 
     ``edges`` (year, i, j) are undirected and ``sources`` (year, id) distinct. ``origin`` is the
-    lowest source at that distance. The search advances a level per join and drops the arcs into
-    what it has reached. Long chains leave a thin tail of many levels; as soon as each year's
-    remaining arcs fit one block, that tail is followed within tasks.
+    lowest source at that distance. The search advances a level per join until it finds no new
+    node. Each time its depth has doubled, it drops the arcs that it no longer needs.
     """
-    edges = materialize(edges, "edges")
-    frontier = materialize(sources.selectExpr("year", "id", "0 AS steps", "id AS origin"), "level")
-    levels, arcs, stored = [frontier], _not_into(symmetrize_edges(edges), frontier), None
-    for level in count(1):
-        reached = snapshot(
-            _with_origin(arcs, frontier, "inner")
-            .groupBy("year", F.expr("j AS id"))
-            .agg(F.expr(f"{level} AS steps"), F.expr("min(origin) AS origin")),
-            "level",
-        )
-        if reached.rows == 0:
-            break
-        frontier = reached.table
-        levels.append(frontier)
-        arcs = _not_into(arcs, frontier)
-        if level == _PRUNE_AT_LEVEL:
-            arcs = _within_reach(arcs, frontier, block_edges)
-        previous, stored = stored, snapshot(arcs, "arcs")
-        if previous:
+    arcs = snapshot(symmetrize_edges(edges), "arcs")
+    frontier = snapshot(sources.selectExpr("year", "id", "0 AS steps", "id AS origin"), "level")
+    levels = [frontier.table]
+    while frontier.rows:
+        level = len(levels)
+        if level > 1 and level.bit_count() == 1:
+            needed = _not_into(arcs.table, _stacked(levels[level // 2 - 1 :]))
+            if level == _CHAIN_LEVEL:
+                needed = _within_reach(needed, frontier.table)
+            previous, arcs = arcs, snapshot(needed, "arcs")
             previous.discard()
-        arcs = stored.table
-        if fits_blocks(stored, block_edges):
-            blocks = year_blocks(_with_origin(arcs, frontier, "left"), stored.rows)
-            tail = blocks.applyInArrow(finish_search, frontier.schema)
-            levels.append(tail.withColumn("steps", F.expr(f"steps + {level}")))
-            break
-    return reduce(DataFrame.union, levels)
+        origins = frontier.table.selectExpr("year", "id AS i", "origin")
+        heads = skew_join(arcs.table, origins, ["year", "i"]).groupBy("year", "j")
+        # The neighbours of a level lie in the level before it, in itself, or in the next one.
+        new = _not_into(heads.agg(F.expr("min(origin) AS origin")), _stacked(levels[-2:]))
+        frontier = snapshot(
+            new.selectExpr("year", "j AS id", f"{level} AS steps", "origin"), "level"
+        )
+        levels.append(frontier.table)
+    return _stacked(levels)
 
 
 def transitive_closure(arcs: DataFrame) -> DataFrame:
@@ -83,17 +66,17 @@ def transitive_closure(arcs: DataFrame) -> DataFrame:
     return known
 
 
-def _with_origin(arcs: DataFrame, frontier: DataFrame, how: str) -> DataFrame:
-    return skew_join(arcs, frontier.selectExpr("year", "id AS i", "origin"), ["year", "i"], how)
+def _stacked(levels: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, levels)
 
 
 def _not_into(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     return skew_join(arcs, nodes.selectExpr("year", "id AS j"), ["year", "j"], "left_anti")
 
 
-def _within_reach(arcs: DataFrame, frontier: DataFrame, block_edges: int) -> DataFrame:
+def _within_reach(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
     """Drop the components without a frontier node, which every later level would read in vain."""
-    components = connected_components(arcs, block_edges)
+    components = connected_components(arcs)
     open_components = components.join(frontier, ["year", "id"]).select("year", "component")
     nodes = skew_join(components, open_components.distinct(), ["year", "component"], "left_semi")
     return skew_join(arcs, nodes.selectExpr("year", "id AS j"), ["year", "j"], "left_semi")

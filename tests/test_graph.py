@@ -1,4 +1,4 @@
-"""Graph operators against brute force, with blocks and shards so small that all are needed."""
+"""Graph operators against brute force, with shards so small that all are needed."""
 
 import random
 from collections import defaultdict
@@ -6,12 +6,9 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from rollbook.operators.communities import find_communities
 from rollbook.operators.components import NotConverged, connected_components
-from rollbook.operators.kernels import lowest_connected
 from rollbook.operators.pagerank import pagerank
 from rollbook.operators.paths import nearest_source, transitive_closure
 from rollbook.operators.reach import two_step_reach
@@ -54,38 +51,38 @@ def pairs(spark):
     return small_table(spark, PAIRS, EDGES)
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.tuples(st.integers(-15, 15), st.integers(-15, 15)), min_size=1))
-def test_a_block_is_labelled_with_its_lowest_connected_nodes(edges):
-    neighbours = defaultdict(set)
-    for i, j in edges:
-        neighbours[i].add(j)
-        neighbours[j].add(i)
-    found = dict(zip(*lowest_connected(*np.array(edges).T)))
-    assert found == {node: min(distances(node, neighbours)) for node in neighbours}
-
-
-@pytest.mark.parametrize("block_edges", [40, 10_000])
-def test_components(spark, many_partitions, block_edges):
+def test_components(spark, many_partitions):
     repeated = [(year, j, i) for year, i, j in PAIRS[::3]]
     edges = small_table(spark, [*PAIRS, *repeated, (3, 7, 7), (1, 150, 150)], EDGES)
     expected = [(*node, min(distances(node))[1]) for node in sorted(NEIGHBOURS)]
-    assert rows(connected_components(edges, block_edges)) == [*expected, (3, 7, 7)]
+    assert rows(connected_components(edges)) == [*expected, (3, 7, 7)]
+
+
+def test_a_long_chain_takes_few_passes(spark):
+    chain = spark.range(5, 5_000).selectExpr("id AS i", "id + 1 AS j")
+    found = connected_components(chain, by=(), max_passes=9)
+    assert rows(found) == [(node, 5) for node in range(5, 5_001)]
+
+
+def test_a_hub_takes_one_pass(spark):
+    star = spark.range(5_000).selectExpr("id AS i", "9999 AS j")
+    found = connected_components(star, by=(), max_passes=1)
+    assert rows(found) == [(node, 0) for node in [*range(5_000), 9999]]
 
 
 def test_unfinished_components_are_never_returned(pairs):
     with pytest.raises(NotConverged):
-        connected_components(pairs, block_edges=10, max_passes=1)
+        connected_components(pairs, max_passes=1)
 
 
-@pytest.mark.parametrize("block_edges", [24, 10_000])
-def test_nearest_source(spark, pairs, block_edges):
-    sources = [(1, 3), (1, 160), (1, 201), (1, 999), *[(2, n) for n in range(6, 120, 14)]]
+def test_nearest_source_follows_long_chains_and_prefers_the_lower_of_tied_sources(spark, pairs):
+    sources = [(1, 3), (1, 160), (1, 201), (1, 999), *[(2, n) for n in (19, 55, 85, 101)]]
     nearest = {}
     for source in sources:
         for node, steps in distances(source).items():
             nearest[node] = min(nearest.get(node, (steps, source[1])), (steps, source[1]))
-    reached = nearest_source(pairs, small_table(spark, sources, "year int, id bigint"), block_edges)
+    assert nearest[2, 37] == (18, 19)
+    reached = nearest_source(pairs, small_table(spark, sources, "year int, id bigint"))
     assert rows(reached) == sorted((*node, *way) for node, way in nearest.items())
 
 
