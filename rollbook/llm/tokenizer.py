@@ -1,11 +1,12 @@
 """Encoding texts one distinct pre-token at a time, with a cache in every Python worker.
 
-A pre-token here is a stretch of text from the end of one word to the end of the next. Tokenizers
-that split at white space never merge across those ends, so a text's ids are the ids of its
+Texts are cut into pre-tokens where white space begins, and between a letter and common punctuation.
+Tokenizers that split into words never merge across those places, so a text's ids are the ids of its
 pre-tokens in a row, and each distinct pre-token needs encoding only once.
 """
 
 import os
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,11 +19,14 @@ from rollbook.llm.words import stretches, text_bytes
 # Ids travel as bytes: little-endian, unsigned, 32 bits each.
 ID = np.dtype("<u4")
 
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 400_000
 MAX_CACHED_BYTES = 48
 
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
 _BEFORE_WIDE_BLANK = (0x80, 0x81, 0x9A, 0xC2)
+_BLANKS, _PUNCTUATION = b" \n", b"!#$%&*,.:;?"
+_MAY_BEGIN = bytes(byte in _BLANKS + _PUNCTUATION for byte in range(256))
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
 # No pre-token can hold this, since it has a cut inside.
 _SEPARATOR = "< >"
 _PROBE = "It's  3.14,\n\n  naïve\tΟΔΟΣ  x́ ́ of the\r\n -- 日本 語　\n\n end \n"
@@ -31,11 +35,12 @@ _PROBE = "It's  3.14,\n\n  naïve\tΟΔΟΣ  x́ ́ of the\r\n -- 日本 語　
 def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pre-tokens of all texts in a row, and the offsets between the texts. Null is empty."""
     data, bounds = text_bytes(texts)
+    places = np.flatnonzero(np.frombuffer(data.tobytes().translate(_MAY_BEGIN), bool)[1:]) + 1
+    before = data[places - 1]
+    after_wide_blank = (before >= 0x80) & np.isin(data[places - 2], _BEFORE_WIDE_BLANK)
+    ends_word = (data[places] <= 0x20) & (before > 0x20) & ~after_wide_blank
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
-    ends = np.flatnonzero(is_cut)
-    is_cut[ends[np.isin(data[ends - 2], _BEFORE_WIDE_BLANK) & (data[ends - 1] >= 0x80)]] = False
-    is_cut[bounds] = True
+    is_cut[places[ends_word | _IS_LETTER[before]]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return stretches(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
@@ -59,12 +64,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, "a".join(_PUNCTUATION.decode()), *specials])
         self._tokenizer.add_special_tokens([_SEPARATOR])
         self._separator = self._tokenizer.token_to_id(_SEPARATOR)
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
-        pieces = self.encode(pre_tokens(pa.array([_PROBE]))[0].to_pylist())
-        if b"".join(pieces) != self._ids(_PROBE).tobytes():
+        pieces = self.encode(pre_tokens(pa.array([probe]))[0].to_pylist())
+        if b"".join(pieces) != self._ids(probe).tobytes():
             raise ValueError("this tokenizer doesn't encode the words of a text independently")
 
     def encode(self, tokens: Sequence[bytes]) -> list[bytes]:

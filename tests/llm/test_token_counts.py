@@ -25,7 +25,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows
 
 BLANKS = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-PARTS = st.sampled_from([" ", "\n", "a", "'s", "<", ">", "́", "Σ", "<|endoftext|>"])
+PARTS = st.sampled_from([" ", "\n", "a", "'s", "<", ">", ".", "́", "Σ", "<|endoftext|>"])
 TEXTS = st.lists(PARTS | st.sampled_from(BLANKS) | st.text(max_size=2)).map("".join)
 
 
