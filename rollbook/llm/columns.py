@@ -21,8 +21,7 @@ def first_words(text: str, count: str) -> str:
 
 def single_spaced(text: str) -> str:
     """A text's words joined by one space; empty for null."""
-    odd_gaps = rf"[{BLANKS}]{{2,}}|[\x09-\x0D]"
-    return f"trim(regexp_replace(coalesce({text}, ''), r'{odd_gaps}', ' '))"
+    return f"concat_ws(' ', {words_of(text)})"
 
 
 def join_key(column: str) -> str:

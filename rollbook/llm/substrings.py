@@ -64,7 +64,9 @@ def remove_repeats(
         .applyInArrow(list_suspects, _OCCURRENCES)
         .groupBy("high", "low")
         .agg(F.expr("min(struct(doc_id, spot)).spot AS spot"))
-        .selectExpr("int(spot >> 32) AS block", f"int(spot & {2**32 - 1}) AS first")
+        .selectExpr("int(spot >> 32) AS block", f"int(spot & {2**32 - 1}) AS start")
+        .groupBy("block")
+        .agg(F.expr("collect_list(start) AS firsts"))
     )
     findings = singles.unionByName(firsts, allowMissingColumns=True)
     return (
@@ -121,10 +123,10 @@ class _Block:
         return pa.table({"high": high, "low": low, "doc_id": owners, "spot": spots})
 
     def cut(self, sketch: CountMin, findings: pa.Table) -> pa.Table:
-        """Remove the suspect windows that are not among the ``first`` of their kind."""
-        first = findings["first"]
-        suspects = self.suspects(sketch, findings.filter(first.is_null()))
-        starts = suspects[~np.isin(suspects, first.drop_null().to_numpy())]
+        """Remove the suspect windows that are not among the ``firsts`` of their kind."""
+        firsts = findings["firsts"]
+        suspects = self.suspects(sketch, findings.filter(firsts.is_null()))
+        starts = suspects[~np.isin(suspects, pc.list_flatten(firsts).to_numpy())]
         per_doc = np.split(starts, np.searchsorted(starts, self.words.first[1:-1]))
         texts, removed = [], []
         for doc, own in enumerate(per_doc):
