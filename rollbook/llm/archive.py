@@ -1,20 +1,23 @@
 """A content-addressed archive of WARC records.
 
 An archive is a folder with two Parquet tables. ``payloads`` holds each distinct payload once, under
-its SHA-256 as ``address``. ``headers`` holds each record's exact ``head`` and the address of its
-payload. A join of the two gives the original records back, byte for byte.
+its SHA-256 as ``address``, in a few shards. ``headers`` holds each record's exact ``head`` and the
+address of its payload. A join of the two gives the original records back, byte for byte.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import boxed
-from rollbook.llm.warc import base32_of, header_field
+from rollbook.llm.warc import base32_of, header_field, write_warc
 from rollbook.operators.joins import skew_join, spread_to_members
 from rollbook.sources.scratch import materialize, releasing_shuffles
 
 PAGE_FIELD = "WARC-Page-ID"
+SHARDS = 4
 
+_PAYLOADS = "address string, payload binary, shard int"
+_SHARD = f"pmod(hash(address), {SHARDS})"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_URI = r"[^\x21-\x7E]"
 
@@ -65,12 +68,15 @@ def archive_pages(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
     _store(headers, bodies, path)
 
 
-def restore_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of an archive, with all columns that they were stored with.
+def restore_records(spark: SparkSession, path: str, shard: int | None = None) -> DataFrame:
+    """The records of an archive, or of one ``shard``, with all columns that they were stored with.
 
     Every payload is checked against its address, and one that is damaged or missing fails the job.
     """
-    headers, payloads = (spark.read.parquet(f"{path}/{name}") for name in ("headers", "payloads"))
+    headers = spark.read.parquet(f"{path}/headers")
+    payloads = spark.read.schema(_PAYLOADS).parquet(f"{path}/payloads")
+    if shard is not None:
+        headers, payloads = headers.where(f"{_SHARD} = {shard}"), payloads.where(f"shard = {shard}")
     verified = "IF(sha2(payload, 256) = address, payload, NULL)"
     intact = payloads.selectExpr("address", f"{verified} AS bytes")
     lost = "raise_error(concat('the payload ', address, ' is damaged or missing'))"
@@ -79,6 +85,17 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def export_archive(spark: SparkSession, path: str, folder: str) -> int:
+    """Write an archive's records as WARC files, and return their number.
+
+    The shards take turns, so that the shuffle never holds more than a share of the payloads.
+    """
+    return sum(
+        write_warc(restore_records(spark, path, shard), folder, prefix=f"shard{shard}")
+        for shard in range(SHARDS)
+    )
+
+
 def page_index(records: DataFrame) -> DataFrame:
     """What the response and revisit ``records`` say about each page.
 
@@ -118,11 +135,12 @@ def page_index(records: DataFrame) -> DataFrame:
 def _store(headers: DataFrame, bodies: DataFrame, path: str) -> None:
     """Payloads are told apart by their bytes, so two with one digest can't go unnoticed."""
     spark = headers.sparkSession
-    payloads = bodies.select("payload").distinct().selectExpr("sha2(payload, 256) AS address", "*")
+    distinct = bodies.select("payload").distinct()
+    payloads = distinct.selectExpr("sha2(payload, 256) AS address", "payload", f"{_SHARD} AS shard")
     with releasing_shuffles(spark):
-        payloads.write.parquet(f"{path}/payloads", compression="zstd")
-        addresses = spark.read.parquet(f"{path}/payloads").groupBy("address").count()
-        if clash := addresses.where("count > 1").first():
+        payloads.write.parquet(f"{path}/payloads", partitionBy="shard", compression="zstd")
+        stored = spark.read.schema(_PAYLOADS).parquet(f"{path}/payloads")
+        if clash := stored.groupBy("address").count().where("count > 1").first():
             raise CorruptArchive(f"different payloads have the address {clash.address}")
         # The headers come last, so an archive that has them is complete.
         headers.write.parquet(f"{path}/headers", compression="zstd")

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.llm.archive import archive_pages, page_index, restore_records
+from rollbook.llm.archive import archive_pages, export_archive, page_index
 from rollbook.llm.classifier import GRADING, grade_documents, train_classifier
 from rollbook.llm.columns import single_spaced
 from rollbook.llm.jaccard import near_duplicate_classes
@@ -19,7 +19,7 @@ from rollbook.llm.quality_rules import flag_outliers, text_statistics
 from rollbook.llm.substrings import remove_repeats
 from rollbook.llm.token_counts import count_tokens
 from rollbook.llm.top_k import quantize, top_inner_products
-from rollbook.llm.warc import read_warc, write_warc
+from rollbook.llm.warc import read_warc
 from rollbook.sources.scratch import ScratchFolder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -81,7 +81,7 @@ def warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages by content, restore their records as WARC files, and index those files."""
     folder = ScratchFolder(spark, "crawl")
     archive_pages(read_table(spark, data_dir, "pages"), f"{folder.path}/archive")
-    write_warc(restore_records(spark, f"{folder.path}/archive"), f"{folder.path}/warc")
+    export_archive(spark, f"{folder.path}/archive", f"{folder.path}/warc")
     index = page_index(read_warc(spark, f"{folder.path}/warc"))
     folder.discard()
     return index.drop("url")

@@ -13,7 +13,6 @@ from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.schema import small_table
 from rollbook.session import task_count
 from rollbook.sources.files import data_files, list_names, qualified
+from rollbook.sources.formats import file_system
 from rollbook.sources.scratch import releasing_shuffles
 
 _BREAK = b"\r\n\r\n"
@@ -45,16 +45,16 @@ def base32_of(sha1_hex: str) -> str:
     return f"translate(concat({', '.join(groups)}), '{_DIGITS}', '{_BASE32}')"
 
 
-def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> int:
-    """Write a ``.warc.gz`` file per partition into a new folder; returns the number of records.
+def write_warc(records: DataFrame, folder: str, prefix: str = "part", level: int = 1) -> int:
+    """Write a ``.warc.gz`` file per partition under a new ``prefix``; returns the records written.
 
-    Each record is a gzip member of its own. A file appears under its name only when it is complete,
-    so a task that runs again does no harm. A null payload is empty.
+    Each record is a gzip member of its own, compressed at ``level``. A file appears under its name
+    only when it is complete, so a task that runs again does no harm. A null payload is empty.
     """
     spark = records.sparkSession
-    if list_names(spark, folder):
-        raise FileExistsError(folder)
-    write = partial(_write_partition, folder=qualified(spark, folder), level=compression_level)
+    if any(name.startswith(f"{prefix}-") for name in list_names(spark, folder)):
+        raise FileExistsError(f"{folder} already has files called {prefix}")
+    write = partial(_write_partition, folder=qualified(spark, folder), prefix=prefix, level=level)
     filled = records.selectExpr("head", "coalesce(payload, X'')")
     with releasing_shuffles(spark):
         return filled.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
@@ -90,14 +90,14 @@ def split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], folder: str, level: int
+    batches: Iterator[pa.RecordBatch], folder: str, prefix: str, level: int
 ) -> Iterator[pa.RecordBatch]:
     batch, task = next(batches, None), TaskContext.get()
     if batch is None:
         return
-    system, root = fs.FileSystem.from_uri(folder)
+    system, root = file_system(folder)
     system.create_dir(root)
-    name, records = f"part-{task.partitionId():05}.warc.gz", 0
+    name, records = f"{prefix}-{task.partitionId():05}.warc.gz", 0
     draft = f"{root}/_{name}.{task.taskAttemptId()}"
     with system.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
         while batch is not None:
@@ -111,7 +111,7 @@ def _write_partition(
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in (file for batch in batches for file in batch["file"].to_pylist()):
-        system, path = fs.FileSystem.from_uri(file)
+        system, path = file_system(file)
         rows, size = [], 0
         try:
             with io.BufferedReader(system.open_input_stream(path), 2**20) as stream:

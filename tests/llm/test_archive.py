@@ -7,7 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm.archive import archive_pages, archive_records, page_index, restore_records
+from rollbook.llm.archive import (
+    archive_pages,
+    archive_records,
+    export_archive,
+    page_index,
+    restore_records,
+)
 from rollbook.llm.warc import read_warc, split_records, write_warc
 from rollbook.operators.schema import small_table
 from tests.llm.corpus import ODD_TEXTS, with_clashes
@@ -34,7 +40,7 @@ RECORDS = [
 
 def through_files(spark, pages, folder):
     archive_pages(pages, f"{folder}/archive")
-    write_warc(restore_records(spark, f"{folder}/archive"), f"{folder}/warc")
+    assert export_archive(spark, f"{folder}/archive", f"{folder}/warc") == pages.count()
     return page_index(read_warc(spark, f"{folder}/warc"))
 
 
@@ -49,7 +55,7 @@ def archive(spark, tmp_path_factory):
 
 
 def test_files_come_back_byte_for_byte_from_payloads_stored_once(spark, archive, tmp_path):
-    stored = rows(spark.read.parquet(f"{archive}/payloads"))
+    stored = rows(spark.read.parquet(f"{archive}/payloads"), "address", "payload")
     assert stored.count((hashlib.sha256(BODY).hexdigest(), BODY)) == 1 and len(stored) == 3
     restored = restore_records(spark, archive).coalesce(1).sortWithinPartitions("file", "record_no")
     assert write_warc(restored, str(tmp_path)) == 10
