@@ -19,7 +19,7 @@ from rollbook.llm.words import stretches, text_bytes
 # Ids travel as bytes: little-endian, unsigned, 32 bits each.
 ID = np.dtype("<u4")
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 300_000
 MAX_CACHED_BYTES = 48
 
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
