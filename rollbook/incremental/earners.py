@@ -7,8 +7,8 @@ from rollbook.sources.store import Store, Table
 from rollbook.stages.households import drop_income_sentinels, is_income_sentinel
 
 _ROW = "year int, label_hkw bigint, row_no bigint, income_value double, income_percentile int"
-EARNER_INCOMES = Table("earner_incomes", _ROW, keys=("year", "label_hkw"))
-REJECTED_INCOMES = Table("rejected_incomes", _ROW)
+EARNER_INCOMES = Table("earner_incomes", _ROW, keys=("year", "label_hkw"), partition_by=("year",))
+REJECTED_INCOMES = Table("rejected_incomes", _ROW, found_by=("row_no",))
 
 
 def merge_earner_incomes(store: Store, delivery: DataFrame) -> None:
@@ -18,10 +18,10 @@ def merge_earner_incomes(store: Store, delivery: DataFrame) -> None:
     order of deliveries doesn't matter, and a replay changes nothing.
     """
     usable, rejected = drop_income_sentinels(delivery), delivery.where(is_income_sentinel())
-    stored = store.read(EARNER_INCOMES)
+    stored, known = store.read(EARNER_INCOMES, usable), store.read(REJECTED_INCOMES, rejected)
     store.commit(
         {
             EARNER_INCOMES: newer_rows(usable, stored, EARNER_INCOMES.keys, ["row_no"]),
-            REJECTED_INCOMES: unseen_rows(rejected, store.read(REJECTED_INCOMES), ["row_no"]),
+            REJECTED_INCOMES: unseen_rows(rejected, known, ["row_no"]),
         }
     )

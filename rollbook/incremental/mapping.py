@@ -6,7 +6,7 @@ from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.store import Store, Table
 from rollbook.stages.mapping import dense_ids, key_universe
 
-MAPPING = Table("mapping", "id bigint, label bigint, added_by_year int")
+MAPPING = Table("mapping", "id bigint, label bigint, added_by_year int", found_by=("label",))
 
 
 @scratch_scope()

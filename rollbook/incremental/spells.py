@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.keys import unseen_rows
 from rollbook.sources.registers import SCHEMAS
-from rollbook.sources.scratch import materialize, scratch_scope
+from rollbook.sources.scratch import materialize, scratch_scope, snapshot
 from rollbook.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -19,8 +19,8 @@ ADDRESS_HISTORY = Table(
        recorded_on date, row_no bigint, versions bigint""",
     keys=("label", "valid_from"),
 )
-MERGED_ROWS = Table("merged_rows", "row_no bigint")
-REJECTED_SPELLS = Table("rejected_spells", SCHEMAS["address_spells"])
+MERGED_ROWS = Table("merged_rows", "row_no bigint", found_by=("row_no",))
+REJECTED_SPELLS = Table("rejected_spells", SCHEMAS["address_spells"], found_by=("row_no",))
 
 # In this order, the greatest of a spell's versions is the one that counts.
 _VERSION = "struct(recorded_on, row_no, valid_to, object_type, object_id)"
@@ -43,33 +43,28 @@ def merge_address_spells(store: Store, delivery: DataFrame) -> MergeReport:
     """
     keys = list(ADDRESS_HISTORY.keys)
     accepted = delivery.where("valid_from IS NOT NULL")
-    fresh = materialize(unseen_rows(accepted, store.read(MERGED_ROWS), ["row_no"]), "spells")
-    stored = store.read(ADDRESS_HISTORY).selectExpr(*keys, f"{_VERSION} AS stored", "versions")
+    merged = store.read(MERGED_ROWS, accepted)
+    fresh = materialize(unseen_rows(accepted, merged, ["row_no"]), "spells")
+    history = store.read(ADDRESS_HISTORY, fresh)
+    stored = history.selectExpr(*keys, f"{_VERSION} AS stored", "versions")
     delivered = fresh.groupBy(*keys).agg(
         F.expr(f"max({_VERSION}) AS delivered"), F.expr("count(*) AS added")
     )
-    counted = Observation()
-    changes = (
-        delivered.join(stored, keys, "left")
-        .observe(
-            counted,
-            F.expr("count_if(stored IS NULL) AS inserted"),
-            F.expr("count(stored) AS updated"),
-        )
-        .selectExpr(
-            *keys,
-            "inline(array(greatest(delivered, stored)))",
-            "coalesce(versions, 0) + added AS versions",
-        )
+    paired = snapshot(delivered.join(stored, keys, "left"), "spells", updated="count(stored)")
+    changes = paired.table.selectExpr(
+        *keys,
+        "inline(array(greatest(delivered, stored)))",
+        "coalesce(versions, 0) + added AS versions",
     )
     rejected = delivery.where("valid_from IS NULL")
+    known = store.read(REJECTED_SPELLS, rejected)
     store.commit(
         {
             ADDRESS_HISTORY: changes,
             MERGED_ROWS: fresh,
-            REJECTED_SPELLS: unseen_rows(rejected, store.read(REJECTED_SPELLS), ["row_no"]),
+            REJECTED_SPELLS: unseen_rows(rejected, known, ["row_no"]),
         }
     )
-    report = MergeReport(**counted.get)
+    report = MergeReport(paired.rows - paired.measures["updated"], paired.measures["updated"])
     log.info("address spells: %d keys inserted, %d updated", report.inserted, report.updated)
     return report

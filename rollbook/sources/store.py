@@ -2,91 +2,129 @@
 
 A change to one or more tables is written as new Parquet folders, and counts once its commit file
 exists. A merge writes only what it changes, and a stop halfway leaves the previous state as it
-was. One job at a time may write to a store.
+was. Rows lie in buckets by a hash of their key, so a merge also reads only the buckets that its
+delivery touches. One job at a time may write to a store.
 """
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.operators.joins import skew_join
 from rollbook.operators.keys import last_per_key
 from rollbook.operators.schema import small_table
-from rollbook.session import side_by_side
+from rollbook.session import side_by_side, task_count
 from rollbook.sources.files import list_names, publish_text, read_text
 
 
 @dataclass(frozen=True)
 class Table:
-    """With ``keys``, a later row replaces the earlier one of its key; without, rows add up."""
+    """With ``keys``, a later row replaces the earlier one of its key; without, rows add up.
+
+    Rows are looked up by the columns ``found_by``, which default to the keys and are never null.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def lookup(self) -> list[str]:
+        return list(self.found_by or self.keys)
+
 
 @dataclass(frozen=True)
 class Commit:
-    """The state after commit ``number``, which is made up of the folders from ``since`` on."""
+    """The state after commit ``number``: for each table, the commits whose folders make it up."""
 
+    buckets: int
     number: int = 0
-    since: int = 1
+    folders: dict[str, list[int]] = field(default_factory=dict)
     tag: str | None = None
 
 
 class Store:
-    """A folder of tables that change together, compacted after ``compact_after`` commits."""
+    """A folder of tables. One that has over ``compact_after`` folders is stored afresh.
 
-    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 32):
+    A new store has ``buckets`` buckets, by default one per task, and keeps that number for good.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, compact_after: int = 32, buckets: int | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self._compact_after = compact_after
+        self._buckets = buckets or task_count(spark)
 
     def last_commit(self) -> Commit:
         names = list_names(self.spark, f"{self.folder}/commits")
         if not names:
-            return Commit()
+            return Commit(self._buckets)
         return Commit(**json.loads(read_text(self.spark, f"{self.folder}/commits/{names[-1]}")))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the last commit. Later commits don't change what this returns."""
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of the last commit, or only its rows that ``matching`` has a key for.
+
+        Later commits don't change what this returns.
+        """
         last = self.last_commit()
-        paths = [self._path(table, number) for number in range(last.since, last.number + 1)]
+        paths = [self._path(table, number) for number in last.folders.get(table.name, [])]
         if not paths:
             return small_table(self.spark, [], table.schema)
-        reader = self.spark.read.schema(f"{table.schema}, commit_no int")
+        reader = self.spark.read.schema(f"{table.schema}, commit_no int, bucket int")
         rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths)
+        if matching is not None:
+            wanted = matching.to(rows.select(*table.lookup).schema)
+            partitions = [*table.partition_by, "bucket"]
+            touched = _bucketed(wanted, table, last).select(*map(F.collect_set, partitions))
+            for column, values in zip(partitions, touched.first()):
+                rows = rows.where(F.col(column).isin(values))
+            rows = skew_join(rows, wanted.distinct(), table.lookup, "left_semi")
         if table.keys and len(paths) > 1:
             rows = last_per_key(rows, table.keys, ["commit_no"])
-        return rows.drop("commit_no")
+        return rows.select(*StructType.fromDDL(table.schema).names)
 
     def commit(self, changes: Mapping[Table, DataFrame], tag: str | None = None) -> None:
-        """Add rows to every table of the store, all or nothing. ``tag`` names their origin."""
+        """Add rows to some tables, all or nothing. ``tag`` holds until another is given."""
         last = self.last_commit()
-        self._write(changes, Commit(last.number + 1, last.since, tag))
-        if last.number + 1 - last.since >= self._compact_after:
-            self.compact(changes)
+        state = self._write(changes, replace(last, tag=tag or last.tag))
+        if long := [t for t in changes if len(state.folders[t.name]) > self._compact_after]:
+            self.compact(long)
 
     def compact(self, tables: Iterable[Table]) -> None:
-        """Store all tables afresh. Reads then skip the older folders, which can be expired."""
-        last = self.last_commit()
-        state = {table: self.read(table) for table in tables}
-        self._write(state, Commit(last.number + 1, last.number + 1, last.tag))
+        """Store tables afresh. Reads then skip their older folders, which can be expired."""
+        last, contents = self.last_commit(), {table: self.read(table) for table in tables}
+        emptied = last.folders | {table.name: [] for table in contents}
+        self._write(contents, replace(last, folders=emptied))
+
+    def _write(self, changes: Mapping[Table, DataFrame], before: Commit) -> Commit:
+        number = before.number + 1
 
-    def _write(self, changes: Mapping[Table, DataFrame], commit: Commit) -> None:
         def write(table: Table, rows: DataFrame) -> None:
-            declared = rows.to(StructType.fromDDL(table.schema))
-            writer = declared.write.mode("overwrite").partitionBy(*table.partition_by)
-            path = self._path(table, commit.number)
-            writer.option("partitionOverwriteMode", "static").parquet(path)
+            partitions = [*table.partition_by, "bucket"]
+            placed = _bucketed(rows.to(StructType.fromDDL(table.schema)), table, before)
+            writer = placed.hint("rebalance", *partitions).write.partitionBy(*partitions)
+            writer.option("partitionOverwriteMode", "static")
+            writer.parquet(self._path(table, number), mode="overwrite")
 
         side_by_side(self.spark, [partial(write, *change) for change in changes.items()])
-        marker = f"{self.folder}/commits/{commit.number:010d}"
-        publish_text(self.spark, marker, json.dumps(asdict(commit)))
+        grown = {table.name: [*before.folders.get(table.name, []), number] for table in changes}
+        after = replace(before, number=number, folders=before.folders | grown)
+        publish_text(self.spark, f"{self.folder}/commits/{number:010d}", json.dumps(asdict(after)))
+        return after
 
     def _path(self, table: Table, number: int) -> str:
         return f"{self.folder}/{table.name}/commit_no={number}"
+
+
+def _bucketed(rows: DataFrame, table: Table, state: Commit) -> DataFrame:
+    key = ", ".join(table.lookup or rows.columns)
+    return rows.selectExpr("*", f"int(pmod(xxhash64({key}), {state.buckets})) AS bucket")

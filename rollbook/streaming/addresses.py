@@ -9,6 +9,7 @@ from rollbook.operators.joins import skew_join
 from rollbook.operators.keys import newer_rows, unseen_rows
 from rollbook.quality.validation import usable_spells
 from rollbook.sources.registers import ADDRESS
+from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Store, Table
 from rollbook.stages.location import UNKNOWN_MUNICIPALITY, with_municipality
 from rollbook.streaming.follow import follow
@@ -21,15 +22,21 @@ LATEST_ADDRESSES = Table(
     keys=("label",),
 )
 
-ARRIVALS = Table("arrivals", "label bigint, start_date date, object_type string, object_id string")
+ARRIVALS = Table(
+    "arrivals",
+    "label bigint, start_date date, object_type string, object_id string",
+    found_by=("label", "start_date"),
+)
 MONTHLY_ARRIVALS = Table(
     "monthly_arrivals",
     "month_start date, gemeente_code string, arrivals bigint",
     keys=("month_start", "gemeente_code"),
 )
 
-KNOWN_SPELLS = Table("spells", "row_no bigint, label bigint, valid_from string, valid_to string")
-KNOWN_DEATHS = Table("deaths", "label bigint, death_date string")
+KNOWN_SPELLS = Table(
+    "spells", "row_no bigint, label bigint, valid_from string, valid_to string", found_by=("label",)
+)
+KNOWN_DEATHS = Table("deaths", "label bigint, death_date string", found_by=("label",))
 ALERTS = Table(
     "alerts",
     "row_no bigint, label bigint, death_date string, valid_to string, starts_after_death boolean",
@@ -47,7 +54,8 @@ def track_latest_addresses(
     dated = spells.where(is_digits("valid_from") & (F.length("valid_from") == 8))
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        newer = newer_rows(batch, store.read(LATEST_ADDRESSES), ["label"], ["valid_from", "row_no"])
+        stored = store.read(LATEST_ADDRESSES, batch)
+        newer = newer_rows(batch, stored, ["label"], ["valid_from", "row_no"])
         return {LATEST_ADDRESSES: with_municipality(newer, object_areas, borders_of)}
 
     return follow(dated.drop("address_role", "recorded_on"), store, changes_of, every)
@@ -64,16 +72,14 @@ def track_monthly_arrivals(
     arrival, cell = ["label", "start_date", *ADDRESS], list(MONTHLY_ARRIVALS.keys)
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        new = unseen_rows(batch, store.read(ARRIVALS), arrival)
-        revised = (
-            with_municipality(new, object_areas, borders_of)
-            .groupBy(
-                F.expr("trunc(start_date, 'month') AS month_start"),
-                F.expr(f"coalesce(gemeente_code, '{UNKNOWN_MUNICIPALITY}') AS gemeente_code"),
-            )
-            .count()
-            .join(store.read(MONTHLY_ARRIVALS), cell, "left")
-            .selectExpr(*cell, "coalesce(arrivals, 0) + count AS arrivals")
+        new = materialize(unseen_rows(batch, store.read(ARRIVALS, batch), arrival), "arrivals")
+        months = with_municipality(new, object_areas, borders_of).groupBy(
+            F.expr("trunc(start_date, 'month') AS month_start"),
+            F.expr(f"coalesce(gemeente_code, '{UNKNOWN_MUNICIPALITY}') AS gemeente_code"),
+        )
+        added = materialize(months.count(), "months")
+        revised = added.join(store.read(MONTHLY_ARRIVALS, added), cell, "left").selectExpr(
+            *cell, "coalesce(arrivals, 0) + count AS arrivals"
         )
         return {ARRIVALS: new, MONTHLY_ARRIVALS: revised}
 
@@ -94,11 +100,11 @@ def track_registrations_after_death(
     )
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        old_spells, old_deaths = store.read(KNOWN_SPELLS), store.read(KNOWN_DEATHS)
+        old_spells, old_deaths = store.read(KNOWN_SPELLS, batch), store.read(KNOWN_DEATHS, batch)
         sent_spells = batch.where("death_date IS NULL").select(*old_spells.columns)
         sent_deaths = batch.where("death_date IS NOT NULL").select(*old_deaths.columns)
-        new_spells = unseen_rows(sent_spells, old_spells, ["row_no"])
-        new_deaths = unseen_rows(sent_deaths, old_deaths, old_deaths.columns)
+        new_spells = materialize(unseen_rows(sent_spells, old_spells, ["row_no"]), "spells")
+        new_deaths = materialize(unseen_rows(sent_deaths, old_deaths, old_deaths.columns), "deaths")
         # A match is made in the batch that brings the later of its two sides, and in no other.
         matches = skew_join(new_spells, old_deaths.union(new_deaths), ["label"]).unionByName(
             skew_join(old_spells, new_deaths, ["label"])

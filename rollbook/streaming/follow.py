@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.sources.registers import SCHEMAS
+from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.store import Store, Table
 
 
@@ -36,6 +37,7 @@ def follow(
     offered once more, and is recognised by the tag of the last commit.
     """
 
+    @scratch_scope()
     def commit(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
         if store.last_commit().tag != tag:

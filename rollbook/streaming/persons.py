@@ -17,7 +17,7 @@ def track_universe(persons: DataFrame, store: Store, every: str | None = None) -
         grown = (
             batch.groupBy("label")
             .agg(F.expr("collect_set(year) AS delivered"))
-            .join(store.read(LISTINGS), "label", "left")
+            .join(store.read(LISTINGS, batch), "label", "left")
             .withColumn("years", F.expr("coalesce(years, array())"))
             .where("size(array_except(delivered, years)) > 0")
             .selectExpr("label", "sort_array(array_union(years, delivered)) AS years")

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.operators.keys import unseen_rows
 from rollbook.sources.store import Store, Table
 from rollbook.streaming.follow import follow
-from rollbook.years import in_years
 
 EDGES = Table(
-    "edges", "layer int, label_a bigint, label_b bigint, year int", partition_by=("year",)
+    "edges",
+    "layer int, label_a bigint, label_b bigint, year int",
+    found_by=("layer", "label_a", "label_b", "year"),
+    partition_by=("year",),
 )
 
 
@@ -24,9 +26,7 @@ def track_edges(ties: DataFrame, store: Store, every: str | None = None) -> Stre
     )
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        # A delivery is usually about one year, and then only that partition is read.
-        years = [row.year for row in batch.select("year").distinct().collect()]
-        return {EDGES: unseen_rows(batch, in_years(store.read(EDGES), years), batch.columns)}
+        return {EDGES: unseen_rows(batch, store.read(EDGES, batch), batch.columns)}
 
     return follow(edges, store, changes_of, every)
 

@@ -59,6 +59,27 @@ def test_compaction_changes_nothing_but_the_files_that_are_read(spark, tmp_path)
     assert rows(store.read(SALES)) == [(1,), (2,)]
 
 
+def test_tables_that_change_apart_survive_each_others_compaction(spark, tmp_path):
+    store = Store(spark, str(tmp_path), compact_after=1)
+    store.commit({SALES: small_table(spark, [(7,)], SALES.schema)}, tag="first")
+    for price in (10, 11):
+        store.commit({PRICES: small_table(spark, [(1, price)], PRICES.schema)})
+    assert (rows(store.read(SALES)), rows(store.read(PRICES))) == ([(7,)], [(1, 11)])
+    assert store.last_commit().tag == "first"
+
+
+def test_one_key_is_looked_up_in_one_bucket(spark, tmp_path):
+    store = Store(spark, str(tmp_path), buckets=4)
+    for price in (1, 2):
+        commit(store, [(item, price) for item in range(40)], [])
+    own = spark.read.parquet(f"{tmp_path}/prices").where("item = 5").first().bucket
+    # The other buckets are made unreadable.
+    for file in tmp_path.glob(f"prices/*/bucket=[!{own}]/*.parquet"):
+        file.write_text("not Parquet")
+    wanted = small_table(spark, [(5,)], "item bigint")
+    assert rows(Store(spark, str(tmp_path)).read(PRICES, wanted)) == [(5, 2)]
+
+
 def test_issued_ids_never_change(spark, store):
     first = [(2013, 5), (2012, 9), (2013, 9)]
     back_filled = [(2009, 7), (2009, 5), (2009, 1), (2009, 1)]
