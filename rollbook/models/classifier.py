@@ -7,24 +7,30 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.components import NotConverged
 from rollbook.sources.scratch import snapshot
 
 _PENALTY = 1e-3
-_MAX_STEPS = 30
 _TOLERANCE = 1e-3
 # Scores are compared to this many decimals, which bounds the table that is put in order.
 _SCORE_DECIMALS = 5
 
 
 def class_probabilities(
-    train: DataFrame, cases: DataFrame, inputs: Mapping[str, str], target: str, classes: int
+    train: DataFrame,
+    cases: DataFrame,
+    inputs: Mapping[str, str],
+    target: str,
+    classes: int,
+    max_steps: int = 500,
 ) -> DataFrame:
     """Add to ``cases`` the array ``probabilities`` of the classes 0 to ``classes - 1``.
 
     ``inputs`` are named SQL expressions with few values each, null being one of them, and
     ``target`` is the SQL for a training row's class. The model is fitted on the counts of their
     combinations, so its passes don't grow with the population. With fewer than two classes to
-    learn from, the class shares are the prediction.
+    learn from, the class shares are the prediction. Raises ``NotConverged`` if the fit uses up
+    its ``max_steps``.
     """
     # Each value of each input is a term of the model, known by a hash of the two.
     terms = {name: f"xxhash64('{name}', {sql})" for name, sql in inputs.items()}
@@ -48,9 +54,11 @@ def class_probabilities(
         labelCol="_target",
         weightCol="count",
         regParam=_PENALTY,
-        maxIter=_MAX_STEPS,
+        maxIter=max_steps,
         tol=_TOLERANCE,
     ).fit(encoder.transform(listed))
+    if model.summary.totalIterations >= max_steps:
+        raise NotConverged(f"the weights have not settled after {max_steps} steps")
     cells.discard()
 
     # Scoring is a sum of looked-up weights. A value that training never met weighs nothing.

@@ -1,6 +1,6 @@
 """Filling the gaps in the education and household income registers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.analysis.education import ADULT_AGE
@@ -27,6 +27,8 @@ EDUCATION_INPUTS = {
 # Households are estimated within classes; where a class has too few examples, a wider one is used.
 HOUSEHOLD_CLASSES = [["size_class", "is_retired", "year"], ["size_class"], []]
 MIN_EXAMPLES = 20
+# Amounts are rounded to this many decimals of their logarithm before a median: within 0.05%.
+LOG_DECIMALS = 3
 RETIREMENT_AGE = 65
 
 
@@ -89,13 +91,18 @@ def impute_education_level(
     return predictions
 
 
-def predict_household_income(households: DataFrame) -> DataFrame:
+def predict_household_income(
+    households: DataFrame, min_examples: int = MIN_EXAMPLES, log_decimals: int = LOG_DECIMALS
+) -> DataFrame:
     """Add ``predicted_income`` by ratio imputation, learnt from the 'train' rows.
 
     The estimate is the members' ``pooled_income``, standardised by the square root of their number,
     times the median ratio of ``known_income`` to that amount in the household's class. Households
     that have no positive income to pool get their class's median income. Medians keep the long
     upper tail, and households that the supplier draws differently, from pulling the fit.
+
+    A class with fewer than ``min_examples`` training rows borrows from a wider one. Medians are of
+    amounts whose logarithm is rounded to ``log_decimals``, which bounds the values to be counted.
     """
     classed = households.selectExpr(
         "*",
@@ -104,7 +111,7 @@ def predict_household_income(households: DataFrame) -> DataFrame:
         "IF(pooled_income > 0, pooled_income / sqrt(size), NULL) AS standardised",
         "coalesce(pooled_income > 0, false) AS has_income",
     )
-    factor = _rounded("IF(has_income, known_income / standardised, known_income)")
+    factor = _rounded("IF(has_income, known_income / standardised, known_income)", log_decimals)
     examples = materialize(
         classed.where("split = 'train' AND known_income > double('-inf')")
         .groupBy("has_income", *HOUSEHOLD_CLASSES[0], F.expr(f"{factor} AS factor"))
@@ -126,25 +133,36 @@ def predict_household_income(households: DataFrame) -> DataFrame:
     return classed.selectExpr(*households.columns, f"{estimate} AS predicted_income")
 
 
-def income_error(predictions: DataFrame) -> DataFrame:
+def income_error(predictions: DataFrame, log_decimals: int = LOG_DECIMALS) -> DataFrame:
     """One row: the median error on the test rows, and that of always taking the train median."""
-    train = predictions.where("split = 'train'")
-    typical = train.agg(F.expr(f"median({_rounded('known_income')})")).scalar()
+
+    def median(amount: str) -> Column:
+        return F.expr(f"median({_rounded(amount, log_decimals)})")
+
+    typical = predictions.where("split = 'train'").agg(median("known_income")).scalar()
     return (
         predictions.where("split = 'test'")
         .withColumn("typical", typical)
         .agg(
             F.expr("count(*) AS test_rows"),
-            F.expr(f"median({_rounded('abs(predicted_income - known_income)')}) AS median_error"),
-            F.expr(f"median({_rounded('abs(typical - known_income)')}) AS baseline_median_error"),
+            median("abs(predicted_income - known_income)").alias("median_error"),
+            median("abs(typical - known_income)").alias("baseline_median_error"),
         )
     )
 
 
 def impute_household_income(
-    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: Years = STUDY_YEARS,
+    output_dir: str | None = None,
+    min_examples: int = MIN_EXAMPLES,
+    log_decimals: int = LOG_DECIMALS,
 ) -> DataFrame:
-    """Estimate incomes for households without an earner from those with one; reports the error."""
+    """Estimate incomes for households without an earner from those with one; reports the error.
+
+    See ``predict_household_income`` for ``min_examples`` and ``log_decimals``.
+    """
     study = Study(spark, data_dir, years)
     members = attach_attributes(
         study.earning_members,
@@ -170,14 +188,14 @@ def impute_household_income(
             split_of("known_income", "household"),
         )
     )
-    predictions = predict_household_income(materialize(households, "households")).select(
+    households = materialize(households, "households")
+    predictions = predict_household_income(households, min_examples, log_decimals).select(
         *HOUSEHOLD, "split", "known_income", "predicted_income"
     )
     workspace = Workspace(spark, or_scratch(spark, output_dir))
-    workspace.report("income_imputation", income_error(predictions))
+    workspace.report("income_imputation", income_error(predictions, log_decimals))
     return predictions
 
 
-def _rounded(amount: str) -> str:
-    """SQL for an amount to within about 0.05%, which leaves an exact median few values to count."""
-    return f"sinh(round(asinh({amount}), 3))"
+def _rounded(amount: str, log_decimals: int) -> str:
+    return f"sinh(round(asinh({amount}), {log_decimals}))"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.analysis.areas import neighbourhood_profile
+from rollbook.operators.components import NotConverged
 from rollbook.plans.workspace import Workspace, or_scratch
 from rollbook.sources.scratch import snapshot
 from rollbook.stages.neighbourhoods import NEIGHBOURHOOD
@@ -17,9 +18,16 @@ MEASURES = ("mean_age", "migrant_share", "mean_income_percentile", "newcomer_sha
 
 
 def assign_types(
-    profiles: DataFrame, measures: Sequence[str] = MEASURES, types: int = 5, seed: int = 1
+    profiles: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    types: int = 5,
+    seed: int = 1,
+    max_steps: int = 500,
 ) -> DataFrame:
-    """Add ``area_type`` to the rows that have all ``measures``, by k-means on their z-scores."""
+    """Add ``area_type`` to the rows that have all ``measures``, by k-means on their z-scores.
+
+    Raises ``NotConverged`` if the centres still move after ``max_steps``.
+    """
     moments = {}
     for name in measures:
         moments[f"mean_{name}"] = f"avg({name})"
@@ -33,7 +41,10 @@ def assign_types(
         mean, spread = stored.measures[f"mean_{name}"], stored.measures[f"spread_{name}"]
         scores.append((F.col(name) - mean) / spread if spread else F.lit(0.0))
     points = stored.table.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=types, seed=seed, maxIter=100, tol=0.01, predictionCol="area_type").fit(points)
+    search = KMeans(k=types, seed=seed, maxIter=max_steps, tol=0.01, predictionCol="area_type")
+    model = search.fit(points)
+    if model.summary.numIter >= max_steps:
+        raise NotConverged(f"the centres still move after {max_steps} steps")
     return model.transform(points).drop("features")
 
 

@@ -143,6 +143,12 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert found == [(1, n, n // 20 * 20) for n in range(120)] + [(2, 5, 5), (2, 30, 5)]
 
 
+@pytest.mark.parametrize("limit", ["max_levels", "max_sweeps"])
+def test_unfinished_communities_are_never_returned(spark, limit):
+    with pytest.raises(NotConverged):
+        find_communities(small_table(spark, [(1, 0, 1), (1, 2, 3)], EDGES), **{limit: 1})
+
+
 @pytest.mark.parametrize(
     "operator", [connected_components, pagerank, count_triangles, two_step_reach, find_communities]
 )

@@ -18,6 +18,7 @@ from rollbook.models.imputation import (
 )
 from rollbook.models.moves import address_history, move_propensity
 from rollbook.models.typology import MEASURES, assign_types, neighbourhood_typology
+from rollbook.operators.components import NotConverged
 from rollbook.operators.schema import small_table
 from tests.support import query, rows
 
@@ -172,3 +173,11 @@ def test_a_constant_measure_and_few_points_still_get_types(spark):
     typed = assign_types(small_table(spark, points, "a double, b double"), ["a", "b"])
     low, again, high = rows(typed.selectExpr("int(b)", "area_type"))
     assert low == again and low[1] != high[1]
+
+
+def test_fits_that_use_up_their_steps_are_refused(spark):
+    table = spark.range(60).selectExpr("id % 7 AS x", "int(id % 7 > 2) AS y", "double(id) AS z")
+    with pytest.raises(NotConverged):
+        class_probabilities(table, table, {"x": "x"}, "y", classes=2, max_steps=1)
+    with pytest.raises(NotConverged):
+        assign_types(table, ["z"], max_steps=1)
