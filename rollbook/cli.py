@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from rollbook.plans import jobs, updates
 from rollbook.plans.panel import run_panel
+from rollbook.plans.releases import publish_release
+from rollbook.plans.study import Edition
+from rollbook.quality.deliveries import require_deliveries
 from rollbook.queries import available_queries
 from rollbook.session import build_session
 from rollbook.sources import ingest
@@ -34,15 +37,27 @@ def read_eras(path: str) -> list[Era]:
     return [Era(**era) for era in json.loads(Path(path).read_text())]
 
 
+def read_editions(path: str) -> dict[int, Edition]:
+    return {int(year): Edition(**own) for year, own in json.loads(Path(path).read_text()).items()}
+
+
+def check_deliveries(spark: SparkSession, data_dir: str, start_year: int, end_year: int) -> None:
+    """Fail, naming them all, if any year of the range lacks a delivery that it needs."""
+    require_deliveries(spark, data_dir, year_range(start_year, end_year))
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
     """Run one of the queries that `list` shows and store its result as Parquet."""
     available_queries()[name](spark, data_dir).write.parquet(f"{output_dir}/{name}", "overwrite")
 
 
 COMMANDS: dict[str, Callable] = {
+    "check": check_deliveries,
     "run": run_panel,
+    "release": publish_release,
     "mapping": jobs.run_mapping,
     "base": jobs.run_base,
+    "residents": jobs.run_residents,
     "income": jobs.run_income,
     "education": jobs.run_education,
     "locations": jobs.run_locations,
@@ -51,8 +66,8 @@ COMMANDS: dict[str, Callable] = {
     "municipalities": jobs.run_municipalities,
     "codebook": jobs.run_codebook,
     "combine": jobs.run_combine,
-    "load-delimited": ingest.load_delimited,
-    "load-stat-files": ingest.load_stat_files,
+    "load-yearly": ingest.load_yearly,
+    "load-incomes": ingest.load_incomes,
     "load-shapes": ingest.load_shapes,
     "load-region-sheets": ingest.load_region_sheets,
     "load-code-list": ingest.load_code_list,
@@ -76,6 +91,11 @@ OPTIONS = {
     "year": (int, "the year to process"),
     "years": (parse_years, "the years to process, such as 2009-2012,2020"),
     "years_per_pass": (int, "how many years to build and publish at a time"),
+    "redo": (parse_years, "published years to build again"),
+    "allow_absent": (bool, "go on even if a year lacks a delivery"),
+    "editions": (read_editions, "JSON file with the year and path of each year's address edition"),
+    "recorded_by": (date.fromisoformat, "ignore spells and deaths recorded after this day"),
+    "delivery_dir": (str, "folder in which the deliveries are found by name"),
     "eras": (read_eras, "JSON file with the first_year, column and by_course of each era"),
     "register": (str, "name of the register table"),
     "list_name": (str, "name of the code list"),
@@ -98,10 +118,11 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(command, help=_summary(job), description=inspect.getdoc(job))
         for name, parameter in inspect.signature(job).parameters.items():
             if name in OPTIONS:
+                kind, explanation = OPTIONS[name]
                 options.add_argument(
                     "--" + name.replace("_", "-"),
-                    type=OPTIONS[name][0],
-                    help=OPTIONS[name][1],
+                    **({"action": "store_true"} if kind is bool else {"type": kind}),
+                    help=explanation,
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
                 )

@@ -33,7 +33,21 @@ def layer_catalog(code_lists: DataFrame) -> DataFrame:
 
 
 class Network(Study):
-    """A study with its tie network."""
+    """A study with its tie network.
+
+    ``network_dir`` names the output of ``layered_network`` over the same years, which spares
+    encoding the ties again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        years: Years = STUDY_YEARS,
+        network_dir: str | None = None,
+    ):
+        super().__init__(spark, data_dir, years)
+        self._stored = network_dir
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -42,6 +56,8 @@ class Network(Study):
     @cached_property
     def ties(self) -> DataFrame:
         """The directed ties of catalogued layers between mapped people, repeats included."""
+        if self._stored:
+            return read_yearly_table(self.spark, f"{self._stored}/edges", self.years, EDGE_SCHEMA)
         catalogued = skew_join(self.yearly("network_ties"), self.catalog, ["layer"])
         return encode_edges(catalogued, self.mapping)
 

@@ -1,9 +1,13 @@
 """Each published table from nothing but the registers, over the default range of years.
 
 These run the job together with the jobs it depends on. The outputs stay in ``work_dir`` if one is
-given, and otherwise last as long as the application.
+given, and otherwise last as long as the application. Unlike the commands, they describe the
+registers as they are, and go on where a year has no delivery.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import jobs
@@ -12,56 +16,58 @@ from rollbook.plans.workspace import or_scratch
 from rollbook.session import side_by_side
 from rollbook.years import END_YEAR, FIRST_INCOME_YEAR, START_YEAR, STUDY_YEARS, income_years
 
+_RANGE = (START_YEAR, END_YEAR)
+
 
 def node_mapping(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One gap-free id for everyone in any person file, the same in all years and runs."""
-    return jobs.run_mapping(spark, data_dir, START_YEAR, END_YEAR, or_scratch(spark, work_dir))
+    return _runner(spark, data_dir, work_dir)(jobs.run_mapping, *_RANGE)
 
 
 def base_nodes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per year, who was a living resident on 1 January, with their demographics."""
-    work_dir = or_scratch(spark, work_dir)
-    jobs.run_mapping(spark, data_dir, START_YEAR, END_YEAR, work_dir)
-    return jobs.run_base(spark, data_dir, START_YEAR, END_YEAR, STUDY_YEARS, work_dir)
+    run = _runner(spark, data_dir, work_dir)
+    run(jobs.run_mapping, *_RANGE)
+    return run(jobs.run_base, *_RANGE, STUDY_YEARS)
 
 
 def income_nodes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per year, everyone's household income, its percentile, and their personal income."""
-    work_dir, years = or_scratch(spark, work_dir), income_years(STUDY_YEARS)
-    jobs.run_mapping(spark, data_dir, START_YEAR, END_YEAR, work_dir)
-    jobs.run_base(spark, data_dir, START_YEAR, END_YEAR, years, work_dir)
-    return jobs.run_income(spark, data_dir, START_YEAR, END_YEAR, years, work_dir)
+    run, years = _runner(spark, data_dir, work_dir), income_years(STUDY_YEARS)
+    run(jobs.run_mapping, *_RANGE)
+    run(jobs.run_base, *_RANGE, years)
+    return run(jobs.run_income, *_RANGE, years)
 
 
 def education_nodes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One education level per person and year, whatever the coding era."""
-    return jobs.run_education(spark, data_dir, None, or_scratch(spark, work_dir))
+    return _runner(spark, data_dir, work_dir)(jobs.run_education, None)
 
 
 def location_nodes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The areas of every address held on 1 January, and the year of moving in."""
-    return jobs.run_locations(spark, data_dir, STUDY_YEARS, or_scratch(spark, work_dir))
+    return _runner(spark, data_dir, work_dir)(jobs.run_locations, STUDY_YEARS)
 
 
 def neighbourhood_metadata(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each neighbourhood's name, centroid in metres and degrees, and effective radius."""
-    return jobs.run_neighbourhoods(spark, data_dir, None, or_scratch(spark, work_dir))
+    return _runner(spark, data_dir, work_dir)(jobs.run_neighbourhoods, None)
 
 
 def municipality_metadata(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each municipality's macro-region, province, statistical region and urbanity class."""
-    return jobs.run_municipalities(spark, data_dir, None, or_scratch(spark, work_dir))
+    return _runner(spark, data_dir, work_dir)(jobs.run_municipalities, None)
 
 
 def municipality_codebook(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The readable name of every municipality and region code, per year."""
-    return jobs.run_codebook(spark, data_dir, None, or_scratch(spark, work_dir))
+    return _runner(spark, data_dir, work_dir)(jobs.run_codebook, None)
 
 
 def combined_nodes(
@@ -69,26 +75,25 @@ def combined_nodes(
 ) -> DataFrame:
     """The node file of one year, joined from that year's stored stage outputs."""
     work_dir = or_scratch(spark, work_dir)
+    run = _runner(spark, data_dir, work_dir)
 
     def people_and_income() -> None:
-        jobs.run_mapping(spark, data_dir, START_YEAR, END_YEAR, work_dir)
-        jobs.run_base(spark, data_dir, START_YEAR, END_YEAR, [year], work_dir)
+        run(jobs.run_mapping, *_RANGE)
+        run(jobs.run_base, *_RANGE, [year])
         if year >= FIRST_INCOME_YEAR:
-            jobs.run_income(spark, data_dir, START_YEAR, END_YEAR, [year], work_dir)
+            run(jobs.run_income, *_RANGE, [year])
 
-    side_by_side(
-        spark,
-        [
-            people_and_income,
-            lambda: jobs.run_education(spark, data_dir, [year], work_dir),
-            lambda: jobs.run_homes(spark, data_dir, [year], work_dir),
-            lambda: jobs.run_neighbourhoods(spark, data_dir, [year], work_dir),
-            lambda: jobs.run_municipalities(spark, data_dir, [year], work_dir),
-        ],
-    )
-    return jobs.run_combine(spark, START_YEAR, END_YEAR, year, work_dir)
+    others = (jobs.run_education, jobs.run_homes, jobs.run_neighbourhoods, jobs.run_municipalities)
+    side_by_side(spark, [people_and_income, *(partial(run, job, [year]) for job in others)])
+    return jobs.run_combine(spark, *_RANGE, year, work_dir)
 
 
 def node_panel(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The node files of all years over one shared mapping, with their codebooks."""
-    return run_panel(spark, data_dir, START_YEAR, END_YEAR, or_scratch(spark, work_dir))
+    """The node files of all years over one shared mapping, with their codebooks and reports."""
+    return _runner(spark, data_dir, work_dir)(run_panel, *_RANGE)
+
+
+def _runner(spark: SparkSession, data_dir: str, work_dir: str | None) -> Callable[..., DataFrame]:
+    """Runs jobs in one working folder, given the arguments between the two folders."""
+    folder = or_scratch(spark, work_dir)
+    return lambda job, *arguments: job(spark, data_dir, *arguments, folder, allow_absent=True)

@@ -1,31 +1,27 @@
 """One job per stage. Each stores its output in a working folder and returns what it stored.
 
 All the years asked for go through one plan, and rerunning a year replaces only that year. Where
-``years`` may be ``None``, that means every year the source has.
+``years`` may be ``None``, that means every year the source has. A job fails before it writes if a
+year lacks a delivery that it needs, unless ``allow_absent`` tells it to go on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.joins import fan_out
-from rollbook.operators.keys import non_null_counts
+from rollbook.operators.joins import attach_attributes, fan_out
 from rollbook.operators.schema import small_table
-from rollbook.plans.study import Study, read_education
-from rollbook.plans.workspace import Workspace
+from rollbook.plans import reports
+from rollbook.plans.study import Edition, Study, read_education
+from rollbook.plans.workspace import Workspace, YearlyOutput
+from rollbook.quality.deliveries import INCOME_SOURCES, require_deliveries
 from rollbook.session import side_by_side
 from rollbook.sources.registers import read_register
 from rollbook.sources.scratch import materialize, scratch_scope
-from rollbook.stages.base import audit_population, gather_active_years
-from rollbook.stages.combine import combine_stages
+from rollbook.stages.base import DEMOGRAPHICS, gather_active_years
+from rollbook.stages.combine import combine_stages, in_id_ranges
 from rollbook.stages.education import ERAS, Era
-from rollbook.stages.households import (
-    count_by_size_and_earners,
-    roll_up_households,
-    share_without_earner,
-    with_earner,
-)
-from rollbook.stages.income import build_income, rank_household_income, share_household_income
+from rollbook.stages.income import build_income
 from rollbook.stages.municipalities import build_codebook, build_municipalities
 from rollbook.stages.neighbourhoods import build_neighbourhoods
 from rollbook.years import FIRST_INCOME_YEAR, Years, year_range
@@ -33,10 +29,16 @@ from rollbook.years import FIRST_INCOME_YEAR, Years, year_range
 
 @scratch_scope()
 def run_mapping(
-    spark: SparkSession, data_dir: str, start_year: int, end_year: int, work_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int,
+    end_year: int,
+    work_dir: str,
+    allow_absent: bool = False,
 ) -> DataFrame:
     """Give everyone listed from ``start_year`` to ``end_year`` an id."""
     study = Study(spark, data_dir, year_range(start_year, end_year))
+    _check(spark, data_dir, study.years, allow_absent, "persons")
     return Workspace(spark, work_dir, start_year, end_year).mapping.write(study.mapping)
 
 
@@ -48,6 +50,8 @@ def run_base(
     years: Years,
     input_dir: str,
     output_dir: str | None = None,
+    editions: Mapping[int, Edition] | None = None,
+    allow_absent: bool = False,
 ) -> DataFrame:
     """Flag the active people of the mapping stored in ``input_dir`` and add their demographics.
 
@@ -55,19 +59,55 @@ def run_base(
     """
     _require_within(years, start_year, end_year)
     mapping = Workspace(spark, input_dir, start_year, end_year).mapping.read()
+    _check(spark, data_dir, years, allow_absent, "persons")
     output = Workspace(spark, output_dir or input_dir, start_year, end_year)
-    study = Study(spark, data_dir, years, mapping)
-    audit = audit_population(study.activity, mapping, years)
+    study = Study(spark, data_dir, years, mapping, editions)
     base, _ = side_by_side(
         spark,
-        [lambda: output.base.write(study.base, years), lambda: output.report("population", audit)],
+        [
+            lambda: output.base.write(study.base, years),
+            lambda: reports.report_population(output, study),
+        ],
     )
     return base
 
 
+def run_residents(
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int,
+    end_year: int,
+    years: Years,
+    work_dir: str,
+    editions: Mapping[int, Edition],
+    allow_absent: bool = False,
+) -> DataFrame:
+    """Store the base table by the address editions of the time, with homes by the newest."""
+    _require_within(years, start_year, end_year)
+    _check(spark, data_dir, years, allow_absent, "persons", "object_areas")
+    mapping = Workspace(spark, work_dir, start_year, end_year).mapping.read()
+    study = Study(spark, data_dir, years, mapping, editions, allow_absent=allow_absent)
+    used = [(year, edition.year) for year, edition in editions.items()]
+    columns = ["label", "id", "edition", "active", *DEMOGRAPHICS, "household_change_year"]
+    residents = (
+        attach_attributes(study.base, [study.homes])
+        .join(small_table(spark, used, "year int, edition int"), "year", "left")
+        .select("year", *columns, "buurt_code")
+    )
+    folder = f"{work_dir}/residents_{start_year}_{end_year}"
+    output = YearlyOutput(spark, folder, residents.drop("year").schema.toDDL())
+    return output.write(residents, years)
+
+
 @scratch_scope()
 def run_income(
-    spark: SparkSession, data_dir: str, start_year: int, end_year: int, years: Years, work_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int,
+    end_year: int,
+    years: Years,
+    work_dir: str,
+    allow_absent: bool = False,
 ) -> DataFrame:
     """Add household and personal income to the people of the stored base table.
 
@@ -76,26 +116,19 @@ def run_income(
     _require_within(years, start_year, end_year)
     if min(years) < FIRST_INCOME_YEAR:
         raise ValueError(f"{min(years)} has no incomes: they begin in {FIRST_INCOME_YEAR}")
+    _check(spark, data_dir, years, allow_absent, *INCOME_SOURCES)
     workspace = Workspace(spark, work_dir, start_year, end_year)
     tracked = materialize(gather_active_years(workspace.base.read(years)), "people")
     study = Study(spark, data_dir, years, mapping=tracked.select("id", "label"))
-    ranked = rank_household_income(
-        share_household_income(
-            fan_out(tracked, "label"), study.households(years), study.earners, years
-        )
-    )
+    study.tracked_ids = fan_out(tracked, "label")
+    ranked = study.ranked_with_earners()
     income = build_income(ranked, study.yearly("personal_incomes"))
-    cells = count_by_size_and_earners(
-        roll_up_households(with_earner(ranked.where("active"), study.earners))
-    )
-
-    def report_households() -> None:
-        counted = workspace.report("households_by_size_and_earners", cells)
-        table = small_table(spark, (cell.values() for cell in counted), cells.schema.toDDL())
-        workspace.report("households_without_earner", share_without_earner(table))
-
     stored, _ = side_by_side(
-        spark, [lambda: workspace.income.write(income, years), report_households]
+        spark,
+        [
+            lambda: workspace.income.write(income, years),
+            lambda: reports.report_households(workspace, ranked, years),
+        ],
     )
     return stored
 
@@ -106,49 +139,74 @@ def run_education(
     years: Years | None,
     output_dir: str,
     eras: Sequence[Era] = ERAS,
+    allow_absent: bool = False,
 ) -> DataFrame:
     """Bring the education codes of all ``eras`` to one level per person and year."""
+    _check(spark, data_dir, years, allow_absent, "education_records")
     education = read_education(spark, data_dir, years, eras)
     return Workspace(spark, output_dir).education.write(education, years)
 
 
-def run_locations(spark: SparkSession, data_dir: str, years: Years, output_dir: str) -> DataFrame:
+def run_locations(
+    spark: SparkSession, data_dir: str, years: Years, output_dir: str, allow_absent: bool = False
+) -> DataFrame:
     """Resolve every 1 January address to its areas. Reports the spells and the filled values."""
+    _check(spark, data_dir, years, allow_absent, "object_areas")
     workspace = Workspace(spark, output_dir)
-    locations = workspace.locations.write(Study(spark, data_dir, years).locations, years)
-    workspace.report("locations", non_null_counts(locations, by=["year"]))
+    study = Study(spark, data_dir, years, allow_absent=allow_absent)
+    locations = workspace.locations.write(study.locations, years)
+    reports.report_locations(workspace, study, locations)
     return locations
 
 
-def run_homes(spark: SparkSession, data_dir: str, years: Years, output_dir: str) -> DataFrame:
+def run_homes(
+    spark: SparkSession, data_dir: str, years: Years, output_dir: str, allow_absent: bool = False
+) -> DataFrame:
     """Pick the one 1 January address of each person that goes into the node file."""
-    return Workspace(spark, output_dir).homes.write(Study(spark, data_dir, years).homes, years)
+    _check(spark, data_dir, years, allow_absent, "object_areas")
+    homes = Study(spark, data_dir, years, allow_absent=allow_absent).homes
+    return Workspace(spark, output_dir).homes.write(homes, years)
 
 
 def run_neighbourhoods(
-    spark: SparkSession, data_dir: str, years: Years | None, output_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    years: Years | None,
+    output_dir: str,
+    allow_absent: bool = False,
 ) -> DataFrame:
     """Measure the neighbourhoods on each year's map."""
+    _check(spark, data_dir, years, allow_absent, "area_shapes")
     neighbourhoods = build_neighbourhoods(read_register(spark, data_dir, "area_shapes", years))
     ranges = neighbourhoods.repartitionByRange("year", "buurt_code")
     return Workspace(spark, output_dir).neighbourhoods.write(ranges, years, sort_by=["buurt_code"])
 
 
 def run_municipalities(
-    spark: SparkSession, data_dir: str, years: Years | None, output_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    years: Years | None,
+    output_dir: str,
+    allow_absent: bool = False,
 ) -> DataFrame:
     """Read each municipality's regions from the sheets. Reports the municipalities per year."""
+    _check(spark, data_dir, years, allow_absent, "municipality_sheets")
     workspace = Workspace(spark, output_dir)
     sheets = read_register(spark, data_dir, "municipality_sheets", years)
     municipalities = workspace.municipalities.write(build_municipalities(sheets), years)
-    workspace.report("municipalities", municipalities.groupBy("year").count())
+    reports.report_municipalities(workspace, municipalities, years)
     return municipalities
 
 
 def run_codebook(
-    spark: SparkSession, data_dir: str, years: Years | None, output_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    years: Years | None,
+    output_dir: str,
+    allow_absent: bool = False,
 ) -> DataFrame:
     """Publish the names of the municipality and region codes."""
+    _check(spark, data_dir, years, allow_absent, "municipality_sheets")
     sheets = read_register(spark, data_dir, "municipality_sheets", years)
     codebook = build_codebook(sheets, read_register(spark, data_dir, "code_lists", years))
     return Workspace(spark, output_dir).codebook.write(codebook, years)
@@ -163,15 +221,24 @@ def run_combine(
     """
     _require_within([year], start_year, end_year)
     workspace = Workspace(spark, work_dir, start_year, end_year)
+    base = workspace.base.read([year])
     nodes = combine_stages(
-        workspace.base.read([year]),
+        base,
         workspace.income.read([year]) if year >= FIRST_INCOME_YEAR else None,
         workspace.education.read([year]),
         workspace.homes.read([year]),
         workspace.neighbourhoods.read([year]),
         workspace.municipalities.read([year]),
     )
-    return workspace.nodes(year).write(nodes.drop("year").orderBy("id"))
+    ranges = in_id_ranges(nodes, base.count(), [year])
+    return workspace.nodes(year).write(ranges.drop("year").sortWithinPartitions("id"))
+
+
+def _check(
+    spark: SparkSession, data_dir: str, years: Years | None, allow_absent: bool, *sources: str
+) -> None:
+    if years and not allow_absent:
+        require_deliveries(spark, data_dir, years, sources)
 
 
 def _require_within(years: Years, start_year: int, end_year: int) -> None:

@@ -37,20 +37,27 @@ class Ledger:
         return Attempt(self._spark, number, f"{self._folder}/logs/attempt-{number:04d}.jsonl")
 
     def is_finished(self, part: int | str) -> bool:
-        return exists(self._spark, f"{self._folder}/finished/{part}")
+        return str(part) in self._finished()
 
     def mark_finished(self, part: int | str, attempt: "Attempt") -> None:
-        record = json.dumps({"attempt": attempt.number, "at": _now()})
-        publish_text(self._spark, f"{self._folder}/finished/{part}", record)
+        self._mark(part, attempt, "done")
+
+    def mark_for_redoing(self, part: int | str, attempt: "Attempt") -> None:
+        self._mark(part, attempt, "again")
 
     def published_years(self) -> dict[int, int]:
         """The finished years, each with the number of the attempt that published it."""
-        folder = f"{self._folder}/finished"
-        return {
-            int(name): json.loads(read_text(self._spark, f"{folder}/{name}"))["attempt"]
-            for name in list_names(self._spark, folder)
-            if name.isdigit()
-        }
+        return {int(part): number for part, number in self._finished().items() if part.isdigit()}
+
+    def _mark(self, part: int | str, attempt: "Attempt", state: str) -> None:
+        name = f"{part}.{attempt.number:04d}.{state}"
+        publish_text(self._spark, f"{self._folder}/finished/{name}", _now())
+
+    def _finished(self) -> dict[str, int]:
+        """Marks are only ever added. In the order of their names, a part's last one counts."""
+        marks = (name.split(".") for name in list_names(self._spark, f"{self._folder}/finished"))
+        last = {part: (int(number), state) for part, number, state in marks}
+        return {part: number for part, (number, state) in last.items() if state == "done"}
 
 
 class Attempt:

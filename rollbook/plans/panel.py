@@ -1,23 +1,28 @@
 """The whole run: from the registers to a node file and a codebook for every year."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import fan_out
 from rollbook.operators.schema import small_table
+from rollbook.plans import reports
 from rollbook.plans.jobs import run_mapping
 from rollbook.plans.ledger import Attempt, Ledger
-from rollbook.plans.study import Study
+from rollbook.plans.study import Edition, Study
 from rollbook.plans.workspace import Workspace
+from rollbook.quality.audits import universe_growth
+from rollbook.quality.deliveries import require_deliveries
 from rollbook.session import side_by_side
 from rollbook.sources.exports import MissingOutput
-from rollbook.sources.registers import ADDRESS
-from rollbook.sources.scratch import materialize, scratch_scope
-from rollbook.stages.combine import check_one_row_per_person, combine_stages, in_id_ranges
-from rollbook.years import year_range
+from rollbook.sources.scratch import materialize, scratch_scope, snapshot
+from rollbook.stages.combine import check_one_row_per_person, in_id_ranges, join_people, with_areas
+from rollbook.stages.income import build_income
+from rollbook.years import Years, year_range
 
 log = logging.getLogger(__name__)
 
@@ -30,30 +35,47 @@ def run_panel(
     work_dir: str,
     years_per_pass: int | None = None,
     on_published: Callable[[int], None] | None = None,
+    redo: Years = (),
+    editions: Mapping[int, Edition] | None = None,
+    recorded_by: date | None = None,
+    allow_absent: bool = False,
 ) -> DataFrame:
     """Build and publish every year that ``work_dir`` doesn't have yet, and return the panel.
 
     After a stop, the same call carries on: it keeps the stored mapping and the published years and
     redoes the rest. By default all years share one plan, which reads each cumulative register only
     once; ``years_per_pass`` trades that for less scratch space and less to redo after a failure.
-    ``on_published`` is called with each year as soon as it can be used.
+    ``on_published`` is called with each year as soon as it can be used. The years in ``redo`` are
+    built again over the same mapping.
+
+    The run first checks that every year has all its deliveries, unless ``allow_absent`` tells it to
+    go on, and it stores each stage's report with the year. See ``Study`` for ``editions`` and
+    ``recorded_by``.
     """
     years = year_range(start_year, end_year)
     workspace = Workspace(spark, work_dir, start_year, end_year)
     ledger = Ledger(spark, work_dir)
     attempt = ledger.begin_attempt(start_year, end_year)
+    if not allow_absent:
+        with attempt.stage("deliveries", years):
+            require_deliveries(spark, data_dir, years)
 
     if not ledger.is_finished("mapping"):
+        number = partial(run_mapping, spark, data_dir, start_year, end_year, work_dir, True)
         with attempt.stage("mapping", years):
-            run_mapping(spark, data_dir, start_year, end_year, work_dir)
+            growth = universe_growth(spark, data_dir, years)
+            side_by_side(spark, [number, lambda: workspace.report_years("universe", growth, years)])
         ledger.mark_finished("mapping", attempt)
     mapping = workspace.mapping.read()
 
-    pending = [year for year in years if not ledger.is_finished(year)]
+    for year in set(redo):
+        ledger.mark_for_redoing(year, attempt)
+    pending = sorted(set(years) - ledger.published_years().keys())
     log.info("%d of %d years are already published", len(years) - len(pending), len(years))
     size = years_per_pass or len(years)
     for first in range(0, len(pending), size):
-        study = Study(spark, data_dir, pending[first : first + size], mapping)
+        some = pending[first : first + size]
+        study = Study(spark, data_dir, some, mapping, editions, recorded_by, allow_absent)
         _write_years(study, workspace, attempt)
         for year in study.years:
             ledger.mark_finished(year, attempt)
@@ -90,39 +112,54 @@ def panel_totals(spark: SparkSession, start_year: int, end_year: int, work_dir:
 
 @scratch_scope()
 def _write_years(study: Study, workspace: Workspace, attempt: Attempt) -> None:
-    """Run all stages for the years of ``study``; nothing is written unless the check passes."""
+    """Run all stages for the years of ``study``; no node file is written unless the check passes.
+
+    Only tables with several readers are stored. Base, education and homes flow straight into the
+    join, and are logged as part of it.
+    """
     years = study.years
 
-    def store(name: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        with attempt.stage(name, years):
-            return materialize(plan(), name)
-
-    def rank_incomes() -> DataFrame:
-        # Ranking stores its own result, so this stage needs no further copy.
-        with attempt.stage("income", study.income_years):
-            return study.income
-
-    plans = {
-        "base": lambda: study.base,
-        "education": lambda: study.education,
-        "homes": lambda: study.homes.drop("covering_spells", *ADDRESS),
-        "neighbourhoods": lambda: study.neighbourhoods,
-        "municipalities": lambda: study.municipalities,
-        "codebook": lambda: study.codebook,
-    }
-    stages = {"income": rank_incomes} | {name: partial(store, name, p) for name, p in plans.items()}
-    people, *results = side_by_side(study.spark, [study.mapping.count, *stages.values()])
-    outputs = dict(zip(stages, results))
-    codebook = outputs.pop("codebook")
-    panel = store("combine", lambda: combine_stages(**outputs))
-
-    with attempt.stage("check", years):
-        check_one_row_per_person(panel, people, years)
+    def logged(name: str, work: Callable, its_years: Years = years):
+        with attempt.stage(name, its_years):
+            return work()
+
+    def stored(name: str) -> Callable[[], DataFrame]:
+        return partial(logged, name, lambda: materialize(getattr(study, name), name))
+
+    def report_sources() -> None:
+        reports.report_population(workspace, study)
+        reports.report_locations(workspace, study, study.locations)
+
+    tracked = logged("activity", lambda: snapshot(study.tracked_ids, "people"))
+    study.tracked_ids = fan_out(tracked.table, "label")
+    ranked, neighbourhoods, municipalities, codebook, _ = side_by_side(
+        study.spark,
+        [
+            partial(logged, "income", study.ranked_with_earners, study.income_years),
+            *map(stored, ["neighbourhoods", "municipalities", "codebook"]),
+            partial(logged, "source reports", report_sources),
+        ],
+    )
+
+    def combine() -> DataFrame:
+        income = build_income(ranked, study.yearly("personal_incomes"))
+        return materialize(join_people(study.base, income, study.education, study.homes), "combine")
+
+    def report_results() -> None:
+        reports.report_households(workspace, ranked, years)
+        reports.report_municipalities(workspace, municipalities, years)
+
+    people, _ = side_by_side(
+        study.spark,
+        [partial(logged, "combine", combine), partial(logged, "stage reports", report_results)],
+    )
+    logged("check", lambda: check_one_row_per_person(people, tracked.rows, years))
+    panel = in_id_ranges(with_areas(people, neighbourhoods, municipalities), tracked.rows, years)
     with attempt.stage("write", years):
         side_by_side(
             study.spark,
             [
-                lambda: workspace.panel.write(in_id_ranges(panel, people, years), years, ["id"]),
+                lambda: workspace.panel.write(panel, years, ["id"]),
                 lambda: workspace.codebook.write(codebook, years),
             ],
         )

@@ -1,12 +1,16 @@
 """The tables that analyses share, derived on demand from a folder of registers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.joins import attach_attributes
-from rollbook.sources.registers import ADDRESS, read_object_areas, read_register
+from rollbook.sources.delimited import MissingDelivery
+from rollbook.sources.files import exists
+from rollbook.sources.registers import ADDRESS, SCHEMAS, read_object_areas, read_register
 from rollbook.stages.base import build_base, track_activity, type_persons, with_active_years
 from rollbook.stages.combine import combine_stages
 from rollbook.stages.education import ERAS, Era, build_education, compose_crosswalk
@@ -26,12 +30,24 @@ from rollbook.years import (
 )
 
 
+@dataclass(frozen=True)
+class Edition:
+    """The address register as it stood at the end of ``year``, as a Parquet table at ``path``."""
+
+    year: int
+    path: str
+
+
 class Study:
     """The registers in ``data_dir``, seen over ``years``.
 
     Most tables are plans that cost nothing until they are used. The id mapping, the households and
     the income ranking run Spark jobs when first asked for. Pass ``mapping`` to keep ids that were
     issued earlier, for instance over a longer range of years.
+
+    ``editions`` says which address edition decides who is active in a year; homes always come from
+    the newest. ``recorded_by`` leaves out the spells and deaths that were recorded after that day.
+    With ``allow_absent``, a year that the address lookup lacks has no areas instead of failing.
     """
 
     def __init__(
@@ -40,18 +56,29 @@ class Study:
         data_dir: str,
         years: Years = STUDY_YEARS,
         mapping: DataFrame | None = None,
+        editions: Mapping[int, Edition] | None = None,
+        recorded_by: date | None = None,
+        allow_absent: bool = False,
     ):
         require_supported(years)
         self.spark = spark
         self.data_dir = data_dir
         self.years = sorted(years)
         self.income_years = income_years(self.years)
+        self.editions = {year: e for year, e in (editions or {}).items() if year in years}
+        if gone := [str(year) for year, e in self.editions.items() if not exists(spark, e.path)]:
+            raise MissingDelivery(f"the address edition for {', '.join(gone)} doesn't exist")
+        self._recorded_by = recorded_by
+        self._allow_absent = allow_absent
         self._given_mapping = mapping
         self._households: dict[tuple[int, ...], DataFrame] = {}
 
     def register(self, name: str) -> DataFrame:
         """A whole register."""
-        return read_register(self.spark, self.data_dir, name)
+        table = read_register(self.spark, self.data_dir, name)
+        if self._recorded_by and "recorded_on" in table.columns:
+            return table.where(table.recorded_on <= self._recorded_by)
+        return table
 
     def yearly(self, name: str) -> DataFrame:
         """A yearly register's deliveries for the years of the study."""
@@ -63,7 +90,7 @@ class Study:
 
     @cached_property
     def object_areas(self) -> DataFrame:
-        return read_object_areas(self.spark, self.data_dir, self.years)
+        return read_object_areas(self.spark, self.data_dir, self.years, self._allow_absent)
 
     @cached_property
     def mapping(self) -> DataFrame:
@@ -81,7 +108,12 @@ class Study:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return track_activity(self.spells, self.register("deaths"), self.years)
+        reader = self.spark.read.schema(SCHEMAS["address_spells"])
+        editions = [
+            (reader.parquet(edition.path), [y for y, e in self.editions.items() if e == edition])
+            for edition in set(self.editions.values())
+        ]
+        return track_activity(self.spells, self.register("deaths"), self.years, editions)
 
     @cached_property
     def tracked_people(self) -> DataFrame:
@@ -140,6 +172,14 @@ class Study:
         years = self.income_years
         return share_household_income(self.tracked_ids, self.households(years), self.earners, years)
 
+    def ranked_with_earners(self) -> DataFrame:
+        """``ranked_income`` with the number of ``earners`` in each household, for the reports."""
+        years = self.income_years
+        shared = share_household_income(
+            self.tracked_ids, self.households(years), self.earners, years, count_earners=True
+        )
+        return rank_household_income(shared)
+
     @cached_property
     def ranked_income(self) -> DataFrame:
         """``shared_income`` with ``household_income_percentile``."""

@@ -37,7 +37,7 @@ def restate_base(
     """Apply a newer death register to the stored base tables. Reports the changes per year."""
     workspace = Workspace(spark, work_dir, start_year, end_year)
     changes = apply_late_deaths(workspace.base, read_register(spark, data_dir, "deaths"), years)
-    workspace.report("late_deaths", changes.groupBy("year").count())
+    workspace.report_years("late_deaths", changes.groupBy("year").count(), years)
     return changes
 
 

@@ -15,7 +15,7 @@ from rollbook.sources.exports import (
     write_csv_gz,
     write_yearly_csv,
 )
-from rollbook.sources.files import write_text
+from rollbook.sources.files import read_text, write_text
 from rollbook.sources.scratch import ScratchFolder
 from rollbook.stages.base import BASE_SCHEMA
 from rollbook.stages.combine import node_schema
@@ -115,6 +115,19 @@ class Workspace:
         write_text(self.spark, f"{self.folder}/reports/{name}.json", json.dumps(rows, indent=1))
         return rows
 
+    def report_years(
+        self, name: str, rows: DataFrame | list[dict], years: Years | None
+    ) -> list[dict]:
+        """Keep a report as ``reports/<name>/<year>.json``, leaving other years' files alone."""
+        if isinstance(rows, DataFrame):
+            rows = [row.asDict() for row in sorted(rows.collect())]
+        for year in years or sorted({row["year"] for row in rows}):
+            self.report(f"{name}/{year}", [row for row in rows if row["year"] == year])
+        return rows
+
+    def read_report(self, name: str, year: int) -> list[dict]:
+        return json.loads(read_text(self.spark, f"{self.folder}/reports/{name}/{year}.json"))
+
 
 def or_scratch(spark: SparkSession, folder: str | None) -> str:
     """``folder``, or without one a new folder that lasts as long as the application."""

@@ -11,13 +11,7 @@ from rollbook.operators.schema import small_table
 from rollbook.operators.temporal import spells_at
 from rollbook.plans.study import Study
 from rollbook.sources.registers import ADDRESS, read_register
-from rollbook.stages.base import (
-    audit_population,
-    build_base,
-    build_roster,
-    track_activity,
-    with_active_years,
-)
+from rollbook.stages.base import audit_population, build_base, track_activity, with_active_years
 from rollbook.stages.combine import NODE_COLUMNS
 from rollbook.stages.education import apply_crosswalk, compose_crosswalk, era_codes
 from rollbook.stages.location import spells_on_new_year
@@ -125,13 +119,8 @@ def active_completeness(
     """Being active against having a birth year, with all four cells for every year."""
     study = Study(spark, data_dir, years)
     cell = ["year", "active", "has_birth_year"]
-    counts = (
-        build_roster(study.tracked_people, years)
-        .join(study.person_records, ["year", "label"], "left")
-        .withColumn("has_birth_year", F.expr("active AND birth_year IS NOT NULL"))
-        .groupBy(*cell)
-        .agg(F.expr("count(*) AS people"))
-    )
+    flagged = study.base.withColumn("has_birth_year", F.isnotnull("birth_year"))
+    counts = flagged.groupBy(*cell).agg(F.expr("count(*) AS people"))
     cells = spark.sql(
         "VALUES (true, true), (true, false), (false, true), (false, false)"
         " AS cells(active, has_birth_year)"

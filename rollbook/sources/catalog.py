@@ -11,6 +11,7 @@ from rollbook.operators.schema import small_table
 from rollbook.sources.delimited import Delivery, MissingDelivery, scan_delimited
 from rollbook.sources.files import exists, list_names
 from rollbook.sources.layouts import Layout, schema_of
+from rollbook.sources.statfiles import scan_stat_files, stat_deliveries
 from rollbook.years import Years
 
 
@@ -51,20 +52,26 @@ def scan_yearly(
     years: Years,
     with_file_order: bool = False,
 ) -> DataFrame:
-    """The delimited deliveries of ``years`` as one table, each read in its own dialect."""
-    tables = (
+    """The deliveries of ``years`` as one table, each read in its own format and dialect."""
+    deliveries = catalog.deliveries(spark, years)
+    packaged = stat_deliveries(spark, deliveries)
+    tables = [scan_stat_files(spark, packaged, layout, with_file_order)] if packaged else []
+    tables += [
         scan_delimited(spark, delivery, layout, with_file_order).selectExpr(f"{year} AS year", "*")
-        for year, delivery in catalog.deliveries(spark, years).items()
-    )
+        for year, delivery in deliveries.items()
+        if year not in packaged
+    ]
     return reduce(DataFrame.union, tables)
 
 
-def find_by_filename_year(spark: SparkSession, folder: str, token: str) -> dict[int, str]:
+def find_by_filename_year(
+    spark: SparkSession, folder: str, token: str, years: Years | None = None
+) -> dict[int, str]:
     """Per year, the entry of ``folder`` whose name has ``token`` and one group of four digits."""
     found: dict[int, str] = {}
     for name in list_names(spark, folder):
         match re.findall("[0-9]{4}", name):
-            case [digits] if token in name:
+            case [digits] if token in name and (years is None or int(digits) in years):
                 if (other := found.setdefault(int(digits), name)) != name:
                     raise AmbiguousDelivery(f"both {other} and {name} are {token} for {digits}")
     return found
@@ -73,9 +80,20 @@ def find_by_filename_year(spark: SparkSession, folder: str, token: str) -> dict[
 def scan_by_filename_year(
     spark: SparkSession, folder: str, token: str, layout: Layout, separator: str = ","
 ) -> DataFrame:
-    """The delimited deliveries that ``find_by_filename_year`` finds, as one table."""
-    found = find_by_filename_year(spark, folder, token)
+    """The deliveries that ``find_by_filename_year`` finds, as one table."""
+    found = sorted(find_by_filename_year(spark, folder, token))
     if not found:
         return small_table(spark, [], f"year int, {schema_of(layout)}")
+    catalog = catalog_by_filename(spark, folder, token, found, separator)
+    return scan_yearly(spark, catalog, layout, found)
+
+
+def catalog_by_filename(
+    spark: SparkSession, folder: str, token: str, years: Years, separator: str = ","
+) -> Catalog:
+    """A catalog of what is found for ``years``. Raises ``MissingDelivery`` if some have nothing."""
+    found = find_by_filename_year(spark, folder, token, years)
+    if absent := [str(year) for year in years if year not in found]:
+        raise MissingDelivery(f"{folder} has no {token} delivery for {', '.join(absent)}")
     paths = {year: {"path": f"{folder}/{name}"} for year, name in found.items()}
-    return scan_yearly(spark, Catalog(Delivery(folder, separator), paths), layout, sorted(found))
+    return Catalog(Delivery(folder, separator), paths)

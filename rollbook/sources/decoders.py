@@ -7,19 +7,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from rollbook.sources.formats import excel, shapefile, spss, stata
+from rollbook.sources.formats import stata
 
 # These functions travel with the task, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Decoder = Callable[..., Iterable[pd.DataFrame]]
 
-DECODERS: dict[str, Decoder] = {
-    ".dta": stata.decode,
-    ".sav": spss.decode,
-    ".xlsx": excel.decode,
-    ".shp": shapefile.decode,
-}
+DECODERS: dict[str, Decoder] = {".dta": stata.decode}
 
 
 def as_columns(

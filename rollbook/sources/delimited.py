@@ -5,16 +5,19 @@ import csv
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rollbook.operators.ranking import number_rows
 from rollbook.operators.schema import cast_columns, harmonize_schema
-from rollbook.sources.files import data_files, read_start
+from rollbook.sources.files import data_files, read_first_line
 from rollbook.sources.layouts import Layout
 
 # The position of a row in its delivery: sorting by these columns gives file order.
 FILE_ORDER = ["_file", "_block", "_line"]
+# Each year numbers its rows in a range of its own, so that loading one never disturbs another.
+ROW_NUMBERS_PER_YEAR = 10**15
 
-_HEADER_BYTES = 65_536
 _CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
 
 
@@ -44,36 +47,64 @@ def scan_delimited(
     value that doesn't fit its type is an error.
     """
     headers, line_end = _read_header(spark, delivery)
+    schema = StructType([StructField(header, StringType()) for header in headers])
+    texts = _read_texts(spark, delivery, line_end, schema=schema, header=True, enforceSchema=False)
+    aliases = {field.name: [field.header] for field in layout}
+    if with_file_order:
+        texts = in_file_order(texts)
+        aliases |= {column: [column] for column in FILE_ORDER}
+    optional = [field.name for field in layout if field.optional]
+    named = harmonize_schema(texts, aliases, optional, origin=delivery.path)
+    return cast_columns(named, {f.name: f.data_type for f in layout if f.data_type != "string"})
+
+
+def scan_cells(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """A sheet whose headings aren't known: ``FILE_ORDER`` and each record's ``cells``, as text."""
+    _, line_end = _read_header(spark, delivery)
+    # The header is read as a record, because as column names Spark would alter repeated headings.
+    headings = _read_texts(spark, delivery, line_end).first()
+    schema = ", ".join(f"cell{place} string" for place in range(len(headings)))
+    records = _read_texts(spark, delivery, line_end, schema=schema, header=True)
+    cells = [
+        F.struct(F.lit(heading).cast("string").alias("heading"), F.col(cell).alias("cell"))
+        for heading, cell in zip(headings, records.columns)
+    ]
+    return in_file_order(records).select(*FILE_ORDER, F.array(*cells).alias("cells"))
+
+
+def in_file_order(scanned: DataFrame) -> DataFrame:
+    """Add ``FILE_ORDER`` to rows that come straight from files."""
+    return scanned.selectExpr(
+        "*",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _line",
+    )
+
+
+def with_row_no(rows: DataFrame, order_by: list[str] = FILE_ORDER) -> DataFrame:
+    """Replace the columns that give the order of yearly rows by ``row_no``."""
+    numbered = number_rows(rows, ["year", *order_by], "row_no").drop(*order_by)
+    return numbered.withColumn("row_no", F.expr(f"year * {ROW_NUMBERS_PER_YEAR} + row_no"))
+
+
+def _read_texts(spark: SparkSession, delivery: Delivery, line_end: str, **options) -> DataFrame:
     encoding = codecs.lookup(delivery.encoding).name
-    texts = spark.read.csv(
+    return spark.read.csv(
         delivery.path,
-        schema=StructType([StructField(header, StringType()) for header in headers]),
         sep=delivery.separator,
         encoding=_CHARSETS.get(encoding, encoding),
         multiLine=delivery.multiline,
         lineSep=line_end if delivery.multiline else None,
-        header=True,
         escape='"',
-        enforceSchema=False,
         mode="FAILFAST",
+        **options,
     )
-    aliases = {field.name: [field.header] for field in layout}
-    if with_file_order:
-        texts = texts.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _block",
-            "monotonically_increasing_id() AS _line",
-        )
-        aliases |= {column: [column] for column in FILE_ORDER}
-    optional = [field.name for field in layout if field.optional]
-    named = harmonize_schema(texts, aliases, optional, origin=delivery.path)
-    return cast_columns(named, {f.name: f.data_type for f in layout if f.data_type != "string"})
 
 
 def _read_header(spark: SparkSession, delivery: Delivery) -> tuple[list[str], str]:
     parts = data_files(spark, delivery.path)
-    starts = (read_start(spark, part, _HEADER_BYTES) for part in parts)
+    starts = (read_first_line(spark, part) for part in parts)
     start = next(filter(None, starts), None)
     if start is None:
         raise MissingDelivery(f"no delivery at {delivery.path}")

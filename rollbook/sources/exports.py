@@ -70,10 +70,14 @@ def read_yearly_csv(
 
 
 def write_yearly_table(
-    df: DataFrame, folder: str, years: Years | None, stored_as: str = "year"
+    df: DataFrame,
+    folder: str,
+    years: Years | None,
+    stored_as: str = "year",
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Write Parquet partitioned by year, leaving other years in ``folder`` alone."""
-    _replace_years(df, folder, years, _parquet_writer, stored_as)
+    _replace_years(df, folder, years, _parquet_writer, stored_as, sort_by)
 
 
 def read_yearly_table(

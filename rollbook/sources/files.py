@@ -37,8 +37,8 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in list_names(spark, path)]
 
 
-def read_start(spark: SparkSession, path: str, size: int) -> bytes:
-    """The first ``size`` bytes of a file, decompressed if its name says so."""
+def read_first_line(spark: SparkSession, path: str) -> bytes:
+    """A file up to and including its first line feed, decompressed if its name says so."""
     system, target = locate(spark, path)
     codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = codecs(system.getConf()).getCodec(target)
@@ -46,7 +46,10 @@ def read_start(spark: SparkSession, path: str, size: int) -> bytes:
     try:
         if codec is not None:
             stream = codec.createInputStream(stream)
-        return bytes(stream.readNBytes(size))
+        start = b""
+        while b"\n" not in start and (more := bytes(stream.readNBytes(2**16))):
+            start += more
+        return b"".join(start.partition(b"\n")[:2])
     finally:
         stream.close()
 

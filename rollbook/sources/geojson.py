@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.schema import small_table
+from rollbook.sources.delimited import in_file_order, with_row_no
 
 # Coordinates are first kept as text, because their depth depends on the type of geometry.
 _FEATURE = """
@@ -23,13 +24,17 @@ _SHAPE = """
 def scan_polygons(spark: SparkSession, deliveries: Mapping[int, str]) -> DataFrame:
     """Each year's features in the form of ``area_shapes``. Nothing is dropped or repaired.
 
+    Features without a ``ROW_NO`` are numbered in file order, after those that have one.
     A malformed line, or a geometry that is no Polygon or MultiPolygon, fails the job.
     """
     reader = spark.read.schema(_FEATURE).option("mode", "FAILFAST")
-    years = (reader.json(path).selectExpr(f"{y} AS year", "*") for y, path in deliveries.items())
-    features = reduce(DataFrame.union, years, small_table(spark, [], f"year int, {_FEATURE}"))
-    return features.selectExpr(
-        "properties.ROW_NO AS row_no",
+    years = (
+        in_file_order(reader.json(path)).selectExpr(f"{year} AS year", "*")
+        for year, path in deliveries.items()
+    )
+    none = small_table(spark, [], f"year int, {_FEATURE}, _file string, _block long, _line long")
+    return with_row_no(reduce(DataFrame.union, years, none)).selectExpr(
+        "coalesce(properties.ROW_NO, row_no) AS row_no",
         "year",
         "properties.STATCODE AS statcode",
         "properties.BU_CODE AS bu_code",

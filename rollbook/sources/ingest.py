@@ -1,42 +1,33 @@
 """Loading the supplier's deliveries into the register tables."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.ranking import number_rows
-from rollbook.sources.catalog import Catalog, scan_yearly
-from rollbook.sources.decoders import DECODERS
-from rollbook.sources.delimited import FILE_ORDER, scan_delimited
+from rollbook.session import side_by_side
+from rollbook.sources.catalog import Catalog, catalog_by_filename, scan_yearly
+from rollbook.sources.delimited import FILE_ORDER, ROW_NUMBERS_PER_YEAR, scan_cells, with_row_no
 from rollbook.sources.geojson import scan_polygons
 from rollbook.sources.layouts import CODE_LIST_LAYOUTS, LAYOUTS, Layout, object_areas_layout
 from rollbook.sources.registers import SCHEMAS, has_column, write_register
-from rollbook.sources.statfiles import scan_sheets, scan_stat_files
+from rollbook.sources.statfiles import scan_sheets, stat_deliveries
+from rollbook.sources.totals import INCOME_TOKENS
 from rollbook.stages.municipalities import HEADING_STARTS
 from rollbook.years import STUDY_YEARS, Years
 
-# Each year numbers its rows in a range of its own, so that loading one never disturbs another.
-_ROW_NUMBERS_PER_YEAR = 10**15
 
-
-def load_delimited(
+def load_yearly(
     spark: SparkSession, register: str, catalog: Catalog, years: Years, data_dir: str
 ) -> DataFrame:
-    """Load yearly text deliveries into ``register``. Reloading a year replaces only that year."""
+    """Load yearly CSV or Stata deliveries into ``register``, replacing only those years."""
     ordered = has_column(register, "row_no")
     rows = scan_yearly(spark, catalog, LAYOUTS[register], years, with_file_order=ordered)
-    return write_register(_with_row_no(rows) if ordered else rows, data_dir, register, years)
-
-
-def load_stat_files(
-    spark: SparkSession, register: str, catalog: Catalog, years: Years, data_dir: str
-) -> DataFrame:
-    """Load yearly Stata, SPSS or shape files into ``register``, with raw codes."""
-    ordered = has_column(register, "row_no")
-    rows = scan_stat_files(spark, _paths(spark, catalog, years), LAYOUTS[register], ordered)
-    return write_register(_with_row_no(rows) if ordered else rows, data_dir, register, years)
+    return write_register(with_row_no(rows) if ordered else rows, data_dir, register, years)
 
 
 def load_shapes(spark: SparkSession, catalog: Catalog, years: Years, data_dir: str) -> DataFrame:
@@ -68,8 +59,57 @@ def load_cumulative(
 def load_region_sheets(
     spark: SparkSession, catalog: Catalog, years: Years, data_dir: str
 ) -> DataFrame:
-    """Load yearly region sheets into ``municipality_sheets``; value labels become code lists."""
-    sheets = _with_row_no(scan_sheets(spark, _paths(spark, catalog, years)))
+    """Load yearly CSV or Stata region sheets into ``municipality_sheets``.
+
+    Every cell is kept as text under its own heading. Stata's value labels become code lists.
+    """
+    deliveries = catalog.deliveries(spark, years)
+    packaged = stat_deliveries(spark, deliveries)
+    texts = [
+        scan_cells(spark, delivery).selectExpr(f"{year} AS year", "*")
+        for year, delivery in deliveries.items()
+        if year not in packaged
+    ]
+    tables = [with_row_no(reduce(DataFrame.union, texts))] if texts else []
+    if packaged:
+        labelled = with_row_no(scan_sheets(spark, packaged))
+        _replace_code_lists(_captions(labelled), data_dir)
+        bare = F.expr("transform(cells, c -> struct(c.heading, c.cell))")
+        tables.append(labelled.withColumn("cells", bare))
+    sheets = reduce(DataFrame.unionByName, tables)
+    return write_register(sheets, data_dir, "municipality_sheets", years)
+
+
+def load_incomes(
+    spark: SparkSession,
+    delivery_dir: str,
+    years: Years,
+    data_dir: str,
+    datasets: Sequence[str] = tuple(INCOME_TOKENS),
+) -> None:
+    """Find the household and personal incomes of ``years`` by name, and load them.
+
+    No delivery or two for a dataset and year is an error, and then nothing is stored.
+    """
+    catalogs = {token: catalog_by_filename(spark, delivery_dir, token, years) for token in datasets}
+    loads = [
+        partial(load_yearly, spark, INCOME_TOKENS[token], catalog, years, data_dir)
+        for token, catalog in catalogs.items()
+    ]
+    side_by_side(spark, loads)
+
+
+def load_code_list(
+    spark: SparkSession, list_name: str, catalog: Catalog, edition: date, data_dir: str
+) -> None:
+    """Replace one of the timeless code lists: course, course_class or layer."""
+    rows = _scan_edition(spark, catalog, edition, CODE_LIST_LAYOUTS[list_name], ordered=True)
+    first_row_no = list(CODE_LIST_LAYOUTS).index(list_name) * ROW_NUMBERS_PER_YEAR
+    listed = rows.withColumns({"list_name": F.lit(list_name), "row_no": rows.row_no + first_row_no})
+    _replace_code_lists(listed, data_dir)
+
+
+def _captions(sheets: DataFrame) -> DataFrame:
     variable = " ".join(
         f"WHEN heading RLIKE '(?i)^ *{start}' THEN '{name}'"
         for name, start in HEADING_STARTS.items()
@@ -81,19 +121,7 @@ def load_region_sheets(
         .dropna(subset=["list_name", "caption"])
         .withColumnRenamed("row_no", "sheet_row")
     )
-    _replace_code_lists(_with_row_no(captions, ["sheet_row", "place"]), data_dir)
-    bare = sheets.withColumn("cells", F.expr("transform(cells, c -> struct(c.heading, c.cell))"))
-    return write_register(bare, data_dir, "municipality_sheets", years)
-
-
-def load_code_list(
-    spark: SparkSession, list_name: str, catalog: Catalog, edition: date, data_dir: str
-) -> None:
-    """Replace one of the timeless code lists: course, course_class or layer."""
-    rows = _scan_edition(spark, catalog, edition, CODE_LIST_LAYOUTS[list_name], ordered=True)
-    first_row_no = list(CODE_LIST_LAYOUTS).index(list_name) * _ROW_NUMBERS_PER_YEAR
-    listed = rows.withColumns({"list_name": F.lit(list_name), "row_no": rows.row_no + first_row_no})
-    _replace_code_lists(listed, data_dir)
+    return with_row_no(captions, ["sheet_row", "place"])
 
 
 def _paths(spark: SparkSession, catalog: Catalog, years: Years) -> dict[int, str]:
@@ -103,19 +131,10 @@ def _paths(spark: SparkSession, catalog: Catalog, years: Years) -> dict[int, str
 def _scan_edition(
     spark: SparkSession, catalog: Catalog, edition: date, layout: Layout, ordered: bool
 ) -> DataFrame:
-    paths = _paths(spark, catalog, [edition.year])
-    if paths[edition.year].lower().endswith(tuple(DECODERS)):
-        rows = scan_stat_files(spark, paths, layout, ordered).drop("year")
-    else:
-        rows = scan_delimited(spark, catalog.delivery(edition.year), layout, ordered)
+    rows = scan_yearly(spark, catalog, layout, [edition.year], ordered).drop("year")
     return number_rows(rows, FILE_ORDER, "row_no").drop(*FILE_ORDER) if ordered else rows
 
 
-def _with_row_no(rows: DataFrame, order_by: list[str] = FILE_ORDER) -> DataFrame:
-    numbered = number_rows(rows, ["year", *order_by], "row_no").drop(*order_by)
-    return numbered.withColumn("row_no", F.expr(f"year * {_ROW_NUMBERS_PER_YEAR} + row_no"))
-
-
 def _replace_code_lists(rows: DataFrame, data_dir: str) -> None:
     """Store rows of ``code_lists``, replacing only the lists and years that they belong to."""
     declared = StructType.fromDDL(SCHEMAS["code_lists"])

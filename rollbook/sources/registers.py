@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators.schema import MissingColumn
 from rollbook.sources.exports import write_yearly_table
 from rollbook.years import Years, in_years
 
@@ -87,7 +88,17 @@ def area_column(year: int) -> str:
     return f"bc{year}"
 
 
-def read_object_areas(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
-    """The address lookup, with the code columns of ``years``."""
+def lookup_years(spark: SparkSession, data_dir: str, years: Years) -> list[int]:
+    """Those of ``years`` for which the address lookup, as delivered, has a column."""
+    delivered = spark.read.parquet(f"{data_dir}/object_areas.parquet").columns
+    return [year for year in years if area_column(year) in map(str.lower, delivered)]
+
+
+def read_object_areas(
+    spark: SparkSession, data_dir: str, years: Years, allow_absent: bool = False
+) -> DataFrame:
+    """The address lookup, with the code columns of ``years``; null where one may be absent."""
+    if not allow_absent and (absent := set(years) - set(lookup_years(spark, data_dir, years))):
+        raise MissingColumn(f"object_areas has no column {area_column(min(absent))}")
     columns = [area_column(year) for year in years]
     return read_register(spark, data_dir, "object_areas", text_columns=columns)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.schema import small_table
 from rollbook.sources.decoders import DECODERS, Decoder, as_cells, as_columns, decode_files
-from rollbook.sources.delimited import FILE_ORDER
+from rollbook.sources.delimited import FILE_ORDER, Delivery
 from rollbook.sources.files import data_files, qualified
 from rollbook.sources.layouts import Layout, schema_of
 
@@ -17,6 +17,15 @@ _PLACE = "year int, _file string, _block bigint, _line bigint"
 _TASKS_PER_CORE = 2
 
 
+def stat_deliveries(spark: SparkSession, deliveries: Mapping[int, Delivery]) -> dict[int, str]:
+    """The paths of the deliveries whose file names say that they need a decoder."""
+    return {
+        year: delivery.path
+        for year, delivery in deliveries.items()
+        if any(file.lower().endswith(tuple(DECODERS)) for file in data_files(spark, delivery.path))
+    }
+
+
 def scan_stat_files(
     spark: SparkSession,
     deliveries: Mapping[int, str],

@@ -1,5 +1,8 @@
 """Who was a living registered resident on 1 January, and their demographics."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +37,29 @@ BASE_SCHEMA = """
 REGISTER_KEYS = "R"
 
 
-def track_activity(spells: DataFrame, deaths: DataFrame, years: Years) -> DataFrame:
+def track_activity(
+    spells: DataFrame,
+    deaths: DataFrame,
+    years: Years,
+    editions: Sequence[tuple[DataFrame, Years]] = (),
+) -> DataFrame:
     """Per label, the year sets ``registered_years``, ``dead_years`` and ``active_years``.
 
     A person is registered in a year if they had an address on the day before it began, dead if
     they died on or before its 1 January, and active if registered and not dead. Both registers
-    shrink to one row per person before the only shuffle.
+    shrink to one row per person before the only shuffle. Each of ``editions`` takes the place of
+    ``spells`` in the years that it comes with.
     """
-    registered = covered_years({year: eve_of(year) for year in years})
+    others = set(years).difference(*(served for _, served in editions))
+    registrations = [
+        table.selectExpr("label", covered_years({year: eve_of(year) for year in served}), "0L")
+        for table, served in [*editions, (spells, sorted(others))]
+        if served
+    ]
     dead = year_set({year: f"death_date <= '{new_years_day(year)}'" for year in years})
+    died = deaths.selectExpr("label", "0L AS registered", f"{dead} AS dead")
     return (
-        spells.selectExpr("label", f"{registered} AS registered", "0L AS dead")
-        .union(deaths.selectExpr("label", "0L", dead))
+        reduce(DataFrame.union, registrations, died)
         .groupBy("label")
         .agg(F.expr("bit_or(registered) AS registered_years"), F.expr("bit_or(dead) AS dead_years"))
         .selectExpr("*", "registered_years & ~dead_years AS active_years")

@@ -1,5 +1,7 @@
 """The wide node table: all stages joined to one row per year and person."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,10 @@ NODE_COLUMNS = {
     "stedgem": "int",
 }
 
+# A gzip part can't be split, so it holds no more than the first number of rows. Tasks that would
+# be idle take smaller parts, down to the second.
+_MOST_ROWS_PER_PART, _LEAST_ROWS_PER_PART = 5_000_000, 20_000
+
 
 class BrokenPanel(RuntimeError):
     """The joined table does not have exactly one row per person and year."""
@@ -64,16 +70,27 @@ def combine_stages(
     neighbourhoods: DataFrame,
     municipalities: DataFrame,
 ) -> DataFrame:
-    """Join the stage outputs. Without ``income``, the income columns are left out.
+    """Join the stage outputs. Without ``income``, the income columns are left out."""
+    return with_areas(join_people(base, income, education, homes), neighbourhoods, municipalities)
 
-    Incomes lose their fractions only here, after the percentiles have been taken.
-    """
+
+def join_people(
+    base: DataFrame, income: DataFrame | None, education: DataFrame, homes: DataFrame
+) -> DataFrame:
+    """Incomes lose their fractions only here, after the percentiles have been taken."""
     incomes = [] if income is None else [cast_matching(income, "income", "bigint")]
     people = attach_attributes(base, [*incomes, education, homes])
+    return people.select("year", *[column for column in NODE_COLUMNS if column in people.columns])
+
+
+def with_areas(
+    people: DataFrame, neighbourhoods: DataFrame, municipalities: DataFrame
+) -> DataFrame:
+    """From ``join_people`` to the published columns."""
     nodes = enrich_dimensions(
         people, {"buurt_code": neighbourhoods, "gemeente_code": municipalities}
     )
-    columns = node_columns(with_income=income is not None)
+    columns = node_columns(with_income="household_income" in people.columns)
     return nodes.selectExpr("year", *[f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items()])
 
 
@@ -82,8 +99,10 @@ def in_id_ranges(panel: DataFrame, people: int, years: list[int]) -> DataFrame:
 
     Dense ids tell each row's place, so the pass in which Spark would sample the table is spared.
     """
-    parts = task_count(panel.sparkSession)
-    rows_per_part = people * len(years) // parts + 1
+    rows = people * len(years)
+    busy = min(task_count(panel.sparkSession), rows // _LEAST_ROWS_PER_PART + 1)
+    parts = max(math.ceil(rows / _MOST_ROWS_PER_PART), busy)
+    rows_per_part = rows // parts + 1
     place = f"(array_position({year_array(sorted(years))}, year) - 1) * {people}L + id"
     part = F.expr(f"int(({place}) div {rows_per_part})")
     return panel.repartitionById(parts, part)

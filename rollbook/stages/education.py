@@ -63,11 +63,16 @@ def era_codes(records: DataFrame, eras: Sequence[Era] = ERAS) -> DataFrame:
     )
 
 
+def is_by_course(eras: Sequence[Era] = ERAS) -> Column:
+    """Whether a row's year lies in an era that is coded by course."""
+    return _per_era(eras, lambda era: str(era.by_course))
+
+
 def apply_crosswalk(
     coded: DataFrame, crosswalk: DataFrame, eras: Sequence[Era] = ERAS
 ) -> DataFrame:
     """Add each ``source_code``'s ``educ_level``, and ``kept``: false for an unknown course."""
-    by_course = _per_era(eras, lambda era: str(era.by_course))
+    by_course = is_by_course(eras)
     courses = coded.where(by_course).withColumn("course", zero_pad("source_code", COURSE_WIDTH))
     looked_up = skew_join(courses, crosswalk.selectExpr("*", "true AS listed"), ["course"], "left")
     recoded = looked_up.select(*coded.columns, leading_digit("level_code"), F.isnotnull("listed"))

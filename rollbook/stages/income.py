@@ -29,11 +29,13 @@ def share_household_income(
     earners: DataFrame,
     years: Years,
     no_earner_income: float | None = NO_EARNER_INCOME,
+    count_earners: bool = False,
 ) -> DataFrame:
     """The roster of ``tracked`` people with ``household`` and, if active, ``household_income``.
 
     Households without an active earner get ``no_earner_income``. The default marker is ranked like
     any income; pass ``None`` to keep these households out of the percentiles.
+    ``count_earners`` adds the number of ``earners`` in each person's household.
     """
     earning = earners.join(tracked, "label").where(includes("active_years"))
     incomes = roll_up_households(with_household(earning, households)).select(
@@ -42,9 +44,8 @@ def share_household_income(
     roster = build_roster(tracked, years)
     shared = skew_join(with_household(roster, households), incomes, HOUSEHOLD, "left")
     income = F.when(F.isnull("earners"), no_earner_income).otherwise(F.col("household_income"))
-    return mask_inactive(
-        shared.withColumn("household_income", income).drop("earners"), ["household_income"]
-    )
+    shared = mask_inactive(shared.withColumn("household_income", income), ["household_income"])
+    return shared.fillna(0, "earners") if count_earners else shared.drop("earners")
 
 
 def rank_household_income(shared: DataFrame) -> DataFrame:

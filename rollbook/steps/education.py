@@ -11,6 +11,7 @@ from rollbook.stages.education import (
     compose_crosswalk,
     course_list,
     era_codes,
+    is_by_course,
 )
 
 
@@ -37,7 +38,7 @@ def levels_by_coding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the course list below its header, with the records that name each course."""
+    """The course list below its header, with the records that each course recodes."""
     courses = course_list(read_register(spark, data_dir, "code_lists"))
     return _with_records(spark, data_dir, courses.selectExpr("code AS course", "row_no", "maps_to"))
 
@@ -55,5 +56,8 @@ def recoded_education(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_records(spark: SparkSession, data_dir: str, courses: DataFrame) -> DataFrame:
-    usage = padded_courses(spark, data_dir).groupBy("course").agg(F.expr("count(*) AS records"))
+    """Count the distinct records whose era is coded by course."""
+    recoded = education_source_codes(spark, data_dir).where(is_by_course())
+    course = zero_pad("source_code", COURSE_WIDTH).alias("course")
+    usage = recoded.groupBy(course).agg(F.expr("count(*) AS records"))
     return courses.join(usage, "course", "left").fillna({"records": 0})

@@ -39,7 +39,7 @@ def two_way_household_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tie_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symmetric, unweighted adjacency of all reported ties, whatever their layer."""
+    """The symmetric, unweighted adjacency of the ties of the study years, in any layer."""
     study = Study(spark, data_dir)
     return binary_adjacency(encode_edges(study.yearly("network_ties"), study.mapping))
 

@@ -19,7 +19,7 @@ from rollbook.years import STUDY_YEARS
 
 
 def first_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone in any person file, with the first year in which they appear."""
+    """Everyone in a person file of the study years, with the first year in which they appear."""
     return key_universe(read_register(spark, data_dir, "persons", STUDY_YEARS))
 
 
@@ -30,7 +30,8 @@ def numbered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_five_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top of the id mapping, found without numbering everyone."""
-    return first_listings(spark, data_dir).orderBy("first_year", "label").limit(5)
+    first = first_listings(spark, data_dir).orderBy("first_year", "label").limit(5)
+    return dense_ids(first)
 
 
 def registered_labels(spark: SparkSession, data_dir: str) -> DataFrame:

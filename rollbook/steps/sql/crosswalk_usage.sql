@@ -1,3 +1,3 @@
 SELECT course, level_code, count(label) AS records
-FROM course_levels LEFT JOIN padded_courses USING (course)
+FROM course_levels LEFT JOIN course_records USING (course)
 GROUP BY ALL

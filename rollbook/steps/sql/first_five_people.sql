@@ -1 +1 @@
-SELECT label, first_year FROM numbered_listings WHERE id < 5
+SELECT label, first_year, id FROM numbered_listings WHERE id < 5

@@ -8,13 +8,19 @@ from pathlib import Path
 import pytest
 
 from rollbook import cli
+from rollbook.operators.schema import MissingColumn
 from rollbook.plans import jobs
 from rollbook.plans.ledger import Ledger, RangeMismatch
 from rollbook.plans.panel import panel_totals, read_panel, run_panel
+from rollbook.plans.releases import compare_releases, publish_release, release_folder
+from rollbook.plans.reports import summarise_reports
+from rollbook.plans.study import Study
+from rollbook.quality.audits import active_completeness
 from rollbook.sources import scratch
+from rollbook.sources.delimited import MissingDelivery
 from rollbook.sources.exports import MissingOutput
 from rollbook.stages.combine import INCOME_COLUMNS, NODE_COLUMNS, BrokenPanel
-from tests.registers import small_population, write_registers
+from tests.registers import small_population, write_registers, write_rows
 from tests.support import file_stamps, rows
 
 
@@ -24,8 +30,8 @@ def read_parts(folder: Path) -> list[dict]:
     return [row for part in parts for row in csv.DictReader(gzip.open(part, "rt", newline=""))]
 
 
-def report(work_dir: Path, name: str) -> list[dict]:
-    return json.loads((work_dir / "reports" / f"{name}.json").read_text())
+def report(work_dir: Path, name: str, year: int = 2015) -> list[dict]:
+    return json.loads((work_dir / "reports" / name / f"{year}.json").read_text())
 
 
 def run_log(work_dir: Path, attempt: int) -> dict[str, dict]:
@@ -37,7 +43,7 @@ def run_log(work_dir: Path, attempt: int) -> dict[str, dict]:
 def staged(spark, population, tmp_path_factory):
     """A working folder in which every stage has been run from the command line."""
     work = tmp_path_factory.mktemp("stages")
-    data, span = f"--data-dir {population}", "--start-year 2010 --end-year 2015"
+    data, span = f"--data-dir {population} --allow-absent", "--start-year 2010 --end-year 2015"
     stages = ["education", "locations", "homes", "neighbourhoods", "municipalities", "codebook"]
     for command in [
         f"mapping {data} {span} --work-dir {work}",
@@ -83,13 +89,14 @@ def test_the_stages_leave_reports(staged):
     assert report(staged, "municipalities") == [{"year": 2015, "count": 1}]
     filled = {"year": 2015, "column_name": "buurt_code", "total_rows": 9, "filled_rows": 7}
     assert filled in report(staged, "locations")
+    assert report(staged, "spells_read") == [{"year": 2015, "spells_read": 12}]
 
 
 def test_rerunning_a_year_replaces_only_that_year(spark, population, no_data, tmp_path):
     jobs.run_education(spark, population, [2012, 2015, 2020], str(tmp_path))
     untouched = file_stamps(tmp_path / "stages/education/year=2012")
     jobs.run_education(spark, population, [2015], str(tmp_path))
-    jobs.run_education(spark, no_data, [2020], str(tmp_path))
+    jobs.run_education(spark, no_data, [2020], str(tmp_path), allow_absent=True)
     assert file_stamps(tmp_path / "stages/education/year=2012") == untouched
     assert len(read_parts(tmp_path / "stages/education/year=2015")) == 1
     assert read_parts(tmp_path / "stages/education/year=2020") == []
@@ -128,7 +135,7 @@ def test_a_stopped_run_is_resumed(spark, population, staged, tmp_path, monkeypat
     work = str(tmp_path)
     monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"{work}/scratch")
     with pytest.raises(KeyboardInterrupt):
-        run_panel(spark, population, 2014, 2015, work, on_published=stop)
+        run_panel(spark, population, 2014, 2015, work, on_published=stop, allow_absent=True)
     assert (tmp_path / "panel_2014_2015/year=2015").exists()
     assert rows(read_panel(spark, 2014, 2015, work).select("year").distinct()) == [(2014,)]
     finished = ["mapping_2014_2015", "panel_2014_2015/year=2014", "codebook/year=2014"]
@@ -136,7 +143,7 @@ def test_a_stopped_run_is_resumed(spark, population, staged, tmp_path, monkeypat
 
     with pytest.raises(RangeMismatch):
         run_panel(spark, population, 2013, 2015, work)
-    run_panel(spark, population, 2014, 2015, work)
+    run_panel(spark, population, 2014, 2015, work, allow_absent=True)
 
     assert [file_stamps(tmp_path / folder) for folder in finished] == before
     totals = panel_totals(spark, 2014, 2015, work)
@@ -145,6 +152,10 @@ def test_a_stopped_run_is_resumed(spark, population, staged, tmp_path, monkeypat
     assert published == read_parts(staged / "nodes_2010_2015_year_2015")
     assert "mapping" in run_log(tmp_path, 1) and "mapping" not in run_log(tmp_path, 2)
     assert run_log(tmp_path, 2)["income"]["years"] == [2015]
+    assert rows(summarise_reports(spark, work, [2014, 2015])) == [
+        (2014, 8, 8, 0, 1, 7, 7, 7, 0, 100.0, 12, 8, 6, 0),
+        (2015, 9, 10, 1, 1, 7, 5, 2, 1, 40.0, 12, 9, 7, 1),
+    ]
     assert list((tmp_path / "scratch").iterdir()) == []
 
 
@@ -153,8 +164,8 @@ def test_a_failed_stage_is_logged_and_publishes_nothing(spark, tmp_path):
     # A made-up, corrupted register.
     (tmp_path / "data/education_records.parquet").write_text("not Parquet")
     with pytest.raises(Exception, match="education_records"):
-        run_panel(spark, data, 2015, 2015, str(tmp_path))
-    assert run_log(tmp_path, 1)["education"]["status"] == "failed"
+        run_panel(spark, data, 2015, 2015, str(tmp_path), allow_absent=True)
+    assert run_log(tmp_path, 1)["combine"]["status"] == "failed"
     assert Ledger(spark, str(tmp_path)).published_years() == {}
     assert not (tmp_path / "panel_2015_2015").exists()
 
@@ -165,3 +176,54 @@ def test_a_multiplied_person_stops_the_run_before_anything_is_written(spark, tmp
     with pytest.raises(BrokenPanel, match="2015 has 10 rows for 9 of 9 people"):
         run_panel(spark, write_registers(tmp_path / "data", **tables), 2015, 2015, str(tmp_path))
     assert not (tmp_path / "panel_2015_2015").exists()
+
+
+def test_a_year_without_deliveries_is_refused(spark, small_data, tmp_path):
+    with pytest.raises(MissingDelivery, match="household_incomes 2024.*object_areas 2024") as error:
+        run_panel(spark, small_data, 2023, 2024, str(tmp_path))
+    assert "2023" not in str(error.value) and [path.name for path in tmp_path.iterdir()] == ["run"]
+    with pytest.raises(MissingDelivery, match="for household_incomes 2024, network_ties 2024, per"):
+        jobs.run_income(spark, small_data, 2023, 2024, [2024], str(tmp_path))
+    with pytest.raises(MissingColumn, match="bc2024"):
+        Study(spark, small_data, [2024]).homes.count()
+
+
+def test_an_older_address_edition_can_decide_who_is_active(population, staged, tmp_path):
+    editions = {"2015": {"year": 2014, "path": f"{tmp_path}/old.parquet"}}
+    (tmp_path / "editions.json").write_text(json.dumps(editions))
+    command = f"""base --data-dir {population} --start-year 2010 --end-year 2015
+        --input-dir {staged} --output-dir {tmp_path} --editions {tmp_path}/editions.json --years"""
+    with pytest.raises(MissingDelivery, match="edition for 2015"):
+        cli.main([*command.split(), "2015"])
+    write_rows(tmp_path / "old.parquet", "address_spells", [(1, 70, "20010101", "88881231")])
+    for years in ("2014-2015", "2015"):
+        cli.main([*command.split(), years])
+    active = [report(tmp_path, "population", year)[0]["active_people"] for year in (2014, 2015)]
+    assert active == [7, 1]
+
+
+def test_a_release_lists_what_late_rows_have_changed(spark, tmp_path):
+    tables = {
+        "persons": [(1, 2009, "1"), (2, 2009, "2"), (3, 2010, "1")],
+        "address_spells": [(n, n, "20000101", "88881231") for n in (1, 2)],
+    }
+    previous = release_folder(str(tmp_path), 2009, 2009)
+    early = write_registers(tmp_path / "early", **tables)
+    old = run_panel(spark, early, 2009, 2009, previous, allow_absent=True)
+    before = file_stamps(previous)
+    late = write_registers(tmp_path / "late", **tables, deaths=[(2, "20080808")])
+    changes = publish_release(spark, late, 2009, 2010, str(tmp_path), allow_absent=True)
+    assert rows(changes) == [
+        (2009, 2, 1, "changed", ["active", "gender", "missing_father", "missing_mother"]),
+        (2009, 3, 2, "added", []),
+        *[(2010, label, label - 1, "added", []) for label in (1, 2, 3)],
+    ]
+    assert file_stamps(previous) == before
+    with pytest.raises(BrokenPanel, match="2 rows"):
+        compare_releases(old, old.where("id = 0").withColumn("id", old.id + 7))
+
+
+def test_the_completeness_audit_sees_a_faulty_base_table(spark, population, monkeypatch):
+    faulty = spark.sql("SELECT 2015 AS year, false AS active, 1980 AS birth_year")
+    monkeypatch.setattr(Study, "base", faulty)
+    assert (2015, False, True, 1) in rows(active_completeness(spark, population, [2015]))

@@ -7,6 +7,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
+from rollbook import cli
 from rollbook.network.layers import Network
 from rollbook.operators.schema import MissingColumn, small_table
 from rollbook.sources import exports, ingest, totals
@@ -31,7 +32,7 @@ def load(spark, tmp_path):
         for year, text in texts.items():
             (tmp_path / f"{year}.csv").write_text(text)
         catalog = Catalog(Delivery(f"{tmp_path}/{{year}}.csv"))
-        return ingest.load_delimited(spark, register, catalog, years or list(texts), str(tmp_path))
+        return ingest.load_yearly(spark, register, catalog, years or list(texts), str(tmp_path))
 
     return run
 
@@ -57,7 +58,7 @@ def test_every_year_is_read_in_its_own_dialect(spark, tmp_path):
             },
         }
     )
-    loaded = ingest.load_delimited(spark, "persons", catalog, range(2009, 2013), str(tmp_path))
+    loaded = ingest.load_yearly(spark, "persons", catalog, range(2009, 2013), str(tmp_path))
     assert rows(loaded) == [
         (2009, 7, " 1 ", "01980", 'a,"b', None),
         (2010, 8, "2", "1990", "1", "2"),
@@ -132,7 +133,7 @@ def test_stata_files_keep_raw_codes_however_they_are_split(spark, tmp_path):
         labels = {"INPSECJ": {99: "unknown"}}
         part.to_stata(tmp_path / f"{name}.dta", write_index=False, value_labels=labels)
     catalog = Catalog(Delivery(f"{tmp_path}/{{year}}"))
-    loaded = ingest.load_stat_files(spark, "personal_incomes", catalog, [2015, 2016], str(tmp_path))
+    loaded = ingest.load_yearly(spark, "personal_incomes", catalog, [2015, 2016], str(tmp_path))
     expected = [(5, None, None, 11), (5, -3.0, 2, 11), (9900000017, 9999999999.0, -1, 99)]
     assert rows(loaded) == [(year, *row) for year in (2015, 2016) for row in expected]
 
@@ -177,7 +178,40 @@ def test_region_sheets_bring_their_value_labels(spark, tmp_path):
     ]
 
 
-def feature(row_no: int, kind: str | None, coordinates, **properties) -> str:
+def test_region_sheets_are_loaded_from_csv(spark, tmp_path):
+    header = 'gemeentencode,gemeentennaam,"a\nb",Note,note'
+    (tmp_path / "2019.csv").write_text(f'{header}\n0363,"Dé ""Dam"", oost", 1.0 ,,x\n,,,,\n')
+    catalog = Catalog(Delivery(f"{tmp_path}/{{year}}.csv", multiline=True))
+    loaded = ingest.load_region_sheets(spark, catalog, [2019], str(tmp_path))
+    first, blank = (list(map(tuple, row.cells)) for row in loaded.orderBy("row_no").collect())
+    assert first[:2] == [("gemeentencode", "0363"), ("gemeentennaam", 'Dé "Dam", oost')]
+    assert first[2:] == [("a\nb", " 1.0 "), ("Note", None), ("note", "x")]
+    assert [cell for _, cell in blank] == [None] * 5
+    municipalities = Network(spark, str(tmp_path), [2019]).municipalities
+    assert rows(municipalities, "gemeente_code") == [("GM0363",)]
+
+
+def test_a_header_is_read_to_its_end(load):
+    loaded = load("network_ties", {2015: f"{'x' * 70_000},{TIE_HEADER}\n,R,1,2,401"})
+    assert rows(loaded) == [(2015, 1, 2, 401)]
+
+
+def test_incomes_are_found_and_loaded_from_the_command_line(spark, tmp_path):
+    earners = {"RINPERSOONHKW": ["7", "7"], "INHGESTINKH": [9.0, 1.0], "INHP100HGEST": [5, 5]}
+    pd.DataFrame(earners).to_stata(tmp_path / "INHA2015TABV2.dta")
+    data = tmp_path / "registers"
+    command = f"load-incomes --delivery-dir {tmp_path} --years 2015 --data-dir {data}".split()
+    with pytest.raises(MissingDelivery, match="no INPA delivery for 2015"):
+        cli.main(command)
+    assert not data.exists()
+    (tmp_path / "INPA2015TABV1.csv").write_text("RINPERSOON,INPBELI,INPP100PBRUT,INPSECJ\n7,3,2,11")
+    cli.main(command)
+    study = Network(spark, str(data), [2015])
+    assert rows(study.earners) == [(2015, 7, True, 1.0)]
+    assert rows(study.yearly("personal_incomes"), "label", "individual_income_gross") == [(7, 3.0)]
+
+
+def feature(row_no: int | None, kind: str | None, coordinates, **properties) -> str:
     geometry = kind and {"coordinates": coordinates, "type": kind}
     return json.dumps({"properties": {"ROW_NO": row_no, **properties}, "geometry": geometry})
 
@@ -204,6 +238,13 @@ def test_polygons_and_multipolygons_keep_their_coordinates(spark, tmp_path):
     ]
 
 
+def test_features_without_row_numbers_keep_their_first_name(spark, tmp_path):
+    names = [None, "Zuid", "Ander"]
+    lines = [feature(None, None, None, STATCODE="BU1", BU_NAAM=name) for name in names]
+    load_features(spark, tmp_path, *lines)
+    assert rows(Network(spark, str(tmp_path), [2015]).neighbourhoods, "buurt_name") == [("Zuid",)]
+
+
 @pytest.mark.parametrize(
     "line", ['{"properties": {', feature(1, "Point", [1, 2]), feature(1, "Polygon", [1, 2])]
 )

@@ -11,15 +11,12 @@ from rollbook.streaming import addresses, persons, ties
 from tests.registers import small_population, write_registers, write_rows
 
 
-def test_deliveries_are_merged(spark, population, tmp_path):
-    for command, table, size in [
-        ("update-mapping --years 2015", MAPPING, 9),
-        ("update-earner-incomes", EARNER_INCOMES, 5),
-        ("update-address-history", ADDRESS_HISTORY, 12),
-    ]:
-        store = Store(spark, f"{tmp_path}/{table.name}")
-        cli.main([*command.split(), "--data-dir", population, "--store-dir", store.folder])
-        assert store.read(table).count() == size
+def test_deliveries_are_merged_into_one_store(spark, population, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for update in ("mapping --years 2015", "earner-incomes", "address-history"):
+        cli.main(f"update-{update} --data-dir {population} --store-dir {store.folder}".split())
+    sizes = [store.read(table).count() for table in (MAPPING, EARNER_INCOMES, ADDRESS_HISTORY)]
+    assert sizes == [9, 5, 12]
 
 
 def test_late_deaths_are_applied(spark, population, tmp_path):
@@ -28,7 +25,7 @@ def test_late_deaths_are_applied(spark, population, tmp_path):
     cli.main(f"mapping {span} --data-dir {population} --work-dir {work}".split())
     cli.main(f"base {span} --years 2015 --data-dir {population} --input-dir {work}".split())
     cli.main(f"restate-base {span} --years 2015 --data-dir {late} --work-dir {work}".split())
-    report = json.loads((work / "reports/late_deaths.json").read_text())
+    report = json.loads((work / "reports/late_deaths/2015.json").read_text())
     assert report == [{"year": 2015, "count": 1}]
 
 
