@@ -120,7 +120,7 @@ def flag_outliers(
         "doc", "base_failed", f"distance <= {limit} AS kept", "sqrt(distance) AS distance"
     )
     failures = rows.where("base_failed").selectExpr("doc", "base_failed", "false", "NULL")
-    return judged.union(failures).select("doc.*", *VERDICT)
+    return materialize(judged, "verdicts").union(failures).select("doc.*", *VERDICT)
 
 
 def drop_outliers(docs: DataFrame, **options) -> DataFrame:

@@ -46,7 +46,7 @@ class MinimumCovariance:
         ``tolerance``, or else ``NotConverged`` is raised. The better one is then refitted on all
         points that it finds unremarkable.
         """
-        fits, settled = self._starts(points), []
+        fits, settled = materialize(self._starts(points), "fits"), []
         for step in count():
             if step == max_steps:
                 raise NotConverged(f"some determinants still fall after {max_steps} steps")
@@ -65,10 +65,10 @@ class MinimumCovariance:
             .agg(F.expr(f"min_by(struct({sums}), struct(log_det, start)) AS best"))
             .select("cohort", "best.*")
         )
-        raw = self._estimate(best, self._consistency(self.support)).drop(*self.terms)
-        cutoff = chi_square_quantile(0.975, len(self.axes))
-        usual = self.distances(points, raw).where(f"distance <= {cutoff}")
-        totals = usual.groupBy("cohort").agg(*self._sums())
+        raw = materialize(self._estimate(best, self._consistency(self.support)), "fits")
+        usual = f"distance <= {chi_square_quantile(0.975, len(self.axes))}D"
+        scored = self.distances(points, raw.drop(*self.terms))
+        totals = scored.groupBy("cohort").agg(*self._sums(usual))
         return materialize(self._estimate(totals, self._consistency(0.975)), "fits")
 
     def distances(self, points: DataFrame, fits: DataFrame) -> DataFrame:
@@ -119,11 +119,16 @@ class MinimumCovariance:
             .agg(*[F.expr(f"sum(share * {name}) AS {name}") for name in self.terms])
         )
 
-    def _sums(self) -> list[Column]:
-        return [F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()]
+    def _sums(self, condition: str = "true") -> list[Column]:
+        terms = self.terms.items()
+        return [F.expr(f"sum(IF({condition}, {term}, 0)) AS {name}") for name, term in terms]
 
     def _estimate(self, sums: DataFrame, scale: float = 1.0) -> DataFrame:
-        """Add the mean, the Cholesky factor of ``scale`` times the covariance, and ``log_det``."""
+        """Add the mean, the Cholesky factor of ``scale`` times the covariance, and ``log_det``.
+
+        Store the result before filtering on it: Spark would write out each entry in full in the
+        filter, and the entries build on each other.
+        """
         columns = [f"s{i} / n AS m{i}" for i in self.axes]
         for i, j in self.pairs:
             rest = f"{scale!r}D * (s{i}_{j} / n - m{i} * m{j})"
