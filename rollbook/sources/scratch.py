@@ -18,6 +18,7 @@ from rollbook.session import is_local, sql_setting
 from rollbook.sources.files import locate
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("made_in_scope")
 
@@ -46,10 +47,11 @@ class ScratchFolder:
         _made_in_scope.get([]).append(self)
 
     def store(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` here and read it back."""
-        with releasing_shuffles(df.sparkSession):
+        """Write ``df`` here and read it back. Any Python in its plan gets small batches."""
+        spark = df.sparkSession
+        with releasing_shuffles(spark), sql_setting(spark, _ARROW_BATCH, "8m"):
             df.write.mode("append").parquet(self.path)
-        return df.sparkSession.read.schema(df.schema).parquet(self.path)
+        return spark.read.schema(df.schema).parquet(self.path)
 
     def discard(self) -> None:
         """Remove the folder now. Nothing that reads from it may run afterwards."""
