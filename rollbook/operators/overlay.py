@@ -3,12 +3,13 @@
 The plane is cut into vertical slabs at every vertex and crossing. Within a slab, sides lie above
 one another without meeting, so running counts from the bottom up tell where the union begins and
 ends. Those pieces, and the vertical steps between them, are its boundary. All of this is windows
-over slabs; only chaining the finished boundary into rings happens per shape.
+over slabs and sides; only chaining the boundary's straight edges into rings happens per shape.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +37,14 @@ def union_polygons(polygons: DataFrame, keys: Sequence[str], max_passes: int = 1
     """
     pieces = _uncross(_cut_into_slabs(_sloping_sides(polygons, keys), keys), keys, max_passes)
     sloping = materialize(_boundary(pieces, keys), "boundary")
-    trace = F.udf(
-        partial(trace_shape, tolerance=_TOLERANCE),
-        "array<array<array<array<double>>>>",
-        useArrow=True,
-    )
+
+    @F.arrow_udf("array<array<array<array<double>>>>")
+    def trace(boundaries: pa.Array) -> pa.Array:
+        shapes = [trace_shape(edges.as_py(), _TOLERANCE) for edges in boundaries]
+        return pa.array(shapes, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
+
     return (
-        fan_out(sloping.unionByName(_vertical_steps(sloping, keys)), *keys)
+        fan_out(_straight_edges(sloping, keys).unionByName(_vertical_steps(sloping, keys)), *keys)
         .groupBy(*keys)
         .agg(trace(F.expr("collect_list(array(x0, y0, x1, y1))")).alias("shape"))
     )
@@ -114,7 +116,10 @@ def _height(x: str) -> str:
 
 
 def _boundary(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pieces at which the union begins or ends, directed so that it lies to their left."""
+    """The pieces at which the union begins or ends, directed so that it lies to their left.
+
+    ``side`` is what a piece was cut from; of sides that coincide there, the first.
+    """
     slab = f"PARTITION BY {', '.join(keys)}, xa"
     enters_ring = f"count(*) OVER ({slab}, polygon_id, ring_no {_BOTTOM_UP}) % 2 = 1"
     # An outline counts 1 and a hole 2, so a depth of 1 is within the outline and in no hole.
@@ -128,10 +133,28 @@ def _boundary(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         # Pieces that still cross, in a slab too narrow to cut, are made to meet at its side.
         .withColumns({y: F.expr(f"max({y}) OVER ({slab} {_BOTTOM_UP})") for y in ("ya", "yb")})
         .groupBy(*keys, "xa", "xb", "ya", "yb")
-        .agg(F.expr("sum(int(depth = 1) - int(depth - step = 1)) AS entered"))
+        .agg(
+            F.expr("sum(int(depth = 1) - int(depth - step = 1)) AS entered"),
+            F.expr("min(struct(x0, y0, x1, y1)) AS side"),
+        )
         .selectExpr("*", f"sum(entered) OVER ({slab} ORDER BY ya + yb, ya) AS cover")
         .where("(cover > 0) <> (cover - entered > 0)")
-        .selectExpr(*keys, *[f"{edge}[{n}] AS {name}" for n, name in enumerate(_SIDE[2:])])
+        .selectExpr(*keys, "side", *[f"{edge}[{n}] AS {name}" for n, name in enumerate(_SIDE[2:])])
+    )
+
+
+def _straight_edges(sloping: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join successive pieces of one side, except where other parts of the boundary touch them."""
+    shape = f"PARTITION BY {', '.join(keys)}"
+    ends = "stack(2, x0, y0, true, x1, y1, false) AS (x, y, leaves)"
+    onward = f"OVER ({shape}, side, heading ORDER BY heading * x, leaves)"
+    return (
+        sloping.selectExpr(*keys, "side", "sign(x1 - x0) AS heading", ends)
+        .selectExpr("*", f"collect_list(struct(side, heading)) OVER ({shape}, x, y) AS meeting")
+        .where("size(meeting) <> 2 OR get(meeting, 0) <> get(meeting, 1)")
+        .selectExpr("*", f"lead(x) {onward} AS x1", f"lead(y) {onward} AS y1")
+        .where("leaves")
+        .selectExpr(*keys, "x AS x0", "y AS y0", "x1", "y1")
     )
 
 

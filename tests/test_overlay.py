@@ -26,6 +26,7 @@ DRAWN = {
         [[[0.0, 0.0], [4.0, 0.0], [0.0, 2.0]]],
         [[[0.0, 2.0], [4.0, 4.0], [0.0, 4.0]]],
     ],
+    "hole across": [[rectangle(0, 0, 4, 4), [[2.0, 0.0], [3.0, 2.0], [2.0, 4.0], [1.0, 2.0]]]],
     "flat": [[[[0.0, 0.0], [1.0, 1.0], [0.0, 0.0]]], [[]], []],
 }
 
@@ -71,6 +72,7 @@ def test_drawn_cases(unions):
     assert tuple(unions["bow tie"]) == halves
     assert [[len(ring) for ring in polygon] for polygon in unions["hole at the edge"]] == [[5, 4]]
     assert [[len(ring) for ring in polygon] for polygon in unions["pinched off"]] == [[4], [4]]
+    assert [[len(ring) for ring in polygon] for polygon in unions["hole across"]] == [[6], [6]]
     assert "flat" not in unions
 
 
