@@ -9,8 +9,11 @@ WORD = f"[^{BLANKS}]+"
 
 
 def words_of(text: str) -> str:
-    """The array of a text's words; empty for null."""
-    return f"regexp_extract_all(coalesce({text}, ''), r'{WORD}', 0)"
+    """The array of a text's words; empty for null. Splitting at one character needs no pattern."""
+    spaced = f"coalesce({text}, '')"
+    for blank in range(0x09, 0x0E):
+        spaced = f"replace({spaced}, chr({blank}), ' ')"
+    return f"array_remove(split({spaced}, ' '), '')"
 
 
 def first_words(text: str, count: str) -> str:

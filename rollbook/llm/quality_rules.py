@@ -48,33 +48,25 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the words
     inside a five-word window that the text has more than once. All are 0 for a null text.
     """
-    earlier = ", ".join(f"words[i + {n}]" for n in range(REPEAT_WINDOW - 1))
-    window = f"(word, i) -> struct(concat_ws(' ', {earlier}, word) AS text, i AS at)"
-    windows = f"sort_array(transform(slice(words, {REPEAT_WINDOW}, size(words)), {window}))"
-    repeated = """
-        sort_array(filter(windows, (w, i) -> w.text = get(windows, i - 1).text
-                                          OR w.text = get(windows, i + 1).text).at)"""
-    covered = f"transform(repeated, (at, i) -> least({REPEAT_WINDOW}, at - get(repeated, i - 1)))"
-    return (
+    texts = (
         boxed(docs, *STATISTICS)
         .selectExpr("doc", "coalesce(doc.text, '') AS text")
         .selectExpr(
-            "*",
+            "doc",
             f"{words_of('text')} AS words",
             rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}') AS lines",
+            f"bigint(regexp_count(text, '{SYMBOLS}')) AS n_symbols",
         )
-        .selectExpr("*", f"{windows} AS windows")
-        .selectExpr("*", f"{repeated} AS repeated")
-        .selectExpr(
-            "doc.*",
-            "bigint(size(words)) AS n_words",
-            "bigint(length(concat_ws('', words))) AS word_chars",
-            f"bigint(octet_length(text) - octet_length(regexp_replace(text, '{SYMBOLS}+', '')))"
-            " AS n_symbols",
-            "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-            f"aggregate({covered}, 0L, (total, n) -> total + n) AS n_repeat_words",
-            "bigint(size(lines)) AS n_lines",
-        )
+    )
+    covered = f"transform(repeated, (at, i) -> least({REPEAT_WINDOW}, at - get(repeated, i - 1)))"
+    return _with_repeated_windows(texts).selectExpr(
+        "doc.*",
+        "bigint(size(words)) AS n_words",
+        "bigint(length(concat_ws('', words))) AS word_chars",
+        "n_symbols",
+        "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
+        f"aggregate({covered}, 0L, (total, n) -> total + n) AS n_repeat_words",
+        "bigint(size(lines)) AS n_lines",
     )
 
 
@@ -135,6 +127,48 @@ def drop_outliers(docs: DataFrame, **options) -> DataFrame:
     return keyed.join(rejected, ["id", "content"], "left_anti").select("doc.*")
 
 
+def _with_repeated_windows(texts: DataFrame) -> DataFrame:
+    """Add ``repeated``: in order, where each window starts that ``words`` has more than once.
+
+    Only windows that share a hash are spelled out and compared, so the result is exact and most
+    texts sort nothing. A key has the hash in its high half and the start in its low half, because
+    Spark sorts plain numbers many times faster than structs.
+    """
+    window = ", ".join(["words[at]", *[f"words[at + {n}]" for n in range(1, REPEAT_WINDOW)]])
+    keys = f"""
+        IF(size(array_distinct(hashes)) = size(hashes), array(),
+           sort_array(transform(hashes, (hashed, at) -> coalesce(hashed & -{2**32}, 0) | at)))"""
+    suspects = f"""
+        transform(filter(keys, (key, i) -> (key >> 32) = (get(keys, i - 1) >> 32)
+                                        OR (key >> 32) = (get(keys, i + 1) >> 32)),
+                  key -> int(key & {2**32 - 1}))"""
+    spelled = f"transform({suspects}, at -> struct(concat_ws(' ', {window}) AS text, at AS at))"
+    repeated = """
+        sort_array(filter(windows, (w, i) -> w.text = get(windows, i - 1).text
+                                          OR w.text = get(windows, i + 1).text).at)"""
+    return (
+        _with_window_hashes(texts)
+        .selectExpr("* EXCEPT (hashes)", f"{keys} AS keys")
+        .selectExpr("* EXCEPT (keys)", f"sort_array({spelled}) AS windows")
+        .selectExpr("* EXCEPT (windows)", f"{repeated} AS repeated")
+    )
+
+
+def _with_window_hashes(texts: DataFrame) -> DataFrame:
+    """Add ``hashes``: for each window, one of its first two and its last two words."""
+    pairs = "zip_with(singles, slice(singles, 2, size(words)), (a, b) -> a ^ (b << 1))"
+    first, last = (
+        f"slice(pairs, {start}, greatest(size(words) - {REPEAT_WINDOW - 1}, 0))"
+        for start in (1, REPEAT_WINDOW - 1)
+    )
+    hashes = f"zip_with({first}, {last}, (a, b) -> a ^ (b << 2))"
+    return (
+        texts.selectExpr("*", "transform(words, word -> xxhash64(word)) AS singles")
+        .selectExpr("* EXCEPT (singles)", f"{pairs} AS pairs")
+        .selectExpr("* EXCEPT (pairs)", f"{hashes} AS hashes")
+    )
+
+
 def _cohorts(rows: DataFrame, min_cohort: int) -> DataFrame:
     sizes = rows.groupBy("lang", "source").agg(F.expr("count(*) AS own"))
     pooled = F.expr(f"sum(IF(own < {min_cohort}, own, 0)) AS pooled")

@@ -43,6 +43,12 @@ def test_statistics_equal_a_plain_count(spark):
     assert rows(counted, "doc_id", *STATISTICS, "words") == expected
 
 
+def test_different_windows_with_one_hash_are_no_repeats(spark):
+    """A middle word is not hashed, and in the long text some ten pairs agree by chance."""
+    docs = documents(spark, [(1, "a b c d e a b X d e"), (2, " ".join(map(str, range(300_000))))])
+    assert rows(text_statistics(docs), "n_words", "n_repeat_words") == [(10, 0), (300_000, 0)]
+
+
 def test_chi_square_quantiles_equal_the_tables():
     found = [chi_square_quantile(p, degrees) for p, degrees in [(0.975, 2), (0.999, 4), (0.5, 5)]]
     assert found == pytest.approx([7.378, 18.467, 4.351], abs=1e-3)
