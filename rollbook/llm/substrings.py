@@ -58,6 +58,8 @@ def remove_repeats(
         return _Block(block, window).cut(sketch, findings)
 
     singles = sketch.single_counters(blocks.applyInArrow(sketch_block, PARTIAL_SKETCH))
+    # Both passes below read this one shuffle, so the sketch is merged and sent back only once.
+    singles = singles.repartition("block")
     # Only first occurrences are sent back, so even the commonest window is reduced on the map side.
     firsts = (
         blocks.cogroup(singles.groupBy("block"))

@@ -48,6 +48,20 @@ def test_removals_equal_a_plain_scan_whatever_the_sketch(spark, window, counters
         assert row.block == row.kept_text == "mine" and (removals or row.text == text)
 
 
+@pytest.mark.parametrize("partition_bytes", ["1", "40k", "150k"])
+def test_blocks_meet_their_findings_however_partitions_are_merged(spark, settings, partition_bytes):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "23",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": partition_bytes,
+        }
+    )
+    texts = repetitive_texts()
+    cut = remove_repeats(documents(spark, enumerate(texts)), block_bytes=4_000)
+    assert rows(cut, "doc_id", "n_removed") == list(enumerate(map(len, plain_removals(texts, 20))))
+
+
 def test_white_space_stays_and_repeated_rows_and_null_ids_come_later(spark):
     docs = [(None, "a b c d"), (1, "a b c"), (2, " x\n\ny a b c\tz\n"), (3, "p q r"), (3, "p q r")]
     cut = remove_repeats(documents(spark, [*docs, (4, "w\na b c\n")]), window=3)
@@ -66,12 +80,14 @@ def test_the_merged_sketch_misses_no_repeat_and_clears_most_others(spark):
     assert suspected[:100].all() and suspected[-100:].all() and suspected[100:-100].mean() < 0.03
 
 
-def test_texts_are_shuffled_once(spark):
+def test_texts_are_shuffled_once_and_the_sketch_is_merged_once(spark):
     docs = materialize(documents(spark, [(1, "a b"), (2, "a b c")]), "docs")
     cut = remove_repeats(docs, window=1)
     cut.collect()
     final_plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert len(re.findall("FileScan", final_plan)) == 1
+    assert len(re.findall(r"FlatMapGroupsInArrow \[tile", final_plan)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(block", final_plan)) == 3
 
 
 def test_no_documents_give_no_rows(spark):
