@@ -19,6 +19,7 @@ from rollbook.queries import available_queries
 from rollbook.session import build_session
 from rollbook.sources import ingest
 from rollbook.sources.catalog import Catalog
+from rollbook.sources.files import exists
 from rollbook.stages.education import Era
 from rollbook.years import year_range
 
@@ -47,8 +48,10 @@ def check_deliveries(spark: SparkSession, data_dir: str, start_year: int, end_ye
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
-    """Run one of the queries that `list` shows and store its result as Parquet."""
-    available_queries()[name](spark, data_dir).write.parquet(f"{output_dir}/{name}", "overwrite")
+    """Run one of the queries that `list` shows and store its result in a new Parquet folder."""
+    if exists(spark, path := f"{output_dir}/{name}"):
+        raise FileExistsError(f"{path} exists already")
+    available_queries()[name](spark, data_dir).write.parquet(path)
 
 
 COMMANDS: dict[str, Callable] = {

@@ -43,8 +43,8 @@ def validate_person_records(
     side_by_side(
         spark,
         [
-            lambda: clean.write.parquet(f"{folder}/clean/persons", mode="overwrite"),
-            lambda: failing.write.parquet(f"{folder}/quarantine/persons", mode="overwrite"),
+            lambda: clean.write.parquet(f"{folder}/clean/persons"),
+            lambda: failing.write.parquet(f"{folder}/quarantine/persons"),
         ],
     )
     quarantine = spark.read.schema(failing.schema).parquet(f"{folder}/quarantine/persons")
@@ -85,8 +85,8 @@ def validate_address_spells(
     side_by_side(
         spark,
         [
-            lambda: clean.write.parquet(f"{folder}/clean/address_spells", mode="overwrite"),
-            lambda: failing.write.parquet(f"{folder}/quarantine/address_spells", mode="overwrite"),
+            lambda: clean.write.parquet(f"{folder}/clean/address_spells"),
+            lambda: failing.write.parquet(f"{folder}/quarantine/address_spells"),
             lambda: Workspace(spark, folder).report("spells", judged.groupBy("status").count()),
         ],
     )

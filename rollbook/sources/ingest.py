@@ -44,10 +44,11 @@ def load_cumulative(
     data_dir: str,
     years: Years = STUDY_YEARS,
 ) -> DataFrame:
-    """Replace a register whose newest delivery holds all history, such as the deaths.
+    """Load a register whose newest delivery holds all history, such as the deaths.
 
     The delivery is the catalog's for the year of the ``edition``, and its rows count as recorded on
-    that day. ``years`` are the code columns to take from the address lookup.
+    that day. ``years`` are the code columns to take from the address lookup. An edition that is
+    already stored in ``data_dir`` stays, and the load fails.
     """
     layout = object_areas_layout(years) if register == "object_areas" else LAYOUTS[register]
     rows = _scan_edition(spark, catalog, edition, layout, has_column(register, "row_no"))

@@ -72,11 +72,11 @@ def write_register(df: DataFrame, data_dir: str, name: str, years: Years | None)
     """Store a register and return what was stored.
 
     A yearly register is partitioned by year, and only ``years`` are replaced. A cumulative one,
-    for which ``years`` is ``None``, is replaced as a whole.
+    for which ``years`` is ``None``, is never replaced: a new edition needs a folder of its own.
     """
     path = f"{data_dir}/{name}.parquet"
     if years is None:
-        df.write.parquet(path, mode="overwrite")
+        df.write.parquet(path)
     else:
         write_yearly_table(df, path, years, stored_as="file_year")
     further = [column for column in df.columns if column != "year"]

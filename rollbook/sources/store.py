@@ -106,14 +106,14 @@ class Store:
         self._write(contents, replace(last, folders=emptied))
 
     def _write(self, changes: Mapping[Table, DataFrame], before: Commit) -> Commit:
-        number = before.number + 1
+        # An attempt that stopped halfway keeps its number; no commit ever lists its folders.
+        number = 1 + max([before.number, *map(self._last_begun, changes)])
 
         def write(table: Table, rows: DataFrame) -> None:
             partitions = [*table.partition_by, "bucket"]
             placed = _bucketed(rows.to(StructType.fromDDL(table.schema)), table, before)
             writer = placed.hint("rebalance", *partitions).write.partitionBy(*partitions)
-            writer.option("partitionOverwriteMode", "static")
-            writer.parquet(self._path(table, number), mode="overwrite")
+            writer.parquet(self._path(table, number))
 
         side_by_side(self.spark, [partial(write, *change) for change in changes.items()])
         grown = {table.name: [*before.folders.get(table.name, []), number] for table in changes}
@@ -121,6 +121,10 @@ class Store:
         publish_text(self.spark, f"{self.folder}/commits/{number:010d}", json.dumps(asdict(after)))
         return after
 
+    def _last_begun(self, table: Table) -> int:
+        names = list_names(self.spark, f"{self.folder}/{table.name}")
+        return max((int(name.removeprefix("commit_no=")) for name in names), default=0)
+
     def _path(self, table: Table, number: int) -> str:
         return f"{self.folder}/{table.name}/commit_no={number}"
 

@@ -6,6 +6,7 @@ from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from rollbook import cli
 from rollbook.network.layers import Network
@@ -94,12 +95,16 @@ def test_row_numbers_follow_file_order_across_splits(load, settings):
     assert [row[1] for row in rows(loaded, "row_no", "label_hkw")] == list(range(300, 0, -1))
 
 
-def test_a_cumulative_register_is_replaced_whole(spark, tmp_path):
+def test_each_edition_of_a_cumulative_register_needs_its_own_folder(spark, tmp_path):
     catalog = Catalog(Delivery(f"{tmp_path}/deaths{{year}}.csv"))
     for year in (2022, 2023):
         (tmp_path / f"deaths{year}.csv").write_text(f"RINPERSOON,GBADatumOverlijden\n1,{year}0100")
-        stored = ingest.load_cumulative(spark, "deaths", catalog, date(year, 5, 1), str(tmp_path))
-    assert rows(stored) == [(1, "20230100", date(2023, 5, 1))]
+        folder, edition = f"{tmp_path}/{year}", date(year, 5, 1)
+        stored = ingest.load_cumulative(spark, "deaths", catalog, edition, folder)
+        assert rows(stored) == [(1, f"{year}0100", edition)]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        ingest.load_cumulative(spark, "deaths", catalog, date(2022, 5, 1), folder)
+    assert rows(read_register(spark, folder, "deaths")) == [(1, "20230100", date(2023, 5, 1))]
 
 
 def test_deliveries_are_found_by_their_own_name(spark, tmp_path):

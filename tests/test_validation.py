@@ -2,6 +2,9 @@
 
 import json
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from rollbook.quality.validation import validate_address_spells, validate_person_records
 from tests.support import query, rows
 
@@ -26,3 +29,11 @@ def test_each_spell_is_either_clean_or_in_quarantine(spark, awkward_data, tmp_pa
     assert "valid_from" in quarantine.columns
     report = json.loads((tmp_path / "reports/spells.json").read_text())
     assert len(report) == 5 and sum(entry["count"] for entry in report) == judged.count()
+
+
+def test_an_earlier_quarantine_is_never_replaced(spark, awkward_data, tmp_path):
+    (earlier := tmp_path / "quarantine/persons").mkdir(parents=True)
+    (earlier / "notes.txt").write_text("still to be looked at")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        validate_person_records(spark, awkward_data, str(tmp_path))
+    assert [file.name for file in earlier.iterdir()] == ["notes.txt"]
