@@ -28,6 +28,7 @@ SETS = pa.schema(
 LINKS = pa.schema(dict.fromkeys(["i", "j", "intersection_size", "union_size"], pa.int64()))
 
 _MATRIX_CELLS = 2**22
+_SLICE_BYTES = 2**19
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -48,7 +49,7 @@ def sign_texts(
     batches: Iterator[pa.RecordBatch], width: int, scheme: PartEnum
 ) -> Iterator[pa.RecordBatch]:
     """From (doc_id, text) to ``SIGNED``."""
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+    for docs in _small_batches(batches):
         sets = shingle_sets(docs["text"], width)
         rows = [
             (doc_id, band, scheme.signatures(shingles, band).view(np.int64))
@@ -66,7 +67,7 @@ def describe_sets(
     ``private`` has, per band, the number of signatures that no other document has. Only the bands
     in which a partner is still possible are listed, and without any the shingles are left out.
     """
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+    for docs in _small_batches(batches):
         rows = []
         known = zip(docs["doc_id"].to_pylist(), docs["private"].to_pylist())
         for (doc_id, private), shingles in zip(known, shingle_sets(docs["text"], width)):
@@ -133,6 +134,11 @@ def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return np.array(chosen, np.int64).reshape(-1, 2).T
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few whole texts at a time: a worker keeps the memory that its largest arrays took."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES))
+
+
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = [[row[place] for row in rows] for place in range(len(schema))]
     return pa.record_batch(list(map(pa.array, columns, schema.types)), schema=schema)
