@@ -74,6 +74,12 @@ class Encoder:
         if b"".join(pieces) != self._ids(probe).tobytes():
             raise ValueError("this tokenizer doesn't encode the words of a text independently")
 
+    def __del__(self):
+        """Hand the memory back: the worker lives on, and would hold it through all later jobs."""
+        vars(self).clear()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     def encode(self, tokens: Sequence[bytes]) -> list[bytes]:
         """The ids of each pre-token."""
         found = list(map(self._recent.get, tokens))
