@@ -8,7 +8,9 @@ embedding). The results are reports: digests stand for the texts and ids that th
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollbook.llm.alignment import LINK_SCORES, Aligner
 from rollbook.llm.archive import archive_pages, export_archive, page_index
 from rollbook.llm.classifier import GRADING, grade_documents, train_classifier
 from rollbook.llm.columns import single_spaced
@@ -19,11 +21,30 @@ from rollbook.llm.quality_rules import flag_outliers, text_statistics
 from rollbook.llm.substrings import remove_repeats
 from rollbook.llm.token_counts import count_tokens
 from rollbook.llm.top_k import quantize, top_inner_products
+from rollbook.llm.url_filter import ALLOW, BLOCK, judge_urls, site_rules, wildcard_rules
 from rollbook.llm.warc import read_warc
-from rollbook.sources.scratch import ScratchFolder
+from rollbook.sources.scratch import ScratchFolder, materialize
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+# The sites on which a decision has been made: verdict, host and the beginning of the path.
+SITES = [
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+]
+# What is blocked elsewhere: hosts named for gambling, drugs or pornography, hosts that are bare
+# addresses, and pages that are forms or downloads.
+UNWANTED_URLS = [
+    *[f"*{word}**" for word in ("casino", "poker", "betting", "viagra", "porn", "xxx")],
+    *[f"*[.-]{word}[.-]**" for word in ("bet", "bets", "pills", "loans")],
+    "[0-9]*.[0-9]*.[0-9]*.[0-9]**",
+    *[f"**/{page}" for page in ("login", "signup", "cart", "checkout")],
+    *[f"*/**.{suffix}" for suffix in ("exe", "zip", "iso", "apk")],
+]
 
 JUNK, TOXIC, CLEAN = range(3)
 
@@ -121,3 +142,27 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = train_classifier(docs, graded_labels(read_table(spark, data_dir, "labels")))
     return grade_documents(docs, model, min_grade=CLEAN).select("doc_id", *GRADING)
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: by the longest site ``rule``, or else by an unwanted ``pattern``."""
+    sites = site_rules(SITES)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    by_site = F.col("rule").isin([rule.name for rule in sites])
+    judged = judge_urls(pages, [*sites, *wildcard_rules(BLOCK, UNWANTED_URLS)])
+    return judged.drop("url").withColumns(
+        {"rule": F.when(by_site, F.col("rule")), "pattern": F.when(~by_site, F.col("rule"))}
+    )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual that is."""
+    aligner = Aligner(spark, *(tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = materialize(aligner.align(docs).drop("text"), "alignment")
+    described = aligned.withColumn("groups_sha256", aligner.groups_sha256())
+    return aligner.score_links(described, aligner.count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", *LINK_SCORES, "groups_sha256"
+    )

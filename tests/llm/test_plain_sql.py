@@ -5,7 +5,7 @@ from rollbook.llm import queries
 from rollbook.plain_sql import statement
 from tests.support import rows
 
-STATED = ["substring_dedup", "warc_archive", "top_k_search", "jaccard_join"]
+STATED = ["substring_dedup", "warc_archive", "top_k_search", "jaccard_join", "url_filter"]
 
 
 @pytest.mark.parametrize("name", STATED)
