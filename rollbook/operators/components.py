@@ -1,10 +1,13 @@
-"""Connected components by repeated contraction, in joins and aggregations.
+"""Connected components in joins and aggregations.
 
-In each pass the nodes draw lots, and every node takes the name of a node nearby that drew low.
-Nodes of one name become one node, and the edges left between names are the graph of the next pass.
-Cliques and stars vanish in one pass, and a chain loses about three quarters of its length, in
-whatever order its ids lie. See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
-via Local Contractions" (2018).
+First every node takes the lowest id around it as its name. A name that no edge leaves is a whole
+component, which settles every clique, and so nearly every household, in one step.
+
+Only the edges between different names go on, and are contracted pass by pass. The nodes draw lots,
+and every node takes the name of a node nearby that drew low. Nodes of one name become one node.
+Stars vanish in one pass, and a chain loses about three quarters of its length, in whatever order
+its ids lie. See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
+Contractions" (2018).
 """
 
 from collections.abc import Sequence
@@ -28,34 +31,52 @@ def connected_components(
 
     A component is named for its lowest id. Direction and repeats don't matter, and graphs that
     differ in ``by`` never mix. Raises ``NotConverged`` rather than return components that may
-    still merge.
+    still merge after ``max_passes`` contractions.
     """
     result = ScratchFolder(edges.sparkSession, "components")
     with scratch_scope():
-        graph = snapshot(edges.selectExpr(*by, "bigint(i)", "bigint(j)"), "edges")
-        levels = []
-        while graph.rows or not levels:
-            if len(levels) == max_passes:
-                raise NotConverged(f"{graph.rows} edges are left after {max_passes} passes")
-            levels.append(materialize(_choose_names(graph.table, by, len(levels)), "names"))
-            larger, graph = graph, snapshot(_between_names(graph.table, levels[-1], by), "edges")
-            larger.discard()
-
-        names = levels.pop()
-        while levels:
-            names = _follow(levels.pop(), names, by, "coalesce(next, name)")
-        named = spread_to_members(names, [*by, "name"], F.expr("min(id) AS component"))
-        return result.store(named.select(*by, "id", "component"))
-
-
-def _choose_names(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+        graph = materialize(edges.selectExpr(*by, "bigint(i)", "bigint(j)"), "edges")
+        names = materialize(_name_by_neighbours(graph, by, "min(least(i, j))"), "names")
+        leaving = snapshot(_between_names(_with_names(graph, names, by), by).distinct(), "edges")
+        if leaving.rows:
+            merged = _contract(leaving.table, by, max_passes)
+            names = _follow(names, merged, by, "coalesce(next, name)")
+        return result.store(names.selectExpr(*by, "id", "name AS component"))
+
+
+def _contract(graph: DataFrame, by: Sequence[str], max_passes: int) -> DataFrame:
+    """Each node's ``id``, and as its ``name`` the lowest id of its component."""
+    ends, levels = "stack(2, i, name_i, j, name_j) AS (id, name)", []
+    for seed in range(max_passes):
+        named = snapshot(
+            _with_names(graph.distinct(), _draw_names(graph, by, seed), by),
+            "edges",
+            leaving="count_if(name_i <> name_j)",
+        )
+        levels.append(named.table.selectExpr(*by, ends).distinct())
+        if not named.measures["leaving"]:
+            break
+        graph = _between_names(named.table, by)
+    else:
+        raise NotConverged(f"components still merge after {max_passes} passes")
+
+    names = levels.pop()
+    while levels:
+        names = _follow(levels.pop(), names, by, "coalesce(next, name)")
+    merged = spread_to_members(names, [*by, "name"], F.expr("min(id) AS lowest"))
+    return merged.selectExpr(*by, "id", "lowest AS name")
+
+
+def _name_by_neighbours(edges: DataFrame, by: Sequence[str], aggregate: str) -> DataFrame:
+    arcs = symmetrize_edges(edges)
+    return arcs.groupBy(*by, F.expr("i AS id")).agg(F.expr(f"{aggregate} AS name"))
+
+
+def _draw_names(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
     """Each node's ``id`` and its ``name``, the id of a node at most four steps away."""
-    lot = f"xxhash64({{}}, {seed})".format
-    lowest_neighbours = (
-        symmetrize_edges(edges)
-        .groupBy(*by, F.expr("i AS id"))
-        .agg(F.expr(f"min_by(j, {lot('j')}) AS name"))
-    )
+    # As text, the seed stays out of the generated code, which all passes can then share.
+    lot = f"xxhash64('{seed}', {{}})".format
+    lowest_neighbours = _name_by_neighbours(edges, by, f"min_by(j, {lot('j')})")
     # Two nodes that point at each other settle on the one with the lower lot.
     lower = f"IF({lot('next')} < {lot('name')}, next, name)"
     nearby = _follow(lowest_neighbours, lowest_neighbours, by, lower)
@@ -68,8 +89,12 @@ def _follow(names: DataFrame, onward: DataFrame, by: Sequence[str], choice: str)
     return skew_join(names, steps, [*by, "name"], "left").selectExpr(*by, "id", f"{choice} AS name")
 
 
-def _between_names(edges: DataFrame, names: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_names(edges: DataFrame, names: DataFrame, by: Sequence[str]) -> DataFrame:
     for end in ("i", "j"):
-        edges = edges.join(names.withColumnRenamed("id", end), [*by, end])
-        edges = edges.drop(end).withColumnRenamed("name", end)
-    return lower_end_first(edges.where("i <> j")).distinct()
+        edges = skew_join(edges, names.toDF(*by, end, f"name_{end}"), [*by, end])
+    return edges
+
+
+def _between_names(named: DataFrame, by: Sequence[str]) -> DataFrame:
+    leaving = named.where("name_i <> name_j").selectExpr(*by, "name_i AS i", "name_j AS j")
+    return lower_end_first(leaving)
