@@ -11,8 +11,10 @@ from rollbook.analysis.tables import (
 )
 from rollbook.network.kinship import parent_ties
 from rollbook.operators.joins import attach_attributes, skew_join
-from rollbook.operators.ranking import percentile_bucket, rank_first
+from rollbook.operators.ranking import rank_first
+from rollbook.operators.selection import percentile_bucket
 from rollbook.plans.study import Study
+from rollbook.sources.scratch import materialize
 from rollbook.stages.income import known_personal_incomes
 from rollbook.years import END_YEAR, FIRST_INCOME_YEAR, STUDY_YEARS, Years
 
@@ -98,7 +100,7 @@ def parent_child_income(
         .agg(F.expr("avg(income) AS parental_income"))
     )
     # Both generations go through one ranking, as separate groups.
-    generations = (
+    generations = materialize(
         study.residents.where(F.col("birth_year").between(*cohorts))
         .join(incomes.where(f"year = {child_year}"), ["year", "label"])
         .join(parental, "label")
@@ -106,7 +108,8 @@ def parent_child_income(
             "label",
             "birth_year",
             "stack(2, true, income, false, parental_income) AS (is_child, income)",
-        )
+        ),
+        "incomes",
     )
     quintiles = (
         percentile_bucket(

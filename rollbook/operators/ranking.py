@@ -51,22 +51,6 @@ def rank_first(df: DataFrame, value: str, tiebreak: Sequence[str], by: Sequence[
     return skew_join(ranges, offsets, [*by, "_range"]).selectExpr(*df.columns, rank, "ranked")
 
 
-def percentile_bucket(
-    df: DataFrame,
-    value: str,
-    tiebreak: Sequence[str],
-    by: Sequence[str],
-    name: str,
-    buckets: int = 100,
-) -> DataFrame:
-    """Divide each group into evenly filled buckets, numbered from 1; null without a value.
-
-    Unlike ``ntile``, this spreads the remainder over all buckets instead of the first ones.
-    """
-    bucket = f"(rank - 1) * {buckets} div greatest(ranked, 1) + 1 AS {name}"
-    return rank_first(df, value, tiebreak, by).selectExpr(*df.columns, bucket)
-
-
 def max_of_earlier_rows(
     df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str], name: str
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import nan_as_null
 from rollbook.operators.joins import attach_attributes, skew_join
-from rollbook.operators.ranking import percentile_bucket
 from rollbook.operators.schema import mask_inactive
+from rollbook.operators.selection import percentile_bucket
 from rollbook.sources.scratch import materialize
 from rollbook.stages.base import build_roster
 from rollbook.stages.households import (
@@ -52,15 +52,13 @@ def share_household_income(
 def rank_household_income(shared: DataFrame) -> DataFrame:
     """Add each year's ``household_income_percentile``. People are ranked, so housemates differ.
 
-    The input is stored, or sampling it for the ranges would run its joins a second time. People
-    without an income get null, and are not sorted.
+    The input is stored, or counting it would run its joins again. People without an income get
+    null.
     """
     stored = materialize(shared, "incomes")
-    known = stored.where("household_income IS NOT NULL")
-    ranked = percentile_bucket(
-        known, "household_income", ["id"], by=["year"], name="household_income_percentile"
+    return percentile_bucket(
+        stored, "household_income", ["id"], by=["year"], name="household_income_percentile"
     )
-    return ranked.unionByName(stored.where("household_income IS NULL"), allowMissingColumns=True)
 
 
 def clean_personal_incomes(personal_incomes: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from rollbook.operators.edges import binary_adjacency, encode_edges, symmetrize_edges
 from rollbook.operators.joins import spread_to_members
 from rollbook.operators.keys import last_per_key
-from rollbook.operators.ranking import percentile_bucket, rank_first
+from rollbook.operators.ranking import rank_first
 from rollbook.operators.schema import cast_matching
+from rollbook.operators.selection import percentile_bucket
 from rollbook.plans.study import Study
 from rollbook.sources.registers import read_register
+from rollbook.sources.scratch import materialize
 from rollbook.stages.households import (
     HOUSEHOLD,
     HOUSEHOLD_LAYER,
@@ -88,7 +90,8 @@ def personal_income_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_income_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evenly filled percentiles of the known personal incomes, in place of the supplier's."""
     incomes = known_personal_incomes(read_register(spark, data_dir, "personal_incomes"))
-    return percentile_bucket(incomes, "income", ["label"], by=["year"], name="percentile")
+    stored = materialize(incomes, "incomes")
+    return percentile_bucket(stored, "income", ["label"], by=["year"], name="percentile")
 
 
 def whole_personal_incomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,15 @@
 """The distributed ranks and running values against sorting in Python."""
 
+import math
 import random
 from itertools import groupby
 
 import pytest
 
-from rollbook.operators.ranking import (
-    max_of_earlier_rows,
-    number_rows,
-    percentile_bucket,
-    rank_first,
-)
+from rollbook.operators.ranking import max_of_earlier_rows, number_rows, rank_first
 from rollbook.operators.schema import small_table
+from rollbook.operators.selection import percentile_bucket
+from rollbook.sources.scratch import ScratchFolder
 from tests.support import rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -48,6 +46,37 @@ def test_ranks_and_buckets_skip_nulls_and_break_ties(spark):
     assert rows(bucketed, "id", "p") == [(n, buckets.get(n)) for n, _, _ in VALUES]
 
 
+@pytest.mark.parametrize("buckets", [1, 7, 1_000])
+def test_cells_are_refined_through_ties_and_extremes(spark, buckets):
+    values = [-math.inf, -1e300, -1.0, -0.0, 0.0, 1.0, 1.0 + 2**-52, 1.0001, math.inf, math.nan]
+    labels = [-(2**63), 2**63 - 1, *range(2**62, 2**62 + 10), *range(-5, 5)]
+    keys = sorted((math.isnan(v), 0 if math.isnan(v) else v, n) for v in values for n in labels)
+    keys = list(dict.fromkeys(keys))
+    records = [(place, 1, math.nan if nan else v, n) for place, (nan, v, n) in enumerate(keys)]
+    table = small_table(spark, records[::-1], "place int, g int, v double, n bigint")
+    bucketed = percentile_bucket(table, "v", ["n"], ["g"], "p", buckets, sortable_rows=2)
+    expected = [(place, buckets * place // len(keys) + 1) for place in range(len(keys))]
+    assert rows(bucketed, "place", "p") == expected
+
+
+def test_percentiles_neither_store_nor_sort_the_population(spark, monkeypatch):
+    stored, store = [], ScratchFolder.store
+
+    def recording(folder, df):
+        stored.append(store(folder, df))
+        return stored[-1]
+
+    monkeypatch.setattr(ScratchFolder, "store", recording)
+    income = "IF(id % 3 = 0, -1D, floor(exp(9 + pmod(hash(id), 3000) / 1000))) AS income"
+    people = spark.range(600_000).selectExpr("int(id % 2) AS year", "id", income)
+    bucketed = percentile_bucket(people, "income", ["id"], ["year"], "p", sortable_rows=1_000)
+    plan = bucketed._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange hashpartitioning" not in plan
+    assert len(stored) == 3 and max(table.count() for table in stored) <= 2 * 99
+    assert stored[-2].selectExpr("sum(size)").first()[0] < 600_000 / 20
+    assert rows(bucketed.groupBy("year", "p").count(), "count") == [(3_000,)] * 200
+
+
 def test_the_running_maximum_carries_over_between_ranges(spark):
     expected = [
         (n, max((w for m, h, w in VALUES if h == g and m < n and w is not None), default=None))
