@@ -125,7 +125,7 @@ def predict_household_income(
                 F.expr(f"percentile(factor, 0.5, count) AS factor_{number}"),
                 F.expr("sum(count) AS n"),
             )
-            .where(f"n >= {MIN_EXAMPLES if columns else 1}")
+            .where(f"n >= {min_examples if columns else 1}")
         )
         classed = skew_join(classed, medians.drop("n"), ["has_income", *columns], "left")
     factors = ", ".join(f"factor_{number}" for number in range(len(HOUSEHOLD_CLASSES)))

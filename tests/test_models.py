@@ -109,6 +109,16 @@ def test_household_income_is_learnt_from_training_rows_alone(spark):
     assert found == pytest.approx({"test": 500, "impute": 700}, rel=0.002)
 
 
+def test_a_class_has_its_own_median_once_it_has_enough_examples(spark):
+    records = [(2015, 1, None, 30, 100.0, "train")] * 5 + [(2015, 4, None, 70, 900.0, "train")] * 2
+    schema = """year int, size int, pooled_income double, youngest int, known_income double,
+        split string"""
+    table = small_table(spark, [*records, (2015, 4, None, 70, None, "impute")], schema)
+    predictions = [predict_household_income(table, min_examples) for min_examples in (2, 3)]
+    found = [own.where("split = 'impute'").first().predicted_income for own in predictions]
+    assert found == pytest.approx([900, 100], rel=0.002)
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
 def test_earnings_coefficients_are_those_of_direct_least_squares(spark, request, data):
     data = request.getfixturevalue(data)
