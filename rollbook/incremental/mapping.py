@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rollbook.sources.scratch import scratch_scope
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.store import Store, Table
 from rollbook.stages.mapping import dense_ids, key_universe
 
@@ -16,7 +16,7 @@ def extend_mapping(store: Store, persons: DataFrame) -> None:
     New people are numbered by their first year among these files, then by label. Merging the same
     files again adds nobody.
     """
-    mapped = store.read(MAPPING)
-    newcomers = key_universe(persons).join(mapped, "label", "left_anti")
-    numbered = dense_ids(newcomers, start=mapped.count())
+    listed = materialize(key_universe(persons), "listed")
+    newcomers = listed.join(store.read(MAPPING, listed), "label", "left_anti")
+    numbered = dense_ids(newcomers, start=store.read(MAPPING).count())
     store.commit({MAPPING: numbered.withColumnRenamed("first_year", "added_by_year")})

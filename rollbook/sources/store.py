@@ -2,8 +2,11 @@
 
 A change to one or more tables is written as new Parquet folders, and counts once its commit file
 exists. A merge writes only what it changes, and a stop halfway leaves the previous state as it
-was. Rows lie in buckets by a hash of their key, so a merge also reads only the buckets that its
-delivery touches. One job at a time may write to a store.
+was. One job at a time may write to a store.
+
+Rows lie in buckets by a hash of their key, and within a file in the order of that hash, in short
+pages for which Parquet records the range. A merge reads only the buckets that its delivery touches.
+Of those it reads about one page per key, if the delivery has few enough keys to name in a filter.
 """
 
 import json
@@ -11,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +24,12 @@ from rollbook.operators.schema import small_table
 from rollbook.session import side_by_side, task_count
 from rollbook.sources.files import list_names, publish_text, read_text
 
+PAGE_ROWS = 256
+# The most keys whose hashes are collected and named in a filter.
+MAX_NAMED_KEYS = 4_096
+# Spark hands Parquet a list this short as single values, and only those let it skip pages.
+_LIST_LENGTH = 10
+
 
 @dataclass(frozen=True)
 class Table:
@@ -42,12 +51,16 @@ class Table:
 
 @dataclass(frozen=True)
 class Commit:
-    """The state after commit ``number``: for each table, the commits whose folders make it up."""
+    """The state after commit ``number``: for each table, the commits whose folders make it up.
+
+    ``rows`` counts the rows in those folders, replaced ones included.
+    """
 
     buckets: int
     number: int = 0
     folders: dict[str, list[int]] = field(default_factory=dict)
     tag: str | None = None
+    rows: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
@@ -79,15 +92,13 @@ class Store:
         paths = [self._path(table, number) for number in last.folders.get(table.name, [])]
         if not paths:
             return small_table(self.spark, [], table.schema)
-        reader = self.spark.read.schema(f"{table.schema}, commit_no int, bucket int")
+        placing = "key_hash bigint, commit_no int, bucket int"
+        reader = self.spark.read.schema(f"{table.schema}, {placing}")
         rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths)
         if matching is not None:
             wanted = matching.to(rows.select(*table.lookup).schema)
-            partitions = [*table.partition_by, "bucket"]
-            touched = _bucketed(wanted, table, last).select(*map(F.collect_set, partitions))
-            for column, values in zip(partitions, touched.first()):
-                rows = rows.where(F.col(column).isin(values))
-            rows = skew_join(rows, wanted.distinct(), table.lookup, "left_semi")
+            near = _skip_to(rows, _bucketed(wanted, table, last), table, last)
+            rows = skew_join(near, wanted.distinct(), table.lookup, "left_semi")
         if table.keys and len(paths) > 1:
             rows = last_per_key(rows, table.keys, ["commit_no"])
         return rows.select(*StructType.fromDDL(table.schema).names)
@@ -103,21 +114,26 @@ class Store:
         """Store tables afresh. Reads then skip their older folders, which can be expired."""
         last, contents = self.last_commit(), {table: self.read(table) for table in tables}
         emptied = last.folders | {table.name: [] for table in contents}
-        self._write(contents, replace(last, folders=emptied))
+        counts = last.rows | {table.name: 0 for table in contents}
+        self._write(contents, replace(last, folders=emptied, rows=counts))
 
     def _write(self, changes: Mapping[Table, DataFrame], before: Commit) -> Commit:
         # An attempt that stopped halfway keeps its number; no commit ever lists its folders.
         number = 1 + max([before.number, *map(self._last_begun, changes)])
 
-        def write(table: Table, rows: DataFrame) -> None:
-            partitions = [*table.partition_by, "bucket"]
+        def write(table: Table, rows: DataFrame) -> int:
+            partitions, counted = [*table.partition_by, "bucket"], Observation()
             placed = _bucketed(rows.to(StructType.fromDDL(table.schema)), table, before)
-            writer = placed.hint("rebalance", *partitions).write.partitionBy(*partitions)
+            placed = placed.hint("rebalance", *partitions).observe(counted, F.expr("count(*) AS n"))
+            writer = placed.sortWithinPartitions(*partitions, "key_hash").write
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(*partitions)
             writer.parquet(self._path(table, number))
+            return before.rows.get(table.name, 0) + counted.get["n"]
 
-        side_by_side(self.spark, [partial(write, *change) for change in changes.items()])
+        totals = side_by_side(self.spark, [partial(write, *change) for change in changes.items()])
+        counts = before.rows | {table.name: total for table, total in zip(changes, totals)}
         grown = {table.name: [*before.folders.get(table.name, []), number] for table in changes}
-        after = replace(before, number=number, folders=before.folders | grown)
+        after = replace(before, number=number, folders=before.folders | grown, rows=counts)
         publish_text(self.spark, f"{self.folder}/commits/{number:010d}", json.dumps(asdict(after)))
         return after
 
@@ -130,5 +146,41 @@ class Store:
 
 
 def _bucketed(rows: DataFrame, table: Table, state: Commit) -> DataFrame:
-    key = ", ".join(table.lookup or rows.columns)
-    return rows.selectExpr("*", f"int(pmod(xxhash64({key}), {state.buckets})) AS bucket")
+    """``key_hash`` begins with the bucket, so it lies in the range of a page of no other bucket."""
+    hashed = f"xxhash64({', '.join(table.lookup or rows.columns)})"
+    bucket = f"int(pmod({hashed}, {state.buckets})) AS bucket"
+    return rows.selectExpr("*", bucket, f"bucket * {2**24}L + ({hashed} >>> 40) AS key_hash")
+
+
+def _skip_to(rows: DataFrame, wanted: DataFrame, table: Table, state: Commit) -> DataFrame:
+    """Filters that keep all rows with a ``wanted`` key, and spare the scan most others."""
+    partitions = [*table.partition_by, "bucket"]
+    keys, *touched = wanted.select(
+        F.approx_count_distinct("key_hash"), *map(F.collect_set, partitions)
+    ).first()
+    for column, values in zip(partitions, touched):
+        rows = rows.where(F.col(column).isin(values))
+    # With more keys than the table has pages, hardly a page could be skipped.
+    most = min(MAX_NAMED_KEYS, state.rows.get(table.name, 0) // PAGE_ROWS)
+    if 0 < keys <= most:
+        hashes = [row.key_hash for row in wanted.select("key_hash").distinct().take(2 * most)]
+        if len(hashes) < 2 * most:
+            return rows.where(_page_filter(sorted(hashes)))
+    return rows
+
+
+def _page_filter(hashes: list[int]) -> str:
+    """Files from before the hashes were stored have none, and are read whole.
+
+    The second test is the one that Parquet understands. The first settles most rows by one lookup,
+    and its lambda keeps Spark from compiling the second into a single, far too long method.
+    """
+    quick = f"exists(array(key_hash), own -> own IS NULL OR own IN ({', '.join(map(str, hashes))}))"
+    return f"{quick} AND (key_hash IS NULL OR {_one_of(hashes)})"
+
+
+def _one_of(hashes: list[int]) -> str:
+    if len(hashes) <= _LIST_LENGTH:
+        return f"key_hash IN ({', '.join(map(str, hashes))})"
+    half = (len(hashes) // _LIST_LENGTH + 1) // 2 * _LIST_LENGTH
+    return f"({_one_of(hashes[:half])} OR {_one_of(hashes[half:])})"

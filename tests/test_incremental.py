@@ -80,6 +80,29 @@ def test_one_key_is_looked_up_in_one_bucket(spark, tmp_path):
     assert rows(Store(spark, str(tmp_path)).read(PRICES, wanted)) == [(5, 2)]
 
 
+def rows_scanned(df) -> int:
+    """How many rows the Parquet scans of a plan that has run have decoded."""
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    read = (scan.metrics() for scan in scans if scan.nodeName().startswith("Scan parquet"))
+    return sum(metrics.apply("numOutputRows").value() for metrics in read)
+
+
+def test_a_thousand_scattered_keys_read_a_small_share_of_the_store(spark, store, settings):
+    people = spark.range(5_000_000).selectExpr("id", "id * 7 AS label", "2009 AS added_by_year")
+    store.commit({MAPPING: people})
+    # Every other label is new.
+    delivery = spark.range(1_000).selectExpr("2010 AS year", "id * 35000 + id % 2 AS label")
+    settings({"spark.sql.adaptive.enabled": "false"})
+    known = store.read(MAPPING, delivery)
+    assert rows(known) == [(n * 5_000, n * 35_000, 2009) for n in range(0, 1_000, 2)]
+    assert 500 <= rows_scanned(known) < 0.06 * 5_000_000
+
+    extend_mapping(store, delivery)
+    added = store.read(MAPPING, delivery).where("added_by_year = 2010")
+    assert rows(added, "id") == [(5_000_000 + n,) for n in range(500)]
+
+
 def test_issued_ids_never_change(spark, store):
     first = [(2013, 5), (2012, 9), (2013, 9)]
     back_filled = [(2009, 7), (2009, 5), (2009, 1), (2009, 1)]
