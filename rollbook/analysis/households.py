@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.analysis.tables import count_by, with_earlier
 from rollbook.operators.edges import binary_adjacency
-from rollbook.operators.joins import spread_to_members
+from rollbook.operators.joins import skew_join, spread_to_members
 from rollbook.plans.study import Study
 from rollbook.sources.registers import ADDRESS
 from rollbook.sources.scratch import materialize
@@ -43,12 +43,19 @@ def household_rollup(spark: SparkSession, data_dir: str, years: Years = STUDY_YE
     """Each household's active members, earners and shared income.
 
     This is the only job that lists members, so its largest row grows with the largest household.
-    Use ``roll_up_households`` by itself where the counts are enough.
+    ``household_members`` has the same facts without that limit.
     """
     members = F.expr("sort_array(collect_list(label)) AS members")
     return roll_up_households(Study(spark, data_dir, years).earning_members, members)
 
 
+def household_members(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
+    """The household rollup with a row per active member, so that a household may be of any size."""
+    members = materialize(Study(spark, data_dir, years).earning_members, "members")
+    own = members.select(*HOUSEHOLD, "label", "is_earner")
+    return skew_join(own, roll_up_households(members), HOUSEHOLD)
+
+
 def size_by_earners(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
     """Households by size and number of earners, to see where ties and income records disagree."""
     rollup = roll_up_households(Study(spark, data_dir, years).earning_members)
