@@ -1,11 +1,13 @@
 """Spells and events in time."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import spread_to_members
+from rollbook.operators.ranges import range_join
 from rollbook.sources.scratch import materialize
 from rollbook.years import year_set
 
@@ -19,11 +21,27 @@ def spells_at(spells: DataFrame, days: Mapping[int, str]) -> DataFrame:
     """One row per spell and ``year`` whose ``day`` lies between ``valid_from`` and ``valid_to``.
 
     Both ends count, and dates compare as yyyyMMdd text, so an open end needs no special case.
+    Every spell is held against every year, without a join; for more days, use ``spells_on``.
     """
     relevant = f"valid_from <= '{max(days.values())}' AND valid_to >= '{min(days.values())}'"
     return _for_each_day(spells.where(relevant), days).where("day BETWEEN valid_from AND valid_to")
 
 
+def spells_on(spells: DataFrame, days: DataFrame) -> DataFrame:
+    """Every spell with every row of ``days`` whose ``day`` it covers, as in ``spells_at``.
+
+    The table may hold any number of days: the work follows the number of rows returned.
+    """
+    return range_join(spells, days, "valid_from", "valid_to", "day")
+
+
+def calendar_days(spark: SparkSession, first: date, last: date, interval: str) -> DataFrame:
+    """Each ``day`` from ``first`` up to ``last`` as yyyyMMdd text, in steps such as "1 day"."""
+    days = F.sequence(F.lit(first), F.lit(last), F.expr(f"INTERVAL '{interval}'"))
+    listed = spark.range(1, numPartitions=1).select(F.explode(days).alias("day"))
+    return listed.select(F.date_format("day", "yyyyMMdd").alias("day"))
+
+
 def covered_years(days: Mapping[int, str]) -> str:
     """SQL for the year set of ``spells_at``: the same years, without a row for each."""
     covers = "valid_from <= '{0}' AND valid_to >= '{0}'"
