@@ -1,14 +1,21 @@
-"""The neighbourhood maps, cleaned and repaired."""
+"""The neighbourhood maps: cleaned, repaired, patched, and converted to degrees."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import attach_attributes
+from rollbook.functions.geometry import effective_radius
+from rollbook.functions.projection import latitude, longitude, to_degrees
+from rollbook.operators.joins import attach_attributes, skew_join
 from rollbook.operators.overlay import union_polygons
 from rollbook.operators.polygons import dissolve_polygons, measure_polygons, normalize_rings
+from rollbook.plans.workspace import or_scratch
+from rollbook.session import side_by_side
+from rollbook.sources.exports import write_yearly_csv
+from rollbook.sources.geojson import write_features
 from rollbook.sources.registers import read_register
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import ScratchFolder, materialize, scratch_scope, snapshot
 from rollbook.stages.neighbourhoods import NEIGHBOURHOOD, drop_invalid_areas, first_names
+from rollbook.years import Years
 
 
 def clean_area_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,22 +38,53 @@ def repair_overlapping_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     from ``area_m2``, the map has an overlap or a crossing.
     """
     shapes = drop_invalid_areas(read_register(spark, data_dir, "area_shapes"))
-    drawings = materialize(_distinct_drawings(shapes), "drawings")
-    repaired = materialize(union_polygons(_polygons(drawings), NEIGHBOURHOOD), "shapes")
-    drawn = measure_polygons(_polygons(drawings), NEIGHBOURHOOD).selectExpr(
+    return dissolve_areas(first_names(shapes), shapes)
+
+
+def dissolve_patched_areas(
+    spark: SparkSession, data_dir: str, years: Years | None = None
+) -> DataFrame:
+    """Each neighbourhood's outline and patches as one valid shape, with its centroid and radius.
+
+    Land that is drawn several times counts once. Patches with a code that no named neighbourhood
+    has in that year are left out.
+    """
+    shapes = drop_invalid_areas(read_register(spark, data_dir, "area_shapes", years))
+    patches = read_register(spark, data_dir, "area_patches", years)
+    drawn = shapes.select(*patches.columns).union(patches)
+    return dissolve_areas(first_names(shapes), drawn).select(
+        F.expr("* EXCEPT (shape)"),
+        latitude("centroid_x", "centroid_y").alias("centroid_lat"),
+        longitude("centroid_x", "centroid_y").alias("centroid_lon"),
+        effective_radius("area_m2").alias("radius_m"),
+        "shape",
+    )
+
+
+def dissolve_areas(areas: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add to each of ``areas`` the union of its rows in ``shapes``, and the measures of that.
+
+    Borders seldom change, so a drawing that recurs is dissolved only in the first of its years.
+    """
+    shapes = skew_join(shapes, areas, NEIGHBOURHOOD, "left_semi")
+    polygons = materialize(dissolve_polygons(shapes, NEIGHBOURHOOD), "polygons")
+    drawings = materialize(_distinct_drawings(polygons), "drawings")
+    polygons = skew_join(polygons, drawings, NEIGHBOURHOOD, "left_semi")
+    folder = ScratchFolder(shapes.sparkSession, "shapes")
+    with scratch_scope():
+        united = folder.store(union_polygons(polygons, NEIGHBOURHOOD))
+    parts = united.selectExpr(*NEIGHBOURHOOD, "explode(shape) AS polygon")
+    drawn = measure_polygons(polygons, NEIGHBOURHOOD).selectExpr(
         *NEIGHBOURHOOD, "area_m2 AS drawn_area_m2"
     )
     results = attach_attributes(
-        drawings.drop("shape"),
-        [repaired, measure_polygons(_polygons(repaired), NEIGHBOURHOOD), drawn],
-        on=NEIGHBOURHOOD,
+        drawings, [united, measure_polygons(parts, NEIGHBOURHOOD), drawn], on=NEIGHBOURHOOD
     ).withColumn("year", F.explode("years"))
     return (
-        attach_attributes(first_names(shapes), [results], on=NEIGHBOURHOOD)
+        attach_attributes(areas, [results], on=NEIGHBOURHOOD)
         .withColumn("shape", F.expr("coalesce(shape, array())"))
         .selectExpr(
-            *NEIGHBOURHOOD,
-            "buurt_name",
+            *areas.columns,
             "size(shape) AS polygons",
             "size(flatten(shape)) - size(shape) AS holes",
             "area_m2",
@@ -58,19 +96,60 @@ def repair_overlapping_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _distinct_drawings(shapes: DataFrame) -> DataFrame:
-    """Each ``shape`` that a neighbourhood has had, under the first of its ``years``.
+def area_outlines_in_degrees(
+    spark: SparkSession, data_dir: str, years: Years | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every outline and patch in degrees as GeoJSON, and list the converted vertices.
 
-    Borders seldom change, so this leaves a small part of the maps to repair.
+    Nothing is repaired, and equal vertices stay equal. A vertex outside the box of the grid gets
+    nulls; its shape is listed in ``outside_domain`` and not written to ``outlines``.
     """
+    own = ["year", "row_no", "buurt_code", "shape"]
+    outlines = read_register(spark, data_dir, "area_shapes", years).selectExpr(
+        "'area_shapes' AS source_name", "*", "coalesce(statcode, bu_code) AS buurt_code"
+    )
+    patches = read_register(spark, data_dir, "area_patches", years)
+    drawn = outlines.select("source_name", *own).union(patches.selectExpr("'area_patches'", *own))
+    ring = f"transform(ring, v -> {to_degrees('get(v, 0)', 'get(v, 1)')})"
+    converted = f"transform(shape, polygon -> transform(polygon, ring -> {ring}))"
+    outside = "size(filter(coalesce(flatten(flatten(shape)), array()), v -> v IS NULL))"
+    stored = snapshot(
+        drawn.withColumn("shape", F.expr(converted)).selectExpr("*", f"{outside} AS outside"),
+        "outlines",
+        years="collect_set(year)",
+    )
+    shapes, years = stored.table, years or stored.measures["years"]
+    folder, fitting = or_scratch(spark, output_dir), shapes.where("outside = 0").drop("outside")
+    strays = shapes.where("outside > 0").drop("shape").withColumnRenamed("outside", "vertices")
+    side_by_side(
+        spark,
+        [
+            lambda: write_features(fitting, f"{folder}/outlines", years),
+            lambda: write_yearly_csv(strays, f"{folder}/outside_domain", years),
+        ],
+    )
+    row = ["source_name", "row_no", "year"]
     return (
-        dissolve_polygons(shapes, NEIGHBOURHOOD)
-        .groupBy(*NEIGHBOURHOOD)
-        .agg(F.expr("sort_array(collect_list(polygon)) AS shape"))
-        .groupBy("buurt_code", "shape")
-        .agg(F.expr("min(year) AS year"), F.expr("collect_list(year) AS years"))
+        shapes.selectExpr(*row, "posexplode(shape) AS (polygon_no, polygon)")
+        .selectExpr(*row, "polygon_no", "posexplode(polygon) AS (ring_no, ring)")
+        .selectExpr(*row, "polygon_no", "ring_no", "posexplode(ring) AS (vertex_no, vertex)")
+        .selectExpr("* EXCEPT (vertex)", "vertex[1] AS lat", "vertex[0] AS lon")
     )
 
 
-def _polygons(shapes: DataFrame) -> DataFrame:
-    return shapes.selectExpr(*NEIGHBOURHOOD, "explode(shape) AS polygon")
+def _distinct_drawings(polygons: DataFrame) -> DataFrame:
+    """Each set of polygons that a neighbourhood has had, as the first ``year`` of its ``years``.
+
+    Sets are told apart by 128 bits, to which every polygon adds in any order.
+    """
+    marks = [
+        F.expr(f"bit_xor(xxhash64(transform(polygon, ring -> xxhash64({n}, ring)))) AS mark_{n}")
+        for n in (0, 1)
+    ]
+    return (
+        polygons.groupBy(*NEIGHBOURHOOD)
+        .agg(*marks)
+        .groupBy("buurt_code", "mark_0", "mark_1")
+        .agg(F.expr("min(year) AS year"), F.expr("collect_list(year) AS years"))
+        .select(*NEIGHBOURHOOD, "years")
+    )

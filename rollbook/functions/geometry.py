@@ -3,38 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The polynomial from the national grid to WGS84 by Schreutelkamp and Strang van Hees (2001): the
-# origin in both systems, and terms (power of x, power of y, coefficient in seconds of arc).
-_ORIGIN_X, _ORIGIN_Y = 155000, 463000
-_ORIGIN_LATITUDE, _ORIGIN_LONGITUDE = 52.15517440, 5.38720621
-_LATITUDE_TERMS = [
-    (0, 1, 3235.65389),
-    (2, 0, -32.58297),
-    (0, 2, -0.24750),
-    (2, 1, -0.84978),
-    (0, 3, -0.06550),
-    (2, 2, -0.01709),
-    (1, 0, -0.00738),
-    (4, 0, 0.00530),
-    (2, 3, -0.00039),
-    (4, 1, 0.00033),
-    (1, 1, -0.00012),
-]
-_LONGITUDE_TERMS = [
-    (1, 0, 5260.52916),
-    (1, 1, 105.94684),
-    (1, 2, 2.45656),
-    (3, 0, -0.81885),
-    (1, 3, 0.05594),
-    (3, 1, -0.05607),
-    (0, 1, 0.01199),
-    (3, 2, -0.00256),
-    (1, 4, 0.00128),
-    (0, 2, 0.00022),
-    (2, 0, -0.00022),
-    (5, 0, 0.00026),
-]
-
 
 def ring_measures(ring: str) -> Column:
     """A ring's signed ``area`` (positive if counter-clockwise) and its centroid ``x`` and ``y``.
@@ -61,19 +29,3 @@ def ring_measures(ring: str) -> Column:
 def effective_radius(area: str) -> Column:
     """The radius of a circle with this area: how far a resident may be from the centroid."""
     return F.expr(f"sqrt({area} / pi())")
-
-
-def latitude(x: str, y: str) -> Column:
-    """Degrees north (EPSG:4326) of a grid point; within a metre anywhere in the country."""
-    return _degrees(_ORIGIN_LATITUDE, _LATITUDE_TERMS, x, y)
-
-
-def longitude(x: str, y: str) -> Column:
-    """Degrees east (EPSG:4326) of a grid point; within a metre anywhere in the country."""
-    return _degrees(_ORIGIN_LONGITUDE, _LONGITUDE_TERMS, x, y)
-
-
-def _degrees(origin: float, terms: list[tuple[int, int, float]], x: str, y: str) -> Column:
-    east, north = f"(({x} - {_ORIGIN_X}) / 1e5)", f"(({y} - {_ORIGIN_Y}) / 1e5)"
-    seconds = " + ".join(" * ".join([f"{k}D", *[east] * p, *[north] * q]) for p, q, k in terms)
-    return F.expr(f"{origin}D + ({seconds}) / 3600")

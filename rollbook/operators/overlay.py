@@ -3,20 +3,19 @@
 The plane is cut into vertical slabs at every vertex and crossing. Within a slab, sides lie above
 one another without meeting, so running counts from the bottom up tell where the union begins and
 ends. Those pieces, and the vertical steps between them, are its boundary. All of this is windows
-over slabs and sides; only chaining the boundary's straight edges into rings happens per shape.
+over slabs and sides, and ``rings`` chains the boundary's straight edges in joins.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.components import NotConverged
 from rollbook.operators.joins import fan_out
 from rollbook.operators.ranking import number_rows
-from rollbook.operators.rings import trace_shape
+from rollbook.operators.rings import gather_shapes, trace_rings
 from rollbook.sources.scratch import materialize, snapshot
 
 # Heights are rounded to this many steps per metre, so that sides which meet agree on where.
@@ -35,19 +34,15 @@ def union_polygons(polygons: DataFrame, keys: Sequence[str], max_passes: int = 1
     Outlines run counter-clockwise and holes clockwise. The result is right to a few micrometres.
     Keys that cover nothing get no row.
     """
-    pieces = _uncross(_cut_into_slabs(_sloping_sides(polygons, keys), keys), keys, max_passes)
-    sloping = materialize(_boundary(pieces, keys), "boundary")
+    return gather_shapes(union_corners(polygons, keys, max_passes), keys)
 
-    @F.arrow_udf("array<array<array<array<double>>>>")
-    def trace(boundaries: pa.Array) -> pa.Array:
-        shapes = [trace_shape(edges.as_py(), _TOLERANCE) for edges in boundaries]
-        return pa.array(shapes, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
 
-    return (
-        fan_out(_straight_edges(sloping, keys).unionByName(_vertical_steps(sloping, keys)), *keys)
-        .groupBy(*keys)
-        .agg(trace(F.expr("collect_list(array(x0, y0, x1, y1))")).alias("shape"))
-    )
+def union_corners(polygons: DataFrame, keys: Sequence[str], max_passes: int = 100) -> DataFrame:
+    """The same union with a row per corner, as from ``trace_rings``, for shapes of any size."""
+    pieces = _uncross(_cut_into_slabs(_sloping_sides(polygons, keys), keys), keys, max_passes)
+    sloping = materialize(_boundary(pieces, keys), "boundary")
+    edges = _straight_edges(sloping, keys).unionByName(_vertical_steps(sloping, keys))
+    return trace_rings(edges, keys, _TOLERANCE)
 
 
 def _sloping_sides(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:

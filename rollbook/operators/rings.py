@@ -1,86 +1,131 @@
-"""Helpers that run inside tasks and put the edges or rings of one shape together."""
+"""From the loose edges of boundaries to rings and polygons, in joins.
 
-import math
-import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+Edges are paired where they meet, which chains them into cycles, and list ranking puts each cycle
+in order. No step sees more of a shape than the edges at one vertex, until the finished vertices
+are gathered into arrays.
+"""
 
-import numpy as np
-from pyspark import cloudpickle
+from collections.abc import Sequence
 
-# These functions travel with the task, so executors don't need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rollbook.operators.cycles import rank_cycles
+from rollbook.operators.joins import skew_join, spread_to_members
+from rollbook.operators.ranges import range_join
+from rollbook.operators.ranking import number_rows
+from rollbook.sources.scratch import materialize
 
-def trace_shape(edges: Iterable[Sequence[float]], tolerance: float) -> list:
-    """Chain edges [x0, y0, x1, y1] that have the inside on their left into polygons."""
-    shape = []
-    for polygon in nest_rings([np.array([*ring, ring[0]]) for ring in _simple_rings(edges)]):
-        outline, *holes = (_corners(ring[:-1].tolist(), tolerance) for ring in polygon)
-        if len(outline) > 3:
-            shape.append([outline, *sorted(hole for hole in holes if len(hole) > 3)])
-    return sorted(shape)
+_ENDS = ["x0", "y0", "x1", "y1"]
 
 
-def nest_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Polygons from closed rings. A clockwise one is a hole in the smallest outline around it.
+def trace_rings(edges: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
+    """The corners of the simple rings that ``edges`` (keys, x0, y0, x1, y1) form.
 
-    Without such an outline, it is an outline that was drawn the wrong way. Flat rings are dropped.
+    The inside lies left of every edge, and edges meet only at their ends. Gives ``keys``, numbers
+    for the ``polygon`` and the ``ring``, which are equal for an outline, and each corner's
+    ``position``, ``x`` and ``y``. A ring begins at its lowest corner. Rings thinner than
+    ``tolerance`` are dropped, and so are vertices at which a ring bends by less than that.
     """
-    polygons = [[ring] for ring in sorted(rings, key=_area) if _area(ring) > 0]
-    for hole in (ring for ring in rings if _area(ring) < 0):
-        widest = abs(np.diff(hole[:, 0])).argmax()
-        point = hole[widest : widest + 2].mean(0)
-        if around := next((polygon for polygon in polygons if _contains(polygon[0], point)), None):
-            around.append(hole)
-        else:
-            polygons.append([hole[::-1]])
-    return polygons
-
-
-def _simple_rings(edges: Iterable[Sequence[float]]) -> Iterator[list]:
-    onward = defaultdict(list)
-    for x0, y0, x1, y1 in sorted(edges):
-        onward[x0, y0].append((x1, y1))
-    for start in list(onward):
-        walked, before, here = {}, start, start
-        while onward[here]:
-            # Where parts touch, the sharpest left turn stays along the same part.
-            after = min(onward[here], key=lambda point: _opening(before, here, point))
-            onward[here].remove(after)
-            walked[here], before, here = None, here, after
-            if here in walked:
-                ring = []
-                while here in walked:
-                    ring.append(walked.popitem()[0])
-                yield ring[::-1]
-
-
-def _opening(before, here, after) -> float:
-    back, ahead = (math.atan2(y - here[1], x - here[0]) for x, y in (before, after))
-    return (back - ahead) % math.tau
-
-
-def _corners(ring: list, tolerance: float) -> list:
-    """Close a ring at its lowest vertex, and drop the vertices at which it doesn't turn."""
-    lowest = ring.index(min(ring))
-    corners = []
-    for x, y in ring[lowest:] + ring[: lowest + 1]:
-        while len(corners) > 1:
-            (x0, y0), (x1, y1) = corners[-2:]
-            turn = (x1 - x0) * (y - y0) - (y1 - y0) * (x - x0)
-            if abs(turn) > tolerance * math.hypot(x - x0, y - y0):
-                break
-            corners.pop()
-        corners.append([x, y])
-    return corners
-
-
-def _area(ring: np.ndarray) -> float:
-    x, y = (ring - ring[0]).T
-    return (x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
-
-
-def _contains(ring: np.ndarray, point: np.ndarray) -> bool:
-    (x0, y0), (x1, y1) = (ring[:-1] - point).T, (ring[1:] - point).T
-    return bool((((y0 > 0) != (y1 > 0)) & ((x0 * y1 > x1 * y0) == (y1 > y0))).sum() % 2)
+    numbered = number_rows(materialize(edges, "edges"), [*keys, *_ENDS], "id")
+    sides = materialize(_simple_rings(numbered, keys, tolerance), "sides")
+    rings = materialize(_measure(sides, keys, tolerance), "rings")
+    outlines = rings.where("area > 0").selectExpr("cycle", "cycle AS polygon")
+    owners = outlines.union(_outline_of_holes(rings, sides, keys))
+    return skew_join(sides.where("turns OR position = 0"), owners, ["cycle"]).selectExpr(
+        *keys, "polygon", "cycle AS ring", "position", "x0 AS x", "y0 AS y"
+    )
+
+
+def gather_shapes(corners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From ``trace_rings`` to one ``shape`` per key, with polygons and holes in ascending order."""
+    return (
+        corners.groupBy(*keys, "polygon", "ring")
+        .agg(F.expr("sort_array(collect_list(struct(position, array(x, y) AS xy))).xy AS open"))
+        .selectExpr("*", "struct(ring <> polygon, open || slice(open, 1, 1) AS closed) AS part")
+        .groupBy(*keys, "polygon")
+        .agg(F.expr("sort_array(collect_list(part)).closed AS rings"))
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(rings)) AS shape"))
+    )
+
+
+def _simple_rings(edges: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
+    """Where parts touch, the sharpest left turn stays along the same part. A walk that still
+    passes a vertex twice, as where a hole touches its outline, falls apart by turning right."""
+    bounded = spread_to_members(edges, keys, F.expr("count(*) AS bound"))
+    walks = materialize(_chain(bounded, keys, tolerance, turn_right=False), "walks")
+    pinched = (
+        walks.groupBy("cycle")
+        .agg(F.expr("count(*) AS bound"), F.expr("count(DISTINCT x0, y0) AS vertices"))
+        .where("vertices < bound")
+        .select("cycle", "bound")
+    )
+    walks = skew_join(walks.drop("bound"), materialize(pinched, "pinched"), ["cycle"], "left")
+    again = walks.where("bound IS NOT NULL").selectExpr(*edges.columns, "bound", "cycle AS walk")
+    parted = _chain(again, ["walk"], tolerance, turn_right=True).drop("walk")
+    return walks.where("bound IS NULL").unionByName(parted).drop("bound")
+
+
+def _chain(
+    edges: DataFrame, within: Sequence[str], tolerance: float, turn_right: bool
+) -> DataFrame:
+    """Add each edge's ``cycle`` and ``position``, and whether the cycle ``turns`` at its start.
+
+    Around a vertex, arriving and leaving edges alternate. Pairing them by their ranks in that
+    order gives every edge one successor, even where rounding has blurred two directions.
+    """
+    spokes = """
+        stack(2, x0, y0, x1 - x0, y1 - y0, true, x1, y1, x0 - x1, y0 - y1, false)
+        AS (x, y, dx, dy, leaves)"""
+    partner = f"ins[pmod(n + IF(spokes[0].leaves, 0, 1) - {int(turn_right)}, size(ins))]"
+    lengths = "hypot(back.dx, back.dy)", "hypot(ahead.dx, ahead.dy)"
+    sine = f"abs(back.dx * ahead.dy - back.dy * ahead.dx) / {' / '.join(lengths)}"
+    turns = f"""
+        back.dx * ahead.dx + back.dy * ahead.dy > 0
+        OR {sine} * greatest(1, {", ".join(lengths)}) > {tolerance}D AS turns"""
+    links = materialize(
+        edges.selectExpr(*within, "bound", "id", spokes)
+        .groupBy(*within, "bound", "x", "y")
+        .agg(F.expr("sort_array(collect_list(struct(atan2(dy, dx), leaves, id, dx, dy))) spokes"))
+        .selectExpr("bound", "spokes", "filter(spokes, s -> NOT s.leaves) AS ins")
+        .selectExpr("*", "posexplode(filter(spokes, s -> s.leaves)) AS (n, ahead)")
+        .selectExpr("bound", "ahead", f"{partner} AS back")
+        .selectExpr("ahead.id AS id", "back.id AS previous", "bound", turns),
+        "links",
+    )
+    return edges.join(links.select("id", "turns"), "id").join(rank_cycles(links), "id")
+
+
+def _measure(sides: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
+    """Each ring's ``area``, negative for a hole, and the middle of its widest side as ``probe``."""
+    origins = sides.where("position = 0").selectExpr("cycle", "y0 AS base")
+    middle = "struct((x0 + x1) / 2 AS x, (y0 + y1) / 2 AS y)"
+    return (
+        skew_join(sides, origins, ["cycle"])
+        .groupBy(*keys, "cycle")
+        .agg(
+            F.expr("sum((x0 - x1) * ((y0 - base) + (y1 - base))) / 2 AS area"),
+            F.expr("sum(hypot(x1 - x0, y1 - y0)) AS length"),
+            F.expr(f"max_by({middle}, struct(abs(x1 - x0), id)) AS probe"),
+        )
+        .where(f"abs(area) > {tolerance}D * length / 2")
+    )
+
+
+def _outline_of_holes(rings: DataFrame, sides: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A hole belongs to the smallest outline that has an odd number of sides below it."""
+    holes = rings.where("area < 0").selectExpr(*keys, "cycle AS hole", "probe.*")
+    outlines = skew_join(rings.where("area > 0"), holes, keys, "left_semi").select("cycle", "area")
+    spans = skew_join(sides, outlines, ["cycle"]).selectExpr(
+        *keys, "cycle", "area", *_ENDS, "least(x0, x1) AS west", "greatest(x0, x1) AS east"
+    )
+    return (
+        range_join(spans, holes, "west", "east", "x", by=keys)
+        .where("x < east AND y0 + (y1 - y0) * try_divide(x - x0, x1 - x0) < y")
+        .groupBy("hole", "cycle", "area")
+        .count()
+        .where("count % 2 = 1")
+        .groupBy("hole")
+        .agg(F.expr("min_by(cycle, area) AS polygon"))
+    )

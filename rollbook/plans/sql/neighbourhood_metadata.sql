@@ -1,12 +1,4 @@
 SELECT year, buurt_code, buurt_name, centroid_x AS buurt_centroid_x, centroid_y AS buurt_centroid_y,
-       52.15517440 + (3235.65389 * v - 32.58297 * u^2 - 0.24750 * v^2 - 0.84978 * u^2 * v
-                      - 0.06550 * v^3 - 0.01709 * u^2 * v^2 - 0.00738 * u + 0.00530 * u^4
-                      - 0.00039 * u^2 * v^3 + 0.00033 * u^4 * v - 0.00012 * u * v) / 3600
-           AS buurt_centroid_lat,
-       5.38720621 + (5260.52916 * u + 105.94684 * u * v + 2.45656 * u * v^2 - 0.81885 * u^3
-                     + 0.05594 * u * v^3 - 0.05607 * u^3 * v + 0.01199 * v - 0.00256 * u^3 * v^2
-                     + 0.00128 * u * v^4 + 0.00022 * v^2 - 0.00022 * u^2 + 0.00026 * u^5) / 3600
-           AS buurt_centroid_lon,
-       sqrt(area_m2 / pi()) AS buurt_eff_r
-FROM (SELECT *, (centroid_x - 155000) / 1e5 AS u, (centroid_y - 463000) / 1e5 AS v
-      FROM neighbourhood_measures)
+       lat AS buurt_centroid_lat, lon AS buurt_centroid_lon, sqrt(area_m2 / pi()) AS buurt_eff_r
+FROM neighbourhood_measures
+LEFT JOIN points_in_degrees ON x = centroid_x AND y = centroid_y

@@ -2,7 +2,7 @@
 
 An output is a folder of parts, so that it is written and read in parallel. Sorted rows stay in
 order when the parts are taken by name. Texts survive unchanged, and an empty text (``""``) stays
-distinct from a missing value (an empty field).
+distinct from a missing value (an empty field). ``single_files`` writes the same as one file.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.sources.files import exists, list_names
 from rollbook.years import Years, in_years
 
-_WRITE_CSV = {
+WRITE_CSV = {
     "header": True,
     "compression": "gzip",
     "escape": '"',
@@ -21,7 +21,7 @@ _WRITE_CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_CSV = {
+READ_CSV = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -46,7 +46,7 @@ def read_csv_gz(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read one output. Its header must agree with ``schema``."""
     if not list_names(spark, path):
         raise MissingOutput(f"no stored output at {path}")
-    return spark.read.schema(schema).options(**_READ_CSV).csv(path)
+    return spark.read.schema(schema).options(**READ_CSV).csv(path)
 
 
 def write_yearly_csv(
@@ -65,7 +65,7 @@ def read_yearly_csv(
     spark: SparkSession, folder: str, years: Years | None, schema: str
 ) -> DataFrame:
     """Read yearly outputs as one table, with ``year`` before the columns of ``schema``."""
-    reader = spark.read.format("csv").schema(f"{schema}, year int").options(**_READ_CSV)
+    reader = spark.read.format("csv").schema(f"{schema}, year int").options(**READ_CSV)
     return _read_years(spark, reader, folder, years)
 
 
@@ -88,6 +88,11 @@ def read_yearly_table(
     return _read_years(spark, reader, folder, years)
 
 
+def write_yearly_lines(df: DataFrame, folder: str, years: Years | None) -> None:
+    """Write the text column beside ``year`` as lines per year, leaving other years alone."""
+    _replace_years(df.hint("rebalance", "year"), folder, years, _text_writer)
+
+
 def write_codebook(
     codebook: DataFrame, folder: str, years: Years | None, variables: Sequence[str]
 ) -> None:
@@ -116,7 +121,7 @@ def read_codebook(
 
 
 def _csv_writer(df: DataFrame) -> DataFrameWriter:
-    return df.write.format("csv").mode("overwrite").options(**_WRITE_CSV)
+    return df.write.format("csv").mode("overwrite").options(**WRITE_CSV)
 
 
 def _parquet_writer(df: DataFrame) -> DataFrameWriter:
@@ -127,6 +132,10 @@ def _json_writer(df: DataFrame) -> DataFrameWriter:
     return df.write.format("json").mode("overwrite")
 
 
+def _text_writer(df: DataFrame) -> DataFrameWriter:
+    return df.write.format("text").mode("overwrite")
+
+
 def _replace_years(
     df: DataFrame,
     folder: str,

@@ -1,4 +1,4 @@
-"""Neighbourhood outlines from line-delimited GeoJSON."""
+"""Neighbourhood outlines as line-delimited GeoJSON."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.schema import small_table
 from rollbook.sources.delimited import in_file_order, with_row_no
+from rollbook.sources.exports import write_yearly_lines
+from rollbook.years import Years
 
 # Coordinates are first kept as text, because their depth depends on the type of geometry.
 _FEATURE = """
@@ -41,3 +43,13 @@ def scan_polygons(spark: SparkSession, deliveries: Mapping[int, str]) -> DataFra
         "properties.BU_NAAM AS buurt_name",
         f"{_SHAPE} AS shape",
     )
+
+
+def write_features(shapes: DataFrame, folder: str, years: Years | None) -> None:
+    """Write each row as a feature, per year: ``shape`` as its geometry, the rest as properties."""
+    feature = """
+        struct('Feature' AS type, struct(* EXCEPT (shape)) AS properties,
+               IF(shape IS NULL, NULL, struct('MultiPolygon' AS type, shape AS coordinates))
+                   AS geometry)"""
+    line = f"to_json({feature}, map('ignoreNullFields', 'false')) AS line"
+    write_yearly_lines(shapes.selectExpr("year", line), folder, years)

@@ -38,6 +38,9 @@ SCHEMAS = {
     "area_shapes": """
         row_no bigint, file_year int, statcode string, bu_code string, buurt_name string,
         shape array<array<array<array<double>>>>""",
+    "area_patches": """
+        row_no bigint, file_year int, buurt_code string,
+        shape array<array<array<array<double>>>>""",
     "municipality_sheets": """
         row_no bigint, file_year int, cells array<struct<heading: string, cell: string>>""",
     "code_lists": """

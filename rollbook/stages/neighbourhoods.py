@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.geometry import effective_radius, latitude, longitude
+from rollbook.functions.geometry import effective_radius
+from rollbook.functions.projection import to_degrees
 from rollbook.operators.polygons import dissolve_polygons, measure_polygons
 
 NEIGHBOURHOOD = ["year", "buurt_code"]
@@ -40,12 +41,14 @@ def measure_neighbourhoods(area_shapes: DataFrame) -> DataFrame:
 
 def build_neighbourhoods(area_shapes: DataFrame) -> DataFrame:
     """The neighbourhood stage. Only the centroid is converted to degrees; the rest is metres."""
-    return measure_neighbourhoods(area_shapes).select(
+    degrees = F.expr(to_degrees("centroid_x", "centroid_y", extrapolate=True))
+    measured = measure_neighbourhoods(area_shapes).withColumn("degrees", degrees)
+    return measured.select(
         *NEIGHBOURHOOD,
         "buurt_name",
         F.expr("centroid_x AS buurt_centroid_x"),
         F.expr("centroid_y AS buurt_centroid_y"),
-        latitude("centroid_x", "centroid_y").alias("buurt_centroid_lat"),
-        longitude("centroid_x", "centroid_y").alias("buurt_centroid_lon"),
+        F.expr("degrees[1] AS buurt_centroid_lat"),
+        F.expr("degrees[0] AS buurt_centroid_lon"),
         effective_radius("area_m2").alias("buurt_eff_r"),
     )

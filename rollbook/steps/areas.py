@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rollbook.analysis.tables import count_by
 from rollbook.functions.codes import AREA_LEVELS, prefix_code
-from rollbook.functions.geometry import effective_radius, latitude, longitude
+from rollbook.functions.geometry import effective_radius
+from rollbook.functions.projection import latitude, longitude
 from rollbook.operators.joins import enrich_dimensions
 from rollbook.operators.polygons import dissolve_polygons, normalize_rings
 from rollbook.plans.study import Study
@@ -53,13 +54,14 @@ def address_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbourhood centroid that stands in for each address, in degrees."""
-    return _measured_addresses(spark, data_dir).select(
-        "year",
-        *ADDRESS,
+    """The neighbourhood centroid that stands in for each address, in degrees; null off the grid."""
+    centres = measure_neighbourhoods(read_register(spark, data_dir, "area_shapes")).select(
+        *NEIGHBOURHOOD,
         latitude("centroid_x", "centroid_y").alias("lat"),
         longitude("centroid_x", "centroid_y").alias("lon"),
     )
+    located = enrich_dimensions(address_areas(spark, data_dir), {"buurt_code": centres})
+    return located.select("year", *ADDRESS, "lat", "lon")
 
 
 def address_margins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,3 @@
-SELECT year, object_type, object_id, buurt_centroid_lat AS lat, buurt_centroid_lon AS lon
-FROM address_areas LEFT JOIN neighbourhood_metadata USING (year, buurt_code)
+SELECT year, object_type, object_id, lat, lon
+FROM address_positions
+LEFT JOIN points_in_degrees ON x = centroid_x AND y = centroid_y AND in_domain

@@ -74,6 +74,12 @@ COLUMNS = {
         "buurt_name": _TEXT,
         "shape": pa.list_(pa.list_(pa.list_(pa.list_(_DOUBLE)))),
     },
+    "area_patches": {
+        "row_no": _LONG,
+        "file_year": _INT,
+        "buurt_code": _TEXT,
+        "shape": pa.list_(pa.list_(pa.list_(pa.list_(_DOUBLE)))),
+    },
     "municipality_sheets": {
         "row_no": _LONG,
         "file_year": _INT,
@@ -363,4 +369,12 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
             + [(2015, [])]
         ),
         "code_lists": with_row_no(lists),
+        "area_patches": with_row_no(
+            with_copies(
+                [
+                    (year, dirty(f"BU{pick(areas):0>8}"), dirty(shape(), 0.1, [[[ring(0, 0, 9)]]]))
+                    for year in [*years] * 2
+                ]
+            )
+        ),
     }

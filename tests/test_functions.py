@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.functions import codes, dates, geometry, numbers
+from rollbook.functions import codes, dates, numbers, projection
 from rollbook.operators.schema import cast_columns, cast_matching, small_table
 
 
@@ -103,6 +103,6 @@ def exact_degrees(x: float, y: float) -> tuple[float, float]:
 def test_degrees_agree_with_the_exact_projection_across_the_country(spark):
     grid = product(np.arange(10e3, 281e3, 30e3), np.arange(300e3, 621e3, 40e3))
     points = small_table(spark, grid, "x double, y double")
-    degrees = points.select("*", geometry.latitude("x", "y"), geometry.longitude("x", "y"))
+    degrees = points.select("*", projection.latitude("x", "y"), projection.longitude("x", "y"))
     for x, y, lat, lon in degrees.collect():
-        assert (lat, lon) == pytest.approx(exact_degrees(x, y), abs=1e-5)
+        assert (lat, lon) == pytest.approx(exact_degrees(x, y), abs=1e-8)

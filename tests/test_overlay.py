@@ -1,16 +1,18 @@
 """The union of polygons on drawn cases, and against testing points one by one."""
 
+import math
 import random
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from rollbook.analysis.shapes import repair_overlapping_shapes
+from rollbook.analysis.shapes import dissolve_patched_areas, repair_overlapping_shapes
 from rollbook.operators.overlay import union_polygons
 from rollbook.operators.schema import small_table
 from tests.registers import rectangle, write_registers
-from tests.support import rows
+from tests.support import query, rows
 
 DRAWN = {
     "shared border": [[rectangle(0, 0, 1, 1)], [rectangle(1, 0, 2, 1)[::-1]]],
@@ -27,6 +29,10 @@ DRAWN = {
         [[[0.0, 2.0], [4.0, 4.0], [0.0, 4.0]]],
     ],
     "hole across": [[rectangle(0, 0, 4, 4), [[2.0, 0.0], [3.0, 2.0], [2.0, 4.0], [1.0, 2.0]]]],
+    "lake on an island in a lake": [
+        [rectangle(0, 0, 9, 9), rectangle(1, 1, 8, 8)[::-1]],
+        [rectangle(2, 2, 7, 7), rectangle(3, 3, 4, 4)[::-1], rectangle(4, 4, 6, 6)[::-1]],
+    ],
     "flat": [[[[0.0, 0.0], [1.0, 1.0], [0.0, 0.0]]], [[]], []],
 }
 
@@ -73,6 +79,7 @@ def test_drawn_cases(unions):
     assert [[len(ring) for ring in polygon] for polygon in unions["hole at the edge"]] == [[5, 4]]
     assert [[len(ring) for ring in polygon] for polygon in unions["pinched off"]] == [[4], [4]]
     assert [[len(ring) for ring in polygon] for polygon in unions["hole across"]] == [[6], [6]]
+    assert unions["lake on an island in a lake"] == DRAWN["lake on an island in a lake"]
     assert "flat" not in unions
 
 
@@ -82,14 +89,18 @@ def winding(ring, points: np.ndarray) -> np.ndarray:
     return np.rint(np.angle(np.roll(arrows, -1, 0) / arrows).sum(0) / (2 * np.pi))
 
 
+def assert_covers_once(union: list, drawn: list, points: np.ndarray, name) -> None:
+    inside = [[winding(ring, points) % 2 == 1 for ring in polygon] for polygon in drawn if polygon]
+    covered = np.any([outline & ~np.any(holes, 0) for outline, *holes in inside], 0)
+    parts = [sum(winding(ring, points) for ring in polygon) for polygon in union]
+    assert np.isin(parts, [0, 1]).all() and (sum(parts) == covered).all(), name
+
+
 def test_the_union_covers_every_covered_point_exactly_once(unions):
     x, y = np.random.default_rng(1).uniform(-5, 105, (2, 4_000))
     points = (155_000 + x) + 1j * (463_000 + y)
     for name, shape in SCRIBBLES.items():
-        inside = [[winding(ring, points) % 2 == 1 for ring in polygon] for polygon in shape]
-        covered = np.any([outline & ~np.any(holes, 0) for outline, *holes in inside], 0)
-        parts = [sum(winding(ring, points) for ring in polygon) for polygon in unions[name]]
-        assert np.isin(parts, [0, 1]).all() and (sum(parts) == covered).all(), name
+        assert_covers_once(unions[name], shape, points, name)
 
 
 def test_no_two_sides_of_a_union_cross(unions):
@@ -119,3 +130,31 @@ def test_overlaps_count_once_in_a_repaired_neighbourhood(spark, tmp_path):
         (2016, "BU1", "Zelfde", 1, 0, 400, 500, 20, 5, [[rectangle(0, 0, 40, 10)]]),
         (2017, "BU1", "Kleiner", 1, 0, 200, 200, 10, 5, [[rectangle(0, 0, 20, 10)]]),
     ]
+
+
+def test_patched_neighbourhoods_cover_just_what_was_drawn(spark, medium_data):
+    drawn, draw = defaultdict(list), np.random.default_rng(2)
+    both = """SELECT year, buurt_code, unnest(shape) FROM domestic_shapes
+              UNION SELECT file_year, buurt_code, unnest(shape) FROM area_patches"""
+    for year, code, polygon in query(medium_data, both):
+        drawn[year, code].append(polygon)
+    areas = {row[:2]: row for row in dissolve_patched_areas(spark, medium_data).collect()}
+    assert areas.keys() == {row[:2] for row in query(medium_data, "FROM neighbourhood_measures")}
+
+    vertices = """SELECT file_year, buurt_code, flatten(list(flatten(flatten(shape))))
+                  FROM area_patches WHERE len(flatten(flatten(shape))) > 0 GROUP BY ALL"""
+    patched = [(areas[row[:2]], row[2]) for row in query(medium_data, vertices) if row[:2] in areas]
+    assert len(patched) > 100 and any(area.holes for area, _ in patched)
+    for area, corners in patched:
+        x, y = draw.uniform(np.min(corners, 0) - 20, np.max(corners, 0) + 20, (400, 2)).T
+        assert_covers_once(area.shape, drawn[area[:2]], x + 1j * y, area[:2])
+        origin = complex(area.centroid_x, area.centroid_y)
+        rings = [np.array(ring) @ [1, 1j] - origin for part in area.shape for ring in part]
+        start, end = (np.concatenate([ring[cut] for ring in rings]) for cut in np.s_[:-1, 1:])
+        slices = (start.conj() * end).imag / 2
+        assert slices.sum() == pytest.approx(area.area_m2) == math.pi * area.radius_m**2
+        assert abs(slices @ (start + end)) / area.area_m2 < 1e-3
+
+
+def test_the_union_of_nothing_has_no_rows(spark, no_data):
+    assert dissolve_patched_areas(spark, no_data).isEmpty()
