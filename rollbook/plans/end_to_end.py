@@ -6,15 +6,15 @@ registers as they are, and go on where a year has no delivery.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import jobs
-from rollbook.plans.panel import run_panel
-from rollbook.plans.workspace import or_scratch
-from rollbook.session import side_by_side
-from rollbook.years import END_YEAR, FIRST_INCOME_YEAR, START_YEAR, STUDY_YEARS, income_years
+from rollbook.plans.panel import run_panel, write_node_files
+from rollbook.plans.workspace import NodeFiles, Workspace, or_scratch
+from rollbook.session import side_by_side, task_count
+from rollbook.years import END_YEAR, START_YEAR, STUDY_YEARS, Years, income_years
 
 _RANGE = (START_YEAR, END_YEAR)
 
@@ -75,17 +75,19 @@ def combined_nodes(
 ) -> DataFrame:
     """The node file of one year, joined from that year's stored stage outputs."""
     work_dir = or_scratch(spark, work_dir)
-    run = _runner(spark, data_dir, work_dir)
+    _run_stages(spark, data_dir, work_dir, [year])
+    return jobs.run_combine(spark, *_RANGE, year, work_dir)
 
-    def people_and_income() -> None:
-        run(jobs.run_mapping, *_RANGE)
-        run(jobs.run_base, *_RANGE, [year])
-        if year >= FIRST_INCOME_YEAR:
-            run(jobs.run_income, *_RANGE, [year])
 
-    others = (jobs.run_education, jobs.run_homes, jobs.run_neighbourhoods, jobs.run_municipalities)
-    side_by_side(spark, [people_and_income, *(partial(run, job, [year]) for job in others)])
-    return jobs.run_combine(spark, *_RANGE, year, work_dir)
+def nodes_from_buckets(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, years: Years = STUDY_YEARS
+) -> DataFrame:
+    """The node tables of all years, joined without a shuffle from stages stored in buckets."""
+    work_dir = or_scratch(spark, work_dir)
+    if not Workspace(spark, work_dir).buckets:
+        jobs.keep_buckets(spark, work_dir, task_count(spark))
+    _run_stages(spark, data_dir, work_dir, years)
+    return jobs.join_stages(spark, *_RANGE, years, work_dir)
 
 
 def node_panel(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -93,6 +95,59 @@ def node_panel(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return _runner(spark, data_dir, work_dir)(run_panel, *_RANGE)
 
 
+def publish_node_files(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    panel_dir: str | None = None,
+    years: Years = STUDY_YEARS,
+) -> DataFrame:
+    """Hand over each year as one ordered gzip CSV file, and describe every record read back.
+
+    ``panel_dir`` names the working folder of an earlier run, whose ``years`` are then written out.
+    """
+    work_dir = or_scratch(spark, work_dir)
+    if panel_dir:
+        files = write_node_files(spark, panel_dir, years, work_dir)
+    else:
+        run_panel(spark, data_dir, *_RANGE, work_dir, allow_absent=True, single_files=True)
+        files = Workspace(spark, work_dir, *_RANGE).node_files
+    return reduce(DataFrame.union, (_describe_records(files, year) for year in years))
+
+
+def _describe_records(files: NodeFiles, year: int) -> DataFrame:
+    """The reader fails on a record with more or fewer fields than the header has."""
+    records = files.read(year)
+    fields = records.columns[1:]
+    filled = " + ".join(f"int(nullif(string({field}), '') IS NOT NULL)" for field in fields)
+    return records.selectExpr(
+        f"{year} AS year",
+        f"'{files.name(year)}' AS file_name",
+        "record_no",
+        f"{len(fields)} AS field_count",
+        f"{filled} AS filled_fields",
+        "label",
+        "id",
+        "active",
+        "household_income" if "household_income" in fields else "bigint(NULL) AS household_income",
+        "educ_level",
+        "buurt_code",
+    )
+
+
+def _run_stages(spark: SparkSession, data_dir: str, work_dir: str, years: Years) -> None:
+    run = _runner(spark, data_dir, work_dir)
+
+    def people_and_income() -> None:
+        run(jobs.run_mapping, *_RANGE)
+        run(jobs.run_base, *_RANGE, years)
+        if income_years(years):
+            run(jobs.run_income, *_RANGE, income_years(years))
+
+    others = (jobs.run_education, jobs.run_homes, jobs.run_neighbourhoods, jobs.run_municipalities)
+    side_by_side(spark, [people_and_income, *(partial(run, job, years) for job in others)])
+
+
 def _runner(spark: SparkSession, data_dir: str, work_dir: str | None) -> Callable[..., DataFrame]:
     """Runs jobs in one working folder, given the arguments between the two folders."""
     folder = or_scratch(spark, work_dir)

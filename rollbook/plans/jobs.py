@@ -24,7 +24,7 @@ from rollbook.stages.education import ERAS, Era
 from rollbook.stages.income import build_income
 from rollbook.stages.municipalities import build_codebook, build_municipalities
 from rollbook.stages.neighbourhoods import build_neighbourhoods
-from rollbook.years import FIRST_INCOME_YEAR, Years, year_range
+from rollbook.years import FIRST_INCOME_YEAR, Years, for_each_year, income_years, year_range
 
 
 @scratch_scope()
@@ -212,26 +212,57 @@ def run_codebook(
     return Workspace(spark, output_dir).codebook.write(codebook, years)
 
 
+def keep_buckets(spark: SparkSession, work_dir: str, buckets: int) -> None:
+    """From now on, also keep a working folder's person tables in buckets, to join without shuffles.
+
+    The base, income, education and homes stages then store their rows by a hash of year and label.
+    That takes the place of the shuffle before their CSV outputs, which stay as they are. A join
+    has one task per bucket, so choose at least as many as the cluster has cores.
+    """
+    Workspace(spark, work_dir).keep_buckets(buckets)
+
+
+def join_stages(
+    spark: SparkSession, start_year: int, end_year: int, years: Years, work_dir: str
+) -> DataFrame:
+    """The node table of ``years`` from the stored stage outputs; with incomes if any year has them.
+
+    Raises ``MissingOutput`` if a stage has not been run for one of the years.
+    """
+    _require_within(years, start_year, end_year)
+    workspace, with_income = Workspace(spark, work_dir, start_year, end_year), income_years(years)
+    return combine_stages(
+        workspace.base.read_for_joining(years),
+        workspace.income.read_for_joining(with_income) if with_income else None,
+        workspace.education.read_for_joining(years),
+        workspace.homes.read_for_joining(years),
+        workspace.neighbourhoods.read(years),
+        workspace.municipalities.read(years),
+    )
+
+
 def run_combine(
-    spark: SparkSession, start_year: int, end_year: int, year: int, work_dir: str
+    spark: SparkSession,
+    start_year: int,
+    end_year: int,
+    year: int,
+    work_dir: str,
+    single_files: bool = False,
 ) -> DataFrame:
-    """Join one year's stored stage outputs into its node file, ordered by id.
+    """Join one year's stored stage outputs into its node table, ordered by id.
 
-    Raises ``MissingOutput`` if a stage has not been run for that year.
+    With ``single_files`` it is also written as one file in ``yearly_node_files``; a file that is
+    there already is always kept up to date. Raises ``MissingOutput`` if a stage has not been run
+    for that year.
     """
-    _require_within([year], start_year, end_year)
+    nodes = join_stages(spark, start_year, end_year, [year], work_dir)
     workspace = Workspace(spark, work_dir, start_year, end_year)
-    base = workspace.base.read([year])
-    nodes = combine_stages(
-        base,
-        workspace.income.read([year]) if year >= FIRST_INCOME_YEAR else None,
-        workspace.education.read([year]),
-        workspace.homes.read([year]),
-        workspace.neighbourhoods.read([year]),
-        workspace.municipalities.read([year]),
-    )
-    ranges = in_id_ranges(nodes, base.count(), [year])
-    return workspace.nodes(year).write(ranges.drop("year").sortWithinPartitions("id"))
+    people = workspace.base.read_for_joining([year]).count()
+    ranges = in_id_ranges(nodes, people, [year])
+    stored = workspace.nodes(year).write(ranges.drop("year").sortWithinPartitions("id"))
+    if single_files or workspace.node_files.has(year):
+        workspace.node_files.write(for_each_year(stored, [year]), people, [year])
+    return stored
 
 
 def _check(

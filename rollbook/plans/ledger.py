@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from rollbook.sources.exports import MissingOutput
 from rollbook.sources.files import exists, list_names, publish_text, read_text, write_text
 from rollbook.years import Years
 
@@ -36,23 +37,23 @@ class Ledger:
         number = len(list_names(self._spark, f"{self._folder}/logs")) + 1
         return Attempt(self._spark, number, f"{self._folder}/logs/attempt-{number:04d}.jsonl")
 
+    def year_range(self) -> tuple[int, int]:
+        """The first and last year of the run in this folder."""
+        if not exists(self._spark, path := f"{self._folder}/range.json"):
+            raise MissingOutput(f"there is no run in {self._folder}")
+        return tuple(json.loads(read_text(self._spark, path)))
+
     def is_finished(self, part: int | str) -> bool:
         return str(part) in self._finished()
 
     def mark_finished(self, part: int | str, attempt: "Attempt") -> None:
-        self._mark(part, attempt, "done")
-
-    def mark_for_redoing(self, part: int | str, attempt: "Attempt") -> None:
-        self._mark(part, attempt, "again")
+        name = f"{part}.{attempt.number:04d}.done"
+        publish_text(self._spark, f"{self._folder}/finished/{name}", _now())
 
     def published_years(self) -> dict[int, int]:
         """The finished years, each with the number of the attempt that published it."""
         return {int(part): number for part, number in self._finished().items() if part.isdigit()}
 
-    def _mark(self, part: int | str, attempt: "Attempt", state: str) -> None:
-        name = f"{part}.{attempt.number:04d}.{state}"
-        publish_text(self._spark, f"{self._folder}/finished/{name}", _now())
-
     def _finished(self) -> dict[str, int]:
         """Marks are only ever added. In the order of their names, a part's last one counts."""
         marks = (name.split(".") for name in list_names(self._spark, f"{self._folder}/finished"))

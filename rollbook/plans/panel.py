@@ -14,7 +14,7 @@ from rollbook.plans import reports
 from rollbook.plans.jobs import run_mapping
 from rollbook.plans.ledger import Attempt, Ledger
 from rollbook.plans.study import Edition, Study
-from rollbook.plans.workspace import Workspace
+from rollbook.plans.workspace import NodeFiles, Workspace
 from rollbook.quality.audits import universe_growth
 from rollbook.quality.deliveries import require_deliveries
 from rollbook.session import side_by_side
@@ -39,6 +39,7 @@ def run_panel(
     editions: Mapping[int, Edition] | None = None,
     recorded_by: date | None = None,
     allow_absent: bool = False,
+    single_files: bool = False,
 ) -> DataFrame:
     """Build and publish every year that ``work_dir`` doesn't have yet, and return the panel.
 
@@ -46,7 +47,9 @@ def run_panel(
     redoes the rest. By default all years share one plan, which reads each cumulative register only
     once; ``years_per_pass`` trades that for less scratch space and less to redo after a failure.
     ``on_published`` is called with each year as soon as it can be used. The years in ``redo`` are
-    built again over the same mapping.
+    built again over the same mapping, and stay readable as they were until that has succeeded.
+    With ``single_files`` every year is also written as one file in ``yearly_node_files``; a file
+    that is there already is always kept up to date.
 
     The run first checks that every year has all its deliveries, unless ``allow_absent`` tells it to
     go on, and it stores each stage's report with the year. See ``Study`` for ``editions`` and
@@ -68,15 +71,16 @@ def run_panel(
         ledger.mark_finished("mapping", attempt)
     mapping = workspace.mapping.read()
 
-    for year in set(redo):
-        ledger.mark_for_redoing(year, attempt)
-    pending = sorted(set(years) - ledger.published_years().keys())
-    log.info("%d of %d years are already published", len(years) - len(pending), len(years))
+    kept = sorted(ledger.published_years().keys() - set(redo))
+    pending = [year for year in years if year not in kept]
+    log.info("%d of %d years are already published", len(kept), len(years))
+    if single_files and (lacking := [year for year in kept if not workspace.node_files.has(year)]):
+        write_node_files(spark, work_dir, lacking, work_dir)
     size = years_per_pass or len(years)
     for first in range(0, len(pending), size):
         some = pending[first : first + size]
         study = Study(spark, data_dir, some, mapping, editions, recorded_by, allow_absent)
-        _write_years(study, workspace, attempt)
+        _write_years(study, workspace, attempt, single_files)
         for year in study.years:
             ledger.mark_finished(year, attempt)
             if on_published:
@@ -92,6 +96,24 @@ def read_panel(spark: SparkSession, start_year: int, end_year: int, work_dir: st
     return Workspace(spark, work_dir, start_year, end_year).panel.read(years)
 
 
+def open_panel(spark: SparkSession, panel_dir: str, years: Years) -> DataFrame:
+    """Some years of the run in a folder. Raises ``MissingOutput`` if one isn't published."""
+    ledger = Ledger(spark, panel_dir)
+    if missing := sorted(set(years) - ledger.published_years().keys()):
+        raise MissingOutput(f"{panel_dir} has not published {', '.join(map(str, missing))}")
+    return Workspace(spark, panel_dir, *ledger.year_range()).panel.read(years)
+
+
+def write_node_files(
+    spark: SparkSession, panel_dir: str, years: Years, output_dir: str
+) -> NodeFiles:
+    """Write some years of a stored panel as one ordered gzip CSV file each."""
+    panel, span = open_panel(spark, panel_dir, years), Ledger(spark, panel_dir).year_range()
+    files = Workspace(spark, output_dir, *span).node_files
+    files.write(panel, Workspace(spark, panel_dir, *span).mapping.read().count(), years)
+    return files
+
+
 def panel_totals(spark: SparkSession, start_year: int, end_year: int, work_dir: str) -> DataFrame:
     """Control totals of each published year's files, and the attempt that they were written by."""
     attempts = Ledger(spark, work_dir).published_years()
@@ -111,7 +133,7 @@ def panel_totals(spark: SparkSession, start_year: int, end_year: int, work_dir:
 
 
 @scratch_scope()
-def _write_years(study: Study, workspace: Workspace, attempt: Attempt) -> None:
+def _write_years(study: Study, workspace: Workspace, attempt: Attempt, single_files: bool) -> None:
     """Run all stages for the years of ``study``; no node file is written unless the check passes.
 
     Only tables with several readers are stored. Base, education and homes flow straight into the
@@ -154,12 +176,15 @@ def _write_years(study: Study, workspace: Workspace, attempt: Attempt) -> None:
         [partial(logged, "combine", combine), partial(logged, "stage reports", report_results)],
     )
     logged("check", lambda: check_one_row_per_person(people, tracked.rows, years))
-    panel = in_id_ranges(with_areas(people, neighbourhoods, municipalities), tracked.rows, years)
+    panel = with_areas(people, neighbourhoods, municipalities)
+    ranges = in_id_ranges(panel, tracked.rows, years)
+    as_files = [year for year in years if single_files or workspace.node_files.has(year)]
     with attempt.stage("write", years):
         side_by_side(
             study.spark,
             [
-                lambda: workspace.panel.write(panel, years, ["id"]),
+                lambda: workspace.panel.write(ranges, years, ["id"]),
+                lambda: workspace.node_files.write(panel, tracked.rows, as_files),
                 lambda: workspace.codebook.write(codebook, years),
             ],
         )

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.sources.bucketed import BucketedTable
 from rollbook.sources.exports import (
     read_codebook,
     read_csv_gz,
@@ -15,17 +16,18 @@ from rollbook.sources.exports import (
     write_csv_gz,
     write_yearly_csv,
 )
-from rollbook.sources.files import read_text, write_text
+from rollbook.sources.files import exists, publish_text, read_text, write_text
 from rollbook.sources.scratch import ScratchFolder
+from rollbook.sources.single_files import read_csv_file, write_yearly_files
 from rollbook.stages.base import BASE_SCHEMA
-from rollbook.stages.combine import node_schema
+from rollbook.stages.combine import in_id_ranges, node_columns, node_schema
 from rollbook.stages.education import EDUCATION_SCHEMA
 from rollbook.stages.income import INCOME_SCHEMA
 from rollbook.stages.location import HOME_SCHEMA, LOCATION_SCHEMA
 from rollbook.stages.mapping import MAPPING_SCHEMA
 from rollbook.stages.municipalities import MUNICIPALITY_SCHEMA, VARIABLES
 from rollbook.stages.neighbourhoods import NEIGHBOURHOOD_SCHEMA
-from rollbook.years import END_YEAR, FIRST_INCOME_YEAR, START_YEAR, Years
+from rollbook.years import END_YEAR, FIRST_INCOME_YEAR, START_YEAR, Years, in_years
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +64,57 @@ class YearlyOutput:
         return read_yearly_csv(self.spark, self.path, years, self.schema)
 
 
+@dataclass(frozen=True)
+class PersonOutput(YearlyOutput):
+    """A yearly output with a row per label. With ``buckets``, it is also kept ready for joining."""
+
+    buckets: int | None = None
+
+    def write(self, df: DataFrame, years: Years | None, sort_by: Sequence[str] = ()) -> DataFrame:
+        if not self.buckets:
+            return super().write(df, years, sort_by)
+        # The buckets are parts of a good size, so the CSV needs no shuffle of its own.
+        return super().write(self._bucketed().write(df, years), years, ["label"])
+
+    def read_for_joining(self, years: Years) -> DataFrame:
+        """The same rows as ``read``, from the buckets if those have all of ``years``."""
+        if self.buckets and self._bucketed().has(years):
+            return self._bucketed().read(years)
+        return self.read(years)
+
+    def _bucketed(self) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.path}_buckets", self.schema, self.buckets)
+
+
+@dataclass(frozen=True)
+class NodeFiles:
+    """One ordered gzip CSV file per year, without the income columns before incomes exist."""
+
+    spark: SparkSession
+    path: str
+    start_year: int
+    end_year: int
+
+    def name(self, year: int) -> str:
+        return f"nodes_start_{self.start_year}_end_{self.end_year}_year_{year}.csv.gz"
+
+    def has(self, year: int) -> bool:
+        return exists(self.spark, f"{self.path}/{self.name(year)}")
+
+    def write(self, panel: DataFrame, people: int, years: Years) -> None:
+        """Write or replace the files of ``years``, in each of which ``panel`` has ``people``."""
+        for with_income in (False, True):
+            if some := [year for year in years if (year >= FIRST_INCOME_YEAR) == with_income]:
+                rows = in_years(panel, some).select("year", *node_columns(with_income))
+                names = {year: self.name(year) for year in some}
+                write_yearly_files(in_id_ranges(rows, people, some), self.path, names, ["id"])
+
+    def read(self, year: int) -> DataFrame:
+        """The records of one file, each after its ``record_no``."""
+        schema = node_schema(with_income=year >= FIRST_INCOME_YEAR)
+        return read_csv_file(self.spark, f"{self.path}/{self.name(year)}", schema)
+
+
 @dataclass(frozen=True)
 class CodebookOutput:
     """One JSON codebook per year."""
@@ -90,17 +143,27 @@ class Workspace:
         self.spark = spark
         self.folder = folder
         self._span = span = f"{start_year}_{end_year}"
-        stages = f"{folder}/stages"
+        stages, self._settings = f"{folder}/stages", f"{folder}/buckets.json"
+        is_bucketed = exists(spark, self._settings)
+        self.buckets = buckets = int(read_text(spark, self._settings)) if is_bucketed else None
         self.mapping = Output(spark, f"{folder}/mapping_{span}", MAPPING_SCHEMA)
-        self.base = YearlyOutput(spark, f"{stages}/base_{span}", BASE_SCHEMA)
-        self.income = YearlyOutput(spark, f"{stages}/income_{span}", INCOME_SCHEMA)
-        self.education = YearlyOutput(spark, f"{stages}/education", EDUCATION_SCHEMA)
+        self.base = PersonOutput(spark, f"{stages}/base_{span}", BASE_SCHEMA, buckets)
+        self.income = PersonOutput(spark, f"{stages}/income_{span}", INCOME_SCHEMA, buckets)
+        self.education = PersonOutput(spark, f"{stages}/education", EDUCATION_SCHEMA, buckets)
         self.locations = YearlyOutput(spark, f"{stages}/locations", LOCATION_SCHEMA)
-        self.homes = YearlyOutput(spark, f"{stages}/homes", HOME_SCHEMA)
+        self.homes = PersonOutput(spark, f"{stages}/homes", HOME_SCHEMA, buckets)
         self.neighbourhoods = YearlyOutput(spark, f"{stages}/neighbourhoods", NEIGHBOURHOOD_SCHEMA)
         self.municipalities = YearlyOutput(spark, f"{stages}/municipalities", MUNICIPALITY_SCHEMA)
         self.codebook = CodebookOutput(spark, f"{folder}/codebook")
         self.panel = YearlyOutput(spark, f"{folder}/panel_{span}", node_schema())
+        self.node_files = NodeFiles(spark, f"{folder}/yearly_node_files", start_year, end_year)
+
+    def keep_buckets(self, buckets: int) -> None:
+        """Have later jobs keep the person tables in so many buckets, a number that stays fixed."""
+        if buckets < 1 or self.buckets not in (None, buckets):
+            raise ValueError(f"{self.folder} can't have {buckets} buckets; it has {self.buckets}")
+        if not self.buckets:
+            publish_text(self.spark, self._settings, json.dumps(buckets))
 
     def nodes(self, year: int) -> Output:
         """One year's node file as the combine job writes it: without incomes before they exist."""

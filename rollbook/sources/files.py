@@ -63,15 +63,33 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, target = locate(spark, path)
     stream = system.create(target, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def replace_file(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its name, in one step wherever the file system can."""
+    (system, source), target = locate(spark, draft), locate(spark, path)[1]
+    if system.isDirectory(target):
+        raise IsADirectoryError(path)
+    # A plain rename declines on file systems that want to be told to replace a file.
+    if not system.rename(source, target):
+        rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that readers see either whole or not at all."""
     system, target = locate(spark, path)

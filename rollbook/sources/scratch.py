@@ -37,10 +37,14 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 class ScratchFolder:
-    """A new folder with a name of its own, removed at the latest when the application ends."""
+    """A new folder with a name of its own, removed at the latest when the application ends.
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self.path = f"{shared_folder(spark).rstrip('/')}/rollbook-{purpose}-{uuid.uuid4().hex}"
+    It lies in the shared folder, or hidden ``within`` another one.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, within: str | None = None):
+        name = f"rollbook-{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{within}/_{name}" if within else f"{shared_folder(spark).rstrip('/')}/{name}"
         self._system, self._target = locate(spark, self.path)
         self._system.mkdirs(self._target)
         self._system.deleteOnExit(self._target)

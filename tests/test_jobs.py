@@ -1,8 +1,8 @@
 """What the jobs leave in a working folder, also after a rerun or a failure."""
 
-import csv
-import gzip
 import json
+import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -15,19 +15,14 @@ from rollbook.plans.panel import panel_totals, read_panel, run_panel
 from rollbook.plans.releases import compare_releases, publish_release, release_folder
 from rollbook.plans.reports import summarise_reports
 from rollbook.plans.study import Study
+from rollbook.plans.workspace import Workspace
 from rollbook.quality.audits import active_completeness
 from rollbook.sources import scratch
 from rollbook.sources.delimited import MissingDelivery
 from rollbook.sources.exports import MissingOutput
-from rollbook.stages.combine import INCOME_COLUMNS, NODE_COLUMNS, BrokenPanel
+from rollbook.stages.combine import INCOME_COLUMNS, NODE_COLUMNS, BrokenPanel, join_people
 from tests.registers import small_population, write_registers, write_rows
-from tests.support import file_stamps, rows
-
-
-def read_parts(folder: Path) -> list[dict]:
-    """An output as any other tool would read it: its parts in the order of their names."""
-    parts = sorted(folder.glob("*.csv.gz"))
-    return [row for part in parts for row in csv.DictReader(gzip.open(part, "rt", newline=""))]
+from tests.support import file_stamps, read_parts, rows
 
 
 def report(work_dir: Path, name: str, year: int = 2015) -> list[dict]:
@@ -102,6 +97,46 @@ def test_rerunning_a_year_replaces_only_that_year(spark, population, no_data, tm
     assert read_parts(tmp_path / "stages/education/year=2020") == []
 
 
+def test_person_tables_in_buckets_are_joined_without_a_shuffle(spark, staged, tmp_path, settings):
+    work = shutil.copytree(staged, tmp_path / "it's work")
+    cli.main(["keep-buckets", "--work-dir", str(work), "--buckets", "4"])
+    names, years = ["base", "income", "education", "homes"], [2015]
+    plain, bucketed = (Workspace(spark, str(folder), 2010, 2015) for folder in (staged, work))
+    for name in names:
+        expected = getattr(plain, name).read(years)
+        assert rows(getattr(bucketed, name).write(expected, years)) == rows(expected)
+
+    # The files are enough: a session that has never seen the tables declares them again.
+    for table in spark.catalog.listTables(pattern="rollbook_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    exchanges = []
+    for workspace in (plain, bucketed):
+        people = join_people(*(getattr(workspace, name).read_for_joining(years) for name in names))
+        plan = people._jdf.queryExecution().executedPlan().toString()
+        exchanges.append((plan.count("SortMergeJoin"), len(re.findall("Exchange", plan))))
+    assert exchanges == [(3, 4), (3, 0)]
+
+    jobs.run_combine(spark, 2010, 2015, 2015, str(work), single_files=True)
+    expected = read_parts(staged / "nodes_2010_2015_year_2015")
+    assert read_parts(work / "nodes_2010_2015_year_2015") == expected
+    assert read_parts(work / "yearly_node_files") == expected
+    with pytest.raises(ValueError, match="it has 4"):
+        jobs.keep_buckets(spark, str(work), 8)
+
+
+def test_buckets_follow_their_csv_through_reruns(spark, population, no_data, tmp_path):
+    jobs.run_education(spark, population, [2020], str(tmp_path))
+    jobs.keep_buckets(spark, str(tmp_path), 2)
+    education, sizes = Workspace(spark, str(tmp_path)).education, []
+    for data, years in [(population, [2012, 2015]), (no_data, [2015]), (population, None)]:
+        jobs.run_education(spark, data, years, str(tmp_path), allow_absent=True)
+        for wanted in ([2012, 2015], [2020]):
+            assert rows(education.read_for_joining(wanted)) == rows(education.read(wanted))
+        sizes.append(education.read_for_joining([2012, 2015]).count())
+    assert sizes == [3, 2, 3]
+
+
 def test_the_base_table_can_go_to_another_folder(spark, population, staged, tmp_path):
     before = file_stamps(staged)
     jobs.run_base(spark, population, 2010, 2015, [2015], str(staged), str(tmp_path))
