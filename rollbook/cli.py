@@ -10,8 +10,11 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from rollbook.analysis.shapes import area_outlines_in_degrees
+from rollbook.network.municipal import municipal_networks
+from rollbook.network.publishing import publish_network
 from rollbook.plans import jobs, updates
-from rollbook.plans.panel import run_panel
+from rollbook.plans.panel import run_panel, write_node_files
 from rollbook.plans.releases import publish_release
 from rollbook.plans.study import Edition
 from rollbook.quality.deliveries import require_deliveries
@@ -21,7 +24,7 @@ from rollbook.sources import ingest
 from rollbook.sources.catalog import Catalog
 from rollbook.sources.files import exists
 from rollbook.stages.education import Era
-from rollbook.years import year_range
+from rollbook.years import Years, year_range
 
 
 def parse_years(text: str) -> list[int]:
@@ -47,11 +50,24 @@ def check_deliveries(spark: SparkSession, data_dir: str, start_year: int, end_ye
     require_deliveries(spark, data_dir, year_range(start_year, end_year))
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
+def run_query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output_dir: str,
+    years: Years | None = None,
+    network_dir: str | None = None,
+    panel_dir: str | None = None,
+) -> None:
     """Run one of the queries that `list` shows and store its result in a new Parquet folder."""
+    query = available_queries()[name]
+    options = {"years": years, "network_dir": network_dir, "panel_dir": panel_dir}
+    given = {option: value for option, value in options.items() if value}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{name} takes no {', '.join(sorted(unknown))}")
     if exists(spark, path := f"{output_dir}/{name}"):
         raise FileExistsError(f"{path} exists already")
-    available_queries()[name](spark, data_dir).write.parquet(path)
+    query(spark, data_dir, **given).write.parquet(path)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -69,6 +85,11 @@ COMMANDS: dict[str, Callable] = {
     "municipalities": jobs.run_municipalities,
     "codebook": jobs.run_codebook,
     "combine": jobs.run_combine,
+    "keep-buckets": jobs.keep_buckets,
+    "node-files": write_node_files,
+    "network": publish_network,
+    "municipal-networks": municipal_networks,
+    "outlines": area_outlines_in_degrees,
     "load-yearly": ingest.load_yearly,
     "load-incomes": ingest.load_incomes,
     "load-shapes": ingest.load_shapes,
@@ -89,6 +110,10 @@ OPTIONS = {
     "work_dir": (str, "working folder, for outputs and the stored outputs of earlier stages"),
     "input_dir": (str, "working folder that holds the mapping"),
     "output_dir": (str, "folder for the output"),
+    "network_dir": (str, "folder of a stored network, whose ids and ties are used"),
+    "panel_dir": (str, "working folder of a run, whose ids and node tables are used"),
+    "single_files": (bool, "also write each year as one file in yearly_node_files"),
+    "buckets": (int, "into how many buckets to divide the person tables"),
     "start_year": (int, "first year of the range that the ids cover"),
     "end_year": (int, "last year of the range that the ids cover"),
     "year": (int, "the year to process"),
@@ -119,14 +144,17 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="Show the queries.")
     for command, job in COMMANDS.items():
         options = commands.add_parser(command, help=_summary(job), description=inspect.getdoc(job))
-        for name, parameter in inspect.signature(job).parameters.items():
+        parameters = inspect.signature(job).parameters
+        for name, parameter in parameters.items():
+            # Without any folder for it, an output would vanish when the command ends.
+            is_only_folder = name == "output_dir" and "input_dir" not in parameters
             if name in OPTIONS:
                 kind, explanation = OPTIONS[name]
                 options.add_argument(
                     "--" + name.replace("_", "-"),
                     **({"action": "store_true"} if kind is bool else {"type": kind}),
                     help=explanation,
-                    required=parameter.default is parameter.empty,
+                    required=parameter.default is parameter.empty or is_only_folder,
                     default=argparse.SUPPRESS,
                 )
     return parser

@@ -21,9 +21,12 @@ def parent_ties(ties: DataFrame) -> DataFrame:
     return known.selectExpr("source_label AS label", "target_label AS parent").distinct()
 
 
-def family_components(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
+def family_components(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, network_dir: str | None = None
+) -> DataFrame:
     """The groups of people joined by any chain of a year's family ties, named for the lowest id."""
-    ties = Network(spark, data_dir, years).ties.where("layer_group = 'family' AND i <> j")
+    network = Network(spark, data_dir, years, network_dir)
+    ties = network.ties.where("layer_group = 'family' AND i <> j")
     families = connected_components(ties).withColumnRenamed("component", "family")
     sized = spread_to_members(families, ["year", "family"], F.expr("count(*) AS members"))
     return sized.select("year", "id", "family", "members")

@@ -5,17 +5,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.network.storage import StoredNetwork, store_network
 from rollbook.operators.edges import encode_edges, lower_end_first
 from rollbook.operators.joins import skew_join
 from rollbook.operators.keys import last_per_key
+from rollbook.plans.ledger import Ledger
+from rollbook.plans.panel import open_panel
 from rollbook.plans.study import Study
 from rollbook.plans.workspace import Workspace, or_scratch
-from rollbook.sources.exports import read_yearly_table, write_yearly_table
 from rollbook.years import STUDY_YEARS, Years
 
-EDGE_SCHEMA = """
-    i bigint, j bigint, layer int, layer_name string, layer_group string, layer_bit bigint"""
-
 
 def layer_catalog(code_lists: DataFrame) -> DataFrame:
     """``layer``, ``layer_name``, ``layer_group`` and ``layer_bit`` of the usable layers."""
@@ -35,8 +34,10 @@ def layer_catalog(code_lists: DataFrame) -> DataFrame:
 class Network(Study):
     """A study with its tie network.
 
-    ``network_dir`` names the output of ``layered_network`` over the same years, which spares
-    encoding the ties again.
+    ``network_dir`` names a stored network, which spares encoding the ties again, and ``panel_dir``
+    the working folder of a run, which spares building the panel. Either may cover more than
+    ``years``: ids and labels are taken from it, and never issued anew. Given both, a panel that
+    was made over another mapping raises ``MappingMismatch``.
     """
 
     def __init__(
@@ -45,9 +46,23 @@ class Network(Study):
         data_dir: str,
         years: Years = STUDY_YEARS,
         network_dir: str | None = None,
+        panel_dir: str | None = None,
     ):
-        super().__init__(spark, data_dir, years)
-        self._stored = network_dir
+        self._stored = StoredNetwork(spark, network_dir) if network_dir else None
+        self._span, mapping = (min(years), max(years)), None
+        if panel_dir:
+            self._span = Ledger(spark, panel_dir).year_range()
+            mapping = Workspace(spark, panel_dir, *self._span).mapping.read()
+            self.panel = open_panel(spark, panel_dir, years)
+        if stored := self._stored:
+            stored.require_years(years)
+            self._span = stored.manifest.start_year, stored.manifest.end_year
+            mapping, self.catalog = stored.mapping, stored.layers
+            if panel_dir:
+                stored.require_same_people(self.panel, years)
+            elif stored.manifest.node_schema:
+                self.panel = stored.nodes(years)
+        super().__init__(spark, data_dir, years, mapping)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -57,7 +72,7 @@ class Network(Study):
     def ties(self) -> DataFrame:
         """The directed ties of catalogued layers between mapped people, repeats included."""
         if self._stored:
-            return read_yearly_table(self.spark, f"{self._stored}/edges", self.years, EDGE_SCHEMA)
+            return self._stored.edges(self.years)
         catalogued = skew_join(self.yearly("network_ties"), self.catalog, ["layer"])
         return encode_edges(catalogued, self.mapping)
 
@@ -72,36 +87,42 @@ class Network(Study):
         """The distinct (year, i, j) with i < j that are joined in any layer."""
         return lower_end_first(self.ties.where("i <> j").select("year", "i", "j")).distinct()
 
+    def store(self, folder: str, nodes: DataFrame | None = None) -> StoredNetwork:
+        """Store the distinct ties with their layers and mapping, and with ``nodes`` if given.
+
+        Reports how many tie rows were dropped for an unknown end or, failing that, layer.
+        """
+        ties = self.yearly("network_ties")
+        distinct = ties.groupBy(*ties.columns).count()
+        resolved = encode_edges(
+            skew_join(distinct, self.catalog, ["layer"], "left"), self.mapping, "left"
+        )
+        has_ends, counted = "i IS NOT NULL AND j IS NOT NULL", Observation()
+        edges = (
+            resolved.observe(
+                counted,
+                F.expr("sum(count) AS tie_rows"),
+                F.expr(f"sum(IF({has_ends}, 0, count)) AS unknown_end"),
+                F.expr(f"sum(IF({has_ends} AND layer_bit IS NULL, count, 0)) AS unknown_layer"),
+            )
+            .where(f"{has_ends} AND layer_bit IS NOT NULL")
+            .select("year", "i", "j", *self.catalog.columns)
+        )
+        parts = self.mapping, self.catalog, edges, nodes
+        stored = store_network(folder, self._span, self.years, *parts)
+        dropped = {name: rows or 0 for name, rows in counted.get.items()}
+        Workspace(self.spark, folder).report("dropped_ties", [dropped])
+        return stored
+
 
 def layered_network(
     spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the distinct directed ties with ids and layer details, partitioned by year.
 
-    Reports how many tie rows were dropped for an unknown end or, failing that, an unknown layer.
+    The folder is a stored network whose nodes have ids and labels, but no further attributes.
     """
-    network = Network(spark, data_dir, years)
-    workspace = Workspace(spark, or_scratch(spark, output_dir))
-    ties = network.yearly("network_ties")
-    distinct = ties.groupBy(*ties.columns).count()
-    resolved = encode_edges(
-        skew_join(distinct, network.catalog, ["layer"], "left"), network.mapping, "left"
-    )
-    has_ends, counted = "i IS NOT NULL AND j IS NOT NULL", Observation()
-    edges = (
-        resolved.observe(
-            counted,
-            F.expr("sum(count) AS tie_rows"),
-            F.expr(f"sum(IF({has_ends}, 0, count)) AS unknown_end"),
-            F.expr(f"sum(IF({has_ends} AND layer_bit IS NULL, count, 0)) AS unknown_layer"),
-        )
-        .where(f"{has_ends} AND layer_bit IS NOT NULL")
-        .select("year", "i", "j", *network.catalog.columns)
-    )
-    folder = f"{workspace.folder}/edges"
-    write_yearly_table(edges, folder, years)
-    workspace.report("dropped_ties", [{name: rows or 0 for name, rows in counted.get.items()}])
-    return read_yearly_table(spark, folder, years, EDGE_SCHEMA)
+    return Network(spark, data_dir, years).store(or_scratch(spark, output_dir)).edges(years)
 
 
 class LayerSets:
@@ -143,10 +164,10 @@ class LayerSets:
 
 
 def multilayer_adjacency(
-    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, network_dir: str | None = None
 ) -> DataFrame:
     """One directed adjacency whose entries tell, bit by bit, which layers join two people."""
-    network = Network(spark, data_dir, years)
+    network = Network(spark, data_dir, years, network_dir)
     layers = LayerSets(network.catalog)
     return (
         network.ties.groupBy("year", "i", "j")
@@ -157,10 +178,10 @@ def multilayer_adjacency(
 
 
 def grouped_undirected_edges(
-    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, network_dir: str | None = None
 ) -> DataFrame:
     """One undirected edge list per layer group, with each edge's layers and whether it's mutual."""
-    network = Network(spark, data_dir, years)
+    network = Network(spark, data_dir, years, network_dir)
     layers = LayerSets(network.catalog)
     return (
         lower_end_first(network.ties.where("i <> j").selectExpr("*", "i < j AS rising"))

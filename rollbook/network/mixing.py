@@ -1,22 +1,30 @@
-"""Who is tied to whom: mixing by income and by place."""
+"""Who is tied to whom: mixing by income, by place and by who people are."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.analysis.tables import count_by
+from rollbook.analysis.tables import count_by, share_within
 from rollbook.network.layers import Network
 from rollbook.operators.edges import attach_to_ends
-from rollbook.operators.joins import skew_join
+from rollbook.operators.joins import attach_attributes, skew_join
 from rollbook.sources.scratch import materialize
 from rollbook.stages.neighbourhoods import NEIGHBOURHOOD
-from rollbook.years import STUDY_YEARS, Years, in_years
+from rollbook.years import STUDY_YEARS, Years, in_years, spread_over_years
 
 DISTANCE_BANDS_KM = (0, 1, 5, 10, 25, 50, 100)
+MIXING_ATTRIBUTES = {
+    "gender": "gender",
+    "migrant_generation": "migrant_generation",
+    "educ_level": "educ_level",
+    "age_band": "year - birth_year - pmod(year - birth_year, 10)",
+}
 
 
-def contact_income(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
+def contact_income(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, network_dir: str | None = None
+) -> DataFrame:
     """How rich each active person's contacts outside their own household are."""
-    network = Network(spark, data_dir, years)
+    network = Network(spark, data_dir, years, network_dir)
     people = network.ranked_income.where("active").selectExpr(
         "year", "id", "label", "household", "household_income_percentile AS percentile"
     )
@@ -42,10 +50,10 @@ def contact_income(spark: SparkSession, data_dir: str, years: Years = STUDY_YEAR
 
 
 def income_assortativity(
-    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, network_dir: str | None = None
 ) -> DataFrame:
     """Per layer group, how strongly the income ranks at the two ends of an edge correlate."""
-    network = Network(spark, data_dir, years)
+    network = Network(spark, data_dir, years, network_dir)
     ranks = network.ranked_income.selectExpr("year", "id", "household_income_percentile AS p")
     # With each edge counted both ways, the correlation is 1 - E[(p_i - p_j)^2] / (2 * variance).
     variance = "(avg(p_i * p_i + p_j * p_j) / 2 - pow(avg(p_i + p_j) / 2, 2))"
@@ -61,10 +69,10 @@ def income_assortativity(
 
 
 def municipality_connectedness(
-    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, network_dir: str | None = None
 ) -> DataFrame:
     """The ties between every two municipalities, as a share of the ties there could be."""
-    network = Network(spark, data_dir, years)
+    network = Network(spark, data_dir, years, network_dir)
     residents = materialize(_residents(network, "gemeente_code"), "residents")
     pairs = attach_to_ends(network.contacts, residents).selectExpr(
         "year",
@@ -81,10 +89,10 @@ def municipality_connectedness(
 
 
 def tie_distance_profile(
-    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, network_dir: str | None = None
 ) -> DataFrame:
     """How far apart tied people live, and how often that is within the centroids' own error."""
-    network = Network(spark, data_dir, years)
+    network = Network(spark, data_dir, years, network_dir)
     circles = network.neighbourhoods.selectExpr(
         *NEIGHBOURHOOD, "buurt_centroid_x AS x", "buurt_centroid_y AS y", "buurt_eff_r AS radius"
     )
@@ -102,6 +110,37 @@ def tie_distance_profile(
     )
 
 
+def tie_mixing(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, network_dir: str | None = None
+) -> DataFrame:
+    """Who is tied to whom by gender, origin, education and age, against mixing at random.
+
+    An edge between active people is a tie from either end. ``share`` is of the ties from a value,
+    and ``lift`` divides it by the share that all ties give to the other value.
+    """
+    network = Network(spark, data_dir, years, network_dir)
+    active = spread_over_years(network.tracked_ids, "active_years", years)
+    people = attach_attributes(active, [network.person_records, network.education]).selectExpr(
+        "year", "id", *[f"{value} AS {name}" for name, value in MIXING_ATTRIBUTES.items()]
+    )
+    text = "coalesce(string({}), 'unknown')".format
+    cells = ", ".join(f"'{n}', {text(f'{n}_i')}, {text(f'{n}_j')}" for n in MIXING_ATTRIBUTES)
+    table = ["year", "layer_group", "attribute"]
+    edges = attach_to_ends(network.edges, materialize(people, "people")).selectExpr(
+        *table[:2], f"stack({len(MIXING_ATTRIBUTES)}, {cells}) AS (attribute, a, b)"
+    )
+    # Edges are mirrored only once they are counted. The windows then see cells, and not people.
+    drawn = "sum(ties) OVER (PARTITION BY {0}, to_value) / sum(ties) OVER (PARTITION BY {0})"
+    return (
+        count_by(edges, edges.columns, "edges")
+        .selectExpr(*table, "edges", "stack(2, a, b, b, a) AS (from_value, to_value)")
+        .groupBy(*table, "from_value", "to_value")
+        .agg(F.expr("sum(edges) AS ties"))
+        .withColumn("share", share_within("ties", *table, "from_value"))
+        .selectExpr("*", f"share / ({drawn.format(', '.join(table))}) AS lift")
+    )
+
+
 def _residents(network: Network, code: str) -> DataFrame:
     """``year``, ``id`` and one area code of the active people who have it."""
     return network.active_homes("id").select("year", "id", code).dropna()

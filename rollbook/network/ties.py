@@ -53,11 +53,13 @@ def tie_quality_by_layer(
     )
 
 
-def tie_persistence(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
+def tie_persistence(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, network_dir: str | None = None
+) -> DataFrame:
     """How many ties of each group are kept, lost and gained until the next year that has any."""
     # Pairs that are joined in the same years are interchangeable, so only their number goes on.
     histories = (
-        lower_end_first(Network(spark, data_dir, years).ties.where("i <> j"))
+        lower_end_first(Network(spark, data_dir, years, network_dir).ties.where("i <> j"))
         .groupBy("layer_group", "i", "j")
         .agg(F.expr(f"bit_or({YEAR_BIT}) AS joined"))
         .groupBy("layer_group", "joined")

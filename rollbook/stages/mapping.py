@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.ranking import number_rows
+from rollbook.years import Years
 
 MAPPING_SCHEMA = "id bigint, label bigint"
 
+_FINGERPRINT = """
+    concat_ws('-', count(*), hex(bit_xor(xxhash64(id, label))), hex(bit_xor(xxhash64(label, id))))
+"""
+_NOBODY = "0"
+
+
+class MappingMismatch(ValueError):
+    """Two tables give the same ids to different people, or one has people that the other lacks."""
+
 
 def key_universe(persons: DataFrame) -> DataFrame:
     """Everyone listed in any of the person files, with the ``first_year`` of their listing."""
@@ -21,3 +31,15 @@ def dense_ids(universe: DataFrame, start: int = 0) -> DataFrame:
 def build_mapping(persons: DataFrame) -> DataFrame:
     """``id`` and ``label`` of everyone in the person files."""
     return dense_ids(key_universe(persons)).select("id", "label")
+
+
+def mapping_fingerprint(mapping: DataFrame) -> str:
+    """A short text that depends on who has which id, and not on the order of the rows."""
+    return mapping.selectExpr(_FINGERPRINT).first()[0]
+
+
+def require_mapping(nodes: DataFrame, fingerprint: str, years: Years) -> None:
+    """Raise ``MappingMismatch`` unless each of ``years`` holds the mapping of ``fingerprint``."""
+    found = dict(nodes.groupBy("year").agg(F.expr(_FINGERPRINT)).collect())
+    if foreign := [str(year) for year in years if found.get(year, _NOBODY) != fingerprint]:
+        raise MappingMismatch(f"the nodes of {', '.join(foreign)} were made over another mapping")

@@ -7,14 +7,18 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from rollbook.network.separation import network_separation
+from rollbook.operators import components
 from rollbook.operators.communities import find_communities
 from rollbook.operators.components import NotConverged, connected_components
+from rollbook.operators.cycles import rank_cycles
+from rollbook.operators.distances import mean_distance
 from rollbook.operators.pagerank import pagerank
 from rollbook.operators.paths import nearest_source, transitive_closure
 from rollbook.operators.reach import two_step_reach
 from rollbook.operators.schema import small_table
 from rollbook.operators.triangles import count_triangles
-from tests.support import rows
+from tests.support import query, rows
 
 EDGES = "year int, i bigint, j bigint"
 
@@ -70,6 +74,68 @@ def test_a_hub_takes_one_pass(spark):
     assert rows(found) == [(node, 0) for node in [*range(5_000), 9999]]
 
 
+def test_closed_components_are_never_contracted(spark, monkeypatch):
+    contracted, contract = [], components._contract
+
+    def recording(graph, *options):
+        contracted.extend(rows(graph))
+        return contract(graph, *options)
+
+    monkeypatch.setattr(components, "_contract", recording)
+    households = [pair for n in range(100, 400, 3) for pair in combinations(range(n, n + 3), 2)]
+    # Two triangles, of which each would pass for closed if only its own edges were looked at.
+    joined = [(0, 1), (0, 2), (1, 2), (3, 4), (3, 5), (4, 5), (2, 5)]
+    edges = small_table(spark, [*households, (10, 11), (10, 12), *joined], "i bigint, j bigint")
+    expected = [(n, 0) for n in range(6)] + [(n, 10) for n in (10, 11, 12)]
+    expected += [(n, n - (n - 100) % 3) for n in range(100, 400)]
+    assert rows(connected_components(edges, by=())) == expected
+    assert contracted == [(0, 2), (2, 3)]
+
+
+def test_cycles_of_any_length_are_ranked_from_their_lowest_id(spark, many_partitions):
+    ids, links, expected = iter(random.Random(5).sample(range(999), 999)), [], []
+    for length, bound in [(1, 1), (1, 9), (2, 2), (4, 4), (5, 5), (16, 16), (17, 200), (200, 200)]:
+        cycle = [next(ids) for _ in range(length)]
+        links += [(node, cycle[n - 1], bound) for n, node in enumerate(cycle)]
+        first = cycle.index(min(cycle))
+        expected += [(node, min(cycle), (n - first) % length) for n, node in enumerate(cycle)]
+    table = small_table(spark, links, "id bigint, previous bigint, bound bigint")
+    assert rows(rank_cycles(table)) == sorted(expected)
+
+
+def plain_mean_distance(nodes, neighbours) -> float:
+    steps = sum(sum(distances(node, neighbours).values()) for node in nodes)
+    return steps / len(nodes) / (len(nodes) - 1)
+
+
+def test_the_mean_distance_is_close_although_a_few_nodes_lie_far_out(spark):
+    star = [*[(0, n) for n in range(1, 400)], *pairwise(range(399, 412))]
+    shapes = {year: star for year in range(1, 9)} | {9: [(0, 1), (1, 2)]}
+    neighbours = defaultdict(set)
+    for i, j in star:
+        neighbours[i].add(j)
+        neighbours[j].add(i)
+    table = small_table(spark, [(y, *pair) for y, own in shapes.items() for pair in own], EDGES)
+    *estimates, exact = (mean for _, mean in rows(mean_distance(table, sources=70, shard_size=64)))
+    assert estimates == pytest.approx([plain_mean_distance(neighbours, neighbours)] * 8, rel=0.01)
+    assert exact == pytest.approx(4 / 3)
+
+
+@pytest.mark.parametrize("data", ["awkward_data", "no_data"])
+def test_separation_equals_a_search_from_everyone(spark, request, data):
+    data_dir, neighbours, expected = request.getfixturevalue(data), defaultdict(set), []
+    for year, i, j in query(data_dir, "FROM contact_arcs"):
+        neighbours[year, i].add((year, j))
+    for year in sorted({year for year, _ in neighbours}):
+        people = [node for node in neighbours if node[0] == year]
+        groups = {frozenset(distances(node, neighbours)) for node in people}
+        largest = min(groups, key=lambda group: (-len(group), min(group)))
+        totals = len(people), sum(len(neighbours[node]) for node in people) / 2, len(groups)
+        mean = plain_mean_distance(largest, neighbours)
+        expected.append(pytest.approx((year, *totals, min(largest)[1], len(largest), mean)))
+    assert rows(network_separation(spark, data_dir)) == expected
+
+
 def test_unfinished_components_are_never_returned(pairs):
     with pytest.raises(NotConverged):
         connected_components(pairs, max_passes=1)

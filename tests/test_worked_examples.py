@@ -1,17 +1,19 @@
 """Queries on made-up registers that are small enough to work out every row by hand."""
 
+import json
 from datetime import date
 
 import pytest
 
-from rollbook.analysis.disclosure import pool_small_cells
+from rollbook.analysis import disclosure
+from rollbook.analysis.disclosure import UnsafeRelease, pool_small_cells, safe_area_counts
 from rollbook.network.layers import layered_network
 from rollbook.network.position import approx_two_step_reach
 from rollbook.operators.schema import small_table
 from rollbook.queries import available_queries
 from rollbook.session import side_by_side
-from tests.registers import YEARS, numbered, write_registers
-from tests.support import rows
+from tests.registers import YEARS, numbered, rectangle, write_registers
+from tests.support import read_parts, rows
 
 OPEN = "88881231"
 
@@ -176,3 +178,84 @@ def test_small_cells_move_up_until_they_are_safe(spark):
     released, withheld = pool_small_cells(counts, min_size=3)
     assert rows(released, "area_code", "people") == [("ALL", 3), ("B1", 3), ("W1", 3)]
     assert rows(withheld, "migrant_generation", "people") == [(1, 2)]
+
+
+def test_a_release_reports_who_is_withheld_and_never_has_a_small_cell(
+    spark, data, tmp_path, monkeypatch
+):
+    safe_area_counts(spark, data, [2015], min_size=2, output_dir=str(tmp_path))
+    assert read_parts(tmp_path / "area_counts") == []
+    report = json.loads((tmp_path / "reports/withheld/2015.json").read_text())
+    assert report == [{"year": 2015, "withheld": 5}]
+
+    monkeypatch.setattr(disclosure, "pool_small_cells", lambda cells, _: pool_small_cells(cells, 1))
+    with pytest.raises(UnsafeRelease, match="5 cells"):
+        safe_area_counts(spark, data, [2015], min_size=2, output_dir=f"{tmp_path}/faulty")
+    assert not (tmp_path / "faulty").exists()
+
+
+def town() -> dict[str, list[tuple]]:
+    """On 1 January 2015, 1 and 2 live west and 3 and 4 live 6 km to the east; 4 has just moved.
+
+    The migrants are 1, 2 and 3. Each is a household of their own, and earns more than the last.
+    """
+    stays = [(1, "a"), (2, "a"), (3, "b")]
+    stays = [(label, "20130601", "20150630", "B", address) for label, address in stays]
+    stays += [(4, "20130601", "20140630", "B", "c"), (4, "20140701", "20150630", "B", "b")]
+    people = {1: ("1", "1980", "1"), 2: ("1", "1981", "2"), 3: ("2", "1985", "1")}
+    people[4] = (None, "2016", "0")
+    lookup = {"a": "10101", "b": "10102", "c": "20101"}
+    return {
+        "persons": [(n, year, *record) for n, record in people.items() for year in (2014, 2015)],
+        "address_spells": numbered(stays),
+        "network_ties": [(*pair, 201, 2015) for pair in [(1, 2), (2, 1), (1, 3), (1, 4)]],
+        "household_incomes": numbered([(2015, n, 10.0 * n, 5) for n in people]),
+        "object_areas": [(number, "B", *[code] * len(YEARS)) for number, code in lookup.items()],
+        "area_shapes": [
+            (n, 2015, f"BU0001010{n}", None, "named", [[rectangle(x, 0, x + 100, 100)]])
+            for n, x in [(1, 0), (2, 6_000)]
+        ],
+        "code_lists": [(1, "layer", None, "201", "work", "colleague", 2)],
+    }
+
+
+TOWN = {
+    "municipality_migration": [(2015, "GM0002", "GM0001", 1, 1.0)],
+    "origin_segregation": [
+        (2014, "GM0001", 2, 3, 0, None, 1.0),
+        (2014, "GM0002", 1, 0, 1, None, None),
+        (2015, "GM0001", 2, 3, 1, 2 / 3, 2 / 3 + 1 / 6),
+    ],
+    "contact_income": [
+        *[(2014, label, 25 * label - 24, 0, None, None) for label in (1, 2, 3, 4)],
+        (2015, 1, 1, 3, 51.0, 2 / 3),
+        *[(2015, label, 25 * label - 24, 1, 1.0, 0.0) for label in (2, 3, 4)],
+    ],
+    "tie_distance_profile": [(2015, "work", 0, 1, 0.0, 1), (2015, "work", 5, 2, 6_000.0, 0)],
+    "tie_mixing": [
+        (2015, "work", *cell)
+        for cell in [
+            ("age_band", "-10", "30", 1, 1.0, 1.2),
+            ("age_band", "30", "-10", 1, 0.2, 1.2),
+            ("age_band", "30", "30", 4, 0.8, 0.96),
+            ("educ_level", "unknown", "unknown", 6, 1.0, 1.0),
+            ("gender", "1", "1", 2, 0.5, 0.75),
+            ("gender", "1", "2", 1, 0.25, 1.5),
+            ("gender", "1", "unknown", 1, 0.25, 1.5),
+            ("gender", "2", "1", 1, 1.0, 1.5),
+            ("gender", "unknown", "1", 1, 1.0, 1.5),
+            ("migrant_generation", "0", "1", 1, 1.0, 1.5),
+            ("migrant_generation", "1", "0", 1, 0.25, 1.5),
+            ("migrant_generation", "1", "1", 2, 0.5, 0.75),
+            ("migrant_generation", "1", "2", 1, 0.25, 1.5),
+            ("migrant_generation", "2", "1", 1, 1.0, 1.5),
+        ]
+    ],
+}
+
+
+def test_mixing_and_moves_in_a_town_of_four(spark, tmp_path):
+    data, queries = write_registers(tmp_path, **town()), available_queries()
+    runs = [lambda name=name: rows(queries[name](spark, data)) for name in TOWN]
+    for name, found in zip(TOWN, side_by_side(spark, runs)):
+        assert found == [pytest.approx(row) for row in TOWN[name]], name
