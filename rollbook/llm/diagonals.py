@@ -67,5 +67,5 @@ def _lanes(
     tried = np.arange(lane_tokens - 1, len(ends_a), lane_tokens)
     opposite = np.searchsorted(ends_b, ends_a[tried])
     shared = ends_b[opposite] == ends_a[tried]
-    cuts = tried[shared] + 1
-    return np.append(0, cuts), np.append(cuts, len(ends_a)), np.append(0, (opposite - tried)[shared])
+    cuts, shifts = tried[shared] + 1, (opposite - tried)[shared]
+    return np.append(0, cuts), np.append(cuts, len(ends_a)), np.append(0, shifts)

@@ -134,9 +134,8 @@ def _grow(nodes: DataFrame, level: int, fanout: int, most: int) -> tuple[DataFra
         blocks = snapshot(
             nodes.groupBy("tree", "width", F.expr(f"place div {fanout**rise} AS place"))
             .agg(F.expr("sort_array(collect_list(node)) AS nodes"))
-            .selectExpr(
-                "tree", f"(width - 1) div {fanout**rise} + 1 AS width", "place", f"{grown} AS levels"
-            ),
+            .withColumn("levels", F.expr(grown))
+            .selectExpr("tree", f"(width - 1) div {fanout**rise} + 1 AS width", "place", "levels"),
             "levels",
             unfinished="count_if(width > 1)",
         )
@@ -155,13 +154,13 @@ def _parent_pointers(blocks: DataFrame, level: int, top_level: int, fanout: int)
     """
     run, own = f"n div {fanout} * {fanout}", f"n % {fanout}"
     is_top = "width = 1 AND up = height - 1"
+    before = f"concat_ws('', slice(nodes, int({run}) + 1, {own}).digest)"
+    after = f"concat_ws('', slice(nodes, n + 2, {fanout - 1} - {own}).digest)"
     pointer = f"""
         struct({level} + up AS level, node.first AS first, node.last AS last,
                IF({is_top}, {top_level}, {level + 1} + up) AS to_level,
                nodes[{run}].first AS to_first,
-               array(struct(
-                   concat_ws('', slice(nodes, int({run}) + 1, {own}).digest) AS before,
-                   concat_ws('', slice(nodes, n + 2, {fanout - 1} - {own}).digest) AS after)) AS way)"""
+               array(struct({before} AS before, {after} AS after)) AS way)"""
     return blocks.selectExpr(
         "width",
         "size(levels) - 1 AS height",

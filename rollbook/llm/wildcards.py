@@ -115,5 +115,5 @@ def _first_bytes(element: str) -> frozenset[int]:
         raise ValueError(f"{element} may only list ASCII characters")
     excludes = element == "?" or element.startswith("[!")
     spans = _SPAN.findall(element[1 + excludes : -1])
-    listed = frozenset(byte for low, high in spans for byte in range(ord(low), ord(high or low) + 1))
+    listed = frozenset(n for low, high in spans for n in range(ord(low), ord(high or low) + 1))
     return _IN_SEGMENT - _CONTINUATION - listed if excludes else listed

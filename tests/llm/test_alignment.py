@@ -64,8 +64,9 @@ def plain_alignment(text: str | None) -> tuple[list, list]:
     sides = encoded.tokens, spelled
     owners = [[place for place, token in enumerate(side) for _ in token] for side in sides]
     cuts = sorted(set.intersection(*({0, *accumulate(map(len, side))} for side in sides)))
+    both = list(zip((ids_a, ids_b), owners))
     groups = [
-        (start, end, *(ids[own[start] : own[end - 1] + 1] for ids, own in zip((ids_a, ids_b), owners)))
+        (start, end, *(ids[owner[start] : owner[end - 1] + 1] for ids, owner in both))
         for start, end in pairwise(cuts)
     ]
     return groups, [(ids_a[a], ids_b[b]) for a, b in set(zip(*owners))]

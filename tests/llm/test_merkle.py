@@ -21,7 +21,7 @@ DOCS = [
     (n - 20, _draw.choice(["web", "", "-", None]), lang, _draw.choice([n, None]), ODD_TEXTS[n % 10])
     for n, lang in enumerate(_draw.sample(_LANGUAGES, len(_LANGUAGES)))
 ]
-DOCS += [DOCS[0], DOCS[0], (DOCS[1][0], "web", DOCS[1][2], 4, "twin"), (None, None, None, None, None)]
+DOCS += [DOCS[0], DOCS[0], (DOCS[1][0], "web", DOCS[1][2], 4, "twin"), (None,) * 5]
 
 
 def digest(*parts: str) -> str:
@@ -29,7 +29,7 @@ def digest(*parts: str) -> str:
 
 
 def leaf_of(doc: tuple) -> str:
-    return digest(*("-" if field is None else f"{len(str(field).encode())}:{field}" for field in doc))
+    return digest(*("-" if own is None else f"{len(str(own).encode())}:{own}" for own in doc))
 
 
 def fold(own: str, proof: list) -> str:
@@ -50,10 +50,10 @@ def plain_tree(nodes: list[str], fanout: int) -> tuple[str, list]:
 
 
 def plain_manifest(docs: list, fanout: int = 2) -> list[tuple]:
-    ordered = sorted(
-        docs, key=lambda d: (d[2] is not None, (d[2] or "").encode(), d[0] is not None, d[0], leaf_of(d))
-    )
-    groups = [list(group) for _, group in groupby(ordered, key=lambda doc: doc[2])]
+    def place(doc: tuple) -> tuple:
+        return doc[2] is not None, (doc[2] or "").encode(), doc[0] is not None, doc[0], leaf_of(doc)
+
+    groups = [list(group) for _, group in groupby(sorted(docs, key=place), key=lambda doc: doc[2])]
     trees = [plain_tree([leaf_of(doc) for doc in group], fanout) for group in groups]
     root, upper_proofs = plain_tree([subroot for subroot, _ in trees], fanout)
     entries = [

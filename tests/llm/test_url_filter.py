@@ -14,7 +14,6 @@ from rollbook.llm.queries import SITES
 from rollbook.llm.url_filter import (
     ALLOW,
     BLOCK,
-    JUDGEMENT,
     drop_blocked,
     judge_urls,
     site_rules,
@@ -119,7 +118,7 @@ def test_earlier_rules_win_and_a_tie_between_sites_blocks(spark):
     urls = ["//a.b/xy", "//a.b/z.exe", "//c.d", "//w.c.d/e", "//c.dd/", "//e/f.exe", "//e/f.pdf"]
     pages = small_table(spark, [(n, f"http:{url}") for n, url in enumerate(urls)], PAGES)
     rules = [*sites, *wildcard_rules(BLOCK, ["**.exe"]), *wildcard_rules(ALLOW, ["e/**"])]
-    assert [row[1:] for row in rows(judge_urls(pages, rules, BLOCK), "page_id", *JUDGEMENT[2:])] == [
+    assert [row[-2:] for row in rows(judge_urls(pages, rules, default=BLOCK))] == [
         ("b/xy", BLOCK),
         ("a.b/", ALLOW),
         ("c.d", ALLOW),
