@@ -5,13 +5,12 @@ Everything here is built from SQL functions; no Python runs on the executors.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.llm.columns import WORD, boxed, join_key, words_of
 from rollbook.llm.robust_fit import MinimumCovariance, chi_square_quantile
-from rollbook.operators.joins import skew_join, spread_to_members
 from rollbook.sources.scratch import materialize
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -75,7 +74,7 @@ def flag_outliers(
     features: Sequence[Feature] = FEATURES,
     confidence: float = 0.999,
     support: float = 0.6,
-    min_cohort: int = 30,
+    even_size: float = 8,
 ) -> DataFrame:
     """Add the ``VERDICT`` to rows with ``lang``, ``source`` and ``STATISTICS``.
 
@@ -84,9 +83,10 @@ def flag_outliers(
     robust Mahalanobis ``distance`` from their cohort exceeds what a normal cohort stays within with
     probability ``confidence``.
 
-    A cohort is a language and source; null is a value like any other. Sources with fewer than
-    ``min_cohort`` documents, too few for a covariance, are pooled by language, and pools that are
-    still too small are merged. Every row gets its own verdict, repeats and null ids included, and
+    A cohort is a language and source; null is a value like any other. Each has its own estimate,
+    at any size. As a few documents say little, it is shrunk towards that of its language, and that
+    towards the one of all documents, by a weight that is a half at ``even_size`` documents and
+    falls smoothly from there. Every row gets its own verdict, repeats and null ids included, and
     no rows give no rows. The input is stored once, so drop the text first.
     """
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
@@ -97,16 +97,15 @@ def flag_outliers(
         .selectExpr(
             "doc",
             f"{failed} AS base_failed",
-            f"{join_key('doc.lang')} AS lang",
-            f"{join_key('doc.source')} AS source",
+            f"xxhash64({join_key('doc.lang')}) AS language",
+            f"xxhash64(language, {join_key('doc.source')}) AS cohort",
             *[f"IF(base_failed, NULL, {value}) AS {x}" for x, value in coordinates.items()],
         ),
         "statistics",
     )
-    cohorts = materialize(_cohorts(rows.where("NOT base_failed"), min_cohort), "cohorts")
-    points = skew_join(rows.where("NOT base_failed"), cohorts, ["lang", "source"])
+    points = rows.where("NOT base_failed")
     estimator = MinimumCovariance([feature.floor for feature in features], support)
-    fits = estimator.fit(points.select("cohort", *coordinates))
+    fits = _fit_cohorts(estimator, points.select("language", "cohort", *coordinates), even_size)
     limit = chi_square_quantile(confidence, len(features))
     judged = estimator.distances(points, fits).selectExpr(
         "doc", "base_failed", f"distance <= {limit} AS kept", "sqrt(distance) AS distance"
@@ -169,10 +168,12 @@ def _with_window_hashes(texts: DataFrame) -> DataFrame:
     )
 
 
-def _cohorts(rows: DataFrame, min_cohort: int) -> DataFrame:
-    sizes = rows.groupBy("lang", "source").agg(F.expr("count(*) AS own"))
-    pooled = F.expr(f"sum(IF(own < {min_cohort}, own, 0)) AS pooled")
-    cohort = f"""
-        CASE WHEN own >= {min_cohort} THEN xxhash64(lang, source)
-             WHEN pooled >= {min_cohort} THEN xxhash64(lang) ELSE 0L END AS cohort"""
-    return spread_to_members(sizes, ["lang"], pooled).selectExpr("lang", "source", cohort)
+def _fit_cohorts(estimator: MinimumCovariance, points: DataFrame, even_size: float) -> DataFrame:
+    """The corpus, its languages and their sources are all fitted in the same steps."""
+    levels = ["0L", "language", "cohort"]
+    nested = f"explode(array({', '.join(levels)})) AS cohort"
+    fits = shrunk = estimator.fit(points.selectExpr("* EXCEPT (language, cohort)", nested))
+    for parent, own in pairwise(levels):
+        family = points.selectExpr(f"{own} AS cohort", f"{parent} AS parent").distinct()
+        shrunk = estimator.shrink(fits.join(family, "cohort"), shrunk, even_size)
+    return shrunk

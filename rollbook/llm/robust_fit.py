@@ -42,9 +42,35 @@ class MinimumCovariance:
     def fit(self, points: DataFrame, tolerance: float = 0.01, max_steps: int = 50) -> DataFrame:
         """Per cohort, the mean ``m0``, ... and the Cholesky factor ``l0_0``, ... of its covariance.
 
+        This is the ``tightest_subsets`` estimate, refitted on the ``n`` points that it finds
+        unremarkable.
+        """
+        raw = self.tightest_subsets(points, tolerance, max_steps)
+        usual = f"distance <= {chi_square_quantile(0.975, len(self.axes))}D"
+        totals = self.distances(points, raw).groupBy("cohort").agg(*self._sums(usual))
+        return materialize(self._estimate(totals, self._consistency(0.975)), "fits")
+
+    def shrink(self, fits: DataFrame, wider: DataFrame, even_size: float) -> DataFrame:
+        """Draw each fit's mean and covariance towards those of its ``parent`` cohort in ``wider``.
+
+        The parent weighs 1 / (1 + (n / even_size)²): nearly all for a point or two, half for
+        ``even_size`` points, and 1% for ten times as many.
+        """
+        moments = [f"m{i}" for i in self.axes] + [f"c{i}_{j}" for i, j in self.pairs]
+        parents = wider.selectExpr("cohort AS parent", f"struct({', '.join(moments)}) AS wider")
+        weight = f"1 / (1 + pow(n / {even_size}D, 2))"
+        blended = skew_join(fits, parents, ["parent"]).selectExpr(
+            "cohort", *[f"{m} + (wider.{m} - {m}) * {weight} AS {m}" for m in moments]
+        )
+        return materialize(self._factorize(blended), "fits")
+
+    def tightest_subsets(
+        self, points: DataFrame, tolerance: float = 0.01, max_steps: int = 50
+    ) -> DataFrame:
+        """Per cohort, the fit of the ``support`` of its points that has the least determinant.
+
         Each start is concentrated until a step lowers the log determinant by less than
-        ``tolerance``, or else ``NotConverged`` is raised. The better one is then refitted on all
-        points that it finds unremarkable.
+        ``tolerance``, or else ``NotConverged`` is raised. The better of them counts.
         """
         fits, settled = materialize(self._starts(points), "fits"), []
         for step in count():
@@ -65,11 +91,7 @@ class MinimumCovariance:
             .agg(F.expr(f"min_by(struct({sums}), struct(log_det, start)) AS best"))
             .select("cohort", "best.*")
         )
-        raw = materialize(self._estimate(best, self._consistency(self.support)), "fits")
-        usual = f"distance <= {chi_square_quantile(0.975, len(self.axes))}D"
-        scored = self.distances(points, raw.drop(*self.terms))
-        totals = scored.groupBy("cohort").agg(*self._sums(usual))
-        return materialize(self._estimate(totals, self._consistency(0.975)), "fits")
+        return materialize(self._estimate(best, self._consistency(self.support)), "fits")
 
     def distances(self, points: DataFrame, fits: DataFrame) -> DataFrame:
         """Join the points to their cohort's fit, and add the squared Mahalanobis ``distance``."""
@@ -124,19 +146,26 @@ class MinimumCovariance:
         return [F.expr(f"sum(IF({condition}, {term}, 0)) AS {name}") for name, term in terms]
 
     def _estimate(self, sums: DataFrame, scale: float = 1.0) -> DataFrame:
-        """Add the mean, the Cholesky factor of ``scale`` times the covariance, and ``log_det``.
+        """Add the mean, and ``scale`` times the covariance with its floors and its factor."""
+        columns = [f"s{i} / n AS m{i}" for i in self.axes]
+        for i, j in self.pairs:
+            floor = self.floors[i] ** 2 * (i == j)
+            columns.append(f"{scale!r}D * (s{i}_{j} / n - m{i} * m{j}) + {floor!r}D AS c{i}_{j}")
+        return self._factorize(sums.selectExpr("*", *columns))
+
+    def _factorize(self, fits: DataFrame) -> DataFrame:
+        """Add the Cholesky factor of the covariance ``c0_0``, ..., and ``log_det``.
 
         Store the result before filtering on it: Spark would write out each entry in full in the
         filter, and the entries build on each other.
         """
-        columns = [f"s{i} / n AS m{i}" for i in self.axes]
+        columns = []
         for i, j in self.pairs:
-            rest = f"{scale!r}D * (s{i}_{j} / n - m{i} * m{j})"
-            rest += "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-            entry = f"sqrt({rest} + {self.floors[i] ** 2!r}D)" if i == j else f"({rest}) / l{j}_{j}"
+            rest = f"c{i}_{j}" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
+            entry = f"sqrt({rest})" if i == j else f"({rest}) / l{j}_{j}"
             columns.append(f"{entry} AS l{i}_{j}")
         diagonal = " * ".join(f"l{i}_{i}" for i in self.axes)
-        return sums.selectExpr("*", *columns, f"2 * ln({diagonal}) AS log_det")
+        return fits.selectExpr("*", *columns, f"2 * ln({diagonal}) AS log_det")
 
     def _consistency(self, share: float) -> float:
         """By how much the covariance of the central ``share`` of normal points is too small."""

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -71,6 +72,28 @@ def test_outliers_that_mask_each_other_are_found(contaminated):
     assert robust == pytest.approx((whitened**2).sum(axis=0))
 
 
+def test_the_tightest_subset_is_that_of_trying_them_all(spark):
+    draw, floors = np.random.default_rng(3), [0.1, 0.1]
+    cohorts = [
+        np.vstack([draw.normal(0, 1, (usual, 2)), draw.normal(0, 15, (10 - usual, 2)) + shift])
+        for usual, shift in [(7, 0)] * 20 + [(6, 40)] * 10
+    ]
+    points = [(n, *point) for n, cohort in enumerate(cohorts) for point in cohort.tolist()]
+    table = small_table(spark, points, "cohort bigint, x0 double, x1 double")
+    found = rows(MinimumCovariance(floors).tightest_subsets(table), "cohort", "m0", "m1")
+
+    def determinant(subset: np.ndarray) -> float:
+        return np.linalg.det(np.cov(subset.T, bias=True) + np.diag(floors) ** 2)
+
+    places = []
+    for cohort, (_, *mean) in zip(cohorts, found, strict=True):
+        subsets = sorted(map(np.array, combinations(cohort, 6)), key=determinant)
+        places.append(np.argmin([np.abs(subset.mean(axis=0) - mean).max() for subset in subsets]))
+    # Concentration is a local search. Of the 210 subsets it finds the best where one stands out,
+    # and may stop at the second or third where seven are about as tight.
+    assert places[20:] == [0] * 10 and places[:20].count(0) >= 12 and max(places) < 3
+
+
 def test_an_unfinished_fit_is_never_used(contaminated):
     with pytest.raises(NotConverged):
         MinimumCovariance([0.01, 0.01]).fit(contaminated[1], max_steps=1)
@@ -104,6 +127,20 @@ def test_documents_are_judged_by_their_own_cohort(spark):
     assert Counter(row[:4] for row in kept.collect()) == Counter(clean)
 
 
+def test_an_unusual_source_is_trusted_more_the_larger_it_is(spark):
+    draw, sizes = random.Random(4), [1, 4, 8, 16, 29, 30, 31, 120]
+    docs = [(None, prose(draw, 80), "en", "web") for _ in range(900)]
+    for size in sizes:
+        texts = (" ".join(word * 3 for word in words(prose(draw, 80))) for _ in range(size))
+        docs += [(size, text, "en", f"long words {size}") for text in texts]
+    judged = flag_outliers(text_statistics(documents(spark, docs)).drop("text")).dropna()
+    verdicts = judged.selectExpr("doc_id", "int(kept)", "distance").groupBy("doc_id")
+    _, kept, distances = zip(*rows(verdicts.avg("kept", "distance")))
+    assert kept[:2] == (0, 0) and kept[4:] == (1, 1, 1, 1)
+    assert list(distances[:5]) == sorted(distances[:5], reverse=True)
+    assert distances[4:7] == pytest.approx([distances[5]] * 3, abs=0.15)
+
+
 def test_the_base_rules_are_exact_at_their_limits_and_equal_documents_are_kept(spark):
     filler = [f"w{n:03}" for n in range(40)]
     loop = ["aaaa"] * 10
