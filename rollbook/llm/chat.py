@@ -75,8 +75,8 @@ def format_conversations(
     points of a part that lie within generation markers.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and text, and
-    repeated rows are repeated turns. Rows without an id make one conversation. Other columns are
-    ignored, and no turns give no rows.
+    repeated rows are repeated turns. Rows without an id make one conversation. A text is never
+    split or shortened, however long. Other columns are ignored, and no turns give no rows.
     """
     message = "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     rows = turns.selectExpr(

@@ -2,10 +2,12 @@
 
     {{ expression }}   {# comment #}   {% if a %} {% elif b %} {% else %} {% endif %}
     {% for message in messages %} {% endfor %}   {% generation %} {% endgeneration %}
+    {% set name = expression %}
 
 A ``-`` just inside a bracket strips the white space outside it. Expressions have text and whole
 number literals, ``true``, ``false``, dotted names, ``value | filter``, ``+ - % ~``, comparisons,
-``in``, ``and``, ``or``, ``not`` and ``a if test else b``. There are no calls and no subscripts.
+``in``, ``not in``, ``and``, ``or``, ``not`` and ``a if test else b``. ``message['role']`` is
+another way to write ``message.role``. There are no calls and no other subscripts.
 """
 
 import ast
@@ -20,7 +22,7 @@ class TemplateError(ValueError):
 
 @dataclass(frozen=True)
 class Node:
-    """``kind`` is constant, name, apply, choice, sequence, output, generation or loop."""
+    """``kind`` is constant, name, apply, choice, sequence, output, set, generation or loop."""
 
     kind: str
     value: object = None
@@ -37,8 +39,9 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _TOKEN = re.compile(rf"{_TEXT}|[\w.]+|[=!<>]=|\S", re.DOTALL)
-# From the loosest to the tightest; "not" binds between "and" and the comparisons.
-_LEVELS = (("or",), ("and",), ("==", "!=", "<", "<=", ">", ">=", "in"), ("+", "-"), ("~",), ("%",))
+_COMPARISONS = ("==", "!=", "<", "<=", ">", ">=", "in", "not")
+# From the loosest to the tightest; a leading "not" binds between "and" and the comparisons.
+_LEVELS = (("or",), ("and",), _COMPARISONS, ("+", "-"), ("~",), ("%",))
 _NOT_LEVEL = 2
 
 
@@ -73,6 +76,9 @@ def _sequence(pieces: deque, *enders: str) -> tuple[Node, str, deque]:
             statements.append(_branches(content, pieces))
         elif word == "for" and list(content)[1:] == ["in", "messages"]:
             statements.append(Node("loop", content[0], (_sequence(pieces, "endfor")[0],)))
+        elif word == "set" and list(content)[1:2] == ["="] and content[0].isidentifier():
+            name, _ = content.popleft(), content.popleft()
+            statements.append(Node(word, name, (_whole_expression(content),)))
         elif word == "generation" and not content:
             statements.append(Node(word, children=(_sequence(pieces, "endgeneration")[0],)))
         else:
@@ -114,7 +120,8 @@ def _operation(tokens: deque, level: int) -> Node:
         return Node("apply", "not", (_operation(tokens, level),))
     value = _operation(tokens, level + 1)
     while tokens and tokens[0] in _LEVELS[level]:
-        value = Node("apply", tokens.popleft(), (value, _operation(tokens, level + 1)))
+        name = f"not {_take(tokens)}" if _accept(tokens, "not") else tokens.popleft()
+        value = Node("apply", name, (value, _operation(tokens, level + 1)))
     return value
 
 
@@ -126,16 +133,27 @@ def _atom(tokens: deque) -> Node:
             raise TemplateError("a parenthesis is not closed")
         return inner
     if re.fullmatch(_TEXT, token, re.DOTALL):
-        return Node("constant", ast.literal_eval(token.replace("\n", r"\n")))
+        return Node("constant", _text_of(token))
     if token.isdecimal():
         return Node("constant", int(token))
     if token in ("true", "false"):
         return Node("constant", token == "true")
     if all(part.isidentifier() for part in token.split(".")):
+        while _accept(tokens, "["):
+            if (key := _atom(tokens)).kind != "constant" or not _accept(tokens, "]"):
+                raise TemplateError(f"only a fixed name can follow {token}[")
+            token = f"{token}.{key.value}"
         return Node("name", token)
     raise TemplateError(f"unexpected {token!r}")
 
 
+def _text_of(literal: str) -> str:
+    try:
+        return ast.literal_eval(literal.replace("\n", r"\n")).encode().decode()
+    except (SyntaxError, ValueError) as error:
+        raise TemplateError(f"{literal} is not a valid text") from error
+
+
 def _take(tokens: deque) -> str:
     if not tokens:
         raise TemplateError("a tag ends too early")

@@ -3,13 +3,14 @@
 Templates are sandboxed by construction. Names are resolved while compiling, against the given
 constants and a fixed list of facts about a turn, and all values are plain text, numbers or truth
 values. No Python object is within reach, no source is evaluated, and the only loop is that over
-the messages.
+the messages. Types are checked while compiling too, so a template that compiles renders any turn.
 """
 
 import operator
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from rollbook.llm.template_syntax import Node, TemplateError, parse
@@ -50,11 +51,12 @@ _FUNCTIONS = {
     ">": operator.gt,
     ">=": operator.ge,
     "in": lambda part, whole: part in whole,
+    "not in": lambda part, whole: part not in whole,
     "+": operator.add,
     "-": operator.sub,
     "~": lambda a, b: f"{a}{b}",
     # On text, Python's own % would format, and could be made to fill the memory.
-    "%": lambda a, b: operator.index(a) % operator.index(b),
+    "%": lambda a, b: operator.index(a) % b if operator.index(b) else operator.index(a),
     "|trim": str.strip,
     "|upper": str.upper,
     "|lower": str.lower,
@@ -68,6 +70,9 @@ _LOOP_FACTS: dict[str, Closure] = {
     "loop.last": lambda turn, _: turn.place == turn.length - 1,
     "loop.length": lambda turn, _: turn.length,
 }
+_SAMPLES = {str: "a", int: 1, bool: True}
+# The most nodes that a variable may stand for, so that doubling one again and again is refused.
+_MAX_NODES = 2_000
 _ESCAPED = re.compile(r"\\(\d+);")
 
 
@@ -94,7 +99,9 @@ class ChatTemplate:
     Inside the loop it can read the message's ``role`` and ``content`` and ``loop.index0``,
     ``index``, ``first``, ``last`` and ``length``. The filter ``escape`` hides ``control_strings``
     reversibly. ``constants``, such as ``add_generation_prompt``, are folded in, so that a branch
-    that they rule out costs nothing. Any other name raises ``TemplateError``.
+    that they rule out costs nothing. A variable that is set in the loop lasts for that turn.
+    ``and`` and ``or`` skip what they don't need, and ``n % 0`` is ``n``. Any other name, and any
+    operation that could meet a value of the wrong type, raises ``TemplateError``.
     """
 
     def __init__(
@@ -103,7 +110,7 @@ class ChatTemplate:
         if not all(type(value) in (str, int, bool) for value in constants.values()):
             raise TemplateError("constants must be text, whole numbers or truth values")
         functions = {**_FUNCTIONS, "|escape": escaper(control_strings)}
-        self.tree = fold(parse(source), constants, functions)
+        self.tree = fold(_inline_variables(parse(source), {}), constants, functions)
         statements = self.tree.children
         loops = [place for place, node in enumerate(statements) if node.kind == "loop"]
         if len(loops) != 1:
@@ -113,6 +120,7 @@ class ChatTemplate:
             f"{loop.value}.role": lambda turn, _: turn.role,
             f"{loop.value}.content": lambda turn, _: turn.content,
         }
+        _possible_types(self.tree, facts, functions)
         self._turn = _generate(loop.children[0], facts, functions)
         self._opening, self._closing = (
             _generate(Node("sequence", children=part), {}, functions)
@@ -138,11 +146,11 @@ def fold(node: Node, constants: Mapping[str, object], functions: Mapping[str, Ca
     children = tuple(fold(child, constants, functions) for child in node.children)
     known = [child.value for child in children if child.kind == "constant"]
     if node.kind == "apply" and node.value not in functions:
-        raise TemplateError(f"there is no filter {node.value[1:]!r}")
+        raise TemplateError(f"there is no filter or operator {node.value.lstrip('|')!r}")
     if node.kind == "apply" and len(known) == len(children):
         try:
             return Node("constant", functions[node.value](*known))
-        except (TypeError, ZeroDivisionError) as error:
+        except TypeError as error:
             raise TemplateError(f"{node.value!r} doesn't apply to {known}") from error
     if node.kind == "choice" and children[0].kind == "constant":
         return children[1] if children[0].value else children[2]
@@ -159,6 +167,58 @@ def fold(node: Node, constants: Mapping[str, object], functions: Mapping[str, Ca
     return Node(node.kind, node.value, children)
 
 
+def _inline_variables(node: Node, bound: dict[str, Node]) -> Node:
+    """Replace each variable by the expression that it stands for there, updating ``bound``."""
+    if node.kind == "name":
+        return bound.get(node.value, node)
+    if node.kind == "choice":
+        test, scopes = _inline_variables(node.children[0], bound), (dict(bound), dict(bound))
+        branches = tuple(map(_inline_variables, node.children[1:], scopes))
+        for name in scopes[0].keys() | scopes[1].keys():
+            then, otherwise = (scope.get(name, Node("name", name)) for scope in scopes)
+            if then is not otherwise:
+                bound[name] = _small(Node("choice", children=(test, then, otherwise)))
+        return Node("choice", children=(test, *branches))
+    scope = dict(bound) if node.kind == "loop" else bound
+    children = tuple(_inline_variables(child, scope) for child in node.children)
+    if node.kind == "set":
+        bound[node.value] = _small(children[0])
+        return Node("sequence")
+    return Node(node.kind, node.value, children)
+
+
+def _small(expression: Node) -> Node:
+    nodes = [expression]
+    for node in nodes:
+        nodes += node.children
+        if len(nodes) > _MAX_NODES:
+            raise TemplateError("a variable stands for too large an expression")
+    return expression
+
+
+def _possible_types(
+    node: Node, facts: Mapping[str, Closure], functions: Mapping[str, Callable]
+) -> set[type]:
+    """The types that an expression can have, found by trying each operation on samples of them."""
+    parts = [_possible_types(child, facts, functions) for child in node.children]
+    match node.kind:
+        case "constant":
+            return {type(node.value)}
+        case "name" if node.value in facts:
+            return {type(facts[node.value](Turn("", "", 0, 1), Rendering()))}
+        case "choice":
+            return parts[1] | parts[2]
+        case "apply" if node.value in ("and", "or"):
+            return parts[0] | parts[1]
+        case "apply":
+            function = functions[node.value]
+            try:
+                return {type(function(*map(_SAMPLES.get, kinds))) for kinds in product(*parts)}
+            except TypeError as error:
+                raise TemplateError(f"{node.value!r} could meet the wrong type: {error}") from error
+    return set()
+
+
 def _generate(
     node: Node, facts: Mapping[str, Closure], functions: Mapping[str, Callable]
 ) -> Closure:
@@ -181,6 +241,10 @@ def _generate(
         case "apply", [only]:
             function = functions[value]
             return lambda turn, out: function(only(turn, out))
+        case "apply", [left, right] if value == "and":
+            return lambda turn, out: left(turn, out) and right(turn, out)
+        case "apply", [left, right] if value == "or":
+            return lambda turn, out: left(turn, out) or right(turn, out)
         case "apply", [left, right]:
             function = functions[value]
             return lambda turn, out: function(left(turn, out), right(turn, out))

@@ -22,6 +22,20 @@ def each(body: str) -> str:
     return "{% for m in messages %}" + body + "{% endfor %}"
 
 
+def plain_tagged_turns(turns: list[Turn]) -> str:
+    def hidden(text: str) -> str:
+        ahead = (text[at : at + 7] for at in range(len(text)))
+        risky = ["\\", *CONTROL_STRINGS]
+        return "".join(
+            f"\\{ord(rest[0])};"
+            if rest[0] in "\\<" and any(rest.startswith(r) or r.startswith(rest) for r in risky)
+            else rest[0]
+            for rest in ahead
+        )
+
+    return "".join(f"<turn>{hidden(t.role)}<text>{hidden(t.content)}</turn>\n" for t in turns)
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -36,6 +50,12 @@ def sha256(text: str) -> str:
         ("{{ true or false and false }} {# a note #}", "True True "),
         ('a \n {{- "}} \\" %}" -}} \n b ', 'a}} " %}b ' * 2),
         ("{{ 'x' if m.content | length > 4 else 'y' }}", "yx"),
+        ("{{ m['role'] }}{{ '!' if 'u' not in m[\"role\"] }}", "userassistant!"),
+        ("{{ loop.index0 and 5 % loop.index0 }}{{ 4 % loop.index0 }}", "0400"),
+        (
+            "{% set n = 1 %}{% if loop.last %}{% set n = n + loop.index %}{% endif %}{{ n }}",
+            "13",
+        ),
     ],
 )
 def test_rendering(body, expected):
@@ -63,7 +83,18 @@ def test_constants_are_folded_into_one_text():
         each("{{ m.__class__ }}"),
         each("{{ m.role.upper }}"),
         each("{{ open('file') }}"),
-        each("{{ m['role'] }}"),
+        each("{{ m['__class__'] }}"),
+        each("{{ m[m.role] }}"),
+        each("{{ m.content + 1 }}"),
+        each("{{ loop.index | upper }}"),
+        each("{{ (m.role or loop.index) + 1 }}"),
+        each("{{ (1 if loop.first else 'a') < 2 }}"),
+        each("{{ m.role not 'a' }}"),
+        each(r"{{ '\x' }}"),
+        each(r"{{ '\ud800' }}"),
+        each("{% if loop.first %}{% set a = 1 %}{% endif %}{{ a }}"),
+        each("{% set a = 1 %}") + "{{ a }}",
+        each("{% set a = m.role %}" + "{% set a = a ~ a %}" * 60),
         each("{{ m.role | eval }}"),
         each("{{ '%999999999d' % 1 }}"),
         each("{{ 'a' * 9 }}"),
@@ -105,7 +136,8 @@ def test_conversations_are_read_back_exactly(spark, many_partitions, part_turns)
         ordered = [Turn(role, text, n, len(own)) for n, (*_, role, text) in enumerate(sorted(own))]
         whole = "".join(f"{turn.role}\n{turn.content}\n" for turn in ordered)
         trained = "".join(turn.content for turn in ordered if turn.role == "assistant")
-        size = len(tagged_turns().render(ordered)[0])
+        assert tagged_turns().render(ordered)[0] == (plain := plain_tagged_turns(ordered))
+        size = len(plain)
         expected[conv_id] = (len(own), sha256(whole), len(trained), sha256(trained), size)
     table = with_clashes(small_table(spark, turns[::-1], TURNS), "part", "key", "message")
     digests = rows(read_back(format_conversations(table, tagged_turns(), part_turns)))
