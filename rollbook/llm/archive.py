@@ -39,8 +39,8 @@ def archive_pages(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
     Of the pages with one payload, that with the largest id is the response and the others are
     revisit records that refer to it. Null html is empty, a null url is ``about:blank``, and what a
     header can't hold of a url is percent-encoded. A null id is the smallest. Repeated rows give
-    repeated records, so rows that tie for the largest id are all responses. Other columns are
-    ignored, and no pages give an empty archive.
+    repeated records, so rows that tie for the largest id are all responses. A very long page is one
+    record, stored whole. Other columns are ignored, and no pages give an empty archive.
     """
     bodies = pages.selectExpr("bigint(page_id)", "url", "binary(coalesce(html, '')) AS payload")
     facts = bodies.selectExpr(

@@ -36,7 +36,8 @@ def plan_mix(
     Null is a source like any other, a source without a positive weight gives nothing, and a null
     text has size 0. Rows with the same id and text are taken alike; if the cut falls on them, the
     total falls short by fewer words than there are such rows. Reruns agree, however the input is
-    partitioned. Columns named as in ``MIX`` are replaced, and no documents give no rows.
+    partitioned. A text counts whole however long it is, and may be the one that is cut. Columns
+    named as in ``MIX`` are replaced, and no documents give no rows.
     """
     rows = boxed(docs, *MIX).selectExpr(
         "doc",

@@ -39,8 +39,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, table_entries: int = 2**1
 
     No special tokens are added, and nothing is truncated; special strings in a text are read as the
     tokenizer reads them. A null text counts 0. All rows and other columns stay as they are, and a
-    column ``n_tokens`` is replaced. The broadcast takes at most 40 bytes for each of
-    ``table_entries``, whose number affects only the speed.
+    column ``n_tokens`` is replaced; no rows give no rows. The broadcast takes at most 40 bytes for
+    each of ``table_entries``, whose number affects only the speed.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     slots = frequent_pre_tokens(docs, table_entries).mapInArrow(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.archive import (
+    CorruptArchive,
     archive_pages,
     archive_records,
     export_archive,
@@ -108,3 +109,13 @@ def test_a_url_cannot_add_a_header(spark, tmp_path):
 
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert through_files(spark, small_table(spark, [], PAGES), tmp_path).isEmpty()
+
+
+def test_two_payloads_with_one_digest_are_refused(spark, tmp_path):
+    # A session of its own, in which a made-up digest function gives every payload one address.
+    session = spark.newSession()
+    session.udf.register("sha2", lambda payload, bits: "0" * 64)
+    records = small_table(session, [(b"", b"one"), (b"", b"two")], "head binary, payload binary")
+    with pytest.raises(CorruptArchive, match="different payloads"):
+        archive_records(records, f"{tmp_path}/archive")
+    assert not (tmp_path / "archive/headers").exists()

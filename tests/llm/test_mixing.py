@@ -63,6 +63,20 @@ def test_every_source_meets_its_target_to_the_word(docs, many_partitions):
         assert all(row.text.startswith(text) for text in copies[row.doc_id])
 
 
+def test_the_cut_is_that_of_a_sort_and_a_running_sum(docs, many_partitions):
+    drawn = docs.selectExpr("xxhash64(5, doc_id, text) AS draw", "*").orderBy("draw").collect()
+    sizes, expected = Counter(), Counter()
+    for row in drawn:
+        sizes[row.source] += len(words(row.text))
+    left = {source: int(target + 0.5) for source, target in plain_targets(sizes).items()}
+    for row in drawn * 3:
+        taken = min(len(words(row.text)), left[row.source])
+        expected[row.doc_id] += taken
+        left[row.source] -= taken
+    planned = plan_mix(docs, cycling_weights(docs), seed=5)
+    assert dict(rows(planned, "doc_id", "taken")) == dict(expected)
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_partitions(docs):
     weights = cycling_weights(docs)
     first, second, other = (
