@@ -5,7 +5,7 @@ then numbered in order of length, and a piece's number tells its place in the pl
 lost at the borders of partitions, and the result doesn't depend on them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -17,33 +17,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.bin_plan import Pattern, plan_bins
-from rollbook.llm.columns import boxed
+from rollbook.llm.columns import boxed, join_key
 from rollbook.llm.tokenizer import ID, pre_tokens, share_tokenizer, totals_per_text, worker_encoder
 from rollbook.llm.words import text_slices
-from rollbook.operators.ranking import number_rows
+from rollbook.operators.ranking import number_rows, rank_first
 from rollbook.operators.schema import small_table
 from rollbook.sources.scratch import snapshot
 
 SEQUENCE_LENGTH = 2048
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+_PIECES = "piece int, start bigint, length bigint, ids binary"
+_PIECE_TYPES = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
 _SLOTS = "length long, first long, last long, first_sequence long, bins long, offset long"
 
 
+def number_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and a ``copy`` from 0 that tells rows with one id apart, longest first.
+
+    Null is an id like any other, and no rows give no rows.
+    """
+    size = "-coalesce(octet_length(text), 0) AS size"
+    rows = docs.selectExpr("doc_id", "text", f"{join_key('doc_id')} AS key", size)
+    ranked = rank_first(rows.withColumn("draw", F.xxhash64("text")), "size", ["draw"], ["key"])
+    return ranked.selectExpr("doc_id", "text", "rank - 1 AS copy")
+
+
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = SEQUENCE_LENGTH,
+    end_id: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Encode each ``text``, add ``end_id``, and cut what is longer than ``capacity``.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, and ``ids`` as
     little-endian unsigned 32-bit numbers. The first piece takes the remainder and the others are
     full. A null or empty text is just ``end_id``. Every row is a document: repeated rows give
-    repeated pieces, and a null id stays null. Other columns are ignored.
+    repeated pieces, and a null id stays null. Of the other columns, those in ``keep`` follow the
+    id. No rows give no pieces.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     cut = partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
-    return docs.selectExpr("bigint(doc_id)", "text").mapInArrow(cut, _PIECES)
+    texts = docs.selectExpr("bigint(doc_id)", *keep, "text")
+    carried = [f"{name} {kind}" for name, kind in texts.dtypes[:-1]]
+    return texts.mapInArrow(cut, ", ".join([*carried, _PIECES]))
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -120,9 +138,11 @@ def _cut(
         stream = np.frombuffer(encoded.take(tokens.indices).buffers()[2], ID, sizes.sum())
         stream = np.insert(stream, sizes.cumsum(), end_id)
         rows = []
-        for doc_id, ids in zip(docs["doc_id"].to_pylist(), np.split(stream, (sizes + 1).cumsum())):
+        for doc, ids in enumerate(np.split(stream, (sizes + 1).cumsum()[:-1])):
             cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
             for piece, (start, end) in enumerate(pairwise(cuts)):
-                rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
-        columns = list(map(pa.array, zip(*rows), _PIECE_TYPES))
-        yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+                rows.append((doc, piece, start, end - start, ids[start:end].tobytes()))
+        owners, *own = zip(*rows)
+        carried = docs.drop_columns("text").take(list(owners))
+        names = [*carried.column_names, "piece", "start", "length", "ids"]
+        yield pa.record_batch([*carried.columns, *map(pa.array, own, _PIECE_TYPES)], names)
