@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns that they were given.
+last return the columns that they were given. Every stage reads whole texts however long they are,
+and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.columns import boxed
 from rollbook.llm.jaccard import drop_near_duplicates
 from rollbook.llm.mixing import apply_mix, cycling_weights, plan_mix
-from rollbook.llm.packing import cut_pieces, pack
+from rollbook.llm.packing import cut_pieces, number_copies, pack
 from rollbook.llm.quality_rules import drop_outliers
 from rollbook.llm.queries import PACKING_TOKENIZER, read_table, tokenizer_file
 from rollbook.llm.substrings import remove_repeats
@@ -18,7 +19,11 @@ from rollbook.sources.scratch import ScratchFolder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or outliers for their language and source."""
+    """Drop documents that are too short, repetitive, or outliers for their language and source.
+
+    Null and empty texts are too short. A null language or source is a value like any other, and
+    repeated rows share their verdict.
+    """
     return drop_outliers(docs)
 
 
@@ -33,7 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each run of 20 words only where it first occurs, and drop documents that this empties.
 
-    A text that was null or empty to begin with stays as it is.
+    A text that was null or empty to begin with stays as it is. A repeated row is a later copy, and
+    rows without an id come last.
     """
     cut = remove_repeats(_carrying(docs, "doc_id", "text"), window=20)
     return _with_new_text(cut.where("n_removed = 0 OR n_removed < n_words"))
@@ -50,8 +56,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, in pieces, each with its place in a sequence of 2048 tokens."""
-    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
+    """The token ids of every row, in pieces, each with its place in a sequence of 2048 tokens.
+
+    ``doc_id``, ``copy`` and ``piece`` are the key: rows that share an id, null included, are
+    numbered from 0 with the longest first. A null or empty text is just its end token.
+    """
+    pieces = cut_pieces(number_copies(docs), tokenizer_file(PACKING_TOKENIZER), keep=["copy"])
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids"))).selectExpr("* EXCEPT (ids)", "ids")
 
 
