@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rollbook.llm.queries import PACKING_TOKENIZER, tokenizer_file
+from rollbook.session import side_by_side
 from rollbook.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes, words
 
@@ -70,6 +71,33 @@ def test_the_sequences_hold_the_mix(outputs):
     assert Counter(found) == Counter(expected)
 
 
+def assert_copies_can_be_rebuilt(pieces: list, docs: list) -> None:
+    tokenizer, copies = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), defaultdict(list)
+    for piece in sorted(pieces, key=lambda row: row.piece):
+        assert piece.start == len(copies[piece.doc_id, piece.copy])
+        copies[piece.doc_id, piece.copy] += np.frombuffer(piece.ids, "<u4").tolist()
+    expected = Counter((doc[0], *tokenizer.encode(doc[1] or "").ids, 0) for doc in docs)
+    assert Counter((doc_id, *ids) for (doc_id, _), ids in copies.items()) == expected
+    assert all(copy == 0 or (doc_id, copy - 1) in copies for doc_id, copy in copies)
+
+
+def test_every_copy_can_be_rebuilt_from_its_pieces(outputs):
+    assert_copies_can_be_rebuilt(outputs["best_fit_packing"], outputs["source_mixing"])
+
+
+def test_each_stage_alone_takes_null_empty_long_and_repeated_rows(spark):
+    blank, long = [(1, None), (2, ""), (None, " \n")], (3, prose(DRAW, 30_000))
+    twice, unnamed = (4, prose(DRAW, 40)), (None, prose(DRAW, 40))
+    odd = [*blank, long, twice, twice, unnamed]
+    docs = materialize(documents(spark, [(*doc, None, None) for doc in odd]), "docs")
+    stages = [lambda own=own: own(spark, docs, "").collect() for _, own in corpus_pipeline.STAGES]
+    *filtered, pieces = side_by_side(spark, stages)
+    with_words, once = Counter([long, twice, twice, unnamed]), Counter(set(odd))
+    kept = [Counter(row[:2] for row in rows) for rows in filtered]
+    assert kept == [with_words, once, once, with_words]
+    assert_copies_can_be_rebuilt(pieces, odd)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
