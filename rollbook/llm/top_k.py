@@ -1,11 +1,14 @@
 """Exact search for the largest inner products, by the threshold algorithm.
 
 After Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2001). Candidates are
-cut into shards and queries into blocks, both of bounded size. Every block searches every shard's
-sorted lists, and the best of the shards' answers are the result. Nothing is broadcast or collected.
+cut into shards of bounded size. A task sorts its shard's lists once, and the queries stream past
+them in blocks. Shards are searched in waves that grow, and each search starts from the k-th score
+that its query has from the waves before. Nothing is broadcast or collected.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,110 +16,162 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import fan_out
-from rollbook.sources.scratch import snapshot
+from rollbook.operators.schema import small_table
+from rollbook.sources.scratch import materialize, snapshot
 
+_MATCHES = "query_id bigint, vec_id bigint, score bigint"
 _NOTHING = np.iinfo(np.int64).min
+# The components in a shard, and the vectors that a block of queries scores at a time.
+_SHARD_CELLS, _SCORED_AT_ONCE = 2**22, 4_096
+_WAVE_GROWTH = 16
 
 
 def quantize(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     """``vec_id`` and ``vector``, whose components are floor(scale * x) of the ``embedding``'s.
 
-    Rows take no part if their id or embedding is null, if a component is null or not finite, or if
-    one is so large that a score could overflow 64 bits. Other columns are ignored.
+    Rows take no part if their id or embedding is null, or if a component is null or not finite.
+    Every other row does: a component that doesn't fit 64 bits fails the job. Other columns are
+    ignored.
     """
-    small = f"size(embedding) * pow(abs({scale}D * x) + 1, 2) < pow(2, 63)"
-    return embeddings.where(
-        f"vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND {small})"
-    ).selectExpr("bigint(vec_id)", f"transform(embedding, x -> floor({scale}D * x)) AS vector")
+    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
+    too_large = "raise_error('a component of vector ' || vec_id || ' overflows 64 bits')"
+    whole = f"IF(abs({scale}D * x) < pow(2, 63), floor({scale}D * x), {too_large})"
+    return embeddings.where(f"vec_id IS NOT NULL AND {finite}").selectExpr(
+        "bigint(vec_id)", f"transform(embedding, x -> {whole}) AS vector"
+    )
 
 
 def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 20,
-    shard_rows: int = 8192,
+    shard_rows: int = 65_536,
     block_rows: int = 512,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best matches.
 
     Both inputs are as ``quantize`` gives them. A candidate with the query's own id is no match.
     Ties go to the smaller id, and with fewer than ``k`` candidates all are returned. Of rows that
-    share an id the greatest vector counts, and a shorter vector is padded with zeros. Without
-    queries or candidates there are no rows.
+    share an id the greatest vector counts, and a shorter vector is padded with zeros. Scores are
+    exact; the job fails if one that belongs in the result doesn't fit 64 bits. Without queries or
+    candidates there are no rows.
     """
+    spark = queries.sparkSession
     queries, candidates = (
-        snapshot(side.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
+        snapshot(
+            side.groupBy("vec_id").agg(F.max("vector").alias("vector")),
+            "vectors",
+            width="greatest(max(size(vector)), 1)",
+        )
         for side in (queries, candidates)
     )
-    shards = max(1, math.ceil(candidates.rows / shard_rows))
-    blocks = max(1, math.ceil(queries.rows / block_rows))
-    own = "pmod(xxhash64(vec_id), {}L) AS {}".format
-    every = "explode(sequence(0L, {} - 1)) AS {}".format
-    asking = queries.table.selectExpr("*", every(shards, "shard"), own(blocks, "block"))
-    offered = candidates.table.selectExpr("*", own(shards, "shard"), every(blocks, "block"))
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        width = max(pc.max(pc.list_value_length(t["vector"])).as_py() or 1 for t in (block, shard))
-        query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-        # One more than asked for, as the query itself may be among them.
-        rows, scores, _ = threshold_search(_matrix(block, width), _matrix(shard, width), k + 1)
-        query, place = np.nonzero(scores != _NOTHING)
-        found = query_ids[query], ids[rows[query, place]], scores[query, place]
-        return pa.table(list(found), ["query_id", "vec_id", "score"])
-
+    width = max(queries.measures["width"], candidates.measures["width"])
+    cores, blocks = spark.sparkContext.defaultParallelism, math.ceil(queries.rows / block_rows)
+    needed = math.ceil(candidates.rows / min(shard_rows, _SHARD_CELLS / width))
+    shards = max(needed, min(cores, candidates.rows // block_rows), 1)
+    sharded = candidates.table.selectExpr("*", f"pmod(xxhash64(vec_id), {shards}) AS shard")
+    search = partial(_search_shard, k=k, width=width, block_rows=block_rows)
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return (
-        fan_out(asking, "shard", "block")
-        .groupBy("shard", "block")
-        .cogroup(fan_out(offered, "shard", "block").groupBy("shard", "block"))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-        .where("vec_id <> query_id")
-        .selectExpr("query_id", rank, "vec_id", "score")
-        .where(f"rank <= {k}")
-    )
-
 
-def threshold_search(
-    queries: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per query: the rows of its best ``k`` vectors, their scores, and how many were scored.
-
-    Each dimension's list is read from the top for a positive weight and from the bottom for a
-    negative one, by all queries in step. Every vector met is scored in full. No vector that is
-    still unseen can score more than the values at the reading heads would, so a query stops as soon
-    as that bound is below its k-th score. A bound that only equals it could still win the tie.
-    """
-    size = len(vectors)
-    lists = np.argsort(vectors, axis=0)
-    values = np.take_along_axis(vectors, lists, axis=0)
-    rows, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NOTHING)
-    scored, seen = np.zeros(len(queries), np.int64), np.zeros(size, bool)
-    active, depth = np.arange(len(queries)), 0
-    while len(active) and not seen.all():
-        weights, reach = queries[active], min(size, depth + max(1, depth // 2))
-        tops = lists[size - reach : size - depth, (weights >= 0).any(axis=0)]
-        bottoms = lists[depth:reach, (weights < 0).any(axis=0)]
-        met = np.union1d(tops, bottoms)
-        fresh, depth = met[~seen[met]], reach
-        seen[fresh] = True
-        scored[active] += len(fresh)
-        rows[active], scores[active] = _best(
-            np.hstack([rows[active], np.broadcast_to(fresh, (len(active), len(fresh)))]),
-            np.hstack([scores[active], _products(weights, vectors[fresh])]),
-            k,
-        )
-        bounds = (weights * np.where(weights >= 0, values[size - depth], values[depth - 1])).sum(1)
-        active = active[bounds >= scores[active, -1]]
-    return rows, scores, scored
+    best, first = small_table(spark, [], f"{_MATCHES}, rank int"), 0
+    while first < shards:
+        wave = range(first, min(shards, _WAVE_GROWTH * first + 1))
+        # While a wave has fewer shards than there are cores, copies of them divide the queries.
+        copies = max(1, min(cores // len(wave), blocks))
+        floors = best.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+        tasks = _deal(queries.table.join(floors, "vec_id", "left"), sharded, wave, copies)
+        found = tasks.mapInArrow(search, _MATCHES).union(best.drop("rank"))
+        best = materialize(found.selectExpr("*", rank).where(f"rank <= {k}"), "matches")
+        first = wave.stop
+    fits = f"abs(score) < {-_NOTHING - 1}L"
+    too_large = "raise_error('a score of vector ' || query_id || ' overflows 64 bits')"
+    return best.selectExpr("query_id", "rank", "vec_id", f"IF({fits}, score, {too_large}) AS score")
+
+
+class SortedLists:
+    """Vectors, and for each dimension the list of their rows in ascending order of it."""
+
+    def __init__(self, vectors: np.ndarray):
+        self._vectors, self._lists = vectors, np.argsort(vectors, axis=0)
+
+    def search(
+        self, queries: np.ndarray, k: int, floors: np.ndarray | int = _NOTHING
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per query: the rows of its best ``k`` vectors, their scores, and how many were scored.
+
+        Each list is read from the top for a positive weight and from the bottom for a negative one,
+        by all queries in step. Every vector met is scored in full. No vector that is still unseen
+        can score more than the values at the reading heads would, so a query stops as soon as that
+        bound is below its k-th score or its floor, under which results may be missing. A bound that
+        only equals them could still win the tie.
+        """
+        (size, width), asked = self._vectors.shape, len(queries)
+        rows, scores = np.zeros((asked, k), np.int64), np.full((asked, k), _NOTHING)
+        scored, seen = np.zeros(asked, np.int64), np.zeros(size, bool)
+        active, depth = np.arange(asked), 0
+        while len(active) and not seen.all():
+            weights, reach = queries[active], min(size, depth + max(1, depth // 2))
+            tops = self._lists[size - reach : size - depth, (weights >= 0).any(axis=0)]
+            bottoms = self._lists[depth:reach, (weights < 0).any(axis=0)]
+            met = np.union1d(tops, bottoms)
+            fresh, depth = met[~seen[met]], reach
+            seen[fresh] = True
+            scored[active] += len(fresh)
+            for some in np.array_split(fresh, len(fresh) // _SCORED_AT_ONCE + 1):
+                rows[active], scores[active] = _best(
+                    np.hstack([rows[active], np.broadcast_to(some, (len(active), len(some)))]),
+                    np.hstack([scores[active], _products(weights, self._vectors[some])]),
+                    k,
+                )
+            heads = self._vectors[self._lists[[size - depth, depth - 1]], np.arange(width)]
+            by_sign = np.hstack([np.maximum(weights, 0), np.minimum(weights, 0)])
+            bounds = _products(by_sign, heads.reshape(1, -1))[:, 0]
+            active = active[bounds >= np.maximum(scores[:, -1], floors)[active]]
+        return rows, scores, scored
+
+
+def _deal(queries: DataFrame, sharded: DataFrame, wave: range, copies: int) -> DataFrame:
+    """A partition per copy of a shard: its candidates by id, then its share of the queries."""
+    tasks, own = len(wave) * copies, f"int(shard - {wave.start}) * {copies}"
+    offered = sharded.where(f"shard >= {wave.start} AND shard < {wave.stop}").selectExpr(
+        f"explode(sequence({own}, {own} + {copies - 1})) AS task", "false AS asks", "*"
+    )
+    visits = f"explode(sequence(pmod(hash(vec_id), {copies}), {tasks - 1}, {copies})) AS task"
+    asking = queries.selectExpr(visits, "true AS asks", "*")
+    both = asking.unionByName(offered.drop("shard"), allowMissingColumns=True)
+    return both.repartitionById(tasks, "task").sortWithinPartitions("asks", "vec_id")
+
+
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], k: int, width: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    offered, lists = [], None
+    for batch in batches:
+        asking = batch.filter(batch["asks"])
+        if not lists:
+            offered.append(batch.filter(pc.invert(batch["asks"])))
+        if len(asking) and not lists:
+            shard = pa.Table.from_batches(offered)
+            ids, lists = shard["vec_id"].to_numpy(), SortedLists(_matrix(shard, width))
+        for first in range(0, len(asking), block_rows):
+            block = asking.slice(first, block_rows)
+            floors = block["floor"].fill_null(_NOTHING).to_numpy()
+            # One more than asked for, as the query itself may be among them.
+            rows, scores, _ = lists.search(_matrix(block, width), k + 1, floors)
+            query, place = np.nonzero((scores != _NOTHING) & (scores >= floors[:, None]))
+            found = block["vec_id"].to_numpy()[query], ids[rows[query, place]], scores[query, place]
+            matches = pa.record_batch(list(found), ["query_id", "vec_id", "score"])
+            yield matches.filter(found[0] != found[1])
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """In doubles, which are much faster, wherever they are sure to be exact."""
-    largest = int(np.abs(queries).sum(axis=1).max()) * int(np.abs(vectors).max(initial=0))
-    kind = np.float64 if largest < 2**53 else np.int64
-    return (queries.astype(kind) @ vectors.astype(kind).T).astype(np.int64)
+    """In the fastest type that is sure to be exact. What exceeds 64 bits is held at the limit."""
+    largest = np.abs(queries).sum(axis=1, dtype=float).max() * np.abs(vectors).max(initial=0)
+    kind = np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+    products = queries.astype(kind) @ vectors.astype(kind).T
+    if kind is object:
+        products = products.clip(_NOTHING + 1, -_NOTHING - 1)
+    return products.astype(np.int64)
 
 
 def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +182,7 @@ def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return np.take_along_axis(rows, chosen, 1), np.take_along_axis(scores, chosen, 1)
 
 
-def _matrix(table: pa.Table, width: int) -> np.ndarray:
+def _matrix(table: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     matrix = np.zeros((len(table), width), np.int64)
     filled = np.arange(width) < pc.list_value_length(table["vector"]).to_numpy()[:, None]
     matrix[filled] = pc.list_flatten(table["vector"]).to_numpy()

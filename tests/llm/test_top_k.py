@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm.top_k import quantize, threshold_search, top_inner_products
+from rollbook.llm.top_k import SortedLists, quantize, top_inner_products
 from rollbook.operators.schema import small_table
 from tests.llm.corpus import with_clashes
 from tests.support import rows
@@ -18,7 +18,7 @@ EMBEDDINGS = "vec_id bigint, embedding array<float>"
 def test_the_search_equals_scoring_everything(size, width, k, largest):
     draw = np.random.default_rng(size)
     queries, vectors = (draw.integers(-largest, largest + 1, (n, width)) for n in (3, size))
-    found, scores, _ = threshold_search(queries, vectors, k)
+    found, scores, _ = SortedLists(vectors).search(queries, k)
     expected = np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :k]
     assert (found[:, :size] == expected).all()
     assert (scores[:, :size] == np.take_along_axis(queries @ vectors.T, expected, 1)).all()
@@ -26,14 +26,18 @@ def test_the_search_equals_scoring_everything(size, width, k, largest):
 
 def test_the_search_stops_early_where_the_bound_allows():
     vectors = np.random.default_rng(0).normal(0, 100, (20_000, 3)).astype(np.int64)
-    *_, scored = threshold_search(vectors[:10], vectors, 5)
+    _, scores, scored = SortedLists(vectors).search(vectors[:10], 5)
     assert scored.max() < len(vectors) / 4
+    shard = SortedLists(vectors[:500])
+    alone, informed = (shard.search(vectors[:10], 5, *known)[2] for known in ([], [scores[:, -1]]))
+    assert informed.sum() < alone.sum() / 2
 
 
 def test_shards_and_blocks_give_the_overall_best(spark):
     usable = dict(enumerate((np.random.default_rng(1).integers(-9, 9, (70, 3)) / 256).tolist(), -9))
     usable |= {100: [], 101: [0.5], 102: [0.0] * 3, 103: [2.0**20, -1.0], 104: [0.25] * 900}
-    unusable = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0]]
+    usable |= {105: [1e7] + [0.0] * 63, 106: [0.0, 2.0**40]}
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [-math.inf]]
     table = [*usable.items(), *enumerate(unusable, 200), (None, [1.0]), (101, [0.5]), (101, [0.25])]
     vectors = quantize(with_clashes(small_table(spark, table, EMBEDDINGS), "vector", "score"))
     found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, 5, 16, 8)
@@ -56,6 +60,13 @@ def test_with_few_candidates_all_are_returned(spark, size, expected):
     assert rows(top_inner_products(vectors, vectors, shard_rows=1, block_rows=1)) == expected
 
 
+@pytest.mark.parametrize("large, fault", [(1e30, "component"), (1e10, "score")])
+def test_what_overflows_fails_instead_of_being_left_out(spark, large, fault):
+    vectors = quantize(small_table(spark, [(1, [large]), (2, [large])], EMBEDDINGS))
+    with pytest.raises(Exception, match=f"a {fault} of vector . overflows"):
+        top_inner_products(vectors, vectors).collect()
+
+
 def test_without_queries_or_candidates_nothing_is_found(spark):
     vectors = quantize(small_table(spark, [(1, [1.0])], EMBEDDINGS))
     assert top_inner_products(vectors.limit(0), vectors).collect() == []
