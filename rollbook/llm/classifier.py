@@ -1,45 +1,48 @@
 """A quality classifier that learns from graded ratings, and grades every document."""
 
-import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import boxed
-from rollbook.llm.ordinal import OrdinalModel, fit_ordinal
+from rollbook.llm.ordinal import MIN_RELEVANCE, OrdinalModel, fit_ordinal, is_among
+from rollbook.llm.text_features import SLICE_BYTES, Tokens
+from rollbook.llm.words import text_slices
 from rollbook.operators.components import NotConverged
 from rollbook.sources.scratch import snapshot
 
 GRADING = ("expected_grade", "tail_probability", "kept")
 
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
-_STEM_LETTERS = (4, 6)
-_FITTED = "grades binary, thresholds binary, features binary, weights binary, converged boolean"
-_PARAMETER_TYPES = (np.float64, np.float64, np.int64, np.float64)
+_PARAMETERS = {
+    "grades": np.float64,
+    "thresholds": np.float64,
+    "features": np.int64,
+    "weights": np.float64,
+    "vocabulary": np.int64,
+}
+_EXAMPLE = ("features", "tokens", "counts")
 
 
-def text_features(text: str | None) -> np.ndarray:
-    """The hashed set of a text's words, their stems and its runs of punctuation, in lower case.
+@dataclass(frozen=True)
+class TextModel(OrdinalModel):
+    """Also knows the sorted ``vocabulary`` of the rated texts, and the ``usual_coverage``: the mean
+    share of a rated text's tokens that the other rated texts have too."""
 
-    A stem is a word's first letters, which the inflected forms of a rare word have in common. A set
-    can't count, so there are further features for a stem that has several forms in the text, and
-    for each doubling of the number of tokens per distinct one.
-    """
-    tokens = _TOKEN.findall((text or "").lower())
-    distinct = set(tokens)
-    stems = Counter([word[:n] + "-" for n in _STEM_LETTERS for word in distinct if len(word) > n])
-    doublings = (len(tokens) // max(len(distinct), 1)).bit_length()
-    names = [*distinct, *stems, *[stem + "-" for stem, forms in stems.items() if forms > 1]]
-    names += [f"repeats {level}" for level in range(1, doublings)]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, names)), np.uint64)
-    return np.sort(hashes.view(np.int64))
+    vocabulary: np.ndarray
+    usual_coverage: float
+
+    def evidence(self, tokens: Tokens, min_coverage: float) -> np.ndarray:
+        """From 0 to 1, how far the ratings have anything to say about each text."""
+        known = tokens.per_text(tokens.counts * is_among(tokens.hashes, self.vocabulary))
+        needed = min_coverage * self.usual_coverage * tokens.per_text(tokens.counts)
+        enough = (tokens.per_text() > 0).astype(float)
+        return np.divide(known, needed, out=enough, where=known < needed)
 
 
 def train_classifier(
@@ -49,14 +52,16 @@ def train_classifier(
     max_entries: int = 3_000_000,
     penalty: float = 0.005,
     max_steps: int = 2_000,
-) -> OrdinalModel:
+    min_relevance: float = MIN_RELEVANCE,
+) -> TextModel:
     """Fit the texts of ``docs`` (doc_id, text) to ``ratings`` (doc_id, grade); higher is better.
 
     One task fits a sample that a hash of the ids chooses: at most ``max_examples`` rated documents,
     and fewer if together they have over ``max_entries`` features, which also bounds the model.
     Ratings without a grade or a document are ignored. A document rated more than once has its
     lowest grade, and of rows that share an id one is used. Raises ``NotConverged`` if ``max_steps``
-    are too few.
+    are too few. See ``fit_ordinal`` for ``penalty`` and ``min_relevance``; with 0 for the latter,
+    all features take part.
     """
     sample = (
         ratings.selectExpr("doc_id", "double(grade)")
@@ -69,51 +74,89 @@ def train_classifier(
         .limit(max_examples)
     )
 
-    @F.arrow_udf("array<bigint>")
-    def features_of(texts: pa.Array) -> pa.Array:
-        return pa.array([text_features(text.as_py()) for text in texts], pa.list_(pa.int64()))
+    @F.arrow_udf(", ".join(f"{name} array<bigint>" for name in _EXAMPLE))
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_as_examples(tokens) for tokens in _tokens_of(texts)])
 
     examples = snapshot(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("draw", "grade", features_of("text").alias("features"))
         .groupBy("draw", "grade")
-        .agg(F.max("features").alias("features")),
+        .agg(F.max("text").alias("text"))
+        .select("draw", "grade", describe("text").alias("example"))
+        .select("draw", "grade", "example.*"),
         "examples",
     )
     if not examples.rows:
-        return OrdinalModel(*(np.zeros(0, kind) for kind in _PARAMETER_TYPES))
-    fit = partial(_fit, max_entries=max_entries, penalty=penalty, max_steps=max_steps)
-    fitted = examples.table.repartition(1).sortWithinPartitions("draw").mapInArrow(fit, _FITTED)
-    *arrays, converged = fitted.first()
+        return TextModel(*(np.zeros(0, kind) for kind in _PARAMETERS.values()), 0.0)
+    options = {"penalty": penalty, "max_steps": max_steps, "min_relevance": min_relevance}
+    fit = partial(_fit, max_entries=max_entries, **options)
+    columns = [*[f"{name} binary" for name in _PARAMETERS], "coverage double", "converged boolean"]
+    in_order = examples.table.repartition(1).sortWithinPartitions("draw")
+    *arrays, coverage, converged = in_order.mapInArrow(fit, ", ".join(columns)).first()
     examples.discard()
     if not converged:
         raise NotConverged(f"the weights have not settled after {max_steps} steps")
-    return OrdinalModel(*map(np.frombuffer, arrays, _PARAMETER_TYPES))
+    return TextModel(*map(np.frombuffer, arrays, _PARAMETERS.values()), coverage)
 
 
 def grade_documents(
-    docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.8
+    docs: DataFrame,
+    model: TextModel,
+    min_grade: float,
+    min_probability: float = 0.8,
+    min_coverage: float = 1 / 3,
 ) -> DataFrame:
     """Add the ``GRADING`` of each whole ``text``, replacing columns of those names.
 
     ``tail_probability`` is the chance of ``min_grade`` or better, and a document is ``kept`` if
-    that reaches ``min_probability``. A null text is graded as an empty one, and every row stays. A
-    model that has seen no ratings gives null figures and keeps everything. Nothing is shuffled.
+    that reaches ``min_probability``. The ratings say nothing for a text unlike all rated ones: as
+    the share of its tokens that they have falls below ``min_coverage`` times the usual share, its
+    chance of more than the lowest grade falls to 0 with it. A text that is null or has no words
+    gets the lowest grade and is never kept.
+
+    Every row stays, and no rows give no rows. A model that has seen no ratings gives null figures
+    and keeps every text with a word. Nothing is shuffled.
     """
     parameters = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    @F.arrow_udf("expected_grade double, tail_probability double")
+    @F.arrow_udf("expected_grade double, tail_probability double, has_words boolean")
     def grading(texts: pa.Array) -> pa.Array:
-        own = OrdinalModel(**parameters.value)
-        scores = np.array([own.score(text_features(text.as_py())) for text in texts])
-        figures = [own.expected_grade(scores), own.tail_probability(scores, min_grade)]
-        unknown = pa.array(np.full(len(texts), not len(own.grades)))
-        return pa.StructArray.from_arrays(figures, GRADING[:2], mask=unknown)
+        own = TextModel(**parameters.value)
+        graded = [_grade(own, tokens, min_grade, min_coverage) for tokens in _tokens_of(texts)]
+        return pa.concat_arrays(graded)
 
-    kept = f"coalesce(graded.tail_probability >= {min_probability}, true) AS kept"
+    kept = f"graded.has_words AND coalesce(graded.tail_probability >= {min_probability}, true)"
     graded = boxed(docs, *GRADING).withColumn("graded", grading("doc.text"))
-    return graded.selectExpr("doc.*", "graded.*", kept)
+    return graded.selectExpr("doc.*", "graded.* EXCEPT (has_words)", f"{kept} AS kept")
+
+
+def _tokens_of(texts: pa.Array) -> Iterator[Tokens]:
+    return (Tokens.of(texts[some]) for some in text_slices(texts, SLICE_BYTES))
+
+
+def _grade(model: TextModel, tokens: Tokens, min_grade: float, min_coverage: float) -> pa.Array:
+    scores = model.scores(*tokens.features(), tokens.texts)
+    evidence, worst = model.evidence(tokens, min_coverage), np.array([-np.finfo(float).max])
+    unrated = np.full(tokens.texts, not len(model.grades))
+    figures = [
+        pa.array(evidence * figure(scores) + (1 - evidence) * figure(worst), mask=unrated)
+        for figure in (model.expected_grade, partial(model.tail_probability, min_grade=min_grade))
+    ]
+    names = [*GRADING[:2], "has_words"]
+    return pa.StructArray.from_arrays([*figures, tokens.per_text() > 0], names)
+
+
+def _as_examples(tokens: Tokens) -> pa.Array:
+    def per_text(rows: np.ndarray, values: np.ndarray) -> pa.Array:
+        offsets = np.append(0, np.bincount(rows, minlength=tokens.texts).cumsum())
+        return pa.ListArray.from_arrays(offsets, values[rows.argsort(kind="stable")])
+
+    rows, features = tokens.features()
+    # In a fixed order, so that the sums of the fit don't depend on the batches.
+    lists = [per_text(rows[features.argsort()], np.sort(features))]
+    lists += [per_text(tokens.rows, values) for values in (tokens.hashes, tokens.counts)]
+    return pa.StructArray.from_arrays(lists, _EXAMPLE)
 
 
 def _fit(
@@ -125,11 +168,12 @@ def _fit(
         taken.append(batch.filter(entries + sizes.cumsum() - sizes < max_entries))
         entries += sizes.sum()
     examples = pa.Table.from_batches(taken)
-    model, converged = fit_ordinal(
-        pc.list_parent_indices(examples["features"]).to_numpy(),
-        pc.list_flatten(examples["features"]).to_numpy(),
-        examples["grade"].to_numpy(),
-        **options,
-    )
-    arrays = {name: [values.tobytes()] for name, values in vars(model).items()}
-    yield pa.record_batch({**arrays, "converged": [converged]})
+    features, tokens, counts = (pc.list_flatten(examples[name]).to_numpy() for name in _EXAMPLE)
+    rows, owners = (pc.list_parent_indices(examples[name]).to_numpy() for name in _EXAMPLE[:2])
+    model, converged = fit_ordinal(rows, features, examples["grade"].to_numpy(), **options)
+    vocabulary, entry, holders = np.unique(tokens, return_inverse=True, return_counts=True)
+    sizes, shared = (np.bincount(owners, own) for own in (counts, counts * (holders[entry] > 1)))
+    coverage = (shared / np.maximum(sizes, 1)).sum() / max(np.count_nonzero(sizes), 1)
+    arrays = vars(model) | {"vocabulary": vocabulary}
+    fitted = {name: [arrays[name].tobytes()] for name in _PARAMETERS}
+    yield pa.record_batch({**fitted, "coverage": [coverage], "converged": [converged]})

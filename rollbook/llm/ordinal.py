@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Features that tell less than this, relative to the best one, get no weight at all.
-_MIN_RELEVANCE = 0.15
+MIN_RELEVANCE = 0.15
+
 _RIDGE_SHARE = 0.05
 
 
@@ -25,10 +25,11 @@ class OrdinalModel:
     features: np.ndarray
     weights: np.ndarray
 
-    def score(self, present: np.ndarray) -> float:
-        places = np.searchsorted(self.features, present)
-        inside = places < len(self.features)
-        return self.weights[places[inside]] @ (self.features[places[inside]] == present[inside])
+    def scores(self, rows: np.ndarray, features: np.ndarray, examples: int) -> np.ndarray:
+        """The score of each of so many examples, of which ``rows[n]`` has ``features[n]``."""
+        known = is_among(features, self.features)
+        weights = self.weights[np.searchsorted(self.features, features[known])]
+        return np.bincount(rows[known], weights, examples)
 
     def at_least(self, scores: np.ndarray) -> np.ndarray:
         """Per score and grade, the chance of that grade or a better one."""
@@ -43,15 +44,27 @@ class OrdinalModel:
         return self.at_least(scores)[:, first : first + 1].sum(axis=1)
 
 
+def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
 def fit_ordinal(
-    rows: np.ndarray, features: np.ndarray, ratings: np.ndarray, penalty: float, max_steps: int
+    rows: np.ndarray,
+    features: np.ndarray,
+    ratings: np.ndarray,
+    penalty: float,
+    max_steps: int,
+    min_relevance: float = MIN_RELEVANCE,
 ) -> tuple[OrdinalModel, bool]:
     """The model of greatest penalised likelihood, and whether the search converged.
 
     Example ``rows[n]`` has feature ``features[n]``. The penalty is an adaptive elastic net: it is
     heavier the less a feature tells about the grade by itself, and grows with the root of the
     number of examples, as the noise does. Useless weights stay at exactly 0, which stops long texts
-    from drifting with the sum of thousands of small errors.
+    from drifting with the sum of thousands of small errors. A feature that shifts the odds less
+    than ``min_relevance`` times as much as the best one does is left out beforehand.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     cuts = len(grades) - 1
@@ -59,7 +72,7 @@ def fit_ordinal(
         return OrdinalModel(grades, np.zeros(0), features[:0], np.zeros(0)), True
     features, columns = np.unique(features, return_inverse=True)
     relevance = _relevance(rows, columns, levels)
-    telling = relevance[columns] >= _MIN_RELEVANCE
+    telling = relevance[columns] >= min_relevance
     rows, (used, columns) = rows[telling], np.unique(columns[telling], return_inverse=True)
     scales, lasso = relevance[used] ** 2, penalty * np.sqrt(len(ratings))
     ridge = _RIDGE_SHARE * lasso

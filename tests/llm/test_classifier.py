@@ -1,13 +1,18 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollbook.llm.classifier import GRADING, grade_documents, train_classifier
 from rollbook.llm.ordinal import fit_ordinal
-from rollbook.llm.queries import CLEAN, graded_labels, quality_classifier, read_table
+from rollbook.llm.queries import CLEAN, JUNK, TOXIC, graded_labels, quality_classifier, read_table
+from rollbook.llm.text_features import Tokens
 from rollbook.operators.components import NotConverged
 from rollbook.operators.schema import small_table
+from tests.conftest import sample_folder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows
 
@@ -32,13 +37,52 @@ def test_the_fit_recovers_the_model_behind_the_ratings():
     assert converged and model.features.tolist() == [0, 1, 3]
     assert model.weights == pytest.approx([2, -1, 0.5], abs=0.1)
     assert model.thresholds == pytest.approx(thresholds, abs=0.1)
-    scores = np.array([model.score(np.flatnonzero(own)) for own in features])
+    scores = model.scores(*np.nonzero(features), len(features))
     assert model.expected_grade(scores).mean() == pytest.approx(ratings.mean(), rel=0.01)
     for grade in (0, 15, 30, 31):
         share = (ratings >= grade).mean()
         assert model.tail_probability(scores, grade).mean() == pytest.approx(share, abs=0.01)
 
 
+def test_the_fit_agrees_with_a_direct_search_of_the_likelihood():
+    draw = np.random.default_rng(1)
+    features = draw.random((150, 3)) < 0.5
+    grades = np.searchsorted([-0.5, 1], features @ [1.5, -1, 1] + draw.logistic(size=150))
+
+    def likelihood(point: np.ndarray) -> float:
+        above = 1 / (1 + np.exp(point[3:, None] - features @ point[:3]))
+        chances = -np.diff(above, axis=0, prepend=1, append=0)
+        return np.log(np.maximum(chances[grades, np.arange(150)], 1e-300)).sum()
+
+    point = np.array([0, 0, 0, -1.0, 1])
+    for step in 0.5 ** np.arange(12).repeat(40):
+        point = max(point + step * np.vstack([np.zeros(5), np.eye(5), -np.eye(5)]), key=likelihood)
+    model, _ = fit_ordinal(*np.nonzero(features), grades, 0, 500, min_relevance=0)
+    assert [*model.weights, *model.thresholds] == pytest.approx(point, abs=0.01)
+    assert len(fit_ordinal(*np.nonzero(features), grades, 0, 500, min_relevance=1)[0].weights) == 1
+
+
+def plain_features(text: str | None) -> set[str]:
+    tokens = re.findall(r"\w+|[^\w\s]+", "".join(letter.lower()[0] for letter in text or ""))
+    distinct = set(tokens)
+    stems = Counter(f"stem {word[:n]}" for n in (4, 6) for word in distinct if len(word) > n)
+    doublings = (len(tokens) // max(len(distinct), 1)).bit_length()
+    several = [f"several {stem}" for stem, forms in stems.items() if forms > 1]
+    return {*distinct, *stems, *several, *[f"repeats {n}" for n in range(1, doublings)]}
+
+
+def test_texts_share_just_the_features_that_their_words_share():
+    draw = random.Random(3)
+    texts = [*ODD_TEXTS, "Walking walked WALK walks, walkers!?", "ab ba " * 9, "walk " * 4]
+    texts += [prose(draw, 400) for _ in range(10)]
+    owners, hashes = Tokens.of(pa.array(texts)).features()
+    hashed = [set(hashes[owners == n]) for n in range(len(texts))]
+    plain = [plain_features(text) for text in texts]
+    assert len(hashes) == sum(map(len, plain))
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
+
+
 def test_every_row_is_graded_by_its_whole_text(spark, rated):
     model = train_classifier(*rated)
     assert model.grades.tolist() == list(MARKERS)
@@ -51,7 +95,8 @@ def test_every_row_is_graded_by_its_whole_text(spark, rated):
     assert len(graded) == len(docs) and all(1 <= row.expected_grade <= 5 for row in graded)
     assert [by_id[-n].expected_grade for n in (1, 2, 3)] == pytest.approx(list(MARKERS), abs=0.2)
     assert [by_id[n].kept for n in (-1, -2, -3, None)] == [False, True, True, True]
-    assert by_id[0][-3:] == by_id[1][-3:] and by_id[0].graded == "mine"
+    assert by_id[0][-3:] == by_id[1][-3:] == by_id[2][-3:] == (1, 0, False)
+    assert by_id[0].graded == "mine"
 
 
 @pytest.mark.parametrize("bound", ["max_examples", "max_entries"])
@@ -64,10 +109,10 @@ def test_an_unfinished_fit_is_never_used(rated):
         train_classifier(*rated, max_steps=3)
 
 
-def test_without_ratings_everything_is_kept(spark, rated):
+def test_without_ratings_every_text_with_a_word_is_kept(spark, rated):
     model = train_classifier(documents(spark, []), rated[1])
-    graded = grade_documents(documents(spark, [(1, "a")]), model, min_grade=1)
-    assert rows(graded, *GRADING) == [(None, None, True)]
+    graded = grade_documents(documents(spark, [(1, "a"), (2, " ")]), model, min_grade=1)
+    assert rows(graded, "doc_id", *GRADING) == [(1, None, None, True), (2, None, None, False)]
     assert grade_documents(documents(spark, []), model, min_grade=1).isEmpty()
 
 
@@ -81,6 +126,21 @@ def test_held_out_documents_are_selected_well(spark, medium_data):
     assert kept[True] >= 0.97 and kept[False] <= 0.1
 
 
+def test_every_grade_is_selected_well_and_gibberish_is_not_kept(spark):
+    data_dir, draw = sample_folder("sf0.1"), random.Random(4)
+    docs = read_table(spark, data_dir, "documents")
+    ratings = graded_labels(read_table(spark, data_dir, "labels"))
+    model = train_classifier(docs, ratings.where("doc_id % 4 > 0"))
+    held_out = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, CLEAN)
+    kept = dict(held_out.selectExpr("grade", "int(kept)").groupBy("grade").avg("kept").collect())
+    assert kept[CLEAN] >= 0.97 and kept[TOXIC] <= 0.1 and kept[JUNK] <= 0.05
+
+    # Made up: words of random consonants.
+    gibberish = " ".join("".join(draw.choices("bcdfghnstvwxz", k=n % 7 + 2)) for n in range(300))
+    graded = grade_documents(documents(spark, enumerate([None, "", gibberish])), model, CLEAN)
+    assert all(not row.kept and row.tail_probability < 0.2 for row in graded.collect())
+
+
 def test_the_whole_corpus_is_graded(spark, small_data):
     graded = quality_classifier(spark, small_data).where("tail_probability BETWEEN 0 AND 1")
     assert rows(graded, "doc_id") == rows(read_table(spark, small_data, "documents"), "doc_id")
