@@ -4,6 +4,7 @@ Each block of documents sketches its own items, sparsely, and cuts that sketch i
 counters. A shuffle by tile merges the blocks' sketches. The only question asked is whether an item
 may occur twice, so a merged tile reports just the counters that stand at 1, each to the one block
 that touched it. An item with such a counter is certainly unique; any other may be repeated.
+Both ways, ``routing`` keeps a counter at a few bytes however many tiles and blocks there are.
 """
 
 import math
@@ -12,60 +13,66 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rollbook.llm.words import lists_by_key, scramble
-
-PARTIAL_SKETCH = "tile bigint, cells array<int>, counts array<tinyint>, block int"
-SINGLE_COUNTERS = "block int, tile bigint, cells array<int>"
+from rollbook.llm.routing import MAX_FAN_OUT, PARCELS, Router
+from rollbook.llm.words import scramble
 
 
 @dataclass(frozen=True)
 class CountMin:
     """``depth`` rows, each of ``tiles`` tiles of ``tile_size`` counters that saturate at 2."""
 
+    blocks: int
     tiles: int
     tile_size: int = 2**22
     depth: int = 2
+    max_fan_out: int = MAX_FAN_OUT
 
     @classmethod
-    def for_items(cls, items: float, counters_per_item: float) -> "CountMin":
+    def for_items(cls, blocks: int, items: float, counters_per_item: float) -> "CountMin":
         width = max(1, math.ceil(items * counters_per_item))
         tiles = math.ceil(width / cls.tile_size)
-        return cls(tiles, math.ceil(width / tiles))
+        return cls(blocks, tiles, math.ceil(width / tiles))
+
+    @property
+    def outward(self) -> Router:
+        """To the tiles: a counter's place in its tile, doubled, and 1 more if it stands at 2."""
+        return Router(self.depth * self.tiles, 2 * self.tile_size, self.max_fan_out)
+
+    @property
+    def homeward(self) -> Router:
+        """Back to the blocks: a counter's place in its tile."""
+        return Router(self.blocks, self.tile_size, self.max_fan_out)
 
     def partial(self, block: int, items: np.ndarray) -> pa.Table:
-        """The sketch of one block's hashed ``items``, as rows of ``PARTIAL_SKETCH``."""
+        """The sketch of one block's hashed ``items``, as ``PARCELS``."""
         counters, counts = np.unique(self._counters(items), return_counts=True)
         tiles, cells = np.divmod(counters, self.tile_size)
-        lists = lists_by_key(tiles, cells.astype(np.int32), np.minimum(counts, 2).astype(np.int8))
-        blocks = np.full(len(lists[0]), block, np.int32)
-        return pa.table([*lists, blocks], ["tile", "cells", "counts", "block"])
+        return self.outward.send(block, tiles, 2 * cells + (counts > 1))
 
     def single_counters(self, partials: DataFrame) -> DataFrame:
-        """Merge partial sketches into ``block``, ``tile`` and the ``cells`` that count 1."""
+        """Merge partial sketches, and give each ``block`` parcels of its counters that count 1."""
 
         def merge(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals, owners = np.zeros(self.tile_size, np.int32), np.zeros(self.tile_size, np.int32)
             for part in parts:
-                cells = part["cells"].flatten().to_numpy()
-                np.add.at(totals, cells, part["counts"].flatten().to_numpy().astype(np.int32))
-                totals[cells] = np.minimum(totals[cells], 2)
-                owners[cells] = part["block"].take(pc.list_parent_indices(part["cells"]))
-            singles = np.flatnonzero(totals == 1).astype(np.int32)
-            singles = singles[np.argsort(owners[singles], kind="stable")]
-            blocks, cells = lists_by_key(owners[singles], singles)
-            tile = pa.repeat(key[0], len(blocks))
-            yield pa.record_batch({"block": blocks, "tile": tile, "cells": cells})
-
-        return partials.groupBy("tile").applyInArrow(merge, SINGLE_COUNTERS)
+                blocks, entries = self.outward.receive(part)
+                cells = entries >> 1
+                np.add.at(totals, cells, (1 + (entries & 1)).astype(np.int32))
+                totals[cells], owners[cells] = np.minimum(totals[cells], 2), blocks
+            singles = np.flatnonzero(totals == 1)
+            parcels = self.homeward.send(key[0].as_py(), owners[singles].astype(np.int64), singles)
+            yield from parcels.to_batches()
+
+        tiles = self.outward.deliver(partials).withColumnRenamed("target", "tile").groupBy("tile")
+        singles = self.homeward.deliver(tiles.applyInArrow(merge, PARCELS))
+        return singles.selectExpr("int(target) AS block", "sender", "load")
 
     def may_repeat(self, items: np.ndarray, singles: pa.Table) -> np.ndarray:
         """Whether each item's estimate is 2 or more, given its block's ``single_counters``."""
-        tiles = singles["tile"].take(pc.list_parent_indices(singles["cells"])).to_numpy()
-        ones = np.sort(tiles * self.tile_size + pc.list_flatten(singles["cells"]).to_numpy())
-        counters = self._counters(items)
+        tiles, cells = self.homeward.receive(singles)
+        ones, counters = np.sort(tiles * self.tile_size + cells), self._counters(items)
         nearest = np.append(ones, -1)[np.searchsorted(ones, counters)]
         return (nearest != counters).all(axis=0)
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.llm.columns import boxed
-from rollbook.llm.count_min import PARTIAL_SKETCH, CountMin
+from rollbook.llm.count_min import CountMin
+from rollbook.llm.routing import PARCELS
 from rollbook.llm.words import SLICE_BYTES, Words, sliding, window_hashes
 
 _OCCURRENCES = "high bigint, low bigint, doc_id bigint, spot bigint"
@@ -37,15 +38,16 @@ def remove_repeats(
 
     Every row stays. A null text stays null and has no words, and a text shorter than a window is
     never cut. Null ids come last. Rows that share an id are put in some fixed order, so a repeated
-    row is a later copy. ``block_bytes`` and ``counters_per_item`` affect only the cost.
+    row is a later copy. A text longer than a block is read whole by one task, and no rows give no
+    rows. ``block_bytes`` and ``counters_per_item`` affect only the cost.
     """
     outputs = StructType.fromDDL(_OUTCOME)
     rows = boxed(docs, *outputs.names[1:])
     size = f"coalesce(sum(coalesce(octet_length(doc.text), 0) + {_BYTES_PER_ROW}), 1)"
     total_bytes = rows.selectExpr(size).first()[0]
     anchors = total_bytes / _BYTES_PER_WORD * _Block.anchors_per_word(window)
-    sketch = CountMin.for_items(anchors, counters_per_item)
-    block = f"int(pmod(xxhash64(doc.doc_id, doc.text), {math.ceil(total_bytes / block_bytes)}))"
+    sketch = CountMin.for_items(math.ceil(total_bytes / block_bytes), anchors, counters_per_item)
+    block = f"int(pmod(xxhash64(doc.doc_id, doc.text), {sketch.blocks}))"
     blocks = rows.selectExpr(f"{block} AS block", "doc").groupBy("block")
 
     def sketch_block(block: pa.Table) -> pa.Table:
@@ -57,7 +59,7 @@ def remove_repeats(
     def cut_block(block: pa.Table, findings: pa.Table) -> pa.Table:
         return _Block(block, window).cut(sketch, findings)
 
-    singles = sketch.single_counters(blocks.applyInArrow(sketch_block, PARTIAL_SKETCH))
+    singles = sketch.single_counters(blocks.applyInArrow(sketch_block, PARCELS))
     # Both passes below read this one shuffle, so the sketch is merged and sent back only once.
     singles = singles.repartition("block")
     # Only first occurrences are sent back, so even the commonest window is reduced on the map side.

@@ -87,10 +87,3 @@ def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
         return (left ^ (left >> np.uint64(31))) * _ODD_MULTIPLIERS[0] + right
 
     return sliding(chain, word_hashes, width)
-
-
-def lists_by_key(keys: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
-    """The distinct ones of sorted ``keys``, and for each of ``values`` a list per key."""
-    distinct, firsts = np.unique(keys, return_index=True)
-    offsets = np.append(firsts, len(keys)).astype(np.int32)
-    return [pa.array(distinct), *(pa.ListArray.from_arrays(offsets, column) for column in values)]

@@ -69,17 +69,36 @@ def test_white_space_stays_and_repeated_rows_and_null_ids_come_later(spark):
     assert rows(cut, "doc_id", "text") == expected
 
 
-def test_the_merged_sketch_misses_no_repeat_and_clears_most_others(spark):
+@pytest.mark.parametrize("max_fan_out", [2, 1_024])
+def test_the_merged_sketch_misses_no_repeat_and_clears_most_others(spark, max_fan_out):
     items = np.random.default_rng(0).integers(2**63, size=6_000).astype(np.uint64)
     blocks = [items[:3_000], np.concatenate([items[3_000:], items[:100], items[-100:]])]
-    sketch = CountMin(tiles=6, tile_size=8_000)
-    partials = pa.concat_tables(sketch.partial(n, block) for n, block in enumerate(blocks))
+    sketch = CountMin(blocks=7, tiles=6, tile_size=8_000, max_fan_out=max_fan_out)
+    partials = pa.concat_tables(map(sketch.partial, (1, 6), blocks))
     singles = sketch.single_counters(spark.createDataFrame(partials))
-    answers = [singles.where(f"block = {n}").toArrow() for n in (0, 1)]
+    answers = [singles.where(f"block = {n}").toArrow() for n in (1, 6)]
     suspected = np.concatenate([sketch.may_repeat(b[:3_000], a) for b, a in zip(blocks, answers)])
     assert suspected[:100].all() and suspected[-100:].all() and suspected[100:-100].mean() < 0.03
 
 
+@pytest.mark.parametrize("terabytes, hops", [(0.001, 1), (1, 2), (100, 3)])
+def test_a_counter_takes_a_few_bytes_a_hop_at_any_size(terabytes, hops):
+    """Follows what one sender has for its lowest target, hop by hop."""
+    draw, blocks = np.random.default_rng(1), int(terabytes * 1e12 / 2**21)
+    sketch = CountMin.for_items(blocks, blocks * 50_000, counters_per_item=8)
+    for router in (sketch.outward, sketch.homeward):
+        targets, values = (draw.integers(n, size=100_000) for n in (router.targets, router.values))
+        parcels, numbers = router.send(9_999, targets, values), len(values)
+        # Spark needs some 20 bytes more than Arrow for a row.
+        assert router.hops == hops and parcels.nbytes + 20 * len(parcels) < 6 * numbers
+        for hop in range(1, hops):
+            parcels = router.relay(hop, parcels[:1])
+            assert len(parcels) <= router.max_fan_out
+        senders, arrived = router.receive(parcels[:1])
+        assert set(senders) == {9_999} and parcels["target"][0].as_py() == targets.min()
+        assert sorted(arrived) == sorted(values[targets == targets.min()])
+
+
 def test_texts_are_shuffled_once_and_the_sketch_is_merged_once(spark):
     docs = materialize(documents(spark, [(1, "a b"), (2, "a b c")]), "docs")
     cut = remove_repeats(docs, window=1)
