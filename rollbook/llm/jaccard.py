@@ -3,7 +3,7 @@
 A document's set holds its distinct shingles of ``width`` words, with A-Z lower-cased. With fewer
 words the whole sequence is its one shingle; without words or text it is empty and like no other.
 Shingles are compared by 64-bit hash. Rows without a ``doc_id`` take no part, of rows that share one
-the greatest text counts, and other columns are ignored.
+the greatest text counts, and other columns are ignored. A very long text is one large set.
 
 1. One aggregation over all signatures finds those that a single document has. Most documents have
    too many of these to be similar to anything, and drop out.
@@ -12,6 +12,8 @@ the greatest text counts, and other columns are ignored.
    first. That is where the signatures of boilerplate go.
 4. The sets are laid out in blocks of bounded size, likely partners together. Blocks that share a
    signature are compared exactly, so candidate pairs of documents are never listed.
+5. Before the many blocks of a crowded signature are paired, the sets leave it that have too many
+   shingles of their own to be like any other. That is where pages of one template go.
 """
 
 from fractions import Fraction
@@ -127,17 +129,56 @@ class _Join:
             postings.groupBy("signature", "component")
             .count()
             .groupBy("signature")
-            .agg(F.expr(major), F.expr("count(*) AS n"))
+            .agg(F.expr(major), F.expr("count(*) AS n"), F.expr("sum(count) AS holders"))
             .where("n > 1")
         )
         postings = skew_join(postings, contested, ["signature"]).selectExpr(
-            *postings.columns, "component <> major AS seeking"
+            *postings.columns, "component <> major AS seeking", "holders"
         )
-        return self._compare_by_signature(materialize(postings, "postings"), spanning=True)
+        return self._compare_by_signature(self._thin_crowds(postings), spanning=True)
 
     def all_links(self) -> DataFrame:
         postings = self.postings.selectExpr("*", "id AS component", "true AS seeking")
-        return self._compare_by_signature(postings, spanning=False).distinct()
+        postings = spread_to_members(postings, ["signature"], F.expr("count(*) AS holders"))
+        return self._compare_by_signature(self._thin_crowds(postings), spanning=False).distinct()
+
+    def _thin_crowds(self, postings: DataFrame) -> DataFrame:
+        """Drop the postings that can't give a link, in and around crowded signatures.
+
+        The crowd is the sets of the signatures with more ``holders`` than fit a block. Two of them
+        share at most those of either's shingles that another component of the crowd has too. That
+        leaves each ``room`` for a partner up to some size, and both must have room.
+        """
+        is_crowded = f"holders > {self.block_shingles // _SET_OVERHEAD}"
+        stored = snapshot(postings, "postings", crowded=f"count_if({is_crowded})")
+        if not stored.measures["crowded"]:
+            return stored.table
+        crowd = stored.table.where(is_crowded).select("id", "component").distinct()
+        bounded = spread_to_members(
+            stored.table.join(materialize(self._rooms(crowd), "rooms"), "id", "left"),
+            ["signature"],
+            F.expr("bool_or(room IS NULL) AS has_outsider"),
+            F.expr("min(n_shingles) AS smallest"),
+            F.expr("max(room) AS most_room"),
+        )
+        hopeful = bounded.where("has_outsider OR smallest <= room AND n_shingles <= most_room")
+        return materialize(hopeful.select(*postings.columns), "postings")
+
+    def _rooms(self, crowd: DataFrame) -> DataFrame:
+        """Hashing the shingles again can only make more of them seem shared."""
+        starts = "sequence(1, length(shingles), 8)"
+        each = f"explode(transform({starts}, at -> xxhash64(substring(shingles, at, 8))))"
+        held = self.sets.join(crowd, "id").selectExpr(
+            "id", "component", "n_shingles", f"{each} AS shingle"
+        )
+        spread = F.expr("min(component) < max(component) AS is_shared")
+        common = held.groupBy("shingle").agg(spread).where("is_shared")
+        shared, whole = self.scheme.threshold.as_integer_ratio()
+        return (
+            skew_join(held, materialize(common, "shingles"), ["shingle"], "left")
+            .groupBy("id", "n_shingles")
+            .agg(F.expr(f"count(is_shared) * {shared + whole} div {shared} - n_shingles AS room"))
+        )
 
     def _describe(self, texts: DataFrame) -> DataFrame:
         sign, describe = (

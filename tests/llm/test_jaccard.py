@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm import shingles
+from rollbook.llm import jaccard, shingles
 from rollbook.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from rollbook.llm.part_enum import PartEnum
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes, words
@@ -90,6 +90,26 @@ def test_the_join_finds_every_pair_of_different_sets(spark):
     assert rows(similar_pairs(documents(spark, enumerate(texts)), 4, 0.85, 8_000)) == expected
 
 
+def test_pages_of_one_template_cost_in_proportion_and_keep_their_links(spark, monkeypatch):
+    compared, compare = [], jaccard._Join._compare
+
+    def counting(join, layout, pairs, *options, **named):
+        compared[-1] += pairs.count()
+        return compare(join, layout, pairs, *options, **named)
+
+    monkeypatch.setattr(jaccard._Join, "_compare", counting)
+    draw = random.Random(3)
+    template = prose(draw, 160)
+    for size in (2_000, 8_000):
+        pages = [(2 * n, f"{template} {prose(draw, 25)}") for n in range(size)]
+        copies = [(n + 1, edited(draw, text, 2)) for n, text in pages[::50]]
+        compared.append(0)
+        classes = near_duplicate_classes(documents(spark, pages + copies), 4, 0.85)
+        expected = sorted((n, n - n % 2) for n, _ in pages + copies)
+        assert rows(classes, "doc_id", "component_id") == expected
+    assert compared[1] <= 4.5 * compared[0] <= 4.5 * 25
+
+
 def test_one_row_of_each_class_stays(spark):
     draw = random.Random(2)
     a, b, c = (f"{first} {prose(draw, 200)}" for first in "abc")
