@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from rollbook.functions.geometry import effective_radius
 from rollbook.functions.projection import latitude, longitude, to_degrees
 from rollbook.operators.joins import attach_attributes, skew_join
-from rollbook.operators.overlay import union_polygons
+from rollbook.operators.overlay import EVEN_ODD, NONZERO, union_polygons
 from rollbook.operators.polygons import dissolve_polygons, measure_polygons, normalize_rings
 from rollbook.plans.workspace import or_scratch
 from rollbook.session import side_by_side
 from rollbook.sources.exports import write_yearly_csv
+from rollbook.sources.files import require_absent
 from rollbook.sources.geojson import write_features
 from rollbook.sources.registers import read_register
 from rollbook.sources.scratch import ScratchFolder, materialize, scratch_scope, snapshot
@@ -38,7 +39,7 @@ def repair_overlapping_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     from ``area_m2``, the map has an overlap or a crossing.
     """
     shapes = drop_invalid_areas(read_register(spark, data_dir, "area_shapes"))
-    return dissolve_areas(first_names(shapes), shapes)
+    return dissolve_areas(first_names(shapes), shapes, EVEN_ODD)
 
 
 def dissolve_patched_areas(
@@ -46,13 +47,13 @@ def dissolve_patched_areas(
 ) -> DataFrame:
     """Each neighbourhood's outline and patches as one valid shape, with its centroid and radius.
 
-    Land that is drawn several times counts once. Patches with a code that no named neighbourhood
-    has in that year are left out.
+    Land that is drawn several times counts once, also where one ring goes round it twice. Patches
+    with a code that no named neighbourhood has in that year are left out.
     """
     shapes = drop_invalid_areas(read_register(spark, data_dir, "area_shapes", years))
     patches = read_register(spark, data_dir, "area_patches", years)
     drawn = shapes.select(*patches.columns).union(patches)
-    return dissolve_areas(first_names(shapes), drawn).select(
+    return dissolve_areas(first_names(shapes), drawn, NONZERO).select(
         F.expr("* EXCEPT (shape)"),
         latitude("centroid_x", "centroid_y").alias("centroid_lat"),
         longitude("centroid_x", "centroid_y").alias("centroid_lon"),
@@ -61,7 +62,7 @@ def dissolve_patched_areas(
     )
 
 
-def dissolve_areas(areas: DataFrame, shapes: DataFrame) -> DataFrame:
+def dissolve_areas(areas: DataFrame, shapes: DataFrame, fill_rule: str) -> DataFrame:
     """Add to each of ``areas`` the union of its rows in ``shapes``, and the measures of that.
 
     Borders seldom change, so a drawing that recurs is dissolved only in the first of its years.
@@ -72,7 +73,7 @@ def dissolve_areas(areas: DataFrame, shapes: DataFrame) -> DataFrame:
     polygons = skew_join(polygons, drawings, NEIGHBOURHOOD, "left_semi")
     folder = ScratchFolder(shapes.sparkSession, "shapes")
     with scratch_scope():
-        united = folder.store(union_polygons(polygons, NEIGHBOURHOOD))
+        united = folder.store(union_polygons(polygons, NEIGHBOURHOOD, fill_rule))
     parts = united.selectExpr(*NEIGHBOURHOOD, "explode(shape) AS polygon")
     drawn = measure_polygons(polygons, NEIGHBOURHOOD).selectExpr(
         *NEIGHBOURHOOD, "area_m2 AS drawn_area_m2"
@@ -102,8 +103,11 @@ def area_outlines_in_degrees(
     """Publish every outline and patch in degrees as GeoJSON, and list the converted vertices.
 
     Nothing is repaired, and equal vertices stay equal. A vertex outside the box of the grid gets
-    nulls; its shape is listed in ``outside_domain`` and not written to ``outlines``.
+    nulls; its shape is listed in ``outside_domain`` and not written to ``outlines``. Raises
+    ``FileExistsError`` if the folder has either already.
     """
+    folder = or_scratch(spark, output_dir)
+    require_absent(spark, folder, ["outlines", "outside_domain"])
     own = ["year", "row_no", "buurt_code", "shape"]
     outlines = read_register(spark, data_dir, "area_shapes", years).selectExpr(
         "'area_shapes' AS source_name", "*", "coalesce(statcode, bu_code) AS buurt_code"
@@ -119,7 +123,7 @@ def area_outlines_in_degrees(
         years="collect_set(year)",
     )
     shapes, years = stored.table, years or stored.measures["years"]
-    folder, fitting = or_scratch(spark, output_dir), shapes.where("outside = 0").drop("outside")
+    fitting = shapes.where("outside = 0").drop("outside")
     strays = shapes.where("outside > 0").drop("shape").withColumnRenamed("outside", "vertices")
     side_by_side(
         spark,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.session import side_by_side
 from rollbook.sources.exports import MissingOutput, read_yearly_table, write_yearly_table
-from rollbook.sources.files import exists, list_names, publish_text, read_text
+from rollbook.sources.files import exists, publish_text, read_text, require_absent
 from rollbook.stages.mapping import MAPPING_SCHEMA, mapping_fingerprint, require_mapping
 from rollbook.years import Years, for_each_year
 
@@ -79,8 +79,7 @@ def store_network(
     network is never replaced or added to, since that could mix the ids of two mappings.
     """
     spark = mapping.sparkSession
-    if taken := [name for name in list_names(spark, folder) if name in _PARTS]:
-        raise FileExistsError(f"{folder} already has {', '.join(taken)}")
+    require_absent(spark, folder, _PARTS)
     actions = [
         lambda: mapping_fingerprint(mapping),
         lambda: mapping.write.parquet(f"{folder}/mapping"),

@@ -23,24 +23,32 @@ _STEPS = 1e6
 # Differences up to this many metres are rounding, not geometry.
 _TOLERANCE = 2 / _STEPS
 
-_SIDE = ["polygon_id", "ring_no", "x0", "y0", "x1", "y1"]
+# Which points a ring encloses, by the number of times that it winds around them. Both rules count
+# both halves of a bow tie. Only the second counts the middle of a star, or a ring traced twice.
+EVEN_ODD, NONZERO = "{} % 2 <> 0", "{} <> 0"
+
+_ENDS = ["x0", "y0", "x1", "y1"]
+_SIDE = ["polygon_id", "ring_no", "heading", *_ENDS]
 _BOTTOM_UP = "ORDER BY ya + yb, ya, polygon_id, ring_no, x0, x1 ROWS UNBOUNDED PRECEDING"
 
 
-def union_polygons(polygons: DataFrame, keys: Sequence[str], max_passes: int = 100) -> DataFrame:
+def union_polygons(
+    polygons: DataFrame, keys: Sequence[str], fill_rule: str = EVEN_ODD, max_passes: int = 100
+) -> DataFrame:
     """Per key, the valid ``shape`` that covers what any of its distinct ``polygon`` rows covers.
 
-    A ring encloses what an odd number of its sides lie below, so both halves of a bow tie count.
     Outlines run counter-clockwise and holes clockwise. The result is right to a few micrometres.
     Keys that cover nothing get no row.
     """
-    return gather_shapes(union_corners(polygons, keys, max_passes), keys)
+    return gather_shapes(union_corners(polygons, keys, fill_rule, max_passes), keys)
 
 
-def union_corners(polygons: DataFrame, keys: Sequence[str], max_passes: int = 100) -> DataFrame:
+def union_corners(
+    polygons: DataFrame, keys: Sequence[str], fill_rule: str = EVEN_ODD, max_passes: int = 100
+) -> DataFrame:
     """The same union with a row per corner, as from ``trace_rings``, for shapes of any size."""
     pieces = _uncross(_cut_into_slabs(_sloping_sides(polygons, keys), keys), keys, max_passes)
-    sloping = materialize(_boundary(pieces, keys), "boundary")
+    sloping = materialize(_boundary(pieces, keys, fill_rule), "boundary")
     edges = _straight_edges(sloping, keys).unionByName(_vertical_steps(sloping, keys))
     return trace_rings(edges, keys, _TOLERANCE)
 
@@ -54,7 +62,8 @@ def _sloping_sides(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr("*", "posexplode(ring) AS (n, p)")
         .withColumn("q", F.expr("ring[(n + 1) % size(ring)]"))
         .where("p[0] <> q[0]")
-        .selectExpr(*keys, *_SIDE[:2], *[f"{end}[{axis}]" for end in ends for axis in (0, 1)])
+        .withColumn("heading", F.expr("IF(p[0] < q[0], 1, -1)"))
+        .selectExpr(*keys, *_SIDE[:3], *[f"{end}[{axis}]" for end in ends for axis in (0, 1)])
     )
     return materialize(sides.toDF(*keys, *_SIDE), "sides")
 
@@ -110,19 +119,21 @@ def _height(x: str) -> str:
     return f"rint({exact} * {_STEPS}D) / {_STEPS}D"
 
 
-def _boundary(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _boundary(pieces: DataFrame, keys: Sequence[str], fill_rule: str) -> DataFrame:
     """The pieces at which the union begins or ends, directed so that it lies to their left.
 
     ``side`` is what a piece was cut from; of sides that coincide there, the first.
     """
     slab = f"PARTITION BY {', '.join(keys)}, xa"
-    enters_ring = f"count(*) OVER ({slab}, polygon_id, ring_no {_BOTTOM_UP}) % 2 = 1"
+    winding = f"sum(heading) OVER ({slab}, polygon_id, ring_no {_BOTTOM_UP}) AS winding"
+    above, below = map(fill_rule.format, ["winding", "(winding - heading)"])
     # An outline counts 1 and a hole 2, so a depth of 1 is within the outline and in no hole.
-    step = f"IF({enters_ring}, 1, -1) * IF(ring_no = 0, 1, 2) AS step"
+    step = f"(int({above}) - int({below})) * IF(ring_no = 0, 1, 2) AS step"
     depth = f"sum(step) OVER ({slab}, polygon_id {_BOTTOM_UP}) AS depth"
     edge = "IF(cover > 0, array(xa, ya, xb, yb), array(xb, yb, xa, ya))"
     return (
         fan_out(pieces, *keys, "xa")
+        .selectExpr("*", winding)
         .selectExpr("*", step)
         .selectExpr("*", depth)
         # Pieces that still cross, in a slab too narrow to cut, are made to meet at its side.
@@ -134,7 +145,7 @@ def _boundary(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .selectExpr("*", f"sum(entered) OVER ({slab} ORDER BY ya + yb, ya) AS cover")
         .where("(cover > 0) <> (cover - entered > 0)")
-        .selectExpr(*keys, "side", *[f"{edge}[{n}] AS {name}" for n, name in enumerate(_SIDE[2:])])
+        .selectExpr(*keys, "side", *[f"{edge}[{n}] AS {name}" for n, name in enumerate(_ENDS)])
     )
 
 

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_absent(spark: SparkSession, folder: str, names: Collection[str]) -> None:
+    """Raise ``FileExistsError`` if a folder has any of ``names``."""
+    if taken := [name for name in list_names(spark, folder) if name in names]:
+        raise FileExistsError(f"{folder} already has {', '.join(taken)}")
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The files of a delivery, which is either one file or a folder of parts."""
     system, target = locate(spark, path)

@@ -89,8 +89,8 @@ def winding(ring, points: np.ndarray) -> np.ndarray:
     return np.rint(np.angle(np.roll(arrows, -1, 0) / arrows).sum(0) / (2 * np.pi))
 
 
-def assert_covers_once(union: list, drawn: list, points: np.ndarray, name) -> None:
-    inside = [[winding(ring, points) % 2 == 1 for ring in polygon] for polygon in drawn if polygon]
+def assert_covers_once(union: list, drawn: list, points: np.ndarray, name, encloses) -> None:
+    inside = [[encloses(winding(ring, points)) for ring in polygon] for polygon in drawn if polygon]
     covered = np.any([outline & ~np.any(holes, 0) for outline, *holes in inside], 0)
     parts = [sum(winding(ring, points) for ring in polygon) for polygon in union]
     assert np.isin(parts, [0, 1]).all() and (sum(parts) == covered).all(), name
@@ -100,7 +100,7 @@ def test_the_union_covers_every_covered_point_exactly_once(unions):
     x, y = np.random.default_rng(1).uniform(-5, 105, (2, 4_000))
     points = (155_000 + x) + 1j * (463_000 + y)
     for name, shape in SCRIBBLES.items():
-        assert_covers_once(unions[name], shape, points, name)
+        assert_covers_once(unions[name], shape, points, name, lambda turns: turns % 2 == 1)
 
 
 def test_no_two_sides_of_a_union_cross(unions):
@@ -147,7 +147,7 @@ def test_patched_neighbourhoods_cover_just_what_was_drawn(spark, medium_data):
     assert len(patched) > 100 and any(area.holes for area, _ in patched)
     for area, corners in patched:
         x, y = draw.uniform(np.min(corners, 0) - 20, np.max(corners, 0) + 20, (400, 2)).T
-        assert_covers_once(area.shape, drawn[area[:2]], x + 1j * y, area[:2])
+        assert_covers_once(area.shape, drawn[area[:2]], x + 1j * y, area[:2], lambda n: n != 0)
         origin = complex(area.centroid_x, area.centroid_y)
         rings = [np.array(ring) @ [1, 1j] - origin for part in area.shape for ring in part]
         start, end = (np.concatenate([ring[cut] for ring in rings]) for cut in np.s_[:-1, 1:])
@@ -156,5 +156,16 @@ def test_patched_neighbourhoods_cover_just_what_was_drawn(spark, medium_data):
         assert abs(slices @ (start + end)) / area.area_m2 < 1e-3
 
 
+def test_a_patch_that_is_traced_twice_adds_its_land_once(spark, tmp_path):
+    data = write_registers(
+        tmp_path,
+        area_shapes=[(1, 2015, "BU1", None, "Een", [[rectangle(0, 0, 20, 10)]])],
+        area_patches=[(n, 2015, f"BU{n}", [[rectangle(10, 0, 40, 10) * 2]]) for n in (1, 2)],
+    )
+    assert rows(dissolve_patched_areas(spark, data), "area_m2", "centroid_lat", "shape") == [
+        (400, None, [[rectangle(0, 0, 40, 10)]])
+    ]
+
+
 def test_the_union_of_nothing_has_no_rows(spark, no_data):
     assert dissolve_patched_areas(spark, no_data).isEmpty()

@@ -66,3 +66,5 @@ def test_outlines_are_written_longitude_first_and_strays_are_reported(spark, tmp
     assert read_parts(tmp_path / "outside_domain/year=2015") == [
         {"source_name": "area_patches", "row_no": "1", "buurt_code": "BU1", "vertices": "1"}
     ]
+    with pytest.raises(FileExistsError):
+        area_outlines_in_degrees(spark, data, output_dir=data)
