@@ -26,7 +26,7 @@ def homes_on(
     Of the spells that cover the day, the home is the one that began last, and then the last row.
     Its area codes are those of the day's year, and null outside ``years``.
     """
-    covering = spells_on(fan_out(_distinct_periods(spells), "label"), days.select("day"))
+    covering = spells_on(fan_out(_distinct_periods(spells), "spell_row_no"), days.select("day"))
     homes = last_per_key(covering, ["label", "day"], ["valid_from", "spell_row_no"])
     return _with_areas(homes, object_areas, "day", years).select("label", "day", *_HOME)
 

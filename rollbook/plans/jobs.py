@@ -118,7 +118,7 @@ def run_income(
         raise ValueError(f"{min(years)} has no incomes: they begin in {FIRST_INCOME_YEAR}")
     _check(spark, data_dir, years, allow_absent, *INCOME_SOURCES)
     workspace = Workspace(spark, work_dir, start_year, end_year)
-    tracked = materialize(gather_active_years(workspace.base.read(years)), "people")
+    tracked = materialize(gather_active_years(workspace.base.read_for_joining(years)), "people")
     study = Study(spark, data_dir, years, mapping=tracked.select("id", "label"))
     study.tracked_ids = fan_out(tracked, "label")
     ranked = study.ranked_with_earners()

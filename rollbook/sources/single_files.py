@@ -67,7 +67,7 @@ def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not exists(spark, path):
         raise MissingOutput(f"no stored output at {path}")
     records = spark.read.schema(schema).options(**READ_CSV).csv(path)
-    return records.selectExpr("monotonically_increasing_id() + 1 AS record_no", "*")
+    return records.selectExpr(f"monotonically_increasing_id() % {2**33} + 1 AS record_no", "*")
 
 
 def _header_member(columns: Sequence[str]) -> bytes:

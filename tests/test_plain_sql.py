@@ -22,7 +22,17 @@ def test_query_on_corrupted_registers(comparisons, data, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["node_panel", "location_nodes", "municipality_codebook", "household_lineages"]
+    "name",
+    [
+        "node_panel",
+        "location_nodes",
+        "municipality_codebook",
+        "household_lineages",
+        "publish_node_files",
+        "stored_network",
+        "area_outlines_in_degrees",
+        "residence_at_death",
+    ],
 )
 @pytest.mark.parametrize("data", ["small_data", "no_data"])
 def test_query_on_realistic_and_empty_registers(comparisons, data, name):

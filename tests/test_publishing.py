@@ -20,7 +20,9 @@ from rollbook.plans.end_to_end import publish_node_files
 from rollbook.plans.ledger import Ledger
 from rollbook.plans.panel import open_panel, run_panel
 from rollbook.session import side_by_side
+from rollbook.sources import single_files
 from rollbook.sources.exports import MissingOutput
+from rollbook.sources.files import locate
 from rollbook.sources.single_files import read_csv_file, write_yearly_files
 from rollbook.stages.combine import NODE_COLUMNS, node_columns
 from rollbook.stages.mapping import MAPPING_SCHEMA, MappingMismatch, mapping_fingerprint
@@ -80,6 +82,18 @@ def test_many_tasks_make_one_ordered_file(spark, tmp_path, scheme):
     assert rows(read) == [(n + 1, n, text) for _, n, text in records]
 
 
+def test_members_are_left_to_a_file_system_that_can_join_files(spark, tmp_path, monkeypatch):
+    # Like HDFS, the local file system offers this once it is rid of its checksums.
+    bare = locate(spark, str(tmp_path))[0].getRaw()
+    assert bare.hasPathCapability(locate(spark, str(tmp_path))[1], "fs.capability.paths.concat")
+    monkeypatch.setattr(single_files, "locate", lambda spark, path: (bare, locate(spark, path)[1]))
+    for number in (100_000, 99_999):
+        (tmp_path / f"part-{number}-x.csv.gz").write_bytes(gzip.compress(b"%d\n" % number))
+    draft = single_files._draft(spark, str(tmp_path), gzip.compress(b"n\n"))
+    single_files._concatenate(spark, draft)
+    assert gzip.decompress(Path(draft.path).read_bytes()) == b"n\n99999\n100000\n"
+
+
 def test_each_year_is_one_file_that_equals_its_folder_of_parts(run):
     assert sorted((run / "yearly_node_files").iterdir()) == [node_file(run, y) for y in YEARS]
     for year in YEARS:
