@@ -129,27 +129,27 @@ class _Join:
             postings.groupBy("signature", "component")
             .count()
             .groupBy("signature")
-            .agg(F.expr(major), F.expr("count(*) AS n"), F.expr("sum(count) AS holders"))
-            .where("n > 1")
+            .agg(F.expr(major), F.expr("sum(count) - max(count) AS seekers"))
+            .where("seekers > 0")
         )
         postings = skew_join(postings, contested, ["signature"]).selectExpr(
-            *postings.columns, "component <> major AS seeking", "holders"
+            *postings.columns, "component <> major AS seeking", "seekers"
         )
         return self._compare_by_signature(self._thin_crowds(postings), spanning=True)
 
     def all_links(self) -> DataFrame:
         postings = self.postings.selectExpr("*", "id AS component", "true AS seeking")
-        postings = spread_to_members(postings, ["signature"], F.expr("count(*) AS holders"))
+        postings = spread_to_members(postings, ["signature"], F.expr("count(*) AS seekers"))
         return self._compare_by_signature(self._thin_crowds(postings), spanning=False).distinct()
 
     def _thin_crowds(self, postings: DataFrame) -> DataFrame:
         """Drop the postings that can't give a link, in and around crowded signatures.
 
-        The crowd is the sets of the signatures with more ``holders`` than fit a block. Two of them
+        The crowd is the sets of the signatures with more ``seekers`` than fit a block. Two of them
         share at most those of either's shingles that another component of the crowd has too. That
         leaves each ``room`` for a partner up to some size, and both must have room.
         """
-        is_crowded = f"holders > {self.block_shingles // _SET_OVERHEAD}"
+        is_crowded = f"seekers > {self.block_shingles // _SET_OVERHEAD}"
         stored = snapshot(postings, "postings", crowded=f"count_if({is_crowded})")
         if not stored.measures["crowded"]:
             return stored.table
