@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from rollbook.analysis.shapes import area_outlines_in_degrees
 from rollbook.network.municipal import municipal_networks
-from rollbook.network.publishing import publish_network
+from rollbook.network.publishing import publish_network, verify_network
 from rollbook.plans import jobs, updates
 from rollbook.plans.panel import run_panel, write_node_files
 from rollbook.plans.releases import publish_release
@@ -88,6 +88,7 @@ COMMANDS: dict[str, Callable] = {
     "keep-buckets": jobs.keep_buckets,
     "node-files": write_node_files,
     "network": publish_network,
+    "verify-network": verify_network,
     "municipal-networks": municipal_networks,
     "outlines": area_outlines_in_degrees,
     "load-yearly": ingest.load_yearly,

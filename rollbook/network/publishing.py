@@ -24,6 +24,15 @@ def publish_network(
     return network.store(output_dir, network.panel)
 
 
+def verify_network(spark: SparkSession, network_dir: str, years: Years | None = None) -> None:
+    """Fail, naming the parts, unless a stored network holds just the rows that were published.
+
+    Run it on a copy that was handed over. With ``years``, the copy needs to have only those.
+    """
+    network = StoredNetwork(spark, network_dir)
+    network.require_intact(years or network.manifest.years)
+
+
 def describe_nodes(network: StoredNetwork, years: Years) -> DataFrame:
     """Each stored node with its ties in both directions; a tie counts once for each layer."""
     nodes = network.nodes(years).select("year", "id", "label", "active")

@@ -2,13 +2,16 @@
 
 Ids depend on the range of years that they were issued over. Because the mapping lies beside the
 edges, any choice of years can be opened without the registers and still means the same people.
+The manifest has a fingerprint of every part, by which a copy can be shown to be whole.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators.fingerprints import fingerprint, yearly_fingerprints
 from rollbook.session import side_by_side
 from rollbook.sources.exports import MissingOutput, read_yearly_table, write_yearly_table
 from rollbook.sources.files import exists, publish_text, read_text, require_absent
@@ -22,25 +25,36 @@ _MANIFEST = "network.json"
 _PARTS = (_MANIFEST, "edges", "layers", "mapping", "nodes")
 
 
+class DamagedNetwork(ValueError):
+    """Some parts of a stored network no longer hold the rows that were published."""
+
+
 @dataclass(frozen=True)
 class Manifest:
-    """The range behind the ids, the ``years`` stored, and the nodes' columns if they have any."""
+    """The range behind the ids, the ``years`` stored, and the nodes' columns if they have any.
+
+    ``contents`` has the fingerprint of each part, under its path within the network's folder.
+    """
 
     start_year: int
     end_year: int
     years: list[int]
     mapping_fingerprint: str
     node_schema: str | None
+    contents: dict[str, str] = field(default_factory=dict)
 
 
 class StoredNetwork:
-    """The network in ``folder``. Asking for a year that it lacks raises ``MissingOutput``."""
+    """The network in ``folder``. Asking for a year that it lacks raises ``MissingOutput``.
+
+    ``draft`` stands in for the manifest of a network that is about to be published.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        if not exists(spark, f"{folder}/{_MANIFEST}"):
+    def __init__(self, spark: SparkSession, folder: str, draft: Manifest | None = None):
+        if not draft and not exists(spark, f"{folder}/{_MANIFEST}"):
             raise MissingOutput(f"no complete network is stored in {folder}")
         self.spark, self.folder = spark, folder
-        self.manifest = Manifest(**json.loads(read_text(spark, f"{folder}/{_MANIFEST}")))
+        self.manifest = draft or Manifest(**json.loads(read_text(spark, f"{folder}/{_MANIFEST}")))
         self.mapping = spark.read.schema(MAPPING_SCHEMA).parquet(f"{folder}/mapping")
         self.layers = spark.read.schema(LAYER_SCHEMA).parquet(f"{folder}/layers")
 
@@ -63,6 +77,30 @@ class StoredNetwork:
         """Raise ``MappingMismatch`` unless ``nodes`` has this network's ids in all ``years``."""
         require_mapping(nodes, self.manifest.mapping_fingerprint, years)
 
+    def require_intact(self, years: Years) -> None:
+        """Raise ``DamagedNetwork``, naming every part needed for ``years`` that has changed."""
+        published, found = self.manifest.contents, self.read_contents(years)
+        if changed := sorted(part for part in found if found[part] != published.get(part)):
+            raise DamagedNetwork(f"{self.folder} is not as published in {', '.join(changed)}")
+
+    def read_contents(self, years: Years) -> dict[str, str]:
+        """The fingerprints, as they are now, of the mapping, the layers and the given years."""
+
+        def whole(part: str, table: DataFrame) -> dict[str, str]:
+            return {part: fingerprint(table)}
+
+        def yearly(part: str, table: DataFrame) -> dict[str, str]:
+            return {f"{part}/year={y}": own for y, own in yearly_fingerprints(table, years).items()}
+
+        scans = [
+            partial(whole, "mapping", self.mapping),
+            partial(whole, "layers", self.layers),
+            partial(yearly, "edges", self.edges(years)),
+        ]
+        if self.manifest.node_schema:
+            scans.append(partial(yearly, "nodes", self.nodes(years)))
+        return {part: own for some in side_by_side(self.spark, scans) for part, own in some.items()}
+
 
 def store_network(
     folder: str,
@@ -88,11 +126,11 @@ def store_network(
     ]
     if nodes is not None:
         actions.append(lambda: write_yearly_table(nodes, f"{folder}/nodes", years))
-    fingerprint, schema = side_by_side(spark, actions)[0], None
-    if nodes is not None:
-        schema = nodes.drop("year").schema.toDDL()
-        stored_nodes = read_yearly_table(spark, f"{folder}/nodes", years, schema)
-        require_mapping(stored_nodes, fingerprint, years)
-    manifest = Manifest(*span, sorted(years), fingerprint, schema)
+    people = side_by_side(spark, actions)[0]
+    schema = None if nodes is None else nodes.drop("year").schema.toDDL()
+    written = StoredNetwork(spark, folder, Manifest(*span, sorted(years), people, schema))
+    if schema:
+        written.require_same_people(written.nodes(years), years)
+    manifest = replace(written.manifest, contents=written.read_contents(years))
     publish_text(spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest), indent=1))
     return StoredNetwork(spark, folder)
