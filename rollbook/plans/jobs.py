@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.joins import attach_attributes, fan_out
+from rollbook.operators.keys import non_null_counts
 from rollbook.operators.schema import small_table
 from rollbook.plans import reports
 from rollbook.plans.study import Edition, Study, read_education
@@ -155,7 +156,7 @@ def run_locations(
     workspace = Workspace(spark, output_dir)
     study = Study(spark, data_dir, years, allow_absent=allow_absent)
     locations = workspace.locations.write(study.locations, years)
-    reports.report_locations(workspace, study, locations)
+    reports.report_locations(workspace, study, non_null_counts(locations, by=["year"]))
     return locations
 
 

@@ -22,6 +22,7 @@ from rollbook.sources.exports import MissingOutput
 from rollbook.sources.scratch import materialize, scratch_scope, snapshot
 from rollbook.stages.combine import check_one_row_per_person, in_id_ranges, join_people, with_areas
 from rollbook.stages.income import build_income
+from rollbook.stages.location import count_filled_locations
 from rollbook.years import Years, year_range
 
 log = logging.getLogger(__name__)
@@ -150,7 +151,8 @@ def _write_years(study: Study, workspace: Workspace, attempt: Attempt, single_fi
 
     def report_sources() -> None:
         reports.report_population(workspace, study)
-        reports.report_locations(workspace, study, study.locations)
+        filled = count_filled_locations(study.spells, study.object_areas, years)
+        reports.report_locations(workspace, study, filled)
 
     tracked = logged("activity", lambda: snapshot(study.tracked_ids, "people"))
     study.tracked_ids = fan_out(tracked.table, "label")

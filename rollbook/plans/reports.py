@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.keys import non_null_counts
 from rollbook.operators.schema import small_table
 from rollbook.plans.study import Study
 from rollbook.plans.workspace import Workspace
@@ -34,12 +33,12 @@ def report_households(workspace: Workspace, people: DataFrame, years: Years) ->
     workspace.report_years("households_without_earner", share_without_earner(table), years)
 
 
-def report_locations(workspace: Workspace, study: Study, locations: DataFrame) -> None:
-    """The spells that were read, and the filled values of each location column."""
+def report_locations(workspace: Workspace, study: Study, filled: DataFrame) -> None:
+    """The spells that were read, and the ``filled`` values per year and location column."""
     spells = study.spells.count()
     read = [{"year": year, "spells_read": spells} for year in study.years]
     workspace.report_years("spells_read", read, study.years)
-    workspace.report_years("locations", non_null_counts(locations, by=["year"]), study.years)
+    workspace.report_years("locations", filled, study.years)
 
 
 def report_municipalities(workspace: Workspace, table: DataFrame, years: Years | None) -> None:

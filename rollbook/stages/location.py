@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.codes import area_code, area_hierarchy
+from rollbook.functions.codes import AREA_LEVELS, NO_AREA, area_code, area_hierarchy
 from rollbook.functions.dates import new_years_day, year_of_ymd
 from rollbook.operators.joins import fan_out, skew_join
 from rollbook.operators.keys import last_per_key
@@ -54,6 +54,32 @@ def build_locations(spells: DataFrame, object_areas: DataFrame, years: Years) ->
     return located.select("year", "label", "household_change_year", *area_hierarchy("raw_code"))
 
 
+def count_filled_locations(spells: DataFrame, object_areas: DataFrame, years: Years) -> DataFrame:
+    """The yearly ``non_null_counts`` of ``build_locations``, without building its rows.
+
+    Spells are counted per address and year set first, so a crowded address joins as a few rows.
+    """
+    covered = covered_years({year: new_years_day(year) for year in years})
+    own_columns = ["label", "household_change_year"]
+    stays = (
+        _with_change_year(spells)
+        .selectExpr(*ADDRESS, *own_columns, f"{covered} AS covered")
+        .where("covered <> 0")
+        .groupBy(*ADDRESS, "covered")
+        .agg(F.expr("count(*) AS spells"), *[F.count(name).alias(name) for name in own_columns])
+    )
+    located = f"IF({code_of_year(years)} <> '{NO_AREA}', spells, 0)"
+    filled = {name: name for name in own_columns} | dict.fromkeys(AREA_LEVELS, located)
+    sums = ", ".join(f"'{name}', sum({rows})" for name, rows in filled.items())
+    return (
+        spread_over_years(with_area_columns(stays, object_areas), "covered", years)
+        .groupBy("year")
+        .agg(F.expr("sum(spells) AS total_rows"), F.expr(f"map({sums}) AS filled"))
+        .selectExpr("year", "total_rows", "explode(filled) AS (column_name, filled_rows)")
+        .select("year", "column_name", "total_rows", "filled_rows")
+    )
+
+
 def find_home_spells(spells: DataFrame, years: Years) -> DataFrame:
     """The spells that are someone's home on some 1 January, with that year set as ``home_years``.
 
