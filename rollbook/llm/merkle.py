@@ -101,6 +101,33 @@ def verify_documents(
     )
 
 
+def compare_manifests(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per ``doc_id`` whose rows differ: ``rows_removed``, ``rows_added`` and the ``change``.
+
+    That is 'added' or 'removed' if the id only gained or only lost rows, and else 'changed'. No
+    text is needed, and a group that has kept its subroot is set aside whole. Both manifests must
+    hash the same fields. Repeats count, null is an id like any other, and either may be empty.
+    """
+    entries = old.selectExpr("doc_id", "leaf", "subroot", "-1 AS side").union(
+        new.selectExpr("doc_id", "leaf", "subroot", "1 AS side")
+    )
+
+    def unbalanced(signed: DataFrame, *keys: str) -> DataFrame:
+        return signed.groupBy(*keys).agg(F.expr("sum(side) AS gain")).where("gain <> 0")
+
+    trees = materialize(unbalanced(entries, "subroot"), "trees")
+    change = "IF(rows_removed = 0, 'added', IF(rows_added = 0, 'removed', 'changed')) AS change"
+    return (
+        unbalanced(skew_join(entries, trees, ["subroot"], "left_semi"), "doc_id", "leaf")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sum(greatest(-gain, 0)) AS rows_removed"),
+            F.expr("sum(greatest(gain, 0)) AS rows_added"),
+        )
+        .selectExpr("*", change)
+    )
+
+
 def _as_nodes(leaves: DataFrame) -> DataFrame:
     extents = leaves.groupBy("tree").agg(
         F.expr("min(position) AS start"), F.expr("count(*) AS width")

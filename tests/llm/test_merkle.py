@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from rollbook.llm.merkle import build_manifest, verify_documents
+from rollbook.llm.merkle import build_manifest, compare_manifests, verify_documents
 from rollbook.operators.schema import small_table
 from rollbook.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, with_clashes
@@ -111,3 +111,23 @@ def test_a_change_to_any_field_is_noticed(spark, manifest):
     checked = verify_documents(small_table(spark, [*changed, (999, *doc[1:])], SCHEMA), manifest)
     expected = sorted((doc[0], fold(leaf_of(row), proof), False) for row in changed)
     assert rows(checked, "doc_id", "folded_root", "verified") == [*expected, (999, None, False)]
+
+
+def test_two_manifests_differ_in_just_the_documents_that_do(spark, manifest):
+    def changes(docs: list) -> list[tuple]:
+        entries = plain_manifest(docs) if docs else []
+        return rows(compare_manifests(manifest, spark.createDataFrame(entries, manifest.schema)))
+
+    rewritten, translated = (*DOCS[3][:4], "other words"), (*DOCS[4][:2], "fr", *DOCS[4][3:])
+    # The first document keeps two of its three copies, and the last one, without an id, goes.
+    later = [DOCS[1], rewritten, translated, *DOCS[5:-1], (999, "web", "en", 1, "x")]
+    assert changes(later) == [
+        (None, 1, 0, "removed"),
+        (DOCS[0][0], 1, 0, "removed"),
+        (DOCS[2][0], 1, 0, "removed"),
+        (DOCS[3][0], 1, 1, "changed"),
+        (DOCS[4][0], 1, 1, "changed"),
+        (999, 0, 1, "added"),
+    ]
+    assert compare_manifests(manifest, manifest).isEmpty()
+    assert sum(removed for _, removed, _, _ in changes([])) == len(DOCS)
