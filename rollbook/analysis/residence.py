@@ -9,9 +9,12 @@ from rollbook.functions.codes import area_code
 from rollbook.functions.dates import year_of_ymd
 from rollbook.operators.joins import fan_out, skew_join
 from rollbook.operators.keys import last_per_key
+from rollbook.operators.stabbing import best_holding
 from rollbook.operators.temporal import calendar_days, spells_on
 from rollbook.plans.study import Study
+from rollbook.sources.files import require_absent
 from rollbook.sources.registers import ADDRESS
+from rollbook.sources.scratch import scratch_scope
 from rollbook.stages.location import code_of_year, with_area_columns
 from rollbook.years import STUDY_YEARS, Years
 
@@ -39,19 +42,15 @@ def homes_at_events(
     ``day`` holds dates or yyyyMMdd texts. The status is 'covering' if there is a home as in
     ``homes_on``. Otherwise it is 'earlier' if a spell lay wholly before the day; the home is then
     the one that ended last. Otherwise it is 'none', with nulls for the home.
+
+    Spells are never paired with events, so one person may have any number of both.
     """
     is_text = events.schema[day].dataType.typeName() == "string"
     written = F.col(day) if is_text else F.date_format(day, "yyyyMMdd")
     events = events.select("label", written.alias("day")).where("day IS NOT NULL").distinct()
-    covers = "valid_to >= day"
-    candidates = (
-        skew_join(_distinct_periods(spells), events, ["label"])
-        .where(f"IF({covers}, valid_from <= day, valid_from < day)")
-        .selectExpr("*", f"{covers} AS covers", f"IF({covers}, valid_from, valid_to) AS nearest")
-    )
-    best = last_per_key(candidates, ["label", "day"], ["covers", "nearest", "spell_row_no"])
+    found = best_holding(_claims(spells), events, "first", "last", "day", "home", ["label"])
     status = "CASE WHEN covers THEN 'covering' WHEN NOT covers THEN 'earlier' ELSE 'none' END"
-    homes = _with_areas(best, object_areas, "day", years)
+    homes = _with_areas(found.select(*events.columns, "home.*"), object_areas, "day", years)
     return events.join(homes, events.columns, "left").select(
         "label", F.col("day").alias(day), F.expr(f"{status} AS status"), *_HOME
     )
@@ -74,6 +73,40 @@ def residence_at_death(spark: SparkSession, data_dir: str, years: Years = STUDY_
     return homes_at_events(study.spells, study.object_areas, deaths, "death_date", years)
 
 
+@scratch_scope()
+def write_event_homes(
+    spark: SparkSession,
+    data_dir: str,
+    events: str,
+    day_column: str,
+    output_dir: str,
+    years: Years = STUDY_YEARS,
+) -> None:
+    """Find where people lived on the days in a table of events, such as hirings or admissions.
+
+    ``events`` is a Parquet table with ``label`` and ``day_column``. The result of
+    ``homes_at_events`` goes to ``event_homes`` in ``output_dir``, which is never replaced.
+    """
+    require_absent(spark, output_dir, ["event_homes"])
+    study, table = Study(spark, data_dir, years), spark.read.parquet(events)
+    homes = homes_at_events(study.spells, study.object_areas, table, day_column, years)
+    homes.write.parquet(f"{output_dir}/event_homes")
+
+
+def _claims(spells: DataFrame) -> DataFrame:
+    """The days from ``first`` to ``last`` on which a spell may be the ``home``; the greatest wins.
+
+    A spell claims the days that it covers, and more weakly all that come after both its dates. The
+    first text after another is that one with a zero byte added.
+    """
+    fields = f"row_no AS spell_row_no, {', '.join(ADDRESS)}"
+    home = f"struct({{}} AS covers, {{}} AS nearest, {fields})".format
+    during = f"valid_from, valid_to, {home('true', 'valid_from')}"
+    after = f"greatest(valid_from, valid_to) || chr(0), NULL, {home('false', 'valid_to')}"
+    dated = spells.dropna(subset=["valid_from", "valid_to"])
+    return dated.selectExpr("label", f"stack(2, {during}, {after}) AS (first, last, home)")
+
+
 def _distinct_periods(spells: DataFrame) -> DataFrame:
     """Of a person's spells with the same two dates, only the last row can ever be the home."""
     period = ["label", "valid_from", "valid_to"]

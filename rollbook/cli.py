@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from rollbook.analysis.residence import write_event_homes
 from rollbook.analysis.shapes import area_outlines_in_degrees
 from rollbook.network.municipal import municipal_networks
 from rollbook.network.publishing import publish_network, verify_network
@@ -91,6 +92,7 @@ COMMANDS: dict[str, Callable] = {
     "verify-network": verify_network,
     "municipal-networks": municipal_networks,
     "outlines": area_outlines_in_degrees,
+    "event-homes": write_event_homes,
     "load-yearly": ingest.load_yearly,
     "load-incomes": ingest.load_incomes,
     "load-shapes": ingest.load_shapes,
@@ -135,6 +137,8 @@ OPTIONS = {
     "stream": (str, "name of the stream"),
     "every": (str, 'keep running and look for files this often, such as "10 minutes"'),
     "borders_of": (int, "the year whose municipal borders to use"),
+    "events": (str, "Parquet table with a label and a day per event"),
+    "day_column": (str, "column of the events that holds dates or yyyyMMdd texts"),
     "name": (str, "name of the query"),
 }
 

@@ -4,13 +4,18 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from rollbook import cli
 from rollbook.analysis.residence import home_snapshots, homes_at_events
+from rollbook.operators import stabbing
 from rollbook.operators.ranges import pairs_in_bins, range_join
 from rollbook.operators.schema import small_table
+from rollbook.operators.stabbing import best_holding
 from rollbook.operators.temporal import calendar_days, spells_on
+from rollbook.plain_sql import statement
 from rollbook.plans.study import Study
-from tests.support import query, rows
+from tests.support import assert_matches_sql, query, rows
 
 
 @pytest.mark.parametrize("bins", [1, 7, 1_024])
@@ -75,3 +80,73 @@ def test_any_table_of_labels_and_dates_can_be_the_events(spark, population):
         (70, "20150101", "earlier", 7, "B", "A2", "GM0014", "BU00140003"),
         (90, "20140101", "none", None, None, None, None, None),
     ]
+
+
+def test_the_best_holding_interval_is_that_of_trying_all(spark, many_partitions):
+    draw = random.Random(8)
+
+    def key() -> int | None:
+        return draw.choice([None, 0, 0, 0, draw.randrange(1, 60), draw.randrange(1, 60)])
+
+    def sometimes(value: int) -> int | None:
+        return None if draw.random() < 0.03 else value
+
+    starts = [draw.randrange(400) for _ in range(600)]
+    lengths = [int(2 ** draw.uniform(0, 8)) - 2 for _ in starts]
+    # Short intervals are the best, so that blocks of every level decide some point.
+    intervals = [(key(), low, low + length, -length) for low, length in zip(starts, lengths)]
+    intervals += [(key(), None, n, -900 - n) for n in range(0, 400, 20)]
+    intervals += [(key(), n, None, n - 1300) for n in range(0, 400, 20)] + intervals[:20]
+    points = [(key(), sometimes(draw.randrange(-20, 680))) for _ in range(500)]
+    holding = {
+        (own, at): [
+            merit
+            for other, low, high, merit in intervals
+            if own == other and (low is None or low <= at) and (high is None or at <= high)
+        ]
+        for own, at in points
+        if None not in (own, at)
+    }
+    # The columns have names that the operator also uses.
+    spans = small_table(spark, intervals, "level int, high int, low int, place int")
+    asked = small_table(spark, points, "level int, block int")
+    found = best_holding(spans, asked, "high", "low", "block", "place", ["level"])
+    assert found.columns == ["level", "block", "place"]
+    assert rows(found) == sorted((*point, max(own)) for point, own in holding.items() if own)
+
+
+def test_nested_intervals_of_one_key_are_not_paired_with_its_points(spark, monkeypatch):
+    """Listing the matches would take 2.5 billion rows."""
+    size, stored, materialize = 50_000, {}, stabbing.materialize
+
+    def recording(df, purpose):
+        stored[purpose] = materialize(df, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(stabbing, "materialize", recording)
+    nested = spark.range(size).selectExpr("1 AS key", "-id AS low", "id AS high", "-id AS merit")
+    points = spark.range(1 - size, size).selectExpr("1 AS key", "id AS at")
+    found = best_holding(nested, points, "low", "high", "at", "merit", ["key"])
+    assert rows(found.groupBy(found.merit == -F.abs("at")).count()) == [(True, 2 * size - 1)]
+    assert stored["blocks"].count() < 4 * size
+
+
+def test_the_command_writes_the_homes_of_a_table_of_events(spark, awkward_data, tmp_path):
+    command = ["event-homes", "--data-dir", awkward_data, "--output-dir", str(tmp_path)]
+    command += ["--events", f"{awkward_data}/deaths.parquet", "--day-column", "death_date"]
+    cli.main(command)
+    written = spark.read.parquet(f"{tmp_path}/event_homes")
+    assert_matches_sql(written, awkward_data, statement("residence_at_death"))
+    with pytest.raises(FileExistsError):
+        cli.main(command)
+
+
+def test_a_reversed_spell_is_earlier_only_after_both_its_dates(spark, population):
+    study = Study(spark, population)
+    spell = study.spells.where("row_no = 0").withColumns(
+        {"valid_from": F.lit("20150301"), "valid_to": F.lit("20150101")}
+    )
+    days = [(10, day) for day in ("20150101", "20150201", "20150301", "20150301 ", "20150302")]
+    events = small_table(spark, days, "label bigint, day string")
+    homes = homes_at_events(spell, study.object_areas, events, "day", study.years)
+    assert [status for _, status in rows(homes, "day", "status")] == ["none"] * 3 + ["earlier"] * 2
