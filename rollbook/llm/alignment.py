@@ -75,6 +75,33 @@ class Aligner:
         """The digest of the groups written like ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
         return self._per_text(_group_digests, "string", alignment)
 
+    def carry(
+        self, values: str, how: str = "share", onto: str = "b", alignment: str = "alignment"
+    ) -> Column:
+        """From a list with a number per token of one side, the list for the side ``onto``.
+
+        'share' divides each group's sum among its tokens by their bytes, which keeps the total of
+        losses or log-probabilities. 'mean' gives each token the mean over the group's bytes, for
+        weights, and 'max' the group's greatest, for masks.
+
+        A null or NaN makes just its own group null. A list that is null or hasn't one number per
+        token gives null, and an empty one for a text without tokens stays empty.
+        """
+        if how not in ("share", "mean", "max") or onto not in ("a", "b"):
+            raise ValueError(f"values can't be carried by {how!r} onto {onto!r}")
+        shared = self._shared
+
+        @F.arrow_udf("array<double>")
+        def carry(alignments: pa.Array, lists: pa.Array) -> pa.Array:
+            carried = []
+            for a, b in _unpacked(alignments, shared.value):
+                texts, sides = len(a.first) - 1, (a, b) if onto == "b" else (b, a)
+                carried.append(_carried(*sides, lists[:texts], how))
+                lists = lists[texts:]
+            return pa.concat_arrays(carried)
+
+        return carry(alignment, F.col(values).cast("array<double>"))
+
     def count_links(self, aligned: DataFrame) -> DataFrame:
         """Per linked ``id_a`` and ``id_b``: the ``links`` in all rows, and whether that count
         ``is_best``, the highest of the B id, ties included."""
@@ -259,6 +286,22 @@ def _groups(a: _Side, b: _Side) -> pa.Array:
     return pa.ListArray.from_arrays(a.first_group, groups)
 
 
+def _carried(source: _Side, target: _Side, lists: pa.Array, how: str) -> pa.Array:
+    sizes, values = np.diff(source.first), np.zeros(len(source.ids))
+    fits = pc.list_value_length(lists).fill_null(-1).to_numpy() == sizes
+    values[fits.repeat(sizes)] = lists.filter(fits).flatten().to_numpy(False)
+    starts, takers = source.group_first[:-1], np.diff(target.group_first)
+    if how == "max":
+        carried = np.maximum.reduceat(values, starts).repeat(takers)
+    else:
+        given, taken = (np.diff(side.ends, prepend=0) for side in (source, target))
+        totals = np.add.reduceat(values * given if how == "mean" else values, starts)
+        per_byte = (totals / np.add.reduceat(given, starts)).repeat(takers)
+        carried = per_byte if how == "mean" else per_byte * taken
+    whole = pa.ListArray.from_arrays(target.first, pa.array(carried, from_pandas=True))
+    return whole.take(pa.array(np.arange(len(fits)), mask=~fits))
+
+
 def _group_digests(a: _Side, b: _Side) -> pa.Array:
     """Each id is written as its digits and a separator in eight bytes, whose padding is cut out."""
     sizes = np.column_stack([np.diff(a.group_first), np.diff(b.group_first)]).ravel()

@@ -4,7 +4,7 @@ import hashlib
 import random
 from collections import Counter
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, cycle, pairwise
 
 import numpy as np
 import pytest
@@ -161,3 +161,50 @@ def test_other_columns_stay_and_no_tokens_are_needed(spark, aligner, docs):
 def test_a_tokenizer_that_loses_bytes_is_refused():
     with pytest.raises(ValueError, match="exact bytes"):
         read_vocabulary(tokenizer_file(COUNTING_TOKENIZER))
+
+
+def plain_carry(text: str | None, how: str, onto: str) -> list[float]:
+    """What becomes of the numbers 0 to 6, repeated over the tokens of the other side."""
+    byte_level, pieces = libraries()
+
+    def piece_bytes(n: int) -> int:
+        return 1 if pieces.is_byte(n) else len(pieces.id_to_piece(n).replace("▁", " ").encode())
+
+    numbers, carried = cycle(range(7)), []
+    for start, end, ids_a, ids_b in plain_alignment(text)[0]:
+        sides = [len(byte_level.id_to_token(n)) for n in ids_a], [*map(piece_bytes, ids_b)]
+        given, taken = sides if onto == "b" else sides[::-1]
+        values = [next(numbers) for _ in given]
+        mean = sum(value * size for value, size in zip(values, given)) / (end - start)
+        carried += [
+            {"share": sum(values) * size / (end - start), "mean": mean, "max": max(values)}[how]
+            for size in taken
+        ]
+    return carried
+
+
+@pytest.mark.parametrize(("onto", "tokens"), [("b", "n_a"), ("a", "n_b")])
+def test_values_are_carried_group_by_group(aligner, aligned, onto, tokens):
+    numbers = f"transform(array_repeat(0, int({tokens})), (zero, n) -> n % 7) AS numbers"
+    ways = ("share", "mean", "max")
+    # So many copies of the long texts that a batch is unpacked in several slices.
+    copies = "explode(sequence(1, IF(n_a > 10000, 12, 1)))"
+    found = aligned.selectExpr("*", numbers, copies).select(
+        "text", *[aligner.carry("numbers", how, onto).alias(how) for how in ways]
+    )
+    expected = cache(plain_carry)
+    for row in found.collect():
+        for how in ways:
+            np.testing.assert_allclose(row[how], expected(row.text, how, onto))
+
+
+def test_missing_values_spoil_no_other_group_or_text(spark, aligner):
+    lists = [[1.0, None, 3.0], None, [1.0, 2.0], [float("nan"), 2.0, float("-inf")], []]
+    docs = [(n, "in the end", own) for n, own in enumerate(lists)] + [(5, None, []), (6, "", [1.0])]
+    schema = "doc_id int, text string, loss array<double>"
+    expected = [[1.0, None, 3.0], None, None, [None, 2.0, float("-inf")], None, [], None]
+    for some in (slice(None), slice(5, None), slice(0)):
+        aligned = aligner.align(spark.createDataFrame(docs[some], schema).coalesce(1))
+        assert rows(aligned.select("doc_id", aligner.carry("loss"))) == [*enumerate(expected)][some]
+    with pytest.raises(ValueError, match="median"):
+        aligner.carry("loss", "median")
