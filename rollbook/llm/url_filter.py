@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.columns import boxed
 from rollbook.llm.sharing import Shared
+from rollbook.llm.url_spelling import normal_url
 from rollbook.llm.wildcards import WildcardAutomaton, literal
 
 ALLOW, BLOCK = "allow", "block"
@@ -89,10 +90,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     )
 
 
-def drop_blocked(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
-    """The rows that ``judge_urls`` allows, unchanged."""
-    judged = judge_urls(boxed(pages).selectExpr("doc AS page", "doc.url"), rules, default)
-    return judged.where(F.col("verdict") == ALLOW).select("page.*")
+def drop_blocked(
+    pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, normalize: bool = False
+) -> DataFrame:
+    """The rows that ``judge_urls`` allows, unchanged. ``normalize`` judges by ``normal_url``."""
+    url = normal_url("doc.url") if normalize else F.col("doc.url")
+    urls = boxed(pages).select(F.col("doc").alias("page"), url.alias("url"))
+    return judge_urls(urls, rules, default).where(F.col("verdict") == ALLOW).select("page.*")
 
 
 def _require_verdict(verdict: str) -> None:
