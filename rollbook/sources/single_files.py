@@ -3,6 +3,7 @@
 A gzip file may consist of several members, and every reader gives their contents in a row. So each
 task compresses its own range of rows, and the members are put together behind one for the header
 without being unpacked. A file appears whole, and one that it replaces is readable until then.
+The header's member says where the others begin, so the file is read back by many tasks as well.
 """
 
 import csv
@@ -15,13 +16,16 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook.operators.schema import small_table
 from rollbook.session import side_by_side, task_count
 from rollbook.sources.exports import READ_CSV, WRITE_CSV, MissingOutput
-from rollbook.sources.files import exists, locate, replace_file, write_bytes
+from rollbook.sources.files import exists, locate, qualified, replace_file, write_bytes
+from rollbook.sources.formats.indexed_gzip import IndexedCsv, open_indexed, with_index
 from rollbook.sources.scratch import ScratchFolder, scratch_scope
 from rollbook.years import in_years
 
@@ -61,15 +65,49 @@ def write_yearly_files(
 def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The records of one file, with their ``record_no`` from 1.
 
-    Like any gzip file it is streamed by one task. The header must agree with ``schema``, and a
-    record that is read in full must have just as many fields.
+    Each stretch in its index gets a task. Without an index that tasks can use, it is streamed by
+    one, like any gzip file. The header must agree with ``schema``, and a record that is read in
+    full must have just as many fields.
     """
     if not exists(spark, path):
         raise MissingOutput(f"no stored output at {path}")
+    if indexed := open_indexed(qualified(spark, path)):
+        return _read_stretches(spark, indexed, StructType.fromDDL(schema))
     records = spark.read.schema(schema).options(**READ_CSV).csv(path)
     return records.selectExpr(f"monotonically_increasing_id() % {2**33} + 1 AS record_no", "*")
 
 
+def _read_stretches(spark: SparkSession, file: IndexedCsv, schema: StructType) -> DataFrame:
+    """A first pass counts the records before each stretch, so that numbering needs no shuffle."""
+    if file.columns != schema.names:
+        raise ValueError(f"{file.path} has the columns {file.columns}, not {schema.names}")
+
+    def first(stretches: int) -> DataFrame:
+        return spark.range(stretches, numPartitions=max(stretches, 1))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [sum(map(len, file.read(stretch))) for stretch in batch["id"].to_pylist()]
+            yield pa.record_batch([sizes], ["size"])
+
+    earlier, starts = first(file.stretches - 1).mapInArrow(count, "size bigint"), [1]
+    if file.stretches > 1:
+        starts = list(accumulate((size for (size,) in earlier.collect()), initial=1))
+    texts = [f"text{n}" for n in range(len(schema))]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (stretch for batch in batches for stretch in batch["id"].to_pylist()):
+            start = starts[stretch]
+            for block in file.read(stretch):
+                numbers, start = np.arange(start, start + len(block)), start + len(block)
+                yield pa.record_batch([numbers, *block.columns], ["record_no", *texts])
+
+    as_texts = ", ".join(f"{text} string" for text in texts)
+    records = first(file.stretches).mapInArrow(read, f"record_no bigint, {as_texts}")
+    typed = [records[text].cast(own.dataType).alias(own.name) for text, own in zip(texts, schema)]
+    return records.select("record_no", *typed)
+
+
 def _header_member(columns: Sequence[str]) -> bytes:
     line = io.StringIO()
     csv.writer(line, lineterminator="\n").writerow(columns)
@@ -77,10 +115,13 @@ def _header_member(columns: Sequence[str]) -> bytes:
 
 
 def _draft(spark: SparkSession, folder: str, header: bytes) -> _Draft:
-    write_bytes(spark, f"{folder}/header", header)
     system, target = locate(spark, folder)
+    system.mkdirs(target)
     sizes = {status.getPath().getName(): status.getLen() for status in system.listStatus(target)}
     numbered = sorted((int(name.split("-")[1]), name) for name in sizes if name.startswith("part-"))
+    header = with_index(header, [sizes[name] for _, name in numbered])
+    write_bytes(spark, f"{folder}/header", header)
+    sizes["header"] = len(header)
     in_order = ["header", *(name for _, name in numbered)]
     return _Draft(f"{folder}/draft", {f"{folder}/{name}": sizes[name] for name in in_order})
 
