@@ -1,6 +1,6 @@
 """Helpers that run inside tasks and turn one binary file into chunks of rows.
 
-Each ``decode(path, wanted, labelled=False)`` yields pandas frames with the columns whose header
+A ``decode(path, wanted, labelled=False)`` yields pandas frames with the columns whose header
 passes ``wanted``. They hold raw codes, or with ``labelled`` the value labels where there are any.
 """
 
