@@ -1,54 +1,71 @@
 """The union of polygons that may share borders, overlap and cross themselves.
 
-The plane is cut into vertical slabs at every vertex and crossing. Within a slab, sides lie above
-one another without meeting, so running counts from the bottom up tell where the union begins and
-ends. Those pieces, and the vertical steps between them, are its boundary. All of this is windows
-over slabs and sides, and ``rings`` chains the boundary's straight edges in joins.
+Each shape is cut into vertical strips with a bounded number of vertices, which are dealt over the
+tasks. There ``slabs`` finds the pieces of sides at which the union begins and ends. Windows join
+those across strips and add the vertical steps between them, and ``rings`` chains the boundary's
+straight edges in joins. Only sides and the boundary are ever shuffled or stored.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.components import NotConverged
-from rollbook.operators.joins import fan_out
+from rollbook.operators import slabs
+from rollbook.operators.joins import fan_out, skew_join
 from rollbook.operators.ranking import number_rows
 from rollbook.operators.rings import gather_shapes, trace_rings
+from rollbook.operators.slabs import Rule
 from rollbook.sources.scratch import materialize, snapshot
 
-# Heights are rounded to this many steps per metre, so that sides which meet agree on where.
-_STEPS = 1e6
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(slabs)
+
 # Differences up to this many metres are rounding, not geometry.
-_TOLERANCE = 2 / _STEPS
+_TOLERANCE = 2 / slabs.STEPS
 
 # Which points a ring encloses, by the number of times that it winds around them. Both rules count
 # both halves of a bow tie. Only the second counts the middle of a star, or a ring traced twice.
-EVEN_ODD, NONZERO = "{} % 2 <> 0", "{} <> 0"
+EVEN_ODD, NONZERO = (lambda turns: turns % 2 != 0), (lambda turns: turns != 0)
+
+STRIP_VERTICES = 4_096
+# Small strips are worked on together, in batches of about this many sides.
+_BATCH_SIDES = 10_000
 
 _ENDS = ["x0", "y0", "x1", "y1"]
 _SIDE = ["polygon_id", "ring_no", "heading", *_ENDS]
-_BOTTOM_UP = "ORDER BY ya + yb, ya, polygon_id, ring_no, x0, x1 ROWS UNBOUNDED PRECEDING"
 
 
 def union_polygons(
-    polygons: DataFrame, keys: Sequence[str], fill_rule: str = EVEN_ODD, max_passes: int = 100
+    polygons: DataFrame,
+    keys: Sequence[str],
+    fill_rule: Rule = EVEN_ODD,
+    max_passes: int = 100,
+    strip_vertices: int = STRIP_VERTICES,
 ) -> DataFrame:
     """Per key, the valid ``shape`` that covers what any of its distinct ``polygon`` rows covers.
 
     Outlines run counter-clockwise and holes clockwise. The result is right to a few micrometres.
     Keys that cover nothing get no row.
     """
-    return gather_shapes(union_corners(polygons, keys, fill_rule, max_passes), keys)
+    return gather_shapes(union_corners(polygons, keys, fill_rule, max_passes, strip_vertices), keys)
 
 
 def union_corners(
-    polygons: DataFrame, keys: Sequence[str], fill_rule: str = EVEN_ODD, max_passes: int = 100
+    polygons: DataFrame,
+    keys: Sequence[str],
+    fill_rule: Rule = EVEN_ODD,
+    max_passes: int = 100,
+    strip_vertices: int = STRIP_VERTICES,
 ) -> DataFrame:
     """The same union with a row per corner, as from ``trace_rings``, for shapes of any size."""
-    pieces = _uncross(_cut_into_slabs(_sloping_sides(polygons, keys), keys), keys, max_passes)
-    sloping = materialize(_boundary(pieces, keys, fill_rule), "boundary")
+    sides = snapshot(_sloping_sides(polygons.dropna(subset=list(keys)), keys), "sides")
+    pieces = _cut_into_strips(sides.table, keys, strip_vertices)
+    batches = sides.rows // _BATCH_SIDES + 1
+    sloping = materialize(_boundary(pieces, keys, batches, fill_rule, max_passes), "boundary")
     edges = _straight_edges(sloping, keys).unionByName(_vertical_steps(sloping, keys))
     return trace_rings(edges, keys, _TOLERANCE)
 
@@ -65,87 +82,66 @@ def _sloping_sides(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("heading", F.expr("IF(p[0] < q[0], 1, -1)"))
         .selectExpr(*keys, *_SIDE[:3], *[f"{end}[{axis}]" for end in ends for axis in (0, 1)])
     )
-    return materialize(sides.toDF(*keys, *_SIDE), "sides")
+    return sides.toDF(*keys, *_SIDE)
 
 
-def _cut_into_slabs(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One piece per side and slab, from ``xa`` to ``xb``, with a cut at every vertex."""
+def _cut_into_strips(sides: DataFrame, keys: Sequence[str], vertices: int) -> DataFrame:
+    """One piece per side and ``strip``, from ``xa`` to ``xb``, with a cut per so many vertices."""
     places = sides.selectExpr(*keys, "explode(array(x0, x1)) AS x").distinct()
-    cuts = number_rows(places, [*keys, "x"], "cut")
-    return (
-        sides.join(cuts.toDF(*keys, "x0", "first"), [*keys, "x0"])
-        .join(cuts.toDF(*keys, "x1", "last"), [*keys, "x1"])
-        .selectExpr(*keys, *_SIDE, "explode(sequence(first, last - 1)) AS cut")
-        .join(cuts.selectExpr("cut", "x AS xa"), "cut")
-        .join(cuts.selectExpr("cut - 1 AS cut", "x AS xb"), "cut")
-        .drop("cut")
+    cuts = (
+        number_rows(places, [*keys, "x"], "place", start=1)
+        .where(f"place % {vertices} = 0")
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(x)) AS cuts"))
     )
-
-
-def _uncross(pieces: DataFrame, keys: Sequence[str], max_passes: int) -> DataFrame:
-    """Add the heights ``ya`` and ``yb``, cutting slabs further until no pieces in them cross.
-
-    If any two pieces of a slab cross, two adjacent ones do, so a piece is only compared with the
-    next. Later passes see only the few slabs that were cut.
-    """
-    slab = f"PARTITION BY {', '.join(keys)}, xa"
-    left, right = (f"(lead({y}) OVER ({slab} ORDER BY ya, yb) - {y})" for y in ("ya", "yb"))
-    crossing = f"IF({right} < 0, xa + (xb - xa) * {left} / ({left} - {right}), NULL) AS crossing"
-    inside = "IF(crossing > xa AND crossing < xb, crossing, NULL)"
-    settled = []
-    for _ in range(max_passes):
-        checked = snapshot(
-            fan_out(pieces, *keys, "xa")
-            .selectExpr("*", f"{_height('xa')} AS ya", f"{_height('xb')} AS yb")
-            .selectExpr("*", crossing)
-            .withColumn("crossing", F.expr(f"collect_set({inside}) OVER ({slab})")),
-            "pieces",
-            tangled="count_if(size(crossing) > 0)",
-        )
-        settled.append(checked.table.where("size(crossing) = 0").drop("crossing"))
-        if not checked.measures["tangled"]:
-            return reduce(DataFrame.unionByName, settled)
-        pieces = (
-            checked.table.where("size(crossing) > 0")
-            .withColumn("starts", F.expr("array_prepend(sort_array(crossing), xa)"))
-            .selectExpr("*", "posexplode(starts) AS (n, start)")
-            .selectExpr(*keys, *_SIDE, "start AS xa", "coalesce(get(starts, n + 1), xb) AS xb")
+    first, last = "size(filter(cuts, x -> x <= x0))", "size(filter(cuts, x -> x < x1))"
+    return (
+        skew_join(sides, materialize(cuts, "cuts"), keys, "left")
+        .withColumn("cuts", F.expr("coalesce(cuts, array())"))
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS n")
+        .selectExpr(
+            *sides.columns,
+            f"xxhash64({', '.join(keys)}, n) AS strip",
+            "greatest(x0, get(cuts, n - 1)) AS xa",
+            "least(x1, get(cuts, n)) AS xb",
         )
-    raise NotConverged(f"sides still cross after {max_passes} passes")
-
-
-def _height(x: str) -> str:
-    exact = f"IF({x} = x1, y1, y0 + (y1 - y0) * (({x} - x0) / (x1 - x0)))"
-    return f"rint({exact} * {_STEPS}D) / {_STEPS}D"
+    )
 
 
-def _boundary(pieces: DataFrame, keys: Sequence[str], fill_rule: str) -> DataFrame:
+def _boundary(
+    pieces: DataFrame, keys: Sequence[str], batches: int, fill_rule: Rule, max_passes: int
+) -> DataFrame:
     """The pieces at which the union begins or ends, directed so that it lies to their left.
 
     ``side`` is what a piece was cut from; of sides that coincide there, the first.
     """
-    slab = f"PARTITION BY {', '.join(keys)}, xa"
-    winding = f"sum(heading) OVER ({slab}, polygon_id, ring_no {_BOTTOM_UP}) AS winding"
-    above, below = map(fill_rule.format, ["winding", "(winding - heading)"])
-    # An outline counts 1 and a hole 2, so a depth of 1 is within the outline and in no hole.
-    step = f"(int({above}) - int({below})) * IF(ring_no = 0, 1, 2) AS step"
-    depth = f"sum(step) OVER ({slab}, polygon_id {_BOTTOM_UP}) AS depth"
-    edge = "IF(cover > 0, array(xa, ya, xb, yb), array(xb, yb, xa, ya))"
+    ring = ["strip", "polygon_id", "ring_no"]
+
+    def trace(batch: pa.Table) -> pa.Table:
+        batch = batch.sort_by([(name, "ascending") for name in [*_ENDS, *ring]])
+        sides = batch.drop_columns(list(keys)).to_pandas()
+        ends = sides[_ENDS].to_numpy()
+        rings, polygons, strips = (sides.groupby(ring[:n]).ngroup().to_numpy() for n in (3, 2, 1))
+        found = {x: sides[x].to_numpy() for x in ("xa", "xb")}
+        found |= {"side": np.arange(len(sides)), "weight": sides["heading"].to_numpy(np.int64)}
+        found = slabs.outline(found, ends, rings, fill_rule, max_passes)
+        # An outline counts 1 and a hole 2, so a depth of 1 is within the outline and in no hole.
+        found["weight"] *= np.where(sides["ring_no"] == 0, 1, 2)[found["side"]]
+        found = slabs.outline(found, ends, polygons, lambda depth: depth == 1, max_passes)
+        found = slabs.outline(found, ends, strips, None, max_passes)
+        kept = batch.select([*keys, *_ENDS]).take(found["side"])
+        for name in ("xa", "ya", "xb", "yb", "weight"):
+            kept = kept.append_column(name, pa.array(found[name]))
+        return kept
+
+    found = "xa double, ya double, xb double, yb double, weight bigint"
+    edge = "IF(weight > 0, array(xa, ya, xb, yb), array(xb, yb, xa, ya))"
     return (
-        fan_out(pieces, *keys, "xa")
-        .selectExpr("*", winding)
-        .selectExpr("*", step)
-        .selectExpr("*", depth)
-        # Pieces that still cross, in a slab too narrow to cut, are made to meet at its side.
-        .withColumns({y: F.expr(f"max({y}) OVER ({slab} {_BOTTOM_UP})") for y in ("ya", "yb")})
-        .groupBy(*keys, "xa", "xb", "ya", "yb")
-        .agg(
-            F.expr("sum(int(depth = 1) - int(depth - step = 1)) AS entered"),
-            F.expr("min(struct(x0, y0, x1, y1)) AS side"),
-        )
-        .selectExpr("*", f"sum(entered) OVER ({slab} ORDER BY ya + yb, ya) AS cover")
-        .where("(cover > 0) <> (cover - entered > 0)")
-        .selectExpr(*keys, "side", *[f"{edge}[{n}] AS {name}" for n, name in enumerate(_ENDS)])
+        fan_out(pieces.selectExpr("*", f"pmod(strip, {batches}) AS batch"), "batch")
+        .groupBy("batch")
+        .applyInArrow(trace, f"{pieces.select(*keys, *_ENDS).schema.toDDL()}, {found}")
+        .selectExpr(*keys, "struct(x0, y0, x1, y1) AS side", f"{edge} AS edge")
+        .selectExpr(*keys, "side", *[f"edge[{n}] AS {name}" for n, name in enumerate(_ENDS)])
     )
 
 
