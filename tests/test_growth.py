@@ -110,3 +110,13 @@ def test_strips_leave_no_seams(spark):
     holed = [diamond, rectangle(3, 3, 5, 5)[::-1]]
     polygons = small_table(spark, [("a", holed), ("a", [rectangle(1.5, 3, 2.5, 5)])], POLYGONS)
     assert rows(union_polygons(polygons, ["name"], strip_vertices=2)) == [("a", [holed])]
+
+
+def test_a_sweep_shuffles_its_messages_once(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    pairs = cliques(10, 24)
+    edges = materialize(small_table(spark, pairs, EDGES).selectExpr("*", "1L AS weight"), "edges")
+    nodes = _weigh_nodes(edges, spark.sql(f"SELECT 1 AS year, {2 * len(pairs)} AS total"))
+    work = workload(spark, lambda: _move_nodes(edges, nodes, min_gain=2, max_sweeps=2))
+    assert [community // 24 for *_, community in work.result] == [n // 24 for n in range(240)]
+    assert work.shuffled < 10 * len(pairs)
