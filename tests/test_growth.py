@@ -120,3 +120,11 @@ def test_a_sweep_shuffles_its_messages_once(spark, settings):
     work = workload(spark, lambda: _move_nodes(edges, nodes, min_gain=2, max_sweeps=2))
     assert [community // 24 for *_, community in work.result] == [n // 24 for n in range(240)]
     assert work.shuffled < 10 * len(pairs)
+
+
+def test_settled_cliques_send_no_more_scores(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    pairs = cliques(10, 60) + [(1, *pair) for pair in pairwise(range(600, 612))]
+    work = workload(spark, lambda: pagerank(small_table(spark, pairs, EDGES)))
+    assert [score for *_, score in work.result[:600]] == pytest.approx([1] * 600)
+    assert work.shuffled < 5 * len(pairs)
