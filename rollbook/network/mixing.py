@@ -126,14 +126,16 @@ def tie_mixing(
     text = "coalesce(string({}), 'unknown')".format
     cells = ", ".join(f"'{n}', {text(f'{n}_i')}, {text(f'{n}_j')}" for n in MIXING_ATTRIBUTES)
     table = ["year", "layer_group", "attribute"]
-    edges = attach_to_ends(network.edges, materialize(people, "people")).selectExpr(
-        *table[:2], f"stack({len(MIXING_ATTRIBUTES)}, {cells}) AS (attribute, a, b)"
-    )
+    with network.small_tasks():
+        people = materialize(people, "people")
+        edges = attach_to_ends(network.lasting_edges("layer_group"), people).selectExpr(
+            *table[:2], f"stack({len(MIXING_ATTRIBUTES)}, {cells}) AS (attribute, a, b)"
+        )
+        counted = materialize(count_by(edges, edges.columns, "edges"), "cells")
     # Edges are mirrored only once they are counted. The windows then see cells, and not people.
     drawn = "sum(ties) OVER (PARTITION BY {0}, to_value) / sum(ties) OVER (PARTITION BY {0})"
     return (
-        count_by(edges, edges.columns, "edges")
-        .selectExpr(*table, "edges", "stack(2, a, b, b, a) AS (from_value, to_value)")
+        counted.selectExpr(*table, "edges", "stack(2, a, b, b, a) AS (from_value, to_value)")
         .groupBy(*table, "from_value", "to_value")
         .agg(F.expr("sum(edges) AS ties"))
         .withColumn("share", share_within("ties", *table, "from_value"))

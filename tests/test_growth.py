@@ -128,3 +128,7 @@ def test_settled_cliques_send_no_more_scores(spark, settings):
     work = workload(spark, lambda: pagerank(small_table(spark, pairs, EDGES)))
     assert [score for *_, score in work.result[:600]] == pytest.approx([1] * 600)
     assert work.shuffled < 5 * len(pairs)
+
+
+def test_mixing_moves_lasting_ties_once(assert_ties_move_once):
+    assert_ties_move_once(mixing.tie_mixing)
