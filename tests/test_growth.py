@@ -132,3 +132,7 @@ def test_settled_cliques_send_no_more_scores(spark, settings):
 
 def test_mixing_moves_lasting_ties_once(assert_ties_move_once):
     assert_ties_move_once(mixing.tie_mixing)
+
+
+def test_undirected_edges_are_grouped_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(layers.grouped_undirected_edges)
