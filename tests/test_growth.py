@@ -136,3 +136,7 @@ def test_mixing_moves_lasting_ties_once(assert_ties_move_once):
 
 def test_undirected_edges_are_grouped_in_small_tasks(assert_small_tasks):
     assert_small_tasks(layers.grouped_undirected_edges)
+
+
+def test_municipal_networks_are_cut_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(municipal.municipal_networks)
