@@ -96,18 +96,25 @@ def tie_distance_profile(
     circles = network.neighbourhoods.selectExpr(
         *NEIGHBOURHOOD, "buurt_centroid_x AS x", "buurt_centroid_y AS y", "buurt_eff_r AS radius"
     )
-    placed = skew_join(_residents(network, "buurt_code"), circles.dropna(), NEIGHBOURHOOD)
+    circles = materialize(circles.dropna(), "circles")
     bands = " ".join(f"WHEN metres >= {km * 1000} THEN {km}" for km in reversed(DISTANCE_BANDS_KM))
-    return (
-        attach_to_ends(network.edges, materialize(placed.drop("buurt_code"), "residents"))
-        .withColumn("metres", F.expr("sqrt(pow(x_i - x_j, 2) + pow(y_i - y_j, 2))"))
-        .groupBy("year", "layer_group", F.expr(f"CASE {bands} END AS band_km"))
-        .agg(
-            F.expr("count(*) AS edges"),
-            F.expr("avg(metres) AS mean_distance_m"),
-            F.expr("count_if(metres <= radius_i + radius_j) AS within_margin"),
+    with network.small_tasks():
+        residents = materialize(_residents(network, "buurt_code"), "residents")
+        # Edges travel with the codes of their ends, which take far less room than the circles.
+        edges = attach_to_ends(network.lasting_edges("layer_group"), residents).selectExpr(
+            "year", "layer_group", "buurt_code_i AS i", "buurt_code_j AS j"
         )
-    )
+        profile = (
+            attach_to_ends(edges, circles.withColumnRenamed("buurt_code", "id"))
+            .withColumn("metres", F.expr("sqrt(pow(x_i - x_j, 2) + pow(y_i - y_j, 2))"))
+            .groupBy("year", "layer_group", F.expr(f"CASE {bands} END AS band_km"))
+            .agg(
+                F.expr("count(*) AS edges"),
+                F.expr("avg(metres) AS mean_distance_m"),
+                F.expr("count_if(metres <= radius_i + radius_j) AS within_margin"),
+            )
+        )
+        return materialize(profile, "profile")
 
 
 def tie_mixing(

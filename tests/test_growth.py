@@ -140,3 +140,7 @@ def test_undirected_edges_are_grouped_in_small_tasks(assert_small_tasks):
 
 def test_municipal_networks_are_cut_in_small_tasks(assert_small_tasks):
     assert_small_tasks(municipal.municipal_networks)
+
+
+def test_the_distance_profile_moves_lasting_ties_once(assert_ties_move_once):
+    assert_ties_move_once(mixing.tie_distance_profile)
