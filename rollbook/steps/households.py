@@ -10,6 +10,7 @@ from rollbook.operators.ranking import rank_first
 from rollbook.operators.schema import cast_matching
 from rollbook.operators.selection import percentile_bucket
 from rollbook.plans.study import Study
+from rollbook.session import small_tasks
 from rollbook.sources.registers import read_register
 from rollbook.sources.scratch import materialize
 from rollbook.stages.households import (
@@ -43,7 +44,9 @@ def two_way_household_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 def tie_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symmetric, unweighted adjacency of the ties of the study years, in any layer."""
     study = Study(spark, data_dir)
-    return binary_adjacency(encode_edges(study.yearly("network_ties"), study.mapping))
+    ties = study.yearly("network_ties")
+    with small_tasks(spark, ties.count()):
+        return materialize(binary_adjacency(encode_edges(ties, study.mapping)), "adjacency")
 
 
 def tied_households(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,7 @@ def test_municipal_networks_are_cut_in_small_tasks(assert_small_tasks):
 
 def test_the_distance_profile_moves_lasting_ties_once(assert_ties_move_once):
     assert_ties_move_once(mixing.tie_distance_profile)
+
+
+def test_the_binary_adjacency_is_made_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(tie_adjacency)
