@@ -148,3 +148,9 @@ def test_the_distance_profile_moves_lasting_ties_once(assert_ties_move_once):
 
 def test_the_binary_adjacency_is_made_in_small_tasks(assert_small_tasks):
     assert_small_tasks(tie_adjacency)
+
+
+def test_sketches_are_sent_in_small_tasks(spark, village, assert_small_tasks):
+    work = workload(spark, lambda: position.approx_two_step_reach(spark, village))
+    assert {row[2:] for row in work.result} == {(len(PEOPLE) - 1, len(PEOPLE) - 1)}
+    assert work.per_task < 10_000
