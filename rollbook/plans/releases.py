@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.panel import read_panel, run_panel
+from rollbook.plans.workspace import Workspace
+from rollbook.session import small_tasks
 from rollbook.sources.exports import read_yearly_table, write_yearly_table
 from rollbook.sources.scratch import scratch_scope, snapshot
 from rollbook.stages.combine import NODE_COLUMNS, BrokenPanel
@@ -35,7 +37,9 @@ def publish_release(
     old = read_panel(spark, start_year, end_year - 1, previous)
     folder, years = release_folder(work_dir, start_year, end_year), year_range(start_year, end_year)
     new = run_panel(spark, data_dir, start_year, end_year, folder, allow_absent=allow_absent)
-    write_yearly_table(compare_releases(old, new), f"{folder}/changes", years)
+    people = Workspace(spark, folder, start_year, end_year).mapping.read().count()
+    with small_tasks(spark, 2 * people * len(years)):
+        write_yearly_table(compare_releases(old, new), f"{folder}/changes", years)
     return read_yearly_table(spark, f"{folder}/changes", years, _CHANGES)
 
 

@@ -154,3 +154,21 @@ def test_sketches_are_sent_in_small_tasks(spark, village, assert_small_tasks):
     work = workload(spark, lambda: position.approx_two_step_reach(spark, village))
     assert {row[2:] for row in work.result} == {(len(PEOPLE) - 1, len(PEOPLE) - 1)}
     assert work.per_task < 10_000
+
+
+def test_releases_are_compared_in_more_tasks_the_more_rows_they_have(
+    spark, population, tmp_path, monkeypatch
+):
+    tasks, compare = [], releases.compare_releases
+
+    def recording(old, new):
+        tasks.append((session.task_count(spark), old.count() + new.count()))
+        return compare(old, new)
+
+    previous = releases.release_folder(str(tmp_path), 2014, 2014)
+    run_panel(spark, population, 2014, 2014, previous, allow_absent=True)
+    monkeypatch.setattr(releases, "compare_releases", recording)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5, raising=False)
+    releases.publish_release(spark, population, 2014, 2015, str(tmp_path), allow_absent=True)
+    [(count, compared)] = tasks
+    assert 2 < compared / 5 <= count
