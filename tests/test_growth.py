@@ -172,3 +172,11 @@ def test_releases_are_compared_in_more_tasks_the_more_rows_they_have(
     releases.publish_release(spark, population, 2014, 2015, str(tmp_path), allow_absent=True)
     [(count, compared)] = tasks
     assert 2 < compared / 5 <= count
+
+
+def test_a_long_search_leaves_the_arcs_of_finished_years_alone(spark, settings):
+    settings({"spark.sql.inMemoryColumnarStorage.batchSize": "1"})
+    pairs = cliques(1, 100) + [(2, *pair) for pair in pairwise(range(14))]
+    work = workload(spark, lambda: mean_distance(small_table(spark, pairs, EDGES), sources=128))
+    assert work.result == [(1, 1), (2, pytest.approx(5))]
+    assert work.read < 14 * len(pairs)
