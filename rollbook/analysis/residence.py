@@ -12,9 +12,10 @@ from rollbook.operators.keys import last_per_key
 from rollbook.operators.stabbing import best_holding
 from rollbook.operators.temporal import calendar_days, spells_on
 from rollbook.plans.study import Study
+from rollbook.session import small_tasks
 from rollbook.sources.files import require_absent
 from rollbook.sources.registers import ADDRESS
-from rollbook.sources.scratch import scratch_scope
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.stages.location import code_of_year, with_area_columns
 from rollbook.years import STUDY_YEARS, Years
 
@@ -28,10 +29,16 @@ def homes_on(
 
     Of the spells that cover the day, the home is the one that began last, and then the last row.
     Its area codes are those of the day's year, and null outside ``years``.
+
+    Homes are chosen and located per stay, so the rows of single days are never shuffled.
     """
-    covering = spells_on(fan_out(_distinct_periods(spells), "spell_row_no"), days.select("day"))
-    homes = last_per_key(covering, ["label", "day"], ["valid_from", "spell_row_no"])
-    return _with_areas(homes, object_areas, "day", years).select("label", "day", *_HOME)
+    # A spell with its texts and area codes takes the room of several rows of ids.
+    with small_tasks(spells.sparkSession, 4 * spells.count()):
+        stays = materialize(with_area_columns(_home_stays(spells), object_areas), "stays")
+        stays = fan_out(stays, "spell_row_no")
+    dated = days.select("day", year_of_ymd("day").alias("year"))
+    homes = spells_on(stays, dated).where("day IS DISTINCT FROM ousted_on")
+    return _with_codes(homes, years).select("label", "day", *_HOME)
 
 
 def homes_at_events(
@@ -114,7 +121,37 @@ def _distinct_periods(spells: DataFrame) -> DataFrame:
     return last_per_key(dated, period, ["spell_row_no"])
 
 
+def _home_stays(spells: DataFrame) -> DataFrame:
+    """The periods in which a spell is the home, but for a last day on which it is ``ousted_on``.
+
+    A spell becomes the home when it begins, and perhaps again after one that it outlasts.
+    """
+    periods = materialize(_distinct_periods(spells).where("valid_from <= valid_to"), "periods")
+    home = f"struct(valid_from, spell_row_no, valid_to, {', '.join(ADDRESS)}) AS home"
+    claims = periods.selectExpr("label", "valid_from", "valid_to", home)
+    reached = "max(valid_to) OVER (PARTITION BY label ORDER BY valid_from) AS reached"
+    returns = (
+        periods.selectExpr("label", "valid_to", reached)
+        .where("valid_to < reached")
+        .selectExpr("label", "valid_to || chr(0) AS day")
+    )
+    returns = materialize(returns, "returns")
+    resumed = best_holding(claims, returns, "valid_from", "valid_to", "day", "home", ["label"])
+    following = "lead(day) OVER (PARTITION BY label ORDER BY day, home) AS ousted_on"
+    return (
+        claims.selectExpr("label", "valid_from AS day", "home")
+        .unionByName(resumed)
+        .selectExpr("label", "day", "home.*", following)
+        .withColumns({"valid_from": F.col("day"), "valid_to": F.least("valid_to", "ousted_on")})
+        .drop("day")
+    )
+
+
 def _with_areas(homes: DataFrame, object_areas: DataFrame, day: str, years: Years) -> DataFrame:
     located = with_area_columns(homes, object_areas).withColumn("year", year_of_ymd(day))
+    return _with_codes(located, years)
+
+
+def _with_codes(located: DataFrame, years: Years) -> DataFrame:
     code = F.expr(code_of_year(years))
     return located.withColumns({level: area_code(code, level) for level in _HOME[-2:]})

@@ -180,3 +180,19 @@ def test_a_long_search_leaves_the_arcs_of_finished_years_alone(spark, settings):
     work = workload(spark, lambda: mean_distance(small_table(spark, pairs, EDGES), sources=128))
     assert work.result == [(1, 1), (2, pytest.approx(5))]
     assert work.read < 14 * len(pairs)
+
+
+def test_daily_homes_are_never_shuffled(spark, population):
+    work = workload(spark, lambda: home_snapshots(spark, population, interval="1 day"))
+    assert work.shuffled < len(work.result) / 2
+
+
+def test_the_home_is_resumed_after_any_nesting_of_spells(spark, tmp_path):
+    draw = random.Random(6)
+
+    def day() -> str:
+        return f"2015{draw.randint(1, 12):02d}{draw.choice(['01', '01', '20'])}"
+
+    spells = [(n, n % 40, day(), day(), "B", f"A{n}") for n in range(500)]
+    data = write_registers(tmp_path, address_spells=spells)
+    assert_matches_sql(home_snapshots(spark, data), data, statement("home_snapshots"))
