@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.adjacency import SHARD_SIZE, Adjacency, count_contacts
 from rollbook.operators.components import connected_components
 from rollbook.operators.edges import symmetrize_edges
 from rollbook.operators.joins import skew_join
-from rollbook.sources.scratch import snapshot
+from rollbook.sources.scratch import Snapshot, materialize, snapshot
 
 # A search that lasts this long is following chains, through a small part of the graph.
 _CHAIN_LEVEL = 16
@@ -19,26 +20,33 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``edges`` (year, i, j) are undirected and ``sources`` (year, id) distinct. ``origin`` is the
     lowest source at that distance. The search advances a level per join until it finds no new
-    node. Each time its depth has doubled, it drops the arcs that it no longer needs.
+    node. The first levels, which reach nearly everyone, share one partitioning of the arcs. After
+    them, and each time its depth has doubled, it drops the arcs that it no longer needs.
     """
-    arcs = snapshot(symmetrize_edges(edges), "arcs")
+    edges = materialize(edges.select("year", "i", "j"), "edges")
+    hubs = materialize(count_contacts(edges).where(f"contacts > {SHARD_SIZE}"), "hubs")
     frontier = snapshot(sources.selectExpr("year", "id", "0 AS steps", "id AS origin"), "level")
     levels = [frontier.table]
+    with Adjacency(symmetrize_edges(edges), hubs) as graph:
+        while frontier.rows and len(levels) < _CHAIN_LEVEL:
+            senders = frontier.table.join(hubs, ["year", "id"], "left").fillna(1, "contacts")
+            frontier = _next_level(graph.send(senders, "origin"), levels)
+            levels.append(frontier.table)
+    if not frontier.rows:
+        return _stacked(levels)
+
+    # An edge with one end behind the frontier has the other behind it or in it.
+    ahead = _not_into(edges, _stacked(levels[:-1]))
+    arcs = snapshot(symmetrize_edges(_within_reach(ahead, frontier.table)), "arcs")
     while frontier.rows:
         level = len(levels)
-        if level > 1 and level.bit_count() == 1:
+        if level > _CHAIN_LEVEL and level.bit_count() == 1:
             needed = _not_into(arcs.table, _stacked(levels[level // 2 - 1 :]))
-            if level == _CHAIN_LEVEL:
-                needed = _within_reach(needed, frontier.table)
             previous, arcs = arcs, snapshot(needed, "arcs")
             previous.discard()
         origins = frontier.table.selectExpr("year", "id AS i", "origin")
-        heads = skew_join(arcs.table, origins, ["year", "i"]).groupBy("year", "j")
-        # The neighbours of a level lie in the level before it, in itself, or in the next one.
-        new = _not_into(heads.agg(F.expr("min(origin) AS origin")), _stacked(levels[-2:]))
-        frontier = snapshot(
-            new.selectExpr("year", "j AS id", f"{level} AS steps", "origin"), "level"
-        )
+        sent = skew_join(arcs.table, origins, ["year", "i"]).withColumnRenamed("j", "id")
+        frontier = _next_level(sent, levels)
         levels.append(frontier.table)
     return _stacked(levels)
 
@@ -66,6 +74,14 @@ def transitive_closure(arcs: DataFrame) -> DataFrame:
     return known
 
 
+def _next_level(sent: DataFrame, levels: list[DataFrame]) -> Snapshot:
+    """The nodes that are ``sent`` an origin for the first time."""
+    heads = sent.groupBy("year", "id").agg(F.expr("min(origin) AS origin"))
+    # The neighbours of a level lie in the level before it, in itself, or in the next one.
+    new = heads.join(_stacked(levels[-2:]).select("year", "id"), ["year", "id"], "left_anti")
+    return snapshot(new.selectExpr("year", "id", f"{len(levels)} AS steps", "origin"), "level")
+
+
 def _stacked(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
@@ -74,9 +90,10 @@ def _not_into(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     return skew_join(arcs, nodes.selectExpr("year", "id AS j"), ["year", "j"], "left_anti")
 
 
-def _within_reach(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
+def _within_reach(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     """Drop the components without a frontier node, which every later level would read in vain."""
-    components = connected_components(arcs)
+    edges = materialize(edges, "edges")
+    components = connected_components(edges)
     open_components = components.join(frontier, ["year", "id"]).select("year", "component")
     nodes = skew_join(components, open_components.distinct(), ["year", "component"], "left_semi")
-    return skew_join(arcs, nodes.selectExpr("year", "id AS j"), ["year", "j"], "left_semi")
+    return skew_join(edges, nodes.selectExpr("year", "id AS j"), ["year", "j"], "left_semi")

@@ -196,3 +196,12 @@ def test_the_home_is_resumed_after_any_nesting_of_spells(spark, tmp_path):
     spells = [(n, n % 40, day(), day(), "B", f"A{n}") for n in range(500)]
     data = write_registers(tmp_path, address_spells=spells)
     assert_matches_sql(home_snapshots(spark, data), data, statement("home_snapshots"))
+
+
+def test_a_search_does_not_shuffle_all_arcs_at_every_level(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = cliques(1, 100) + [(2, *pair) for pair in pairwise(range(7))]
+    edges, start = small_table(spark, pairs, EDGES), spark.sql("SELECT 2 AS year, 0L AS id")
+    work = workload(spark, lambda: nearest_source(edges, start))
+    assert work.result == [(2, n, n, 0) for n in range(7)]
+    assert work.shuffled < 5 * len(pairs)
