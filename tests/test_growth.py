@@ -205,3 +205,7 @@ def test_a_search_does_not_shuffle_all_arcs_at_every_level(spark, settings):
     work = workload(spark, lambda: nearest_source(edges, start))
     assert work.result == [(2, n, n, 0) for n in range(7)]
     assert work.shuffled < 5 * len(pairs)
+
+
+def test_the_multilayer_adjacency_is_grouped_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(layers.multilayer_adjacency)
