@@ -209,3 +209,7 @@ def test_a_search_does_not_shuffle_all_arcs_at_every_level(spark, settings):
 
 def test_the_multilayer_adjacency_is_grouped_in_small_tasks(assert_small_tasks):
     assert_small_tasks(layers.multilayer_adjacency)
+
+
+def test_degrees_are_counted_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(position.node_degrees)
