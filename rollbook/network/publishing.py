@@ -7,7 +7,8 @@ from rollbook.network.layers import Network
 from rollbook.network.storage import StoredNetwork
 from rollbook.operators.joins import attach_attributes, skew_join
 from rollbook.plans.workspace import or_scratch
-from rollbook.sources.scratch import scratch_scope
+from rollbook.session import small_tasks
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.years import STUDY_YEARS, Years
 
 
@@ -21,7 +22,8 @@ def publish_network(
     Without it, ids are issued over ``years`` and the nodes are built from the registers.
     """
     network = Network(spark, data_dir, years, panel_dir=panel_dir)
-    return network.store(output_dir, network.panel)
+    with network.small_tasks():
+        return network.store(output_dir, network.panel)
 
 
 def verify_network(spark: SparkSession, network_dir: str, years: Years | None = None) -> None:
@@ -66,4 +68,6 @@ def stored_network(
     if not network_dir:
         network_dir = or_scratch(spark, None)
         publish_network(spark, data_dir, STUDY_YEARS, network_dir, panel_dir)
-    return describe_nodes(StoredNetwork(spark, network_dir), years)
+    network = StoredNetwork(spark, network_dir)
+    with small_tasks(spark, network.edges(years).count()):
+        return materialize(describe_nodes(network, years), "nodes")

@@ -213,3 +213,7 @@ def test_the_multilayer_adjacency_is_grouped_in_small_tasks(assert_small_tasks):
 
 def test_degrees_are_counted_in_small_tasks(assert_small_tasks):
     assert_small_tasks(position.node_degrees)
+
+
+def test_a_network_is_published_and_described_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(publishing.stored_network, most=11_000)
