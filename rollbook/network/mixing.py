@@ -54,18 +54,21 @@ def income_assortativity(
 ) -> DataFrame:
     """Per layer group, how strongly the income ranks at the two ends of an edge correlate."""
     network = Network(spark, data_dir, years, network_dir)
-    ranks = network.ranked_income.selectExpr("year", "id", "household_income_percentile AS p")
     # With each edge counted both ways, the correlation is 1 - E[(p_i - p_j)^2] / (2 * variance).
     variance = "(avg(p_i * p_i + p_j * p_j) / 2 - pow(avg(p_i + p_j) / 2, 2))"
-    return (
-        attach_to_ends(in_years(network.edges, network.income_years), ranks.dropna())
-        .groupBy("year", "layer_group")
-        .agg(
-            F.expr("count(*) AS edges"),
-            F.expr("avg(abs(p_i - p_j)) AS mean_gap"),
-            F.expr(f"1 - try_divide(avg(pow(p_i - p_j, 2)), 2 * {variance}) AS assortativity"),
+    with network.small_tasks():
+        ranks = network.ranked_income.selectExpr("year", "id", "household_income_percentile AS p")
+        ranks = materialize(ranks.dropna(), "ranks")
+        groups = (
+            attach_to_ends(network.lasting_edges("layer_group"), ranks)
+            .groupBy("year", "layer_group")
+            .agg(
+                F.expr("count(*) AS edges"),
+                F.expr("avg(abs(p_i - p_j)) AS mean_gap"),
+                F.expr(f"1 - try_divide(avg(pow(p_i - p_j, 2)), 2 * {variance}) AS assortativity"),
+            )
         )
-    )
+        return materialize(groups, "assortativity")
 
 
 def municipality_connectedness(

@@ -217,3 +217,7 @@ def test_degrees_are_counted_in_small_tasks(assert_small_tasks):
 
 def test_a_network_is_published_and_described_in_small_tasks(assert_small_tasks):
     assert_small_tasks(publishing.stored_network, most=11_000)
+
+
+def test_assortativity_is_measured_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(mixing.income_assortativity)
