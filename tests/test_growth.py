@@ -221,3 +221,7 @@ def test_a_network_is_published_and_described_in_small_tasks(assert_small_tasks)
 
 def test_assortativity_is_measured_in_small_tasks(assert_small_tasks):
     assert_small_tasks(mixing.income_assortativity)
+
+
+def test_the_layered_network_is_encoded_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(layers.layered_network)
