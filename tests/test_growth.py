@@ -225,3 +225,10 @@ def test_assortativity_is_measured_in_small_tasks(assert_small_tasks):
 
 def test_the_layered_network_is_encoded_in_small_tasks(assert_small_tasks):
     assert_small_tasks(layers.layered_network)
+
+
+def test_households_are_found_from_one_direction_of_each_tie(spark, village, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    work = workload(spark, lambda: Study(spark, village).households([2015]))
+    assert len(work.result) == len(PEOPLE) and len({row[2] for row in work.result}) == 1
+    assert work.shuffled < 3.5 * sum(tie[2:] == (401, 2015) for tie in TIES)
