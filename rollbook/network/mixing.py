@@ -76,13 +76,14 @@ def municipality_connectedness(
 ) -> DataFrame:
     """The ties between every two municipalities, as a share of the ties there could be."""
     network = Network(spark, data_dir, years, network_dir)
-    residents = materialize(_residents(network, "gemeente_code"), "residents")
-    pairs = attach_to_ends(network.contacts, residents).selectExpr(
-        "year",
-        "least(gemeente_code_i, gemeente_code_j) AS gemeente_a",
-        "greatest(gemeente_code_i, gemeente_code_j) AS gemeente_b",
-    )
-    tied = count_by(pairs, pairs.columns, "tied_pairs")
+    with network.small_tasks():
+        residents = materialize(_residents(network, "gemeente_code"), "residents")
+        pairs = attach_to_ends(network.lasting_edges(), residents).selectExpr(
+            "year",
+            "least(gemeente_code_i, gemeente_code_j) AS gemeente_a",
+            "greatest(gemeente_code_i, gemeente_code_j) AS gemeente_b",
+        )
+        tied = materialize(count_by(pairs, pairs.columns, "tied_pairs"), "tied")
     sizes = count_by(residents, ["year", "gemeente_code"])
     for end in ("a", "b"):
         tied = tied.join(sizes.toDF("year", f"gemeente_{end}", end), ["year", f"gemeente_{end}"])

@@ -232,3 +232,7 @@ def test_households_are_found_from_one_direction_of_each_tie(spark, village, set
     work = workload(spark, lambda: Study(spark, village).households([2015]))
     assert len(work.result) == len(PEOPLE) and len({row[2] for row in work.result}) == 1
     assert work.shuffled < 3.5 * sum(tie[2:] == (401, 2015) for tie in TIES)
+
+
+def test_connectedness_moves_lasting_ties_once(assert_ties_move_once):
+    assert_ties_move_once(mixing.municipality_connectedness)
