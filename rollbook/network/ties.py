@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.network.layers import Network
-from rollbook.operators.edges import lower_end_first
 from rollbook.operators.joins import skew_join
 from rollbook.plans.study import Study
 from rollbook.years import STUDY_YEARS, YEAR_BIT, Years, first_year_of, for_each_year, includes
@@ -59,9 +58,9 @@ def tie_persistence(
     """How many ties of each group are kept, lost and gained until the next year that has any."""
     # Pairs that are joined in the same years are interchangeable, so only their number goes on.
     histories = (
-        lower_end_first(Network(spark, data_dir, years, network_dir).ties.where("i <> j"))
-        .groupBy("layer_group", "i", "j")
-        .agg(F.expr(f"bit_or({YEAR_BIT}) AS joined"))
+        Network(spark, data_dir, years, network_dir)
+        .lasting_edges("layer_group")
+        .withColumnRenamed("years", "joined")
         .groupBy("layer_group", "joined")
         .count()
         .withColumn("observed", F.bit_or("joined").over(Window.partitionBy("layer_group")))

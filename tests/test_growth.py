@@ -236,3 +236,7 @@ def test_households_are_found_from_one_direction_of_each_tie(spark, village, set
 
 def test_connectedness_moves_lasting_ties_once(assert_ties_move_once):
     assert_ties_move_once(mixing.municipality_connectedness)
+
+
+def test_persistence_moves_lasting_ties_once(assert_ties_move_once):
+    assert_ties_move_once(ties.tie_persistence)
